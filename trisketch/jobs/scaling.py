@@ -1,0 +1,54 @@
+"""A study for sizing a cluster: how the time of a triangle count falls as it gets more executors."""
+
+import time
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from trisketch.arguments import require_positive
+from trisketch.functions.columns import rows_of, total
+from trisketch.functions.sampling import Coloring
+from trisketch.operators.estimators import median_estimate
+from trisketch.operators.graph import edge_rows
+from trisketch.operators.triangles import count_triangles
+from trisketch.plans.scratch import materialize, scratch_scope
+
+_PARALLELISM = ("spark.sql.shuffle.partitions", "spark.sql.files.minPartitionNum", "spark.sql.files.maxPartitionNum")
+
+
+def scaling_study(
+    edges: DataFrame, colorings: Sequence[Coloring], executor_counts: Sequence[int], by: Sequence[str] = ()
+) -> DataFrame:
+    """``mode, n_executors, task_slots, seconds, triangles`` for the approximate and the exact count.
+
+    An application cannot resize itself, so every stage is limited to as many tasks as that many
+    executors would run at once. Start it with the largest number: ``task_slots`` is what each trial
+    really had. Loading is not timed, and ``triangles`` is summed over the groups.
+    """
+    spark = edges.sparkSession
+    cores = int(spark.conf.get("spark.executor.cores", "1"))
+    modes = {
+        "approximate": lambda graph: median_estimate(graph, colorings, by).agg(total("estimate")),
+        "exact": lambda graph: count_triangles(graph, by).agg(total("triangles")),
+    }
+    trials = []
+    with scratch_scope():
+        loaded = materialize(edge_rows(edges, by))
+        for n_executors in executor_counts:
+            require_positive(n_executors=n_executors)
+            graph = _limited_to(spark, n_executors * cores).read.schema(loaded.frame.schema).parquet(str(loaded.folder))
+            slots = min(n_executors * cores, spark.sparkContext.defaultParallelism)
+            for mode, count in modes.items():
+                started = time.perf_counter()
+                triangles = count(graph).first()[0]
+                trials.append((mode, n_executors, slots, time.perf_counter() - started, float(triangles)))
+    return spark.range(1).select(rows_of(("mode", "n_executors", "task_slots", "seconds", "triangles"), *trials))
+
+
+def _limited_to(spark: SparkSession, n_tasks: int) -> SparkSession:
+    """A session of its own, so that the caller's settings stay as they are."""
+    session = spark.newSession()
+    for name in _PARALLELISM:
+        session.conf.set(name, n_tasks)
+    return session

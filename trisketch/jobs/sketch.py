@@ -10,7 +10,7 @@ from trisketch.arguments import require_positive
 from trisketch.functions.interval import Interval
 from trisketch.functions.sketching import SketchSpec
 from trisketch.operators.accuracy import accuracy_report, top_k_estimates
-from trisketch.sources.files import write_tables
+from trisketch.sources.files import require_absent, write_tables
 from trisketch.sources.streams import LINE_SCHEMA, is_live, is_recording, open_lines, replay
 from trisketch.streaming.threshold import FirstItemsSketch
 
@@ -61,6 +61,7 @@ def run_sketch(
     spec = spec or SketchSpec.draw(depth, width, seed)
     if (spec.depth, spec.width) != (depth, width):
         raise ValueError(f"expected a sketch of {depth} x {width}, got {spec.depth} x {spec.width}")
+    require_absent(spark, f"{output}/{{report,top_items}}")
 
     job = FirstItemsSketch(spark, output, spec, interval, threshold, strict)
     every = BATCH_INTERVAL if is_live(source) or (follow and not is_recording(source)) else None

@@ -19,7 +19,7 @@ from trisketch.operators.triangles import count_triangles
 from trisketch.plans.joins import side_by_side
 from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.edge_files import parse_edge_lines, read_edge_lines
-from trisketch.sources.files import write_table
+from trisketch.sources.files import require_absent, write_table
 
 APPROXIMATE, EXACT = 0, 1
 _BY = ["dataset"]
@@ -112,6 +112,7 @@ def _run(
     lines: DataFrame, output: str, strict: bool, parameters: dict[str, Column], count: Callable[[DataFrame], DataFrame]
 ) -> TriangleRun:
     """Parse the text once, set the rejected lines aside, and report ``count`` of the edges."""
+    require_absent(lines.sparkSession, f"{output}/{{report,quarantine}}")
     accepted = F.col("accepted")
     started = time.perf_counter()
     with scratch_scope():

@@ -5,6 +5,7 @@ The loader and the three programs read text files, so their queries first restor
 
 from pyspark.sql import DataFrame, SparkSession
 
+from trisketch.jobs.scaling import scaling_study
 from trisketch.jobs.triangles import APPROXIMATE, EXACT, run_count, run_estimates
 from trisketch.operators.clustering import top_vertices
 from trisketch.operators.graph import edge_rows
@@ -107,6 +108,12 @@ runs AS (SELECT d.*, {_run_estimate(8, "t.place <= d.n_edges")} AS estimate FROM
 SELECT dataset, divisor, n_edges, floor(median(estimate))::BIGINT AS estimate FROM runs GROUP BY ALL"""
 
 
+def executor_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The time of the approximate and exact counts with the task slots of 2, 4, 8 and 16 executors."""
+    parsed = parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
+    return scaling_study(parsed, read_colorings(spark, data_dir, 8)[:3], (2, 4, 8, 16), ["dataset"])
+
+
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten vertices in most triangles in each file, with all that tie with them."""
     edges = materialize(edge_rows(parse_edge_lines(read_table(spark, data_dir, "edge_lines")), ["dataset"]))

@@ -9,6 +9,12 @@ SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     # Recording the Python call site of every Column doubles the time to build a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Edges and items are a few bytes each and costly to process, so small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "128k",
+    # Passes and micro-batches repeat the same plans. These let them share their compiled code.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.codegen.useIdInClassName": "false",
+    "spark.sql.artifact.isolation.enabled": "false",
 }
 
 

@@ -10,6 +10,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 
+def require_absent(spark: SparkSession, path: str) -> None:
+    """Fail before the work, not after it, if a result could not be written to ``path``."""
+    if SharedPath(spark, path).exists():
+        raise FileExistsError(path)
+
+
 def write_table(frame: DataFrame, path: str) -> DataFrame:
     """Write a Parquet table to a path that does not exist yet, and return it as read back."""
     frame.write.parquet(path)
