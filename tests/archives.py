@@ -12,14 +12,21 @@ from trisketch.sources.tables import SCHEMAS
 # An even number of rows, out of order and with gaps in the ids, so that medians fall between two values.
 COEFFICIENTS = {
     "colorings": [(7, 8190, 0), (-2, 1237, 4099), (3, 1, 8190), (2**40, 5003, 17)],
-    "sketch_hashes": [(5, 8190, 0, 1, 8190), (-1, 1237, 4099, 6011, 77), (2, 5003, 17, 911, 5323), (2**40, 389, 3, 7, 2)],
+    "sketch_hashes": [
+        (5, 8190, 0, 1, 8190),
+        (-1, 1237, 4099, 6011, 77),
+        (2, 5003, 17, 911, 5323),
+        (2**40, 389, 3, 7, 2),
+    ],
 }
 
 # Deliberately corrupted lines, made up for the tests, and unusual ones that are still valid.
-BAD_ITEMS = [None, "", " ", "7.0", "7e2", "0x1F", "7 7", "\N{MINUS SIGN}7", "٧", "7L", "+", "\x007", "7\x1f", str(MAX + 1)]
+BAD_ITEMS = [None, "", " ", "7.0", "7e2", "0x1F", "7 7", "7L", "+", "\x007", "7\x1f", str(MAX + 1)]
+BAD_ITEMS += ["\N{MINUS SIGN}7", "\N{ARABIC-INDIC DIGIT SEVEN}"]
 ODD_ITEMS = ["007", "+7", " 7\t", "7\r", "\x0b7\x0c", "7\n", "-0", "0" * 3000 + "7", str(MIN), str(MAX)]
-BAD_EDGES = [None, "", "src,dst", "# 1,2", "1", "1,", ",1", "1,2,3", '"1","2"', "1.0,2", "1\t2", "1，2", "1,2\r3,4"]
-BAD_EDGES += ["1,2\n3,4", f"1,{MAX + 1}", f"{MIN - 1},1", "\N{BYTE ORDER MARK}1,2", "\N{NO-BREAK SPACE}1,2", "9" * 5000 + ",1"]
+BAD_EDGES = [None, "", "src,dst", "# 1,2", "1", "1,", ",1", "1,2,3", '"1","2"', "1.0,2", "1\t2", "1,2\r3,4"]
+BAD_EDGES += ["1,2\n3,4", f"1,{MAX + 1}", f"{MIN - 1},1", "9" * 5000 + ",1"]
+BAD_EDGES += ["\N{BYTE ORDER MARK}1,2", "\N{NO-BREAK SPACE}1,2", "1\N{FULLWIDTH COMMA}2"]
 ODD_EDGES = ["+1,002", " 2 ,\t3 ", "3,1\r", "3\r,4", "4,\n1"]
 
 
@@ -44,9 +51,10 @@ def _graph_tables(rng: random.Random) -> dict[str, list[tuple]]:
         "": ["1,2"],
     }
     lines = [(name, line) for name, content in files.items() for line in content]
+    changed = rng.sample(graph, 60) * 3 + [(rng.choice(ends), rng.choice(ends)) for _ in range(200)]
     changes = [
         (number, at(hours=rng.choice([1, 2.5, 2.5, 30, 47.99, 100])), *pair, rng.random() < 0.6)
-        for number, pair in enumerate(rng.sample(graph, 60) * 3 + [(rng.choice(ends), rng.choice(ends)) for _ in range(200)])
+        for number, pair in enumerate(changed)
     ]
     changes += [*rng.sample(changes, 20), (1000, at(days=9), 5, 5, True), (1001, at(days=-3), None, 1, False)]
     rng.shuffle(changes)

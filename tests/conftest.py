@@ -5,17 +5,12 @@ import pytest
 
 from tests.archives import write_awkward_archive, write_empty_archive
 from tests.support import AS_IF_HUGE, settings
-from trisketch.session import get_session
+from trisketch.session import local_session
 
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session(
-        "local[*]",
-        {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g", "spark.ui.showConsoleProgress": "false"},
-    )
-    session.sparkContext.setLogLevel("ERROR")
-    return session
+    return local_session(cores=8, memory="4g")
 
 
 @pytest.fixture(params=["broadcast", "salted"])

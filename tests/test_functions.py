@@ -36,7 +36,8 @@ def edge_or_nones(text):
 def check_parsers(spark, lines):
     table = frame(spark, enumerate(lines), "id bigint, line string")
     assert [row[1] for row in rows(parse_item_lines(table).select("id", "item"))] == list(map(integer_or_none, lines))
-    assert [row[1:] for row in rows(parse_edge_lines(table).select("id", "src", "dst"))] == list(map(edge_or_nones, lines))
+    edges = rows(parse_edge_lines(table).select("id", "src", "dst"))
+    assert [row[1:] for row in edges] == list(map(edge_or_nones, lines))
 
 
 def test_parsers_accept_exactly_the_format(spark):
@@ -50,7 +51,9 @@ def test_parsers_on_random_text(spark, lines):
     check_parsers(spark, lines)
 
 
-@pytest.mark.parametrize("hashed", [ModularHash(8190, 8190), ModularHash(-3, MAX), ModularHash(MAX_PRIME - 1, 5, MAX_PRIME)])
+@pytest.mark.parametrize(
+    "hashed", [ModularHash(8190, 8190), ModularHash(-3, MAX), ModularHash(MAX_PRIME - 1, 5, MAX_PRIME)]
+)
 def test_modular_hash_is_exact_and_never_negative(spark, hashed):
     table = frame(spark, [(value,) for value in VALUES], "x bigint")
     assert rows(table.select("x", hashed(F.col("x"), 30))) == [(x, brute.modular(hashed, x, 30)) for x in VALUES]

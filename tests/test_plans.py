@@ -20,7 +20,7 @@ def plan_of(result) -> str:
 
 def skewed(spark, size, name):
     """A third of the rows have the key 0."""
-    return spark.range(size).select(F.when(F.col("id") % 3 == 0, 0).otherwise(F.col("id")).alias("key"), F.col("id").alias(name))
+    return spark.range(size).selectExpr("if(id % 3 = 0, 0, id) AS key", f"id AS {name}")
 
 
 def largest_task_share(result) -> float:
@@ -30,7 +30,8 @@ def largest_task_share(result) -> float:
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_equals_a_plain_join(spark, either_plan, how):
-    facts, table = skewed(spark, 600, "fact"), materialize(spark.range(0, 600, 2).selectExpr("id AS key", "-id AS value"))
+    facts = skewed(spark, 600, "fact")
+    table = materialize(spark.range(0, 600, 2).selectExpr("id AS key", "-id AS value"))
     assert rows(joins.lookup(facts, table, ["key"], how)) == rows(facts.join(table.frame, "key", how))
 
 
@@ -41,16 +42,20 @@ def test_a_hot_key_is_spread_over_the_tasks(spark, as_if_huge):
         assert largest_task_share(joins.lookup(facts, table, ["key"], "inner")) < 1 / 6
 
 
+def test_hot_keys_are_found_without_counting_every_key(spark):
+    assert rows(joins.hot_keys_of(skewed(spark, 900_000, "fact"), ["key"])) == [(0, pytest.approx(300_000, rel=0.15))]
+
+
 def test_a_key_that_is_hot_on_both_sides(spark, as_if_huge):
     left, right = skewed(spark, 900, "a"), materialize(skewed(spark, 600, "b"))
     with settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        joined = joins.many_to_many(left, right, ["key"])
+        joined = joins.inner_join(left, right, ["key"])
         assert rows(joined) == rows(left.join(right.frame, "key"))
         assert largest_task_share(joined) < 1 / 3
 
 
 def test_only_a_table_measured_as_small_is_broadcast(spark):
-    narrow, wide = (materialize(spark.range(10).select("id", F.lit("x" * length).alias("text"))) for length in (1, 1000))
+    narrow, wide = (materialize(spark.range(10).withColumn("text", F.lit("x" * length))) for length in (1, 1000))
     with settings(spark, {joins.BROADCAST_BYTES: "5000"}):
         assert "SortMergeJoin" not in plan_of(joins.lookup(spark.range(5), narrow, ["id"]))
         assert "SortMergeJoin" in plan_of(joins.lookup(spark.range(5), wide, ["id"]))
@@ -64,7 +69,8 @@ def test_top_with_ties(spark, as_if_huge, k, by):
     levels = Counter((g, score) for g, _, score in data)
     ranks = {(g, score): 1 + sum(n for (h, s), n in levels.items() if h == g and s > score) for g, score in levels}
     expected = sorted((g, i, score, ranks[g, score]) for g, i, score in data if ranks[g, score] <= k)
-    assert rows(windows.top_with_ties(frame(spark, data, "g int, id int, score bigint"), "score", k, "rank", by)) == expected
+    table = frame(spark, data, "g int, id int, score bigint")
+    assert rows(windows.top_with_ties(table, "score", k, "rank", by)) == expected
 
 
 def test_positions_run_across_partitions(spark):

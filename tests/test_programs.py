@@ -36,7 +36,8 @@ def output(tmp_path):
 
 def test_the_exact_program_writes_a_report_and_a_quarantine(spark, graphs, output):
     run_count(spark, 3, 2, EXACT, str(graphs), output)
-    assert rows(spark.read.parquet(f"{output}/report")) == [("complete 12+.txt", 66, 0, 3, 2, 220), ("dirty.txt", 4, 2, 3, 2, 1)]
+    report = [("complete 12+.txt", 66, 0, 3, 2, 220), ("dirty.txt", 4, 2, 3, 2, 1)]
+    assert rows(spark.read.parquet(f"{output}/report")) == report
     assert rows(spark.read.parquet(f"{output}/quarantine")) == [("dirty.txt", ""), ("dirty.txt", "src,dst")]
     with pytest.raises(FileExistsError):
         run_count(spark, 3, 2, EXACT, str(graphs), output)
@@ -102,7 +103,9 @@ def test_the_sketch_program_leaves_most_of_a_long_recording_unread(spark, tmp_pa
     assert spark.read.parquet(f"{output}/inbox/*").count() < 100
 
 
-@pytest.mark.parametrize("arguments", [(0, 1, 1, 1, 1), (1, 0, 1, 1, 1), (1, 1, 0, 1, 1), (1, 1, 2, 1, 1), (1, 1, 1, 1, 0)])
+@pytest.mark.parametrize(
+    "arguments", [(0, 1, 1, 1, 1), (1, 0, 1, 1, 1), (1, 1, 0, 1, 1), (1, 1, 2, 1, 1), (1, 1, 1, 1, 0)]
+)
 def test_bad_sketch_arguments_are_refused(spark, graphs, output, arguments):
     with pytest.raises(ValueError):
         run_sketch(spark, *arguments, str(graphs), output)

@@ -93,7 +93,8 @@ def test_scaling_study_counts_the_same_at_every_size(spark, small_archive):
     }
     trials = rows(edge_files.executor_scaling_study(spark, small_archive))
     assert [trial[:2] for trial in trials] == [(mode, size) for mode in expected for size in (2, 4, 8, 16)]
-    assert all(slots <= size and seconds > 0 and found == expected[mode] for mode, size, slots, seconds, found in trials)
+    for mode, size, slots, seconds, found in trials:
+        assert slots <= size and seconds > 0 and found == expected[mode]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
@@ -134,7 +135,8 @@ def check_held_out(scores, labels, baseline):
     assert held_out.keys() <= labels.keys() and 0.15 < len(held_out) / len(labels) < 0.25
     area = brute.area_under_curve([(score, labels[key]) for key, score in held_out.items()])
     assert area >= brute.area_under_curve([(baseline(key), labels[key]) for key in held_out]) - 0.05
-    assert statistics.mean(held_out.values()) == pytest.approx(statistics.mean(labels[key] for key in held_out), abs=0.1)
+    true_share = statistics.mean(labels[key] for key in held_out)
+    assert statistics.mean(held_out.values()) == pytest.approx(true_share, abs=0.1)
 
 
 def test_link_scores_rival_common_neighbours_on_held_out_pairs(spark, medium_archive):

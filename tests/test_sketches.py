@@ -32,7 +32,8 @@ def sketch_of(spark, values, spec=SPEC, interval=INTERVAL):
 def test_a_sketch_worked_by_hand(spark):
     counts, sketch = sketch_of(spark, ITEMS)
     assert rows(sketch.table) == [(12, [[3, 4, -3], [0, 2, -2]])]
-    assert rows(sketch.estimate(items(spark, [1, 2, 3, 4, None]))) == [(1, 3), (2, 0.5), (3, 2.5), (4, -3), (None, None)]
+    estimates = sketch.estimate(items(spark, [1, 2, 3, 4, None]))
+    assert rows(estimates) == [(1, 3), (2, 0.5), (3, 2.5), (4, -3), (None, None)]
     assert rows(counts.top_with_ties(2)) == [(1, 5, 1), (2, 3, 2), (3, 3, 2)]
     assert rows(accuracy.top_k_estimates(counts, sketch, 2)) == [(1, 1, 5, 3), (2, 2, 3, 0.5)]
     (report,) = rows(accuracy.accuracy_report(counts, sketch, 2))
@@ -77,7 +78,9 @@ def test_stored_parts_merge_into_the_sketch_of_the_whole(spark, tmp_path):
     assert rows(reopened.merge(*parts[1:]).table) == rows(sketch_of(spark, ITEMS)[1].table)
 
 
-@pytest.mark.parametrize("other", [{"spec": replace(SPEC, width=4)}, {"spec": SketchSpec.draw(2, 3)}, {"interval": Interval(1, 5)}])
+@pytest.mark.parametrize(
+    "other", [{"spec": replace(SPEC, width=4)}, {"spec": SketchSpec.draw(2, 3)}, {"interval": Interval(1, 5)}]
+)
 def test_sketches_with_other_parameters_do_not_merge(spark, other):
     with pytest.raises(SettingsMismatch):
         sketch_of(spark, ITEMS)[1].merge(sketch_of(spark, ITEMS, **other)[1])

@@ -53,7 +53,8 @@ def crash_after_next_commit(job, monkeypatch, run):
 
 @pytest.fixture
 def feed_lines(feed, awkward_archive):
-    return lambda build_job: feed(build_job, "stream_lines", archived(awkward_archive, "stream_lines"), parse_item_lines)
+    lines = archived(awkward_archive, "stream_lines")
+    return lambda build_job: feed(build_job, "stream_lines", lines, parse_item_lines)
 
 
 @pytest.fixture
@@ -66,7 +67,8 @@ def test_batch_ledger(spark, feed_lines, check):
 
 
 def test_running_frequencies(spark, feed_lines, check):
-    check(feed_lines(lambda folder: RunningFrequencies(spark, folder, INTERVAL)).result(), queries.STREAM_FREQUENCIES_SQL)
+    job = feed_lines(lambda folder: RunningFrequencies(spark, folder, INTERVAL))
+    check(job.result(), queries.STREAM_FREQUENCIES_SQL)
 
 
 def test_running_sketch(spark, feed_lines, check, awkward_archive):
@@ -188,7 +190,8 @@ def test_a_sketch_job_resumes_after_a_crash_but_only_with_its_own_parameters(spa
     crashing = FirstItemsSketch(spark, folder, SPEC, INTERVAL, 10)
     crash_after_next_commit(crashing, monkeypatch, lambda: crashing.run(stream))
 
-    for spec, interval in ((replace(SPEC, width=5), INTERVAL), (SketchSpec.draw(3, 4, seed=1), INTERVAL), (SPEC, Interval(1, 9))):
+    wider, redrawn = replace(SPEC, width=5), SketchSpec.draw(3, 4, seed=1)
+    for spec, interval in ((wider, INTERVAL), (redrawn, INTERVAL), (SPEC, Interval(1, 9))):
         with pytest.raises(SettingsMismatch):
             FirstItemsSketch(spark, folder, spec, interval, 10)
 
@@ -196,7 +199,8 @@ def test_a_sketch_job_resumes_after_a_crash_but_only_with_its_own_parameters(spa
     assert job.n_total == 6 and job.run(stream) and job.n_total == 12
     items = [number % 5 for number in range(12) if number % 5]
     estimates = brute.sketch_estimates(SPEC, items, set(items))
-    assert rows(job.sketch().estimate(job.counts().frequencies)) == [(x, items.count(x), estimates[x]) for x in range(1, 5)]
+    expected = [(item, items.count(item), estimates[item]) for item in range(1, 5)]
+    assert rows(job.sketch().estimate(job.counts().frequencies)) == expected
 
 
 def test_an_interrupted_replay_goes_on_after_what_it_delivered(spark, tmp_path):

@@ -99,9 +99,11 @@ def test_a_split_depends_on_the_seed_but_not_on_layout(spark):
 
 
 def test_seeded_colourings_are_not_misled_by_ids_that_are_equal_mod_the_prime(spark):
-    graph = frame(spark, [(8191 * (5 * i + u), 8191 * (5 * i + v)) for i in range(300) for u, v in combinations(range(5), 2)])
+    cliques = [range(8191 * first, 8191 * (first + 5), 8191) for first in range(0, 1500, 5)]
+    graph = frame(spark, [edge for clique in cliques for edge in combinations(clique, 2)])
     assert rows(estimators.median_estimate(graph, draw_colorings(2, 5))) == [(4 * 3000,)]
-    assert rows(estimators.median_estimate(graph, draw_colorings(2, 5, prime=None))) == [(pytest.approx(3000, rel=0.1),)]
+    seeded = estimators.median_estimate(graph, draw_colorings(2, 5, prime=None))
+    assert rows(seeded) == [(pytest.approx(3000, rel=0.1),)]
 
 
 @dataclass

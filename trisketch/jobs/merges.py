@@ -14,7 +14,7 @@ from trisketch.operators.changes import last_changes, proper_changes
 from trisketch.operators.graph import ENDS, simple_edges
 from trisketch.operators.sketches import SKETCH_COLUMNS, Sketches, pack_cells, sketch_settings
 from trisketch.plans.scratch import materialize, scratch_scope
-from trisketch.sources.store import Changes, Table, TableStore, latest_revision, require_same_settings
+from trisketch.sources.store import Changes, Table, TableStore, combine_by, latest_revision, require_same_settings
 
 
 class EdgeTable:
@@ -36,7 +36,8 @@ class EdgeTable:
 
     def merge(self, changes: DataFrame, delivery: str) -> bool:
         """Merge ``change_id, changed_at, src, dst, is_add`` rows. False if this delivery is known."""
-        return self._store.commit(Changes(append={"edges": last_changes(proper_changes(changes))}), f"changes {delivery}")
+        deciding = last_changes(proper_changes(changes))
+        return self._store.commit(Changes(append={"edges": deciding}), f"changes {delivery}")
 
     def compact(self) -> None:
         self._store.compact("edges")
@@ -49,17 +50,20 @@ class EdgeTable:
 class FrequencyTable:
     """Exact frequencies per port and item, with the first and last time each was seen."""
 
-    _SCHEMA = "port bigint, item bigint, freq bigint, first_seen timestamp_ntz, last_seen timestamp_ntz"
+    _TABLE = Table(
+        "port bigint, item bigint, freq bigint, first_seen timestamp_ntz, last_seen timestamp_ntz",
+        combine_by("port", "item", freq=F.sum, first_seen=F.min, last_seen=F.max),
+    )
 
     def __init__(self, spark: SparkSession, folder: str):
-        self._store = TableStore(spark, folder, {"frequencies": Table(self._SCHEMA, self._combine)})
+        self._store = TableStore(spark, folder, {"frequencies": self._TABLE})
 
     def upsert(self, items: DataFrame, delivery: str) -> bool:
         """Add ``port, item, batch_time`` rows to known items and insert new ones. False if this delivery is known."""
         occurrences = items.where(F.col("item").isNotNull()).withColumns(
             {"freq": F.lit(1), "first_seen": F.col("batch_time"), "last_seen": F.col("batch_time")}
         )
-        return self._store.commit(Changes(append={"frequencies": self._combine(occurrences)}), delivery)
+        return self._store.commit(Changes(append={"frequencies": self._TABLE.combine(occurrences)}), delivery)
 
     def compact(self) -> None:
         self._store.compact("frequencies")
@@ -68,12 +72,6 @@ class FrequencyTable:
         """``port, item, freq, first_seen, last_seen``."""
         return self._store.read("frequencies")
 
-    @staticmethod
-    def _combine(rows: DataFrame) -> DataFrame:
-        return rows.groupBy("port", "item").agg(
-            F.sum("freq").alias("freq"), F.min("first_seen").alias("first_seen"), F.max("last_seen").alias("last_seen")
-        )
-
 
 class SketchHistory:
     """Daily Count Sketches and, for every date, the running sketch of all days up to it."""
@@ -106,7 +104,8 @@ class SketchHistory:
             before = self._store.read("running").where(day < first).orderBy(day.desc()).limit(1).drop("revision")
             steps = new.frame.unionByName(before).unionByName(stored.where(day > first))
             running = self._accumulate(steps).where(day >= first).withColumn("revision", F.lit(self._store.version))
-            return self._store.commit(Changes(append={"daily": new.frame, "running": running}), "merge", self._store.version)
+            changes = Changes(append={"daily": new.frame, "running": running})
+            return self._store.commit(changes, "merge", self._store.version)
 
     def daily(self) -> Sketches:
         """The sketch of each ``day`` on its own."""

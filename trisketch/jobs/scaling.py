@@ -4,7 +4,6 @@ import time
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.functions.columns import rows_of, total

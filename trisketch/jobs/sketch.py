@@ -70,7 +70,8 @@ def run_sketch(
             break
 
     counts, sketch = job.counts(), job.sketch()
-    report = accuracy_report(counts, sketch, k).withColumns({"source": F.lit(source), "threshold": F.lit(threshold).cast("long")})
+    origin = {"source": F.lit(source), "threshold": F.lit(threshold).cast("long")}
+    report = accuracy_report(counts, sketch, k).withColumns(origin)
     written = write_tables({f"{output}/report": report, f"{output}/top_items": top_k_estimates(counts, sketch, k)})
     return SketchRun(*written, job.batches(), job.quarantine())
 

@@ -19,7 +19,7 @@ from trisketch.operators.triangles import count_triangles
 from trisketch.plans.joins import side_by_side
 from trisketch.plans.scratch import materialize, scratch_scope
 from trisketch.sources.edge_files import parse_edge_lines, read_edge_lines
-from trisketch.sources.files import require_absent, write_table
+from trisketch.sources.files import require_absent, write_tables
 
 APPROXIMATE, EXACT = 0, 1
 _BY = ["dataset"]
@@ -90,7 +90,8 @@ def run_count(
     def count(edges: DataFrame) -> DataFrame:
         if mode == EXACT:
             return count_triangles(edges, _BY)
-        return sample_estimates(edges, runs, _BY).select(*_BY, floor_median(F.col("estimates"), n_runs).alias("estimate"))
+        median = floor_median(F.col("estimates"), n_runs)
+        return sample_estimates(edges, runs, _BY).select(*_BY, median.alias("estimate"))
 
     return _run(read_edge_lines(spark, path, dataset), output, strict, _parameters(n_colors, n_runs), count)
 
@@ -118,8 +119,11 @@ def _run(
     with scratch_scope():
         with raising_malformed_input():
             parsed = materialize(parse_edge_lines(lines, strict)).frame
-        quarantine = write_table(parsed.where(~accepted).select("dataset", "line"), f"{output}/quarantine")
         loaded = time.perf_counter()
-        sizes = parsed.groupBy(*_BY).agg(F.count_if(accepted).alias("n_edges"), F.count_if(~accepted).alias("n_rejected"))
-        report = write_table(side_by_side(sizes.withColumns(parameters), count(parsed), _BY).fillna(0), f"{output}/report")
-    return TriangleRun(report, quarantine, loaded - started, time.perf_counter() - loaded)
+        sizes = parsed.groupBy(*_BY).agg(
+            F.count_if(accepted).alias("n_edges"), F.count_if(~accepted).alias("n_rejected")
+        )
+        report = side_by_side(sizes.withColumns(parameters), count(parsed), _BY).fillna(0)
+        quarantine = parsed.where(~accepted).select("dataset", "line")
+        written = write_tables({f"{output}/report": report, f"{output}/quarantine": quarantine})
+    return TriangleRun(*written, loaded - started, time.perf_counter() - loaded)

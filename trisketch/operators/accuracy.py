@@ -85,7 +85,8 @@ def threshold_alerts(counts: ItemCounts, sketches: Sketches, share: Fraction) ->
     )
     if interval.size > _SCAN_BLOCK:
         blocks = blocks.repartition(blocks.sparkSession.sparkContext.defaultParallelism, *by, "start")
-    every_item = blocks.withColumn("item", F.explode(F.sequence(start, start + F.least(hi - start, F.lit(_SCAN_BLOCK - 1)))))
+    end = start + F.least(hi - start, F.lit(_SCAN_BLOCK - 1))
+    every_item = blocks.withColumn("item", F.explode(F.sequence(start, end)))
     seen = sketches.attach_to(counts.frequencies, interval.size)
     verdict = F.when(~reaches("est_freq"), "missed").when(reaches("freq"), "hit").otherwise("false_alarm")
     return (

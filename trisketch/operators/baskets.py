@@ -11,9 +11,9 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.functions.columns import all_present, total, wide
-from trisketch.operators.graph import ENDS, arcs, vertices
+from trisketch.operators.graph import ENDS, arcs, endpoints
 from trisketch.operators.triangles import CORNERS, count_triangles, list_triangles
-from trisketch.plans.joins import hot_keys, lookup, many_to_many
+from trisketch.plans.joins import hot_keys, inner_join, lookup
 from trisketch.plans.scratch import ScratchTable, materialize
 
 SMALL_BASKET = 256
@@ -22,24 +22,15 @@ SMALL_BASKET = 256
 def cooccurrence_profile(rows: DataFrame, basket: str, item: str, small_basket: int = SMALL_BASKET) -> DataFrame:
     """One row: ``n_vertices, n_edges, triangles``. ``item`` must be an integer column."""
     require_positive(small_basket=small_basket)
-    members = rows.where(all_present([basket, item])).select(
-        F.col(basket).alias("basket"), F.col(item).cast("long").alias("item")
-    )
+    members = rows.where(all_present([basket, item])).select(basket, F.col(item).cast("long")).toDF("basket", "item")
     large = _crowded(members, "basket", small_basket)
     if not large.n_rows:
-        edges = materialize(_pairs(members))
-        return count_triangles(edges.frame).select(
-            _count(vertices(edges.frame)).alias("n_vertices"), F.lit(edges.n_rows).cast("long").alias("n_edges"), "triangles"
-        )
+        return _profile(materialize(_pairs(members)))
 
     hot = hot_keys(large.frame, ["basket"], "count")
     cliques = _Cliques(lookup(members, large, ["basket"], "left_semi", hot), small_basket)
     loose = cliques.uncovered(_pairs(lookup(members, large, ["basket"], "left_anti", hot)))
-    return count_triangles(loose.frame).select(
-        _count(vertices(loose.frame).union(cliques.joined_items()).distinct()).alias("n_vertices"),
-        (cliques.n_edges() + loose.n_rows).cast("long").alias("n_edges"),
-        (F.col("triangles") + cliques.n_triangles() + cliques.n_mixed_triangles(loose.frame)).cast("long").alias("triangles"),
-    )
+    return _profile(loose, cliques)
 
 
 class _Cliques:
@@ -50,59 +41,70 @@ class _Cliques:
         self._classes = _item_classes(members, max_signature)
         self._sizes = materialize(self._classes.frame.groupBy("class").agg(F.count("*").alias("size")))
         # One item stands for its class, since all of them lie in the same baskets.
-        inside = materialize(lookup(members.withColumnRenamed("item", "class"), self._sizes, ["class"], "inner"))
-        others = inside.select("basket", F.col("class").alias("other"), F.col("size").alias("other_size"))
+        namesakes = lookup(members.withColumnRenamed("item", "class"), self._sizes, ["class"], "inner")
+        inside = materialize(namesakes.select("basket", "class", "size"))
         # Links run both ways, and every class is linked to itself.
-        self._links = materialize(many_to_many(inside.frame, others, ["basket"]).drop("basket").distinct())
+        links = inner_join(inside, inside.renamed("basket", "other", "other_size"), ["basket"])
+        self._links = materialize(links.drop("basket").distinct())
 
     def uncovered(self, edges: DataFrame) -> ScratchTable:
         """The edges that no large basket holds."""
         for end, name in zip(ENDS, ("class", "other")):
-            edges = lookup(edges, self._classes.select(F.col("item").alias(end), F.col("class").alias(name)), [end])
-        # An item outside all large baskets gets its own id as a class, which has no link.
-        tagged = materialize(edges.withColumns({"class": F.coalesce("class", "src"), "other": F.coalesce("other", "dst")}))
-        return materialize(lookup(tagged.frame, self._links, ["class", "other"], "left_anti").select(*ENDS))
+            # An item outside all large baskets gets its own id as a class, which has no link.
+            edges = lookup(edges, self._classes.renamed(end, name), [end]).withColumn(name, F.coalesce(name, end))
+        return materialize(lookup(edges, self._links, ["class", "other"], "left_anti").select(*ENDS))
 
     def joined_items(self) -> DataFrame:
-        partnered = self._links.frame.where((F.col("class") != F.col("other")) | (F.col("size") > 1))
-        return lookup(self._classes.frame, self._sizes.derive(partnered.select("class").distinct()), ["class"], "left_semi").select("item")
+        """The items that share a large basket with another."""
+        partnered = self._links.frame.where(F.col("other_size") > _is_same_class()).select("class").distinct()
+        return lookup(self._classes.frame, self._sizes.derive(partnered), ["class"], "left_semi").select("item")
 
     def n_edges(self) -> Column:
-        size, others = wide(F.col("size")), wide(F.col("other_size") - _is_same_class())
-        return _sum(self._links.frame, size * others) / 2
+        return _sum(self._links.frame, wide(F.col("size")) * (F.col("other_size") - _is_same_class())) / 2
 
     def n_triangles(self) -> Column:
         """Triangles whose three edges all lie in large baskets."""
-        size, same = F.col("size"), _is_same_class()
-        # A triangle with two corners in one class is met twice here, and one inside a class six times.
-        weight = 3 - 2 * same
-        in_two_classes = _sum(self._links.frame, wide(size) * (size - 1) * (F.col("other_size") - 2 * same) * weight) / 6
-        spanning = materialize(list_triangles(self._links.frame.select("class", "other").toDF(*ENDS))).frame
+        size, links = F.col("size"), self._links.frame
+        pairs = wide(size) * (size - 1) / 2
+        in_one_class = _sum(self._sizes.frame, pairs * (size - 2)) / 3
+        in_two_classes = _sum(links.where(_is_same_class() == 0), pairs * F.col("other_size"))
+        spanning = materialize(list_triangles(links.select("class", "other").toDF(*ENDS))).frame
         for corner in CORNERS:
-            spanning = lookup(spanning, self._sizes.derive(self._sizes.frame.toDF(corner, f"{corner}_size")), [corner])
-        return in_two_classes + _sum(spanning, wide(F.col("v1_size")) * F.col("v2_size") * F.col("v3_size"))
+            spanning = lookup(spanning, self._sizes.renamed(corner, f"{corner}_size"), [corner])
+        in_three_classes = _sum(spanning, wide(F.col("v1_size")) * F.col("v2_size") * F.col("v3_size"))
+        return in_one_class + in_two_classes + in_three_classes
 
     def n_mixed_triangles(self, loose: DataFrame) -> Column:
         """Triangles with one or two ``loose`` edges and the rest in large baskets.
 
         ``ties`` counts an item's loose neighbours in a class, and ``reach`` those linked to a class.
+        Both sums meet every triangle twice.
         """
-        classed = lookup(arcs(loose), self._classes.select(F.col("item").alias("neighbor"), "class"), ["neighbor"], "inner")
-        ties = materialize(classed.groupBy(F.col("vertex").alias("item"), "class").agg(F.count("*").alias("ties"))).frame
+        classed = lookup(arcs(loose), self._classes.renamed("neighbor", "class"), ["neighbor"], "inner")
+        ties = materialize(classed.groupBy("vertex", "class").agg(F.count("*").alias("ties")))
         reach = materialize(
-            many_to_many(ties, self._links, ["class"])
-            .groupBy("item", F.col("other").alias("class"), "other_size")
+            inner_join(ties, self._links, ["class"])
+            .groupBy("vertex", F.col("other").alias("class"), F.col("other_size").alias("size"))
             .agg(F.sum("ties").alias("reach"))
         ).frame
-        one_loose = _sum(reach.join(self._own_links(reach), ["item", "class"]), wide(F.col("reach")) * F.col("other_size"))
-        two_loose = _sum(reach.join(ties, ["item", "class"]), wide(F.col("ties")) * (F.col("reach") - 1))
+        with_own_class = lookup(reach, self._classes.renamed("vertex", "other"), ["vertex"], "inner")
+        also_linked = lookup(with_own_class, self._links, ["class", "other"], "left_semi")
+        one_loose = _sum(also_linked, wide(F.col("reach")) * F.col("size"))
+        two_loose = _sum(reach.join(ties.frame, ["vertex", "class"]), wide(F.col("ties")) * (F.col("reach") - 1))
         return (one_loose + two_loose) / 2
 
-    def _own_links(self, reach: DataFrame) -> DataFrame:
-        """The ``item, class`` rows of ``reach`` in which the item itself is linked to the class."""
-        own = self._classes.select("item", F.col("class").alias("other"))
-        classed = lookup(reach.select("item", "class"), own, ["item"], "inner")
-        return lookup(classed, self._links, ["class", "other"], "left_semi").select("item", "class")
+
+def _profile(loose: ScratchTable, cliques: _Cliques | None = None) -> DataFrame:
+    ends, n_edges, n_triangles = endpoints(loose.frame), F.lit(loose.n_rows), F.col("triangles")
+    if cliques:
+        ends = ends.union(cliques.joined_items())
+        n_edges += cliques.n_edges()
+        n_triangles += cliques.n_triangles() + cliques.n_mixed_triangles(loose.frame)
+    return count_triangles(loose.frame).select(
+        ends.distinct().agg(F.count("*")).scalar().alias("n_vertices"),
+        n_edges.cast("long").alias("n_edges"),
+        n_triangles.cast("long").alias("triangles"),
+    )
 
 
 def _item_classes(members: DataFrame, max_signature: int) -> ScratchTable:
@@ -139,7 +141,3 @@ def _is_same_class() -> Column:
 
 def _sum(rows: DataFrame, value: Column) -> Column:
     return rows.agg(total(value)).scalar()
-
-
-def _count(rows: DataFrame) -> Column:
-    return rows.agg(F.count("*")).scalar()

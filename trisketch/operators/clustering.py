@@ -3,13 +3,13 @@
 from collections.abc import Sequence
 from math import ceil, log
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import total, wide
 from trisketch.operators.graph import ENDS, arcs, degrees, edge_rows, endpoints, ordered_ends, simple_edges, vertices
 from trisketch.operators.triangles import count_triangles, list_triangles, triangle_fans, triangle_sides
-from trisketch.plans.joins import lookup
+from trisketch.plans.joins import lookup, stack
 from trisketch.plans.scratch import materialize
 from trisketch.plans.windows import top_rows, top_with_ties
 
@@ -39,7 +39,7 @@ def local_clustering(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     ends = endpoints(simple_edges(edges, by), by).withColumn("degree", F.lit(1))
     degree = F.col("degree").cast("double")
     return (
-        ends.unionByName(corner_credits(triangle_fans(edges, by), by), allowMissingColumns=True)
+        stack(ends, corner_credits(triangle_fans(edges, by), by))
         .groupBy(*by, "vertex")
         .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
         .withColumn("clustering", F.when(degree > 1, F.col("triangles") * 2 / (degree * (degree - 1))).otherwise(0.0))
@@ -50,7 +50,7 @@ def edge_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``src, dst, triangles`` for every edge; 0 marks a bridge between otherwise unrelated vertices."""
     sides = triangle_sides(list_triangles(edges, by), by).withColumn("triangles", F.lit(1))
     return (
-        sides.unionByName(edge_rows(edges, by), allowMissingColumns=True)
+        stack(sides, edge_rows(edges, by))
         .groupBy(*by, *ENDS)
         .agg(total("triangles").alias("triangles"))
     )
@@ -91,7 +91,7 @@ def sampled_average_clustering(
     n_vertices = max(everyone.n_rows, 1)
     draws = ceil(n_wedges / n_vertices)
 
-    def noise(purpose: str, *columns: str):
+    def noise(purpose: str, *columns: str) -> Column:
         return F.xxhash64(F.lit(f"{seed}:{purpose}"), *columns)
 
     chosen = everyone.frame.where(F.pmod(noise("centre", "vertex"), F.lit(n_vertices)) < n_wedges)

@@ -1,10 +1,10 @@
 """Connected components by randomised contraction (Bögeholz, Brand and Todor, 2020)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.operators.graph import ENDS, arcs, edge_rows, simple_edges
-from trisketch.plans.joins import hot_keys, hot_keys_of, lookup
+from trisketch.plans.joins import hot_keys, lookup
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 
@@ -41,7 +41,7 @@ def connected_components(edges: DataFrame) -> ScratchTable:
 def _merge_targets(links: DataFrame, seed: int) -> ScratchTable:
     """``vertex, degree, component``: three steps downhill, each to the neighbour of lowest hash."""
 
-    def height(name: str):
+    def height(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
     lowest = arcs(links).groupBy("vertex").agg(
@@ -57,5 +57,5 @@ def _merge_targets(links: DataFrame, seed: int) -> ScratchTable:
 def _follow(labels: DataFrame, targets: Sized) -> DataFrame:
     """Replace each ``component`` by the one that it was merged into, if it was."""
     moves = targets.select(F.col("vertex").alias("component"), F.col("component").alias("target"))
-    moved = lookup(labels, moves, ["component"], hot=hot_keys_of(labels, ["component"]))
+    moved = lookup(labels, moves, ["component"])
     return moved.withColumn("component", F.coalesce("target", "component")).drop("target")

@@ -15,6 +15,7 @@ from trisketch.functions.sampling import Coloring, EdgeSampler
 from trisketch.operators.clustering import corner_credits
 from trisketch.operators.graph import ENDS, edge_rows, endpoints
 from trisketch.operators.triangles import triangle_fans
+from trisketch.plans.joins import stack
 
 
 def sample_edges(edges: DataFrame, sampler: EdgeSampler, subset: str = "subset") -> DataFrame:
@@ -25,14 +26,10 @@ def sample_edges(edges: DataFrame, sampler: EdgeSampler, subset: str = "subset")
 def subset_counts(edges: DataFrame, sampler: EdgeSampler, subset: str = "subset") -> DataFrame:
     """``n_edges`` and ``triangles`` of every subset, empty ones included, beside their ``estimate``."""
     sample = sample_rows(edges, [sampler]).drop("sample")
-    parts = (
-        edges.sparkSession.range(sampler.n_subsets, numPartitions=1)
-        .select(F.col("id").cast("int").alias("subset"))
-        .unionByName(sample.distinct().select("subset", F.lit(1).alias("n_edges")), allowMissingColumns=True)
-        .unionByName(
-            triangle_fans(sample, ["subset"]).select("subset", F.size("thirds").alias("triangles")),
-            allowMissingColumns=True,
-        )
+    parts = stack(
+        edges.sparkSession.range(sampler.n_subsets, numPartitions=1).select(F.col("id").cast("int").alias("subset")),
+        sample.distinct().select("subset", F.lit(1).alias("n_edges")),
+        triangle_fans(sample, ["subset"]).select("subset", F.size("thirds").alias("triangles")),
     )
     counts = parts.groupBy(F.col("subset").alias(subset)).agg(
         total("n_edges").alias("n_edges"), total("triangles").alias("triangles")
@@ -83,7 +80,7 @@ def vertex_estimates(edges: DataFrame, samplers: Sequence[EdgeSampler]) -> DataF
         raise ValueError("all runs must have the same number of subsets")
     credits = corner_credits(triangle_fans(sample_rows(edges, samplers), ["sample", "subset"]))
     return (
-        credits.unionByName(endpoints(edge_rows(edges)), allowMissingColumns=True)
+        stack(credits, endpoints(edge_rows(edges)))
         .groupBy("vertex")
         .agg(total("triangles").alias("hits"))
         .withColumn("estimate", scaled(F.col("hits"), samplers[0]) / len(samplers))

@@ -90,16 +90,20 @@ def score_quality(scored: DataFrame, label: str) -> DataFrame:
 
 
 def _fit_and_score(
-    examples: DataFrame, keep: Sequence[str], label: str, features: Mapping[str, Column], unit: Sequence[Column], seed: int
+    examples: DataFrame,
+    keep: Sequence[str],
+    label: str,
+    features: Mapping[str, Column],
+    unit: Sequence[Column],
+    seed: int,
 ) -> Scoring:
     """Hold out a share of the labelled examples by hashing ``unit``, learn from the rest, and score all."""
     known = F.col(label).isNotNull()
     drawn = F.pmod(F.xxhash64(F.lit(seed).cast("long"), *unit), F.lit(HOLD_OUT_ONE_IN)) == 0
     trains = known & ~F.col("held_out")
+    values = (value.cast("double").alias(name) for name, value in features.items())
     table = materialize(
-        examples.select(
-            *keep, (known & drawn).alias("held_out"), *(value.cast("double").alias(name) for name, value in features.items())
-        ),
+        examples.select(*keep, (known & drawn).alias("held_out"), *values),
         n_true=F.count_if(trains & F.col(label)),
         n_false=F.count_if(trains & ~F.col(label)),
     )

@@ -5,9 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph import ENDS, arcs, edge_rows, endpoints, simple_edges
+from trisketch.operators.graph import ENDS, arcs, edge_rows, ordered_ends, simple_edges
 from trisketch.operators.triangles import sorted_corners
-from trisketch.plans.joins import fits_broadcast, hot_keys_of, lookup, many_to_many
+from trisketch.plans.joins import fits_broadcast, hot_keys_of, inner_join, lookup, matching_rows, stack
 from trisketch.plans.scratch import materialize
 
 
@@ -21,13 +21,21 @@ class PairNeighborhoods:
 
     def __init__(self, edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()):
         self._by = list(by)
-        self._pairs = materialize(simple_edges(pairs, by))
-        self._ends = self._pairs.derive(endpoints(self._pairs.frame, by), growth=2)
+        vertex = ["vertex", *by]
+        distinct = materialize(simple_edges(pairs, by))
+        ends = distinct.derive(arcs(distinct.frame, by), growth=2)
         around = arcs(edge_rows(edges, by), by)
-        if fits_broadcast(self._ends):
-            around = around.join(F.broadcast(self._ends.frame), [*by, "vertex"], "left_semi")
+        if fits_broadcast(ends):
+            around = matching_rows(around, ends.select(*vertex), vertex)
         self._arcs = materialize(around.distinct())
 
+        # There is at most one degree per arc, and at most one per end where the arcs were narrowed.
+        degrees = (ends if fits_broadcast(ends) else self._arcs).derive(self._arcs.frame.groupBy(*vertex).count())
+        ranked, hot = distinct.frame, hot_keys_of(ends.frame, vertex)
+        for end in ENDS:
+            ranked = lookup(ranked, degrees.renamed(end, *by, f"{end}_degree"), [end, *by], hot=hot)
+        self._pairs = materialize(ranked.fillna(0, [f"{end}_degree" for end in ENDS]))
+
     def common_neighbors(self) -> DataFrame:
         """``src, dst, neighbor`` for every vertex that is joined to both ends of a pair.
 
@@ -36,16 +44,11 @@ class PairNeighborhoods:
         """
         by, src, dst = self._by, F.col("src"), F.col("dst")
         from_src = F.col("src_degree") <= F.col("dst_degree")
-        starts = self._with_degrees().select(
-            *by, F.when(from_src, src).otherwise(dst).alias("vertex"), F.when(from_src, dst).otherwise(src).alias("far")
-        )
-        steps = many_to_many(starts, self._arcs, [*by, "vertex"]).select(
-            *by, F.col("vertex").alias("near"), F.col("far").alias("vertex"), "neighbor"
-        )
-        closed = many_to_many(steps, self._arcs, [*by, "vertex", "neighbor"])
-        return closed.select(
-            *by, F.least("near", "vertex").alias("src"), F.greatest("near", "vertex").alias("dst"), "neighbor"
-        )
+        near, far = F.when(from_src, src).otherwise(dst), F.when(from_src, dst).otherwise(src)
+        steps = inner_join(self._pairs.select(*by, near.alias("vertex"), far.alias("far")), self._arcs, ["vertex", *by])
+        far_arcs = self._arcs.renamed(*by, "far", "neighbor")
+        closed = inner_join(steps, far_arcs, ["neighbor", "far", *by], unique_keys=True)
+        return closed.select(*by, *ordered_ends("vertex", "far"), "neighbor")
 
     def triangles(self) -> DataFrame:
         """``v1 < v2 < v3``, once, for every triangle that has one of the pairs as a side."""
@@ -53,26 +56,15 @@ class PairNeighborhoods:
 
     def summary(self) -> DataFrame:
         """``src, dst, src_degree, dst_degree, common_neighbors, is_edge`` for every pair."""
-        key = [*self._by, *ENDS]
-        common = self.common_neighbors().groupBy(*key).agg(F.count("*").alias("common_neighbors"))
-        joined = self._arcs.frame.select(*self._by, "vertex", "neighbor").toDF(*key).where(F.col("src") < F.col("dst"))
-        return (
-            self._with_degrees()
-            .join(common, key, "left")
-            .join(joined.withColumn("is_edge", F.lit(True)), key, "left")
-            .fillna({"common_neighbors": 0, "is_edge": False})
+        key = [*ENDS, *self._by]
+        joined = matching_rows(self._arcs.frame.toDF(*self._by, *ENDS), self._pairs.select(*key), key)
+        evidence = stack(self._pairs.frame, self.common_neighbors(), joined.withColumn("is_edge", F.lit(True)))
+        return evidence.groupBy(*key).agg(
+            *(F.max(f"{end}_degree").alias(f"{end}_degree") for end in ENDS),
+            F.count("neighbor").alias("common_neighbors"),
+            (F.count("is_edge") > 0).alias("is_edge"),
         )
 
-    def _with_degrees(self) -> DataFrame:
-        by, pairs = self._by, self._pairs.frame
-        counts = self._arcs.frame.groupBy(*by, "vertex").count()
-        # There is at most one row per arc, and at most one per end where the arcs were narrowed.
-        bound = self._ends if fits_broadcast(self._ends) else self._arcs
-        hot = hot_keys_of(self._ends.frame, [*by, "vertex"])
-        for end in ENDS:
-            pairs = lookup(pairs, bound.derive(counts.toDF(*by, end, f"{end}_degree"), growth=2), [*by, end], hot=hot)
-        return pairs.fillna(0, [f"{end}_degree" for end in ENDS])
-
 
 def describe_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``common_neighbors, is_edge, low_degree, high_degree`` to every row of ``pairs``.

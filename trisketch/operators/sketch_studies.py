@@ -8,7 +8,7 @@ from collections.abc import Sequence
 from dataclasses import replace
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
@@ -18,6 +18,7 @@ from trisketch.functions.sketching import SketchSpec
 from trisketch.operators.accuracy import relative_error, top_k_error
 from trisketch.operators.frequencies import ItemCounts
 from trisketch.operators.sketches import Sketches, sketch_table
+from trisketch.plans.joins import stack
 
 
 class Setting(NamedTuple):
@@ -38,14 +39,15 @@ def settings_sweep(counts: ItemCounts, spec: SketchSpec, settings: Sequence[Sett
     tally = counts.tally
     if not counts.by:
         # One empty row gives every setting a result even if there are no items.
-        tally = tally.unionByName(tally.sparkSession.range(1).toDF("freq"), allowMissingColumns=True)
+        tally = stack(tally, tally.sparkSession.range(1).toDF("freq"))
     inside = F.when(F.col("item").between(F.col("lo"), F.col("hi")), F.col("item"))
     tally = tally.select("*", rows_of(Setting._fields, *sorted(set(settings)))).withColumn("item", inside)
     grid = replace(counts, tally=tally, by=(*counts.by, *Setting._fields))
 
     sketches = _sketch_by_width(grid, spec, max(setting.width for setting in settings))
     top = grid.top_with_ties(max(setting.k for setting in settings)).where(F.col("freq_rank") <= F.col("k"))
-    errors = sketches.estimate(top, counts.interval.size).groupBy(*grid.by).agg(F.avg(relative_error()).alias("avg_rel_error"))
+    estimated = sketches.estimate(top, counts.interval.size)
+    errors = estimated.groupBy(*grid.by).agg(F.avg(relative_error()).alias("avg_rel_error"))
     return (
         grid.moments()
         .join(errors, list(grid.by), "left")
@@ -58,14 +60,15 @@ def depth_sweep(counts: ItemCounts, sketches: Sketches, k: int) -> DataFrame:
     """``depth, avg_rel_error, f2_estimate`` for the first 1, 2, ... rows of the sketches."""
     by, spec, counters = counts.by, sketches.spec, F.col("counters")
 
-    def by_depth(rows: DataFrame, name: str) -> DataFrame:
+    def by_depth(rows: DataFrame, by_row: Column, name: str) -> DataFrame:
+        depths = F.explode(F.sequence(F.lit(1), F.lit(spec.depth)))
         median = array_median(F.slice("by_row", 1, F.col("depth")), F.col("depth"))
-        return rows.withColumn("depth", F.explode(F.sequence(F.lit(1), F.lit(spec.depth)))).withColumn(name, median)
+        return rows.withColumn("by_row", by_row).withColumn("depth", depths).withColumn(name, median)
 
     top = sketches.attach_to(counts.top_with_ties(k), counts.interval.size)
-    estimates = by_depth(top.withColumn("by_row", sketching.row_estimates(spec, counters, F.col("item"))), "est_freq")
+    estimates = by_depth(top, sketching.row_estimates(spec, counters, F.col("item")), "est_freq")
     errors = estimates.groupBy(*by, "depth").agg(F.avg(relative_error()).alias("avg_rel_error"))
-    moments = by_depth(sketches.table.withColumn("by_row", sketching.row_f2(counters, F.col("n_in_range"))), "f2_estimate")
+    moments = by_depth(sketches.table, sketching.row_f2(counters, F.col("n_in_range")), "f2_estimate")
     return moments.join(errors, [*by, "depth"], "left").select(*by, "depth", "avg_rel_error", "f2_estimate")
 
 

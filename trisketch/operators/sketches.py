@@ -5,7 +5,6 @@ from __future__ import annotations
 import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass, replace
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,10 +12,10 @@ from pyspark.sql.types import StructType
 
 from trisketch.functions import sketching
 from trisketch.functions.columns import array_median, total
-from trisketch.functions.interval import Interval
+from trisketch.functions.interval import ALL_ITEMS, Interval
 from trisketch.functions.sketching import SketchSpec
-from trisketch.operators.frequencies import ItemCounts
-from trisketch.plans.joins import with_group_row
+from trisketch.operators.frequencies import ItemCounts, count_in_interval, in_interval
+from trisketch.plans.joins import fits_one_task, stack, with_group_row
 from trisketch.sources.files import SharedPath
 from trisketch.sources.store import require_same_settings
 
@@ -38,6 +37,18 @@ class Sketches:
         """Sketch counted items, so that each is hashed once however often it occurs."""
         return cls(sketch_table(counts, spec), spec, counts.interval, counts.by)
 
+    @classmethod
+    def of_items(cls, items: DataFrame, spec: SketchSpec, interval: Interval = ALL_ITEMS) -> Sketches:
+        """One sketch of the ``item`` column, for when the exact counts are not wanted.
+
+        The items of a narrow interval are counted first, which saves most of the hashing. Those of a
+        wide one go straight into the cells, so that a task shuffles no more than one sketch.
+        """
+        if fits_one_task(items.sparkSession, interval.size):
+            return cls.build(count_in_interval(items, interval), spec)
+        occurrences = in_interval(items, interval).select("item", F.lit(1).alias("freq"))
+        return cls.build(ItemCounts(occurrences, interval), spec)
+
     @classmethod
     def read(cls, spark: SparkSession, path: str) -> Sketches:
         """Open sketches stored by :meth:`write`, with the parameters they were built with."""
@@ -65,8 +76,7 @@ class Sketches:
         """Add sketches group by group, which gives exactly the sketch of all their items together."""
         for other in others:
             require_same_settings({**self.settings, "by": self.by}, {**other.settings, "by": other.by})
-        stacked = reduce(DataFrame.unionByName, (other.table for other in others), self.table)
-        return replace(self, table=add_up(stacked, self.by))
+        return replace(self, table=add_up(stack(self.table, *(other.table for other in others)), self.by))
 
     def cells(self, keep: Sequence[str] = ()) -> DataFrame:
         """``row_id, bucket, counter`` for every cell, zeros included, and the table's columns in ``keep``."""

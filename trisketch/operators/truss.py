@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import rows_of
@@ -10,7 +10,7 @@ from trisketch.operators.clustering import edge_triangles
 from trisketch.operators.components import connected_components
 from trisketch.operators.graph import ENDS, edge_rows
 from trisketch.operators.triangles import SIDES, list_triangles, triangle_sides
-from trisketch.plans.joins import fits_broadcast, hot_keys, lookup
+from trisketch.plans.joins import fits_broadcast, hot_keys, lookup, stack
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 _SIDE_IDS = ("e1", "e2", "e3")
@@ -36,8 +36,7 @@ def truss_decomposition(edges: DataFrame) -> DataFrame:
     settled = _settle_levels(index.triangles, index.hot_edges, floor=1)
     levels = _incidences(settled).groupBy("edge").agg(F.max("level").alias("level"))
     return (
-        index.edges.frame.join(levels, "edge")
-        .unionByName(edge_rows(edges), allowMissingColumns=True)
+        stack(index.edges.frame.join(levels, "edge"), edge_rows(edges))
         .groupBy(*ENDS)
         .agg((F.coalesce(F.max("level"), F.lit(0)) + 2).cast("int").alias("truss"))
     )
@@ -83,7 +82,7 @@ def _index_triangles(edges: DataFrame) -> _TriangleIndex:
     )
     hot = hot_keys(numbered.frame, ENDS, "support")
     for name, side in zip(_SIDE_IDS, SIDES):
-        triangles = lookup(triangles, numbered.derive(numbered.frame.toDF(name, *side, f"{name}_support")), side, hot=hot)
+        triangles = lookup(triangles, numbered.renamed(name, *side, f"{name}_support"), side, hot=hot)
     level = F.least(*(f"{name}_support" for name in _SIDE_IDS)).alias("level")
     return _TriangleIndex(numbered, triangles.select(*_SIDE_IDS, level), hot_keys(numbered.frame, ["edge"], "support"))
 
@@ -117,47 +116,44 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
             caps.drop()
             stored, current, caps = rewritten, rewritten.frame, None
         examined = _incidences(current)
-        suspects = Sized(_incidences(current.where("lowered")).select("edge"), n_suspects * _BYTES_PER_EDGE_ID)
+        suspects = Sized(_incidences(current.where("lowered")).drop("level"), n_suspects * _BYTES_PER_EDGE_ID)
         if fits_broadcast(suspects):
             examined = examined.join(F.broadcast(suspects.frame), "edge", "left_semi")
 
 
 def _lower_caps(incidences: DataFrame, caps: ScratchTable | None, floor: int) -> ScratchTable:
-    """``edge, cap, old_cap``: the caps so far, lowered wherever an edge cannot carry its levels."""
-    level, reach = F.col("level"), F.col("reach")
+    """``edge, cap, old_cap``: the caps so far, lowered wherever an edge cannot carry its triangles' levels.
+
+    ``reach`` is the number of an edge's triangles at or above a level, and ``excess`` the number
+    above its h-index. Counting per level first leaves even the busiest edge only a few rows.
+    """
+    levels = incidences.where(f"level > {floor}").groupBy("edge", "level").count()
+    if caps:
+        levels = stack(levels, caps.frame.selectExpr("edge", "cap AS old_cap"))
+    else:
+        levels = levels.selectExpr("*", "bigint(NULL) AS old_cap")
     lowered = (
-        incidences.where(level > floor)
-        .groupBy("edge", "level")
-        .count()
-        .withColumn("reach", F.sum("count").over(Window.partitionBy("edge").orderBy(level.desc())))
+        levels.selectExpr("*", "sum(count) OVER (PARTITION BY edge ORDER BY level DESC NULLS FIRST) AS reach")
         .groupBy("edge")
         .agg(
-            F.greatest(F.max(F.least(level, reach)), F.lit(floor)).alias("cap"),
-            F.sum(F.when(level > reach, F.col("count"))).alias("excess"),
-        )
-        .where(F.col("excess").isNotNull())
-        .withColumn("old_cap", F.lit(None).cast("long"))
-    )
-    if caps:
-        earlier = caps.frame.select("edge", "cap", F.col("cap").alias("old_cap"))
-        lowered = (
-            lowered.unionByName(earlier, allowMissingColumns=True)
-            .groupBy("edge")
-            .agg(*(F.min(name).alias(name) for name in ("cap", "excess", "old_cap")))
+            F.expr(f"greatest(max(least(level, reach)), {floor}) AS h_index"),
+            F.expr("sum(count) FILTER (WHERE level > reach) AS excess"),
+            F.expr("max(old_cap) AS old_cap"),
         )
-    return materialize(
-        lowered, lowered_triangles=F.sum("excess"), lowest=F.min(F.when(F.col("excess") > 0, F.col("cap")))
+        .selectExpr("edge", "if(excess > 0, h_index, old_cap) AS cap", "old_cap", "excess")
+        .where("cap IS NOT NULL")
     )
+    return materialize(lowered, lowered_triangles=F.sum("excess"), lowest=F.expr("min(if(excess > 0, cap, NULL))"))
 
 
 def _apply_caps(triangles: DataFrame, caps: ScratchTable, hot_edges: DataFrame) -> DataFrame:
     """Cap every triangle's ``level``, and mark as ``lowered`` those that the newest caps changed."""
-    limits = caps.frame.select("edge", "cap", "old_cap")
-    for name in _SIDE_IDS:
-        triangles = lookup(triangles, caps.derive(limits.toDF(name, f"{name}_new", f"{name}_old")), [name], hot=hot_edges)
-    new, old = (F.least("level", *(f"{name}_{age}" for name in _SIDE_IDS)) for age in ("new", "old"))
-    return triangles.select(*_SIDE_IDS, new.alias("level"), (new < old).alias("lowered"))
+    limits = caps.derive(caps.frame.drop("excess"))
+    for side in _SIDE_IDS:
+        triangles = lookup(triangles, limits.renamed(side, f"{side}_cap", f"{side}_old"), [side], hot=hot_edges)
+    new, old = "least(level, e1_cap, e2_cap, e3_cap)", "least(level, e1_old, e2_old, e3_old)"
+    return triangles.selectExpr(*_SIDE_IDS, f"{new} AS level", f"{new} < {old} AS lowered")
 
 
 def _incidences(triangles: DataFrame) -> DataFrame:
-    return triangles.select(F.explode(F.array(*_SIDE_IDS)).alias("edge"), "level")
+    return triangles.selectExpr("explode(array(e1, e2, e3)) AS edge", "level")

@@ -6,6 +6,7 @@ Salts are hashes of the rows, never random, so a retried task sends every row to
 """
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_KEY: 25_000}
 # Keys outside the heaviest MAX_HOT_KEYS hold under 1/MAX_HOT_KEYS of the rows each, and join unsalted.
 MAX_HOT_KEYS = 100_000
 MAX_SLICES = 20_000
+_WITNESSES_PER_HOT_KEY = 100
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -50,8 +52,15 @@ def hot_keys(loads: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
 
 
 def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys worth splitting, found by counting ``rows``."""
-    return hot_keys(rows.groupBy(*keys).agg(F.count("*").alias("_load")), keys, "_load")
+    """The keys worth splitting among ``rows``, which must differ in other columns, as salting needs anyway.
+
+    Counting every key would cost as much as the join, so the loads are estimated from rows picked
+    by hash. That decides only how a join is spread over tasks, never which rows it returns.
+    """
+    one_in = max(rows_per_key(rows.sparkSession) // _WITNESSES_PER_HOT_KEY, 1)
+    draw = F.shiftrightunsigned(F.xxhash64(F.lit("witness"), *rows.columns), 32)
+    witnesses = rows.where(draw < 2**32 // one_in)
+    return hot_keys(witnesses.groupBy(*keys).agg((F.count("*") * one_in).alias("_load")), keys, "_load")
 
 
 def with_slice_count(rows: DataFrame, on: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
@@ -93,15 +102,21 @@ def matching_rows(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
     return rows.join(wanted, list(on), "left_semi")
 
 
-def many_to_many(rows: DataFrame, table: Sized, on: Sequence[str]) -> DataFrame:
-    """Inner-join two sides that may both have hot keys; such a key is cut into a grid of slices."""
+def inner_join(rows: DataFrame | Sized, table: Sized, on: Sequence[str], unique_keys: bool = False) -> DataFrame:
+    """Join two sides of which either may be the small one and both may have hot keys.
+
+    A key that is hot on both sides is cut into a grid of slices. ``unique_keys`` says that ``table``
+    has one row per key. ``rows`` is written out to measure it, unless that is known or not needed.
+    """
     if fits_broadcast(table):
-        return rows.join(F.broadcast(table.frame), list(on))
-    saved = materialize(rows)
-    if fits_broadcast(saved):
-        return F.broadcast(saved.frame).join(table.frame, list(on))
-    hot_left, hot_right = hot_keys_of(saved.frame, on), hot_keys_of(table.frame, on)
-    left = _copy(_deal(saved.frame, on, hot_left, "_row"), on, hot_right, "_column")
+        return (rows.frame if isinstance(rows, Sized) else rows).join(F.broadcast(table.frame), list(on))
+    measured = rows if isinstance(rows, Sized) else materialize(rows)
+    if fits_broadcast(measured):
+        return F.broadcast(measured.frame).join(table.frame, list(on))
+    if unique_keys:
+        return lookup(measured.frame, table, on, "inner")
+    hot_left, hot_right = hot_keys_of(measured.frame, on), hot_keys_of(table.frame, on)
+    left = _copy(_deal(measured.frame, on, hot_left, "_row"), on, hot_right, "_column")
     right = _copy(_deal(table.frame, on, hot_right, "_column"), on, hot_left, "_row")
     return left.join(right.hint("merge"), [*on, "_row", "_column"]).drop("_row", "_column")
 
@@ -120,6 +135,15 @@ def with_group_row(
     return salted_join(rows, per_group, by, hot)
 
 
+def stack(*tables: DataFrame) -> DataFrame:
+    """Put tables on top of each other, with nulls for the columns that one lacks.
+
+    Aggregating the stack does the work of an outer join in one shuffle, after each task has added up
+    its own rows, so hot keys need no salt.
+    """
+    return reduce(lambda upper, lower: upper.unionByName(lower, allowMissingColumns=True), tables)
+
+
 def side_by_side(first: DataFrame, second: DataFrame, by: Sequence[str]) -> DataFrame:
     """Left-join two tables that have one row per group, or one row in all if ``by`` is empty."""
     return first.join(second, list(by), "left") if by else with_group_row(first, second, by)

@@ -17,9 +17,9 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, DataType, StringType, StructType
 
-from trisketch.sources.files import OwnFolder, SharedPath
+from trisketch.sources.files import OwnPath, SharedPath, write_table
 
-_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_application_folders: dict[tuple[str, str], OwnPath] = {}
 _scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
 
 
@@ -35,9 +35,12 @@ class Sized:
         return Sized(frame, self.n_bytes * growth)
 
     def select(self, *columns: Column | str) -> Sized:
-        """Pick or rename columns."""
+        """Columns that are together no wider than the present ones."""
         return self.derive(self.frame.select(*columns))
 
+    def renamed(self, *names: str) -> Sized:
+        return self.derive(self.frame.toDF(*names))
+
 
 @dataclass(frozen=True)
 class ScratchTable(Sized):
@@ -45,7 +48,7 @@ class ScratchTable(Sized):
 
     n_rows: int
     stats: dict[str, Any]
-    folder: OwnFolder
+    folder: OwnPath
 
     def drop(self) -> None:
         """Free the files. DataFrames that read them must not be used afterwards."""
@@ -59,14 +62,14 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
 
 def materialize(frame: DataFrame, **stats: Column) -> ScratchTable:
     """Write ``frame`` to shared storage, computing the aggregates ``stats`` in the same pass."""
-    spark, schema = frame.sparkSession, frame.schema
-    folder = _application_folder(spark).new_child("table")
-    row_bytes = sum((_size_of(F.col(field.name), field.dataType) for field in schema), 8)
+    folder = _application_folder(frame.sparkSession).new_child("table")
+    row_bytes = sum((_size_of(F.col(field.name), field.dataType) for field in frame.schema), 8)
     measures = {"_rows": F.count("*"), "_bytes": F.sum(F.lit(row_bytes)), **stats}
     observation = Observation()
-    frame.observe(observation, *(value.alias(name) for name, value in measures.items())).write.parquet(str(folder))
+    observed = frame.observe(observation, *(value.alias(name) for name, value in measures.items()))
+    written = write_table(observed, str(folder))
     seen = observation.get
-    table = ScratchTable(spark.read.schema(schema).parquet(str(folder)), seen["_bytes"] or 0, seen["_rows"], seen, folder)
+    table = ScratchTable(written, seen["_bytes"] or 0, seen["_rows"], seen, folder)
     if (scope := _scope.get()) is not None:
         scope.append(table)
     return table
@@ -96,7 +99,7 @@ def _size_of(value: Column, kind: DataType) -> Column | int:
     return 8
 
 
-def _application_folder(spark: SparkSession) -> OwnFolder:
+def _application_folder(spark: SparkSession) -> OwnPath:
     key = (spark.sparkContext.applicationId, _checkpoint_root(spark))
     if key not in _application_folders:
         folder = SharedPath(spark, key[1]).new_child("trisketch")

@@ -147,7 +147,8 @@ def sketch_error_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
 
 SKETCH_ERROR_BY_FREQUENCY_SQL = f"""
 WITH {sketched_together(100)}
-SELECT (2 ** floor(log2(freq)))::BIGINT AS band_start, count(*) AS n_items, count(*) FILTER (est_freq < 0) AS n_negative,
+SELECT (2 ** floor(log2(freq)))::BIGINT AS band_start,
+       count(*) AS n_items, count(*) FILTER (est_freq < 0) AS n_negative,
        avg(abs(freq - est_freq)) AS avg_abs_error, max(abs(freq - est_freq)) AS max_abs_error,
        avg(rel_error) AS avg_rel_error
 FROM estimates GROUP BY band_start"""

@@ -6,7 +6,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import hour_start
-from trisketch.functions.interval import ALL_ITEMS
 from trisketch.functions.sketching import SketchSpec
 from trisketch.operators import sketch_algebra
 from trisketch.operators.frequencies import ItemCounts, count_in_interval, count_items
@@ -20,8 +19,8 @@ from trisketch.sources.tables import read_sketch_spec, read_table
 def archived_counts(spark: SparkSession, data_dir: str, by: Sequence[str] = ()) -> ItemCounts:
     """The interval's items in ``stream_items``, by any of ``port``, ``batch_date`` and ``hour_start``."""
     time = F.col("batch_time")
-    items = read_table(spark, data_dir, "stream_items")
-    return count_in_interval(items.withColumns({"batch_date": time.cast("date"), "hour_start": hour_start(time)}), INTERVAL, by)
+    periods = {"batch_date": time.cast("date"), "hour_start": hour_start(time)}
+    return count_in_interval(read_table(spark, data_dir, "stream_items").withColumns(periods), INTERVAL, by)
 
 
 def _sketch_every_port(spark: SparkSession, data_dir: str, width: int) -> Sketches:
@@ -68,9 +67,8 @@ FROM requests LEFT JOIN cells USING (row_id, bucket) GROUP BY probe_id, item"""
 
 def wide_sketch_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer the requests for any 64-bit item from a stored 9 x 4096 sketch with seeded hashes."""
-    counts = count_in_interval(read_table(spark, data_dir, "stream_items"), ALL_ITEMS)
-    stored = Sketches.build(counts, SketchSpec.draw(9, 4096, prime=None)).write(scratch_folder(spark, "wide-sketch"))
-    return stored.estimate(read_table(spark, data_dir, "probe_items"))
+    sketch = Sketches.of_items(read_table(spark, data_dir, "stream_items"), SketchSpec.draw(9, 4096, prime=None))
+    return sketch.write(scratch_folder(spark, "wide-sketch")).estimate(read_table(spark, data_dir, "probe_items"))
 
 
 def f2_row_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +126,8 @@ SKETCH_JOIN_SIZES_SQL = f"""
 WITH {sketched_per_port(100)},
 by_row AS (
     SELECT x.g AS port_a, y.g AS port_b,
-           (SELECT coalesce(sum(p.counter::HUGEINT * q.counter), 0)::DOUBLE FROM cells p JOIN cells q USING (row_id, bucket)
+           (SELECT coalesce(sum(p.counter::HUGEINT * q.counter), 0)::DOUBLE
+            FROM cells p JOIN cells q USING (row_id, bucket)
             WHERE p.g = x.g AND q.g = y.g AND p.row_id = h.row_id) AS product
     FROM totals x, totals y, sketch_hashes h WHERE x.g < y.g
 )
@@ -142,8 +141,9 @@ FROM by_row GROUP BY port_a, port_b"""
 def sketch_sliding_f2(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stream's skew over a sliding window of six hours, added up from stored hourly sketches."""
     counts = archived_counts(spark, data_dir, ["port", "hour_start"])
-    hourly = Sketches.build(counts, read_sketch_spec(spark, data_dir, 100)).write(scratch_folder(spark, "hourly-sketches"))
-    return sketch_algebra.sliding_sketches(hourly, "hour_start", 6).f2(keep=["n_in_range"])
+    hourly = Sketches.build(counts, read_sketch_spec(spark, data_dir, 100))
+    stored = hourly.write(scratch_folder(spark, "hourly-sketches"))
+    return sketch_algebra.sliding_sketches(stored, "hour_start", 6).f2(keep=["n_in_range"])
 
 
 _WINDOWED_ITEMS = f"""

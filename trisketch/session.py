@@ -24,3 +24,15 @@ def get_session(master: str | None = None, settings: Mapping[str, str] | None =
     if master:
         builder = builder.master(master)
     return builder.getOrCreate()
+
+
+def local_session(cores: int, memory: str, settings: Mapping[str, str] | None = None) -> SparkSession:
+    """A session on this machine, with one shuffle partition per core and a collector set for throughput."""
+    local = {
+        "spark.sql.shuffle.partitions": str(cores),
+        "spark.driver.memory": memory,
+        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:NewSize=1g -XX:+UseTransparentHugePages",
+        "spark.ui.showConsoleProgress": "false",
+        "spark.log.level": "ERROR",
+    }
+    return get_session(f"local[{cores}]", {**local, **(settings or {})})

@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import total
-from trisketch.functions.parsing import is_accepted, parse_edge, raising_malformed_input
+from trisketch.functions.parsing import is_accepted, parse_edge
 from trisketch.sources.files import SharedPath
-from trisketch.sources.streams import stream_files
+from trisketch.sources.streams import ingest, stream_files
 
 _INT32 = (-(2**31), 2**31 - 1)
 
@@ -74,21 +74,14 @@ def load_edge_files(
 ) -> LoadedEdges:
     """Add the files under ``path`` that are not loaded yet to a typed table in ``folder``.
 
-    Edges and rejected lines are partitions of one table, divided by dataset, and are committed
-    together by Spark's file sink. With ``strict``, a rejected line raises ``MalformedInput`` and
+    The table is divided by dataset. With ``strict``, a rejected line raises ``MalformedInput`` and
     nothing of that load becomes visible.
     """
     lines = parse_edge_lines(read_edge_lines(spark, path, dataset, streaming=True), strict)
-    status = F.when(F.col("accepted"), "edge").otherwise("quarantined")
-    typed = lines.select("src", "dst", "line", status.alias("status"), _to_folder_name(F.col("dataset")).alias("dataset"))
-    writer = typed.writeStream.partitionBy("status", "dataset").trigger(availableNow=True)
-    with raising_malformed_input():
-        writer.start(f"{folder}/lines", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
-    stored = spark.read.schema(typed.schema).parquet(f"{folder}/lines").withColumn("dataset", _from_folder_name(F.col("dataset")))
-    return LoadedEdges(
-        stored.where(F.col("status") == "edge").select("dataset", "src", "dst"),
-        stored.where(F.col("status") == "quarantined").select("dataset", "line"),
-    )
+    typed = lines.withColumn("dataset", _to_folder_name(F.col("dataset")))
+    edges, quarantine = ingest(typed, folder, ["dataset"])
+    name = _from_folder_name(F.col("dataset")).alias("dataset")
+    return LoadedEdges(edges.select(name, "src", "dst"), quarantine.select(name, "line"))
 
 
 def validate_edge_lines(lines: DataFrame) -> DataFrame:
@@ -102,8 +95,9 @@ def validate_edge_lines(lines: DataFrame) -> DataFrame:
     def lines_where(condition: Column) -> Column:
         return total(F.when(condition, copies))
 
-    pairs = parse_edge_lines(lines).groupBy("dataset", F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high"))
-    report = pairs.count().groupBy("dataset").agg(
+    ends = F.least("src", "dst").alias("low"), F.greatest("src", "dst").alias("high")
+    pairs = parse_edge_lines(lines).groupBy("dataset", *ends).count()
+    report = pairs.groupBy("dataset").agg(
         F.sum(copies).alias("n_lines"),
         lines_where(low.isNull()).alias("n_rejected"),
         lines_where(low == high).alias("n_loops"),
@@ -115,13 +109,13 @@ def validate_edge_lines(lines: DataFrame) -> DataFrame:
 
 
 def _to_folder_name(dataset: Column) -> Column:
-    """Percent-encoding lets any name pass through any file system and locale unchanged."""
-    return F.url_encode(dataset)
+    """Plain names stay as they are. Others become ``~`` and URL-safe Base64, which any file system can hold."""
+    encoded = F.translate(F.base64(dataset.cast("binary")), "+/=\r\n", "-_")
+    return F.when(dataset.rlike(r"\A[A-Za-z0-9][\w.-]*\z"), dataset).otherwise(F.concat(F.lit("~"), encoded))
 
 
 def _from_folder_name(name: Column) -> Column:
-    # Spark stores the empty name as a null partition.
-    return F.url_decode(F.coalesce(name, F.lit("")))
+    return F.when(name.startswith("~"), F.unbase64(F.translate(name, "-_~", "+/")).cast("string")).otherwise(name)
 
 
 def _from_file_name(name: Column) -> Column:

@@ -49,12 +49,17 @@ class SharedPath:
     def __truediv__(self, name: str) -> SharedPath:
         return SharedPath(self._spark, f"{self._text.rstrip('/')}/{name}")
 
+    @property
+    def name(self) -> str:
+        return self._text.rstrip("/").rpartition("/")[2]
+
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
-    def matches(self) -> list[str]:
-        """The names of the files and folders that this path, read as a glob pattern, stands for."""
-        return sorted(status.getPath().getName() for status in self._fs.globStatus(self._path) or ())
+    def last_match(self) -> str | None:
+        """The last name, in alphabetical order, that this glob pattern stands for."""
+        found = self._fs.globStatus(self._path)
+        return found[-1].getPath().getName() if found else None
 
     def exists(self) -> bool:
         """Whether this path or glob pattern stands for anything."""
@@ -67,7 +72,7 @@ class SharedPath:
         finally:
             stream.close()
 
-    def publish_text(self, text: str) -> None:
+    def publish_text(self, text: str) -> OwnPath:
         """Create this file in one step, so that no reader sees it half written."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._text)
@@ -79,20 +84,17 @@ class SharedPath:
             stream.close()
         if not self._fs.rename(draft, self._path):
             raise FileExistsError(self._text)
+        return OwnPath(self._spark, self._text)
 
-    def new_child(self, label: str) -> OwnFolder:
-        """A folder inside this one, under a name that nothing else uses."""
-        return OwnFolder(self, label)
-
+    def new_child(self, label: str) -> OwnPath:
+        """A path inside this folder, under a name that nothing else uses."""
+        return OwnPath(self._spark, f"{self._text.rstrip('/')}/{label}-{uuid4().hex}")
 
-class OwnFolder(SharedPath):
-    """A folder that this process named and fills itself: the only kind that can be removed."""
 
-    def __init__(self, parent: SharedPath, label: str):
-        self.name = f"{label}-{uuid4().hex}"
-        super().__init__(parent._spark, f"{str(parent).rstrip('/')}/{self.name}")
+class OwnPath(SharedPath):
+    """A file or folder that this process made itself: the only kind that can be removed."""
 
-    def publish_as(self, target: OwnFolder) -> None:
+    def publish_as(self, target: OwnPath) -> None:
         """Give the finished folder the name under which readers look for it."""
         if not self._fs.rename(self._path, target._path):
             raise OSError(f"cannot rename {self} to {target}")

@@ -13,15 +13,15 @@ from collections.abc import Callable, Mapping
 from dataclasses import dataclass, field
 from typing import Any
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from trisketch.sources.files import OwnFolder, SharedPath, write_tables
+from trisketch.sources.files import OwnPath, SharedPath, write_tables
 
 # Appends cost only their own rows until a table has this many parts; then it is rewritten as one.
 MAX_PARTS = 16
-# A replaced part stays readable for this many further commits.
+# Replaced parts and manifests stay readable for this many further commits.
 GRACE_COMMITS = 8
 
 
@@ -46,6 +46,11 @@ class Table:
     combine: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
 
+def combine_by(*keys: str, **aggregates: Callable[[str], Column]) -> Callable[[DataFrame], DataFrame]:
+    """A way to combine deliveries: group by ``keys``, and apply an aggregate to each named column."""
+    return lambda rows: rows.groupBy(*keys).agg(*(fold(name).alias(name) for name, fold in aggregates.items()))
+
+
 def latest_revision(key: str) -> Callable[[DataFrame], DataFrame]:
     """A way to combine deliveries: for each ``key``, the row with the highest ``revision`` wins."""
 
@@ -75,11 +80,11 @@ class TableStore:
         self._schemas = {name: StructType.fromDDL(table.schema) for name, table in tables.items()}
         root = SharedPath(spark, folder)
         self._data, self._manifests = root / "data", root / "manifests"
-        self._own_parts: dict[str, OwnFolder] = {}
-        self._retired: deque[set[str]] = deque()
+        self._own_parts: dict[str, OwnPath] = {}
+        self._retired: deque[list[OwnPath]] = deque()
         self._state = {"version": 0, "settings": settings or {}, "applied": {}, "parts": {}, "notes": {}}
-        if published := (self._manifests / "*.json").matches():
-            self._state = json.loads((self._manifests / published[-1]).read_text())
+        if latest := (self._manifests / "*.json").last_match():
+            self._state = json.loads((self._manifests / latest).read_text())
             require_same_settings(self._state["settings"], settings or {})
 
     @property
@@ -126,12 +131,18 @@ class TableStore:
         parts = {name: [*kept.get(name, ()), part] for name, part in self._write_parts(contents).items()}
         replaced = {part for name in parts for part in self._parts(name) if part not in parts[name]}
 
-        state = {**self._state, "version": self._state["version"] + 1}
+        state = {**self._state, "version": self.version + 1}
         for key, update in (("applied", applied), ("parts", parts), ("notes", changes.notes)):
             state[key] = {**state[key], **update}
-        (self._manifests / f"{state['version']:012d}.json").publish_text(json.dumps(state))
+        manifest = self._publish(state)
         self._state = state
-        self._retire(replaced)
+        self._retire([manifest, *(self._own_parts.pop(part) for part in replaced & self._own_parts.keys())])
+
+    def _publish(self, state: Mapping[str, Any]) -> OwnPath:
+        name = f"{state['version']:012d}.json"
+        if ((self._manifests / "*.json").last_match() or "") >= name:
+            raise FileExistsError(f"another writer has committed to {self._manifests}")
+        return (self._manifests / name).publish_text(json.dumps(state))
 
     def _write_parts(self, contents: Mapping[str, DataFrame]) -> dict[str, str]:
         folders = {name: self._data.new_child(name) for name in contents}
@@ -139,12 +150,12 @@ class TableStore:
         write_tables({str(folders[name]): self._conform(name, rows) for name, rows in contents.items()})
         return {name: folder.name for name, folder in folders.items()}
 
-    def _retire(self, replaced: set[str]) -> None:
-        """Remove parts replaced long enough ago, but only those that this object wrote."""
-        self._retired.append(replaced & self._own_parts.keys())
+    def _retire(self, paths: list[OwnPath]) -> None:
+        """Remove what this object wrote and later commits have superseded; nothing else is ever removed."""
+        self._retired.append(paths)
         if len(self._retired) > GRACE_COMMITS:
-            for part in self._retired.popleft():
-                self._own_parts.pop(part).remove()
+            for path in self._retired.popleft():
+                path.remove()
 
     def _parts(self, name: str) -> list[str]:
         return self._state["parts"].get(name, [])

@@ -1,6 +1,6 @@
-"""Stream sources. Line streams have ``line_id, batch_time, line``; equal times form a batch."""
+"""Stream sources and sinks. Line streams have ``line_id, batch_time, line``; equal times form a batch."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from itertools import pairwise
 from urllib.parse import urlsplit
 
@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
+from trisketch.functions.parsing import raising_malformed_input
 from trisketch.sources.files import SharedPath
 
 LINE_SCHEMA = "line_id bigint, batch_time timestamp_ntz, line string"
@@ -66,6 +67,19 @@ def stream_files(
     return spark.readStream.load(path, file_format, schema, maxFileAge=_MAX_FILE_AGE, **options)
 
 
+def ingest(parsed: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
+    """Append what is new in a stream to a table in ``folder``; return its ``accepted`` rows and the others.
+
+    Both are partitions of one table, so Spark's file sink commits them together and exactly once.
+    """
+    rows = parsed.withColumn("status", F.when(F.col("accepted"), "accepted").otherwise("quarantined")).drop("accepted")
+    writer = rows.writeStream.partitionBy("status", *partition_by).trigger(availableNow=True)
+    with raising_malformed_input():
+        writer.start(f"{folder}/lines", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    stored = parsed.sparkSession.read.schema(rows.schema).parquet(f"{folder}/lines")
+    return stored.where(F.col("status") == "accepted"), stored.where(F.col("status") == "quarantined")
+
+
 def ordered_slices(rows: DataFrame, key: str, n_slices: int) -> list[DataFrame]:
     """Cut a table into at most ``n_slices`` ranges of ``key`` of similar size. Every row is in one."""
     require_positive(n_slices=n_slices)

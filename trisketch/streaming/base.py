@@ -1,7 +1,8 @@
 """The frame shared by the streaming jobs."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from trisketch.plans.scratch import scratch_scope
 from trisketch.sources.store import Changes, Table, TableStore
 
 _SOURCE = "micro-batch"
+_PARTITIONS = "spark.sql.shuffle.partitions"
 
 
 class StoredStream(ABC):
@@ -38,13 +40,9 @@ class StoredStream(ABC):
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` interval, such as ``"1 second"``, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
-            self.prepare(stream)
-            .writeStream.outputMode("update")
-            .foreachBatch(self._take)
-            .trigger(**trigger)
-            .start(checkpointLocation=self._checkpoint)
-        )
+        writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
+        with _state_sized_for(stream.sparkSession):
+            return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> Self:
         """Take all that the stream holds now, then stop."""
@@ -58,3 +56,19 @@ class StoredStream(ABC):
             return
         with scratch_scope():
             self.store.commit(self.changes(batch), _SOURCE, batch_id)
+
+
+@contextmanager
+def _state_sized_for(spark: SparkSession) -> Iterator[None]:
+    """On a single machine, start a query with at most one shuffle partition per core.
+
+    Spark cannot coalesce the partitions of its state, and commits each in every micro-batch. A query
+    copies the session's settings when it starts, so the caller's value is put back at once.
+    """
+    configured, context = spark.conf.get(_PARTITIONS), spark.sparkContext
+    if context.master.startswith("local"):
+        spark.conf.set(_PARTITIONS, min(int(configured), context.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(_PARTITIONS, configured)

@@ -5,18 +5,17 @@ from dataclasses import asdict, dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.functions.columns import all_present, hour_start
+from trisketch.functions.columns import hour_start
 from trisketch.functions.interval import Interval
-from trisketch.functions.parsing import is_accepted, parse_item, raising_malformed_input
-from trisketch.operators.frequencies import ItemCounts, in_interval
+from trisketch.functions.parsing import is_accepted, parse_item
+from trisketch.operators.frequencies import ItemCounts, count_in_interval
 from trisketch.plans.windows import running_totals
-from trisketch.sources.store import Changes, Table
+from trisketch.sources.store import Changes, Table, combine_by
+from trisketch.sources.streams import ingest
 from trisketch.streaming.base import StoredStream
 
-BATCH_SIZES = Table(
-    "batch_time timestamp_ntz, batch_size bigint",
-    lambda rows: rows.groupBy("batch_time").agg(F.sum("batch_size").alias("batch_size")),
-)
+BATCH_SIZES = Table("batch_time timestamp_ntz, batch_size bigint", combine_by("batch_time", batch_size=F.sum))
+ITEM_TALLY = Table("item bigint, freq bigint", combine_by("item", freq=F.sum))
 
 
 @dataclass(frozen=True)
@@ -36,25 +35,15 @@ def parse_item_lines(lines: DataFrame) -> DataFrame:
 def ingest_items(lines: DataFrame, folder: str, strict: bool = False) -> IngestedItems:
     """Append what is new in a line stream to a typed table in ``folder``.
 
-    Items and malformed lines are partitions of one table, committed together by Spark's file sink.
     With ``strict``, a malformed line raises ``MalformedInput``.
     """
-    accepted = is_accepted(F.col("item").isNotNull(), F.col("line"), strict)
-    typed = parse_item_lines(lines).select(
-        "line_id",
-        "batch_time",
-        "item",
-        F.when(F.col("item").isNull(), F.col("line")).alias("line"),
-        F.when(accepted, "item").otherwise("quarantined").alias("status"),
-    )
-    writer = typed.writeStream.partitionBy("status").trigger(availableNow=True)
-    with raising_malformed_input():
-        writer.start(f"{folder}/lines", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
-    stored = lines.sparkSession.read.schema(typed.schema).parquet(f"{folder}/lines")
-    return IngestedItems(
-        stored.where(F.col("status") == "item").select("line_id", "batch_time", "item"),
-        stored.where(F.col("status") == "quarantined").select("line_id", "batch_time", "line"),
+    well_formed, line = F.col("item").isNotNull(), F.col("line")
+    typed = parse_item_lines(lines).withColumns(
+        {"accepted": is_accepted(well_formed, line, strict), "line": F.when(~well_formed, line)}
     )
+    items, quarantine = ingest(typed, folder)
+    place = "line_id", "batch_time"
+    return IngestedItems(items.select(*place, "item"), quarantine.select(*place, "line"))
 
 
 class BatchLedger(StoredStream):
@@ -79,14 +68,14 @@ class RunningFrequencies(StoredStream):
     Each micro-batch stores the totals that it changed. Totals only grow, so the largest is current.
     """
 
-    tables = {"frequencies": Table("item bigint, freq bigint", lambda rows: rows.groupBy("item").agg(F.max("freq").alias("freq")))}
+    tables = {"frequencies": Table("item bigint, freq bigint", combine_by("item", freq=F.max))}
 
     def __init__(self, spark: SparkSession, folder: str, interval: Interval):
         super().__init__(spark, folder, {"interval": asdict(interval)})
         self._interval = interval
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return in_interval(stream, self._interval).groupBy("item").agg(F.count("*").alias("freq"))
+        return count_in_interval(stream, self._interval).tally
 
     def changes(self, batch: DataFrame) -> Changes:
         return Changes(append={"frequencies": batch})
@@ -113,8 +102,8 @@ class HourlyTopItems(StoredStream):
         super().__init__(spark, folder, {"interval": asdict(interval), "k": k})
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        hourly = in_interval(stream, self._interval).withColumn("hour_start", hour_start(F.col("batch_time")))
-        return hourly.where(all_present(["port", "batch_time"])).groupBy(*self._GROUP, "item").agg(F.count("*").alias("freq"))
+        hourly = stream.withColumn("hour_start", hour_start(F.col("batch_time")))
+        return count_in_interval(hourly, self._interval, self._GROUP).tally
 
     def changes(self, batch: DataFrame) -> Changes:
         return Changes(append={"top": self._top(batch)})

@@ -12,10 +12,7 @@ from trisketch.plans.scratch import materialize
 from trisketch.plans.windows import running_totals
 from trisketch.sources.store import Changes, Table, latest_revision
 from trisketch.streaming.base import StoredStream
-
-
-def _sum_by_item(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("item").agg(F.sum("freq").alias("freq"))
+from trisketch.streaming.items import ITEM_TALLY
 
 
 class SecondMomentTrace(StoredStream):
@@ -27,9 +24,10 @@ class SecondMomentTrace(StoredStream):
 
     tables = {
         "batches": Table("batch_time timestamp_ntz, item bigint, freq bigint"),
-        "totals": Table("item bigint, freq bigint", _sum_by_item),
+        "totals": ITEM_TALLY,
         "trace": Table(
-            "batch_time timestamp_ntz, n_in_range bigint, n_distinct bigint, f2 double, f2_estimate double, revision bigint",
+            "batch_time timestamp_ntz, revision bigint,"
+            " n_in_range bigint, n_distinct bigint, f2 double, f2_estimate double",
             latest_revision("batch_time"),
         ),
     }
@@ -42,9 +40,8 @@ class SecondMomentTrace(StoredStream):
         return stream.where(F.col("item").isNotNull()).select("batch_time", tally_key(self._interval))
 
     def changes(self, batch: DataFrame) -> Changes:
-        arrived = materialize(
-            batch.groupBy("batch_time", "item").agg(F.count("*").alias("freq")), first=F.min("batch_time").cast("string")
-        )
+        counts = batch.groupBy("batch_time", "item").agg(F.count("*").alias("freq"))
+        arrived = materialize(counts, first=F.min("batch_time").cast("string"))
         if not arrived.n_rows:
             return Changes()
         first = F.lit(arrived.stats["first"]).cast("timestamp_ntz")
@@ -55,7 +52,7 @@ class SecondMomentTrace(StoredStream):
         return Changes(
             append={
                 "batches": arrived.frame,
-                "totals": _sum_by_item(arrived.frame),
+                "totals": ITEM_TALLY.combine(arrived.frame),
                 "trace": trace.withColumn("revision", F.lit(self.store.version)),
             }
         )
@@ -65,35 +62,35 @@ class SecondMomentTrace(StoredStream):
         return self.store.read("trace").drop("revision")
 
     def _trace(self, steps: DataFrame) -> DataFrame:
-        """Follow every counter through time and add up what each step does to the sum of squares.
+        """Add up what each batch does to the sums of squares, instead of squaring every counter after every batch."""
+        lane, step, counter, exact = F.col("lane"), F.col("step"), F.col("counter"), self._spec.depth
+        growth = square(counter) - square(counter - step)
+        gains = {
+            "n_in_range": total(F.when(lane == exact, step)),
+            "n_distinct": F.count_if((lane == exact) & (step > 0) & (counter == step)),
+            **{f"squares_{index}": total(F.when(lane == index, growth)) for index in range(exact + 1)},
+        }
+        per_batch = self._counter_steps(steps).groupBy("batch_time")
+        gained = materialize(per_batch.agg(*(gain.alias(f"new_{name}") for name, gain in gains.items())))
+        *by_row, f2 = (per_square(F.col(f"squares_{index}"), F.col("n_in_range")) for index in range(exact + 1))
+        return running_totals(gained.frame, "batch_time", {name: f"new_{name}" for name in gains}).withColumns(
+            {"f2": f2, "f2_estimate": array_median(F.array(*by_row), len(by_row))}
+        )
+
+    def _counter_steps(self, steps: DataFrame) -> DataFrame:
+        """``lane, cell, batch_time, step, counter``: every change to a counter, and its value afterwards.
 
-        The exact frequencies are treated as one more sketch row, in which each item has its own
-        counter. The work is proportional to the steps, not to batches times items.
+        Each sketch row is a lane. The exact frequencies are the last, with one cell per item.
         """
-        item, freq, step, lane = F.col("item"), F.col("freq"), F.col("step"), F.col("lane")
-        width, exact = self._spec.stored_width, self._spec.depth
+        item, freq = F.col("item"), F.col("freq")
         sketched = (
-            (index, row.bucket_hash(item, width).cast("long"), row.sign(item) * freq)
+            (index, row.bucket_hash(item, self._spec.stored_width).cast("long"), row.sign(item) * freq)
             for index, row in enumerate(self._spec.rows)
         )
-        counters = (
-            steps.select("batch_time", rows_of(("lane", "cell", "step"), *sketched, (exact, item, F.when(item.isNotNull(), freq))))
+        exact = (self._spec.depth, item, F.when(item.isNotNull(), freq))
+        return (
+            steps.select("batch_time", rows_of(("lane", "cell", "step"), *sketched, exact))
             .groupBy("cell", "lane", "batch_time")
-            .agg(total(step).alias("step"))
-            .withColumn("counter", F.sum(step).over(Window.partitionBy("cell", "lane").orderBy("batch_time")))
-        )
-        growth = square(F.col("counter")) - square(F.col("counter") - step)
-        increments = {
-            "n_in_range": total(F.when(lane == exact, step)),
-            "n_distinct": F.count_if((lane == exact) & (step > 0) & (F.col("counter") == step)),
-            **{f"squares_{index}": total(F.when(lane == index, growth)) for index in range(exact + 1)},
-        }
-        per_batch = counters.groupBy("batch_time").agg(*(value.alias(f"new_{name}") for name, value in increments.items()))
-        moments = [per_square(F.col(f"squares_{index}"), F.col("n_in_range")) for index in range(exact + 1)]
-        return running_totals(materialize(per_batch).frame, "batch_time", {name: f"new_{name}" for name in increments}).select(
-            "batch_time",
-            "n_in_range",
-            "n_distinct",
-            moments[exact].alias("f2"),
-            array_median(F.array(*moments[:exact]), self._spec.depth).alias("f2_estimate"),
+            .agg(total("step").alias("step"))
+            .withColumn("counter", F.sum("step").over(Window.partitionBy("cell", "lane").orderBy("batch_time")))
         )

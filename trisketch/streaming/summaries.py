@@ -6,10 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.functions.columns import total
 from trisketch.functions.interval import Interval
 from trisketch.functions.sketching import SketchSpec
-from trisketch.operators.frequencies import ItemCounts, count_in_interval, in_interval
+from trisketch.operators.frequencies import in_interval
 from trisketch.operators.sketches import SKETCH_COLUMNS, Sketches, sketch_settings
 from trisketch.plans.scratch import materialize
 from trisketch.sources.store import Changes, Table, TableStore
@@ -22,40 +21,38 @@ class StoredSketch:
     tables = {"sketch": Table(SKETCH_COLUMNS)}
 
     def __init__(self, store: TableStore, spec: SketchSpec, interval: Interval):
-        self._store, self._spec, self._interval = store, spec, interval
+        self._store, self.spec, self.interval = store, spec, interval
 
     def read(self) -> Sketches:
         """The sketch as of the last commit; all zeros before the first."""
         table = self._store.read("sketch")
         if self._store.is_blank("sketch"):
-            zeros = F.array_repeat(F.array_repeat(F.lit(0).cast("long"), self._spec.stored_width), self._spec.depth)
-            table = table.agg(total("n_in_range").alias("n_in_range")).withColumn("counters", zeros)
-        return Sketches(table, self._spec, self._interval)
+            return Sketches.of_items(table.sparkSession.range(0).toDF("item"), self.spec, self.interval)
+        return Sketches(table, self.spec, self.interval)
 
-    def plus(self, counts: ItemCounts) -> dict[str, DataFrame]:
-        """The table's new content once ``counts`` are added."""
-        arrived = Sketches.build(counts, self._spec)
+    def plus(self, arrived: Sketches) -> dict[str, DataFrame]:
+        """The table's new content once another sketch is added."""
         return {"sketch": (arrived if self._store.is_blank("sketch") else self.read().merge(arrived)).table}
 
 
 class RunningSketch(StoredStream):
     """A Count Sketch of the ``item`` column.
 
-    Each micro-batch is counted first and hashed once per distinct item. A streaming aggregation over
-    the cells would have to hash every occurrence in every sketch row.
+    Each micro-batch is sketched on its own and added to the stored sketch. A streaming aggregation
+    over the cells could not count the items first, and would hash every occurrence in every row.
     """
 
     tables = StoredSketch.tables
 
     def __init__(self, spark: SparkSession, folder: str, spec: SketchSpec, interval: Interval):
         super().__init__(spark, folder, sketch_settings(spec, interval))
-        self._sketch, self._interval = StoredSketch(self.store, spec, interval), interval
+        self._sketch = StoredSketch(self.store, spec, interval)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
-        return in_interval(stream, self._interval).select("item")
+        return in_interval(stream, self._sketch.interval).select("item")
 
     def changes(self, batch: DataFrame) -> Changes:
-        return Changes(replace=self._sketch.plus(count_in_interval(batch, self._interval)))
+        return Changes(replace=self._sketch.plus(Sketches.of_items(batch, self._sketch.spec, self._sketch.interval)))
 
     def result(self) -> Sketches:
         return self._sketch.read()

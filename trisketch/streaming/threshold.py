@@ -19,16 +19,12 @@ from trisketch.plans.scratch import ScratchTable, materialize
 from trisketch.plans.windows import running_totals
 from trisketch.sources.store import Changes, Table
 from trisketch.streaming.base import StoredStream
-from trisketch.streaming.items import BATCH_SIZES, parse_item_lines
+from trisketch.streaming.items import BATCH_SIZES, ITEM_TALLY, parse_item_lines
 from trisketch.streaming.summaries import StoredSketch
 
 _POLL_SECONDS = 0.05
 
 
-def _sum_by_item(rows: DataFrame) -> DataFrame:
-    return rows.groupBy("item").agg(F.sum("freq").alias("freq"))
-
-
 class FirstItems(StoredStream):
     """Exact counts of the first ``threshold`` items of a line stream, in whole batches.
 
@@ -40,7 +36,7 @@ class FirstItems(StoredStream):
 
     tables = {
         "batches": BATCH_SIZES,
-        "tally": Table("item bigint, freq bigint", _sum_by_item),
+        "tally": ITEM_TALLY,
         "quarantine": Table("line_id bigint, batch_time timestamp_ntz, line string, n_lines bigint"),
     }
 
@@ -107,7 +103,9 @@ class FirstItems(StoredStream):
     def prepare(self, stream: DataFrame) -> DataFrame:
         malformed = F.col("item").isNull()
         evidence = (F.when(malformed, F.col(name)).alias(name) for name in ("line_id", "line"))
-        return parse_item_lines(stream).select("batch_time", tally_key(self.interval), malformed.alias("malformed"), *evidence)
+        return parse_item_lines(stream).select(
+            "batch_time", tally_key(self.interval), malformed.alias("malformed"), *evidence
+        )
 
     def changes(self, batch: DataFrame) -> Changes:
         if self._is_closed:
@@ -124,7 +122,7 @@ class FirstItems(StoredStream):
         rejected = accepted.where(F.col("malformed"))
         if self._strict:
             rejected.select(is_accepted(~F.col("malformed"), F.col("line"), strict=True)).first()
-        counts = ItemCounts(_sum_by_item(items), self.interval)
+        counts = ItemCounts(ITEM_TALLY.combine(items), self.interval)
         return Changes(
             append={
                 "batches": items.groupBy("batch_time").agg(F.sum("freq").alias("batch_size")),
@@ -172,7 +170,13 @@ class FirstItemsSketch(FirstItems):
     tables = {**FirstItems.tables, **StoredSketch.tables}
 
     def __init__(
-        self, spark: SparkSession, folder: str, spec: SketchSpec, interval: Interval, threshold: int, strict: bool = False
+        self,
+        spark: SparkSession,
+        folder: str,
+        spec: SketchSpec,
+        interval: Interval,
+        threshold: int,
+        strict: bool = False,
     ):
         super().__init__(spark, folder, interval, threshold, strict, sketch_settings(spec, interval))
         self._sketch = StoredSketch(self.store, spec, interval)
@@ -181,7 +185,7 @@ class FirstItemsSketch(FirstItems):
         return self._sketch.read()
 
     def _derived_tables(self, counts: ItemCounts) -> dict[str, DataFrame]:
-        return self._sketch.plus(counts)
+        return self._sketch.plus(Sketches.build(counts, self._sketch.spec))
 
 
 def _n_items() -> Column:

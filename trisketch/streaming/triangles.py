@@ -7,7 +7,7 @@ of its own edges and adjusts the stored figures. The whole graph is counted only
 from collections.abc import Sequence
 from dataclasses import asdict
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import rows_of, total
@@ -16,8 +16,8 @@ from trisketch.operators.changes import last_changes, proper_changes
 from trisketch.operators.estimators import sample_rows, scaled
 from trisketch.operators.graph import ENDS, simple_edges
 from trisketch.operators.neighbors import PairNeighborhoods
-from trisketch.operators.triangles import SIDES, count_triangles, triangle_sides
-from trisketch.plans.joins import hot_keys_of, lookup, matching_rows
+from trisketch.operators.triangles import CORNERS, SIDES, count_triangles, triangle_sides
+from trisketch.plans.joins import hot_keys_of, lookup, matching_rows, stack
 from trisketch.plans.scratch import ScratchTable, materialize, scratch_scope
 from trisketch.sources.store import Changes, Table
 from trisketch.streaming.base import StoredStream
@@ -54,9 +54,7 @@ class RunningTriangleEstimate(StoredStream):
             around = PairNeighborhoods(stored.unionByName(new.frame), new.frame, by)
             gained = around.triangles().select(*by, F.lit(1).alias("triangles"))
         counts = (
-            self.store.read("counts")
-            .unionByName(new.frame.select(*by, F.lit(1).alias("kept_edges")), allowMissingColumns=True)
-            .unionByName(gained, allowMissingColumns=True)
+            stack(self.store.read("counts"), new.frame.select(*by, F.lit(1).alias("kept_edges")), gained)
             .groupBy(*by)
             .agg(total("kept_edges").alias("kept_edges"), total("triangles").alias("triangles"))
         )
@@ -64,7 +62,10 @@ class RunningTriangleEstimate(StoredStream):
 
     def result(self) -> DataFrame:
         """``run_id, kept_edges, estimate`` for every colouring."""
-        runs = ((index, F.lit(run.run_id).cast("long"), scaled(F.lit(1).cast("long"), run)) for index, run in enumerate(self._colorings))
+        runs = (
+            (index, F.lit(run.run_id).cast("long"), scaled(F.lit(1).cast("long"), run))
+            for index, run in enumerate(self._colorings)
+        )
         return (
             self.spark.range(1)
             .select(rows_of(("sample", "run_id", "scale"), *runs))
@@ -116,18 +117,15 @@ class DailyTriangleCounts(StoredStream):
         arrived = materialize(last_changes(proper_changes(batch), ["day"]))
         touched = arrived.derive(arrived.frame.select(*ENDS).distinct())
         initial = matching_rows(graph, touched, ENDS).withColumns({"day": F.lit(_ALWAYS_BEFORE), "is_add": F.lit(True)})
-        news = materialize(arrived.frame.unionByName(initial, allowMissingColumns=True)).frame
+        news = materialize(stack(arrived.frame, initial)).frame
 
         known = history.unionByName(news)
         spans = _spans(history.unionByName(news.where(F.col("day") == _ALWAYS_BEFORE)), known)
         ever_present = graph.unionByName(known.where("is_add").select(*ENDS))
         triangles = materialize(PairNeighborhoods(ever_present, touched.frame).triangles()).frame
         edge_spans = matching_rows(spans.frame, touched, ENDS).select(F.inline("spans"))
-        gains = (
-            batch.select("day")
-            .unionByName(_gains(edge_spans, "edge_gain"), allowMissingColumns=True)
-            .unionByName(_gains(_triangle_spans(triangles, spans), "triangle_gain"), allowMissingColumns=True)
-        )
+        triangle_spans = _triangle_spans(triangles, spans)
+        gains = stack(batch.select("day"), _gains(edge_spans, "edge_gain"), _gains(triangle_spans, "triangle_gain"))
         return Changes(append={"history": news}, replace={"daily": self._daily_with(gains)})
 
     def result(self) -> DataFrame:
@@ -139,8 +137,7 @@ class DailyTriangleCounts(StoredStream):
         """The daily table with more gains added. The running sum passes over one row per day."""
         so_far = Window.orderBy("day")
         return (
-            self.store.read("daily")
-            .unionByName(gains, allowMissingColumns=True)
+            stack(self.store.read("daily"), gains)
             .groupBy("day")
             .agg(total("edge_gain").alias("edge_gain"), total("triangle_gain").alias("triangle_gain"))
             .withColumns({"n_edges": F.sum("edge_gain").over(so_far), "triangles": F.sum("triangle_gain").over(so_far)})
@@ -163,16 +160,13 @@ def _spans(before: DataFrame, after: DataFrame) -> ScratchTable:
 
 def _triangle_spans(triangles: DataFrame, spans: ScratchTable) -> DataFrame:
     """``sign, since, until`` wherever all three sides are present. A side without changes always is."""
-
-    def span(sign: int) -> Column:
-        return F.struct(F.lit(sign).alias("sign"), F.lit(_ALWAYS_BEFORE).alias("since"), F.lit(_ALWAYS_AFTER).alias("until"))
-
-    always = F.array(span(_BEFORE), span(_AFTER))
-    hot = hot_keys_of(triangle_sides(triangles), ENDS)
+    forever = F.lit(_ALWAYS_BEFORE).alias("since"), F.lit(_ALWAYS_AFTER).alias("until")
+    always = F.array(*(F.struct(F.lit(sign).alias("sign"), *forever) for sign in (_BEFORE, _AFTER)))
+    hot = hot_keys_of(triangle_sides(triangles, CORNERS), ENDS)
     overlaps = triangles.select("*", F.inline(always))
     for side in SIDES:
         overlaps = (
-            lookup(overlaps, spans.derive(spans.frame.toDF(*side, "spans")), side, hot=hot)
+            lookup(overlaps, spans.renamed(*side, "spans"), side, hot=hot)
             .withColumn("span", F.explode(F.coalesce("spans", always)))
             .where(F.col("span.sign") == F.col("sign"))
             .withColumns({"since": F.greatest("since", "span.since"), "until": F.least("until", "span.until")})
