@@ -56,13 +56,12 @@ def test_parsers_on_random_text(spark, lines):
 )
 def test_modular_hash_is_exact_and_never_negative(spark, hashed):
     table = frame(spark, [(value,) for value in VALUES], "x bigint")
-    assert rows(table.select("x", hashed(F.col("x"), 30))) == [(x, brute.modular(hashed, x, 30)) for x in VALUES]
+    assert rows(table.selectExpr("x", hashed.sql("x", 30))) == [(x, brute.modular(hashed, x, 30)) for x in VALUES]
 
 
 def test_seeded_hash_spreads_values_that_the_modular_hash_cannot(spark):
-    multiples = F.col("id") * 8191
-    buckets = [F.count_distinct(hashed(multiples, 8)) for hashed in (ModularHash(5, 7), SeededHash(1))]
-    assert tuple(spark.range(200).agg(*buckets).first()) == (1, 8)
+    buckets = [F.count_distinct(F.expr(hashed.sql("id", 8))) for hashed in (ModularHash(5, 7), SeededHash(1))]
+    assert tuple(spark.range(0, 200 * 8191, 8191).agg(*buckets).first()) == (1, 8)
 
 
 def test_drawn_hashes_repeat_and_never_collapse_to_a_constant():

@@ -9,13 +9,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from tests import brute
+from tests import brute, support
 from tests.support import MAX, MIN, frame, rows
 from trisketch.functions.hashing import ModularHash
 from trisketch.functions.sampling import Coloring, EdgeSplit, colorings_from, draw_colorings
 from trisketch.operators import colors, estimators
 from trisketch.operators.graph import simple_edges
 from trisketch.operators.triangles import count_triangles, list_triangles, triangle_fans
+from trisketch.plans.joins import ROWS_PER_KEY
 from trisketch.sources.tables import read_table
 
 GROUPED = "graph string, src bigint, dst bigint"
@@ -47,6 +48,13 @@ def test_listing_matches_brute_force(spark, either_plan):
     assert rows(list_triangles(frame(spark, edges))) == sorted(brute.triangles(edges))
 
 
+@pytest.mark.parametrize("rows_per_key", ["200", "25000"])
+def test_degrees_too_many_to_broadcast_with_and_without_hubs(spark, rows_per_key):
+    edges = brute.awkward_graph(size=600) + [(u, v) for u in range(25) for v in range(u % 4, 400, 4)]
+    with support.settings(spark, {**support.AS_IF_HUGE, ROWS_PER_KEY: rows_per_key}):
+        assert rows(list_triangles(frame(spark, edges))) == sorted(brute.triangles(edges))
+
+
 VERTEX = st.sampled_from([None, MIN, -1, 0, 1, 2, 3, 8191, MAX])
 
 

@@ -1,6 +1,7 @@
 """The command line: ``python -m trisketch {estimate,count,sketch,query} ...``."""
 
 import argparse
+import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +10,7 @@ from trisketch.jobs.sketch import THRESHOLD, run_sketch
 from trisketch.jobs.triangles import TriangleRun, run_count, run_estimates
 from trisketch.plans.scratch import scratch_folder
 from trisketch.queries.catalog import catalog
-from trisketch.session import get_session
+from trisketch.session import get_session, local_session
 from trisketch.sources.files import write_table
 
 # The terminal shows this many rows of a table; the written tables are complete.
@@ -19,13 +20,18 @@ SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    spark = get_session()
+    spark = SparkSession.getActiveSession() or _new_session(args.memory)
     try:
         args.command(spark, args, args.output or scratch_folder(spark, "output"))
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.error(f"{type(error).__name__}: {error}")
 
 
+def _new_session(memory: str) -> SparkSession:
+    under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
+    return get_session() if under_spark_submit else local_session(os.cpu_count(), memory)
+
+
 def _estimate(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
     _show_triangles(run_estimates(spark, args.colors, args.runs, args.path, output, **_graph_options(args)))
 
@@ -62,6 +68,7 @@ def _show(table: DataFrame) -> None:
 def _parser() -> argparse.ArgumentParser:
     writing = argparse.ArgumentParser(add_help=False)
     writing.add_argument("--output", help="new folder for the results; without it they are only shown")
+    writing.add_argument("--memory", default="4g", help="heap size when not run by spark-submit (default: 4g)")
 
     parsing = argparse.ArgumentParser(add_help=False, parents=[writing])
     parsing.add_argument("--seed", type=int, default=0, help="seed of the hash functions (default: 0)")

@@ -1,4 +1,8 @@
-"""Hash families that map a 64-bit integer column to ``0..buckets-1``."""
+"""Hash families that map a 64-bit integer column to ``0..buckets-1``.
+
+A hash gives its expression as Spark SQL. Plans use dozens of hashes, and text reaches the JVM in one
+call, where a Column needs several calls for every operator.
+"""
 
 from __future__ import annotations
 
@@ -7,9 +11,6 @@ from dataclasses import dataclass
 from functools import cache
 from math import isqrt
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-
 # The default modulus of the modular hash, and the largest whose products still fit 64 bits.
 DEFAULT_PRIME = 8191
 MAX_PRIME = 2**31 - 1
@@ -30,11 +31,10 @@ class ModularHash:
     def __post_init__(self) -> None:
         _require_prime(self.prime)
 
-    def __call__(self, value: Column, buckets: int | Column) -> Column:
+    def sql(self, value: str, buckets: int | str) -> str:
         # Reducing every factor first keeps the arithmetic exact for any 64-bit value.
-        residue = F.pmod(value.cast("long"), F.lit(self.prime))
-        mixed = (residue * (self.a % self.prime) + self.b % self.prime) % self.prime
-        return (mixed % buckets).cast("int")
+        a, b, prime = self.a % self.prime, self.b % self.prime, self.prime
+        return f"int(({a} * pmod(bigint({value}), {prime}) + {b}) % {prime} % {buckets})"
 
     @property
     def max_buckets(self) -> int:
@@ -48,9 +48,8 @@ class SeededHash:
 
     seed: int
 
-    def __call__(self, value: Column, buckets: int | Column) -> Column:
-        mixed = F.xxhash64(F.lit(self.seed).cast("long"), value.cast("long"))
-        return F.when(value.isNotNull(), F.pmod(mixed, F.lit(buckets))).cast("int")
+    def sql(self, value: str, buckets: int | str) -> str:
+        return f"if({value} IS NULL, NULL, int(pmod(xxhash64({self.seed}L, bigint({value})), {buckets})))"
 
     @property
     def max_buckets(self) -> int:

@@ -21,8 +21,8 @@ class EdgeSampler(Protocol):
     def n_subsets(self) -> int:
         """The number of subsets."""
 
-    def subset(self, src: Column, dst: Column) -> Column:
-        """The subset of the edge ``src < dst``, or null if the edge is left out."""
+    def subset(self, src: str, dst: str) -> Column:
+        """The subset of the edge in the named columns, ``src < dst``, or null if the edge is left out."""
 
 
 @dataclass(frozen=True)
@@ -40,12 +40,13 @@ class Coloring:
     def n_subsets(self) -> int:
         return self.n_colors
 
-    def color(self, vertex: Column) -> Column:
-        return self.hash(vertex, self.n_colors)
+    def color(self, vertex: str) -> Column:
+        """The colour of the vertex in the named column."""
+        return F.expr(self.hash.sql(vertex, self.n_colors))
 
-    def subset(self, src: Column, dst: Column) -> Column:
-        color = self.color(src)
-        return F.when(color == self.color(dst), color)
+    def subset(self, src: str, dst: str) -> Column:
+        one, other = (self.hash.sql(end, self.n_colors) for end in (src, dst))
+        return F.expr(f"if({one} = {other}, {one}, NULL)")
 
 
 @dataclass(frozen=True)
@@ -58,8 +59,8 @@ class EdgeSplit:
     def __post_init__(self) -> None:
         require_positive(n_subsets=self.n_subsets)
 
-    def subset(self, src: Column, dst: Column) -> Column:
-        return F.pmod(F.xxhash64(F.lit(self.seed).cast("long"), src, dst), F.lit(self.n_subsets)).cast("int")
+    def subset(self, src: str, dst: str) -> Column:
+        return F.expr(f"int(pmod(xxhash64({self.seed}L, {src}, {dst}), {self.n_subsets}))")
 
 
 def draw_colorings(n_colors: int, n_runs: int, seed: int = 0, prime: int | None = DEFAULT_PRIME) -> list[Coloring]:

@@ -1,7 +1,8 @@
 """The Count Sketch of Charikar, Chen and Farach-Colton as a column value.
 
 A sketch is an ``array<array<bigint>>`` of counters, one inner array per sketch row. Its size depends
-on its parameters alone, so it can travel to the rows that ask about it.
+on its parameters alone, so it can travel to the rows that ask about it. The functions here take the
+names of their columns.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.functions.columns import array_median, per_square, wide
+from trisketch.functions.columns import array_median, per_square
 from trisketch.functions.hashing import DEFAULT_PRIME, Hash, ModularHash, draw_hashes, hash_from_dict
 
 # One sketch is at most 128 MiB of counters.
@@ -28,8 +29,8 @@ class SketchRow:
     bucket_hash: Hash
     sign_hash: Hash
 
-    def sign(self, item: Column) -> Column:
-        return self.sign_hash(item, 2) * 2 - 1
+    def sign_sql(self, item: str) -> str:
+        return f"(2 * {self.sign_hash.sql(item, 2)} - 1)"
 
 
 @dataclass(frozen=True)
@@ -81,62 +82,55 @@ class SketchSpec:
         return min(self.width, max(row.bucket_hash.max_buckets for row in self.rows))
 
 
-def coordinates(spec: SketchSpec, item: Column, width: int | Column | None = None) -> Column:
+def coordinates(spec: SketchSpec, item: str, width: int | str | None = None) -> Column:
     """An item's ``(row_id, bucket, sign)`` in every sketch row, as an array."""
-    width = spec.stored_width if width is None else width
-    return F.array(
-        *(
-            F.struct(
-                F.lit(row.row_id).cast("long").alias("row_id"),
-                row.bucket_hash(item, width).alias("bucket"),
-                row.sign(item).alias("sign"),
-            )
-            for row in spec.rows
-        )
+    width = width or spec.stored_width
+    cells = (
+        f"struct({row.row_id}L AS row_id, {row.bucket_hash.sql(item, width)} AS bucket, {row.sign_sql(item)} AS sign)"
+        for row in spec.rows
     )
+    return F.expr(f"array({', '.join(cells)})")
 
 
-def dense(cells: Column, size: Column) -> Column:
+def dense(cells: str, size: int | str) -> Column:
     """Spread ``(position, counter)`` structs, sorted by position, over ``size`` counters."""
-
-    def with_gap(cell: Column, index: Column) -> Column:
-        previous = F.coalesce(F.get(cells, index - 1)["position"], F.lit(-1))
-        return F.array_append(_zeros(cell["position"] - previous - 1), cell["counter"])
-
-    last = F.coalesce(F.try_element_at(cells, F.lit(-1))["position"], F.lit(-1))
-    return F.concat(F.flatten(F.transform(cells, with_gap)), _zeros(size - last - 1))
+    gap_before = f"cell.position - coalesce(get({cells}, i - 1).position, -1) - 1"
+    gap_at_end = f"{size} - coalesce(try_element_at({cells}, -1).position, -1) - 1"
+    padded = f"transform({cells}, (cell, i) -> array_append(array_repeat(0L, {gap_before}), cell.counter))"
+    return F.expr(f"concat(flatten({padded}), array_repeat(0L, {gap_at_end}))")
 
 
-def row_estimates(spec: SketchSpec, counters: Column, item: Column) -> Column:
+def row_estimates(spec: SketchSpec, counters: str, item: str) -> Column:
     """Each sketch row's estimate of an item's frequency: its sign times its counter."""
-    width = F.size(counters[0])
-    return F.array(*(row.sign(item) * counters[j][row.bucket_hash(item, width)] for j, row in enumerate(spec.rows)))
+    width = f"size({counters}[0])"
+    estimates = (
+        f"{row.sign_sql(item)} * {counters}[{index}][{row.bucket_hash.sql(item, width)}]"
+        for index, row in enumerate(spec.rows)
+    )
+    return F.expr(f"array({', '.join(estimates)})")
 
 
-def point_estimate(spec: SketchSpec, counters: Column, item: Column) -> Column:
+def point_estimate(spec: SketchSpec, counters: str, item: str) -> Column:
     """The median of the row estimates. It is not clamped, so it can be negative."""
     return array_median(row_estimates(spec, counters, item), spec.depth)
 
 
-def row_products(left: Column, right: Column) -> Column:
-    """The exact inner product of two sketches in each row."""
-
-    def product(a: Column, b: Column) -> Column:
-        terms = F.zip_with(a, b, lambda x, y: wide(x) * wide(y))
-        return F.aggregate(terms, F.lit(0).cast("decimal(38,0)"), lambda result, term: result + term)
-
-    return F.zip_with(left, right, product)
+def row_f2(counters: str, n: str) -> Column:
+    """Each sketch row's estimate of the second moment: its exact sum of squares, divided by ``n`` squared."""
+    add_square = "(total, x) -> total + CAST(x AS DECIMAL(19, 0)) * x"
+    sums = F.expr(f"transform({counters}, row -> aggregate(row, CAST(0 AS DECIMAL(38, 0)), {add_square}))")
+    return F.transform(sums, lambda squares: per_square(squares, F.col(n)))
 
 
-def row_f2(counters: Column, n: Column) -> Column:
-    """Each sketch row's estimate of the second moment, divided by ``n`` squared."""
-    return F.transform(row_products(counters, counters), lambda squares: per_square(squares, n))
+def sum_of(sketches: str) -> Column:
+    """The counter-by-counter sum of an array of sketches."""
+    return F.expr(f"aggregate(slice({sketches}, 2, size({sketches})), {sketches}[0], (a, b) -> {_zip('a', '+', 'b')})")
 
 
-def add(left: Column, right: Column, factor: int = 1) -> Column:
-    """``left + factor * right``, counter by counter."""
-    return F.zip_with(left, right, lambda a, b: F.zip_with(a, b, lambda x, y: x + y * factor))
+def difference(left: str, right: str) -> Column:
+    """``left - right``, counter by counter."""
+    return F.expr(_zip(left, "-", right))
 
 
-def _zeros(count: Column) -> Column:
-    return F.array_repeat(F.lit(0).cast("long"), count)
+def _zip(left: str, operator: str, right: str) -> str:
+    return f"zip_with({left}, {right}, (xs, ys) -> zip_with(xs, ys, (x, y) -> x {operator} y))"

@@ -126,4 +126,4 @@ class SketchHistory:
                 "n_in_range": F.when(F.col("position") == 0, F.sum("n_in_range").over(so_far)),
             }
         )
-        return pack_cells(summed, ["day"], self._spec.depth, F.lit(self._spec.stored_width))
+        return pack_cells(summed, ["day"], self._spec.depth, self._spec.stored_width)

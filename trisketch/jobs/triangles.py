@@ -22,7 +22,6 @@ from trisketch.sources.edge_files import parse_edge_lines, read_edge_lines
 from trisketch.sources.files import require_absent, write_tables
 
 APPROXIMATE, EXACT = 0, 1
-_BY = ["dataset"]
 
 
 @dataclass(frozen=True)
@@ -55,9 +54,9 @@ def run_estimates(
     samplers = [*_colorings(n_colors, n_runs, seed, colorings), EdgeSplit(n_colors, seed)]
     estimates = F.col("estimates")
 
-    def count(edges: DataFrame) -> DataFrame:
-        return sample_estimates(edges, samplers, _BY).select(
-            *_BY,
+    def count(edges: DataFrame, by: Sequence[str]) -> DataFrame:
+        return sample_estimates(edges, samplers, by).select(
+            *by,
             array_median(F.slice(estimates, 1, n_runs), n_runs).alias("color_estimate"),
             estimates[n_runs].alias("split_estimate"),
         )
@@ -87,11 +86,11 @@ def run_count(
         raise ValueError(f"mode must be {APPROXIMATE} (approximate) or {EXACT} (exact), got {mode!r}")
     runs = _colorings(n_colors, n_runs, seed, colorings)
 
-    def count(edges: DataFrame) -> DataFrame:
+    def count(edges: DataFrame, by: Sequence[str]) -> DataFrame:
         if mode == EXACT:
-            return count_triangles(edges, _BY)
+            return count_triangles(edges, by)
         median = floor_median(F.col("estimates"), n_runs)
-        return sample_estimates(edges, runs, _BY).select(*_BY, median.alias("estimate"))
+        return sample_estimates(edges, runs, by).select(*by, median.alias("estimate"))
 
     return _run(read_edge_lines(spark, path, dataset), output, strict, _parameters(n_colors, n_runs), count)
 
@@ -110,7 +109,11 @@ def _parameters(n_colors: int, n_runs: int) -> dict[str, Column]:
 
 
 def _run(
-    lines: DataFrame, output: str, strict: bool, parameters: dict[str, Column], count: Callable[[DataFrame], DataFrame]
+    lines: DataFrame,
+    output: str,
+    strict: bool,
+    parameters: dict[str, Column],
+    count: Callable[[DataFrame, Sequence[str]], DataFrame],
 ) -> TriangleRun:
     """Parse the text once, set the rejected lines aside, and report ``count`` of the edges."""
     require_absent(lines.sparkSession, f"{output}/{{report,quarantine}}")
@@ -118,12 +121,14 @@ def _run(
     started = time.perf_counter()
     with scratch_scope():
         with raising_malformed_input():
-            parsed = materialize(parse_edge_lines(lines, strict)).frame
+            parsed = materialize(parse_edge_lines(lines, strict), one_graph=F.min("dataset") == F.max("dataset"))
         loaded = time.perf_counter()
-        sizes = parsed.groupBy(*_BY).agg(
+        # A single graph need not carry its name through the shuffles.
+        by = [] if parsed.stats["one_graph"] else ["dataset"]
+        sizes = parsed.frame.groupBy("dataset").agg(
             F.count_if(accepted).alias("n_edges"), F.count_if(~accepted).alias("n_rejected")
         )
-        report = side_by_side(sizes.withColumns(parameters), count(parsed), _BY).fillna(0)
-        quarantine = parsed.where(~accepted).select("dataset", "line")
+        report = side_by_side(sizes.withColumns(parameters), count(parsed.frame, by), by).fillna(0)
+        quarantine = parsed.frame.where(~accepted).select("dataset", "line")
         written = write_tables({f"{output}/report": report, f"{output}/quarantine": quarantine})
     return TriangleRun(*written, loaded - started, time.perf_counter() - loaded)

@@ -109,7 +109,8 @@ def sampled_average_clustering(
     wedges = materialize(
         neighbors.where(size > 1)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
-        .groupBy(*ordered_ends(F.get("neighbors", one.cast("int")), F.get("neighbors", other.cast("int"))))
+        .select(F.get("neighbors", one.cast("int")).alias("src"), F.get("neighbors", other.cast("int")).alias("dst"))
+        .groupBy(*ordered_ends())
         .agg(F.count("*").alias("wedges"))
     )
     closed = lookup(rows, wedges, ENDS, "inner").distinct()

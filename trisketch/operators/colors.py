@@ -16,7 +16,7 @@ TRIPLET = ("c1", "c2", "c3")
 
 def color_vertices(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """``vertex, color`` for every vertex that has an edge."""
-    return vertices(edges).withColumn("color", coloring.color(F.col("vertex")))
+    return vertices(edges).withColumn("color", coloring.color("vertex"))
 
 
 def triplet_edges(edges: DataFrame, coloring: Coloring) -> DataFrame:
@@ -27,7 +27,7 @@ def triplet_edges(edges: DataFrame, coloring: Coloring) -> DataFrame:
     """
     return (
         simple_edges(edges)
-        .withColumns({f"{end}_color": coloring.color(F.col(end)) for end in ENDS})
+        .withColumns({f"{end}_color": coloring.color(end) for end in ENDS})
         .withColumn("third_color", _each_color(F.lit(coloring.n_colors)))
         .select(*_triplet("src_color", "dst_color", "third_color"), *ENDS)
     )
@@ -40,7 +40,7 @@ def triplet_triangles(edges: DataFrame, coloring: Coloring, by: Sequence[str] =
     with the number of colours.
     """
     found = triangle_fans(edges, by).withColumn("third", F.explode("thirds"))
-    colors = (coloring.color(F.col(corner)) for corner in ("first", "second", "third"))
+    colors = (coloring.color(corner) for corner in ("first", "second", "third"))
     return found.select(*by, *_triplet(*colors)).groupBy(*by, *TRIPLET).agg(F.count("*").alias("triangles"))
 
 
@@ -56,7 +56,7 @@ def triplet_loads(edges: DataFrame, vertex_hash: Hash, sizes: Sequence[int]) ->
     """
     colorings = [Coloring(vertex_hash, size) for size in set(sizes)]
     keys = ("n_colors", "src_color", "dst_color")
-    colored = rows_of(keys, *((c.n_colors, c.color(F.col("src")), c.color(F.col("dst"))) for c in colorings))
+    colored = rows_of(keys, *((c.n_colors, c.color("src"), c.color("dst")) for c in colorings))
     nothing = edges.sparkSession.range(1).select(rows_of((*keys, "edges"), *((size, 0, 0, 0) for size in sizes)))
     loads = (
         simple_edges(edges)

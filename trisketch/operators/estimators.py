@@ -95,9 +95,9 @@ def scaled(triangles: Column, sampler: EdgeSampler) -> Column:
 def sample_rows(edges: DataFrame, samplers: Sequence[EdgeSampler], by: Sequence[str] = ()) -> DataFrame:
     """``sample, subset, src, dst``, where ``sample`` is the sampler's index. Repeats remain."""
     require_positive(n_runs=len(samplers))
-    subsets = F.array(*(sampler.subset(F.col("src"), F.col("dst")) for sampler in samplers))
+    subsets = F.array(*(sampler.subset(*ENDS) for sampler in samplers))
     return (
         edge_rows(edges, by)
-        .select(*by, F.posexplode(subsets).alias("sample", "subset"), *ENDS)
-        .where(F.col("subset").isNotNull())
+        .select("*", F.posexplode(subsets).alias("sample", "subset"))
+        .where("subset IS NOT NULL")
     )

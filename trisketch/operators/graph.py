@@ -8,20 +8,21 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.functions.columns import all_present, rows_of
+from trisketch.functions.columns import all_present
 from trisketch.plans.joins import hot_keys_of, with_slice_count
 
 ENDS = ("src", "dst")
 
 
-def ordered_ends(one: Column | str = "src", other: Column | str = "dst") -> tuple[Column, Column]:
+def ordered_ends(one: str = "src", other: str = "dst") -> tuple[Column, Column]:
     """Two non-null ends as ``src <= dst``."""
-    return F.least(one, other).alias("src"), F.greatest(one, other).alias("dst")
+    ends = f"bigint({one}), bigint({other})"
+    return F.expr(f"least({ends}) AS src"), F.expr(f"greatest({ends}) AS dst")
 
 
 def is_edge() -> Column:
     """True for rows with two different, non-null ends."""
-    return F.col("src") != F.col("dst")
+    return F.expr("src <> dst")
 
 
 def count_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -31,8 +32,7 @@ def count_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def edge_rows(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The rows that are edges, as ``src < dst``. Repeats remain, so nothing is shuffled."""
-    ends = ordered_ends(*(F.col(end).cast("long") for end in ENDS))
-    return edges.where(is_edge() & all_present(by)).select(*by, *ends)
+    return edges.where(is_edge() & all_present(by)).select(*by, *ordered_ends())
 
 
 def simple_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -42,13 +42,13 @@ def simple_edges(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def arcs(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every row in both directions, as ``vertex, neighbor``."""
-    src, dst = F.col("src"), F.col("dst")
-    return edges.select(*by, rows_of(("vertex", "neighbor"), (src, dst), (dst, src)))
+    both_ways = "struct(src AS vertex, dst AS neighbor), struct(dst AS vertex, src AS neighbor)"
+    return edges.select(*by, F.expr(f"inline(array({both_ways}))"))
 
 
 def endpoints(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """One ``vertex`` row for each end of each row."""
-    return edges.select(*by, F.explode(F.array(*ENDS)).alias("vertex"))
+    return edges.select(*by, F.expr("explode(array(src, dst)) AS vertex"))
 
 
 def endpoint_counts(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:

@@ -27,7 +27,7 @@ class PairNeighborhoods:
         around = arcs(edge_rows(edges, by), by)
         if fits_broadcast(ends):
             around = matching_rows(around, ends.select(*vertex), vertex)
-        self._arcs = materialize(around.distinct())
+        self._arcs = materialize(around.select(*by, "vertex", "neighbor").distinct())
 
         # There is at most one degree per arc, and at most one per end where the arcs were narrowed.
         degrees = (ends if fits_broadcast(ends) else self._arcs).derive(self._arcs.frame.groupBy(*vertex).count())

@@ -24,7 +24,7 @@ def heavy_changers(counts: ItemCounts, sketches: Sketches, day: str, k: int) ->
     next_day = F.date_add(day, 1)
     previous = sketches.table.withColumn(day, next_day).select(*by, F.col("counters").alias("previous"))
     differences = sketches.table.join(previous.hint("merge"), by).select(
-        *by, "n_in_range", sketching.add(F.col("counters"), F.col("previous"), -1).alias("counters")
+        *by, "n_in_range", sketching.difference("counters", "previous").alias("counters")
     )
     both_days = rows_of((day, "change"), (F.col(day), F.col("freq")), (next_day, -F.col("freq")))
     changes = (

@@ -58,7 +58,7 @@ def settings_sweep(counts: ItemCounts, spec: SketchSpec, settings: Sequence[Sett
 
 def depth_sweep(counts: ItemCounts, sketches: Sketches, k: int) -> DataFrame:
     """``depth, avg_rel_error, f2_estimate`` for the first 1, 2, ... rows of the sketches."""
-    by, spec, counters = counts.by, sketches.spec, F.col("counters")
+    by, spec = counts.by, sketches.spec
 
     def by_depth(rows: DataFrame, by_row: Column, name: str) -> DataFrame:
         depths = F.explode(F.sequence(F.lit(1), F.lit(spec.depth)))
@@ -66,9 +66,9 @@ def depth_sweep(counts: ItemCounts, sketches: Sketches, k: int) -> DataFrame:
         return rows.withColumn("by_row", by_row).withColumn("depth", depths).withColumn(name, median)
 
     top = sketches.attach_to(counts.top_with_ties(k), counts.interval.size)
-    estimates = by_depth(top, sketching.row_estimates(spec, counters, F.col("item")), "est_freq")
+    estimates = by_depth(top, sketching.row_estimates(spec, "counters", "item"), "est_freq")
     errors = estimates.groupBy(*by, "depth").agg(F.avg(relative_error()).alias("avg_rel_error"))
-    moments = by_depth(sketches.table, sketching.row_f2(counters, F.col("n_in_range")), "f2_estimate")
+    moments = by_depth(sketches.table, sketching.row_f2("counters", "n_in_range"), "f2_estimate")
     return moments.join(errors, [*by, "depth"], "left").select(*by, "depth", "avg_rel_error", "f2_estimate")
 
 
@@ -95,4 +95,4 @@ def width_search(counts: ItemCounts, spec: SketchSpec, max_width: int, k: int, t
 def _sketch_by_width(grid: ItemCounts, spec: SketchSpec, max_width: int) -> Sketches:
     """Sketches whose width is the grouping column ``width``; estimates read it off the counters."""
     widest = replace(spec, width=max_width)
-    return Sketches(sketch_table(grid, widest, F.col("width")), widest, grid.interval, grid.by)
+    return Sketches(sketch_table(grid, widest, "width"), widest, grid.interval, grid.by)

@@ -106,7 +106,7 @@ class Sketches:
         return rows.select(*self.by, self._row_id("row"), "row_estimate", "f2_estimate")
 
     def _with_f2(self) -> DataFrame:
-        estimates = sketching.row_f2(F.col("counters"), F.col("n_in_range")).alias("row_estimates")
+        estimates = sketching.row_f2("counters", "n_in_range").alias("row_estimates")
         median = array_median(F.col("row_estimates"), self.spec.depth)
         return self.table.select("*", estimates).withColumn("f2_estimate", median)
 
@@ -121,52 +121,42 @@ def sketch_settings(spec: SketchSpec, interval: Interval) -> dict:
 
 def estimated_frequency(spec: SketchSpec) -> Column:
     """``est_freq`` from the columns ``item`` and ``counters``."""
-    return sketching.point_estimate(spec, F.col("counters"), F.col("item")).alias("est_freq")
+    return sketching.point_estimate(spec, "counters", "item").alias("est_freq")
 
 
 def item_coordinates(items: DataFrame, spec: SketchSpec) -> DataFrame:
     """``item, row_id, bucket, sign`` for every distinct item and sketch row."""
     distinct = items.where(F.col("item").isNotNull()).select("item").distinct()
-    return distinct.select("item", F.inline(sketching.coordinates(spec, F.col("item"))))
+    return distinct.select("item", F.inline(sketching.coordinates(spec, "item")))
 
 
-def sketch_table(counts: ItemCounts, spec: SketchSpec, width: Column | None = None) -> DataFrame:
-    """The table behind :meth:`Sketches.build`. A grouping column may give each group a smaller ``width``."""
-    stored_width = F.lit(spec.stored_width) if width is None else F.least(width, F.lit(spec.stored_width))
+def sketch_table(counts: ItemCounts, spec: SketchSpec, width_column: str | None = None) -> DataFrame:
+    """The table behind :meth:`Sketches.build`. A grouping column may give each group a smaller width."""
+    width = f"least({width_column}, {spec.stored_width})" if width_column else spec.stored_width
     # Items outside the interval stay as a weight of 0, so that their group gets an empty sketch.
-    weights = counts.tally.select(
-        *counts.by,
-        F.coalesce("item", F.lit(0)).alias("item"),
-        F.when(F.col("item").isNotNull(), F.col("freq")).otherwise(0).alias("freq"),
-    )
+    weights = counts.tally.selectExpr("*", "if(item IS NULL, 0, freq) AS weight")
     cells = (
-        weights.select("*", F.posexplode(sketching.coordinates(spec, F.col("item"), stored_width)).alias("row", "cell"))
-        .groupBy(*counts.by, (F.col("row") * stored_width + F.col("cell.bucket")).alias("position"))
-        .agg(
-            F.sum(F.col("cell.sign") * F.col("freq")).alias("counter"),
-            F.sum(F.when(F.col("row") == 0, F.col("freq"))).alias("n_in_range"),
-        )
+        weights.select("*", F.posexplode(sketching.coordinates(spec, "coalesce(item, 0)", width)).alias("row", "cell"))
+        .groupBy(*counts.by, F.expr(f"row * {width} + cell.bucket AS position"))
+        .agg(F.expr("sum(cell.sign * weight) AS counter"), F.expr("sum(if(row = 0, weight, 0)) AS n_in_range"))
     )
-    return pack_cells(cells, counts.by, spec.depth, stored_width)
+    return pack_cells(cells, counts.by, spec.depth, width)
 
 
-def pack_cells(cells: DataFrame, by: Sequence[str], depth: int, width: Column) -> DataFrame:
+def pack_cells(cells: DataFrame, by: Sequence[str], depth: int, width: int | str) -> DataFrame:
     """Gather ``position, counter, n_in_range`` rows, at most ``depth * width`` per group, into sketches."""
     gathered = cells.groupBy(*by).agg(
-        total("n_in_range").alias("n_in_range"),
-        F.sort_array(F.collect_list(F.struct("position", "counter"))).alias("cells"),
+        total("n_in_range").alias("n_in_range"), F.expr("sort_array(collect_list(struct(position, counter))) AS cells")
     )
-    rows = (F.slice("flat", width * row + 1, width) for row in range(depth))
-    flat = gathered.withColumn("flat", sketching.dense(F.col("cells"), width * depth))
-    return flat.select(*by, "n_in_range", F.array(*rows).alias("counters"))
+    rows = ", ".join(f"slice(flat, {row} * {width} + 1, {width})" for row in range(depth))
+    flat = gathered.withColumn("flat", sketching.dense("cells", f"{depth} * {width}"))
+    return flat.select(*by, "n_in_range", F.expr(f"array({rows}) AS counters"))
 
 
 def add_up(table: DataFrame, by: Sequence[str] = (), *others: Column) -> DataFrame:
     """Add the few sketches that each group has in ``table``; ``others`` are further aggregates."""
-    parts = F.col("counters")
-    summed = F.aggregate(F.slice(parts, 2, F.size(parts)), parts[0], lambda a, b: sketching.add(a, b))
     return (
         table.groupBy(*by)
         .agg(F.sum("n_in_range").alias("n_in_range"), F.collect_list("counters").alias("counters"), *others)
-        .withColumn("counters", summed)
+        .withColumn("counters", sketching.sum_of("counters"))
     )

@@ -26,7 +26,7 @@ def accuracy_sweep(edges: DataFrame, colorings: Sequence[Coloring], sizes: Seque
     """
 
     def estimate(sampler: EdgeSampler) -> Column:
-        one, two, three = (sampler.subset(F.col(a), F.col(b)) for a, b in SIDES)
+        one, two, three = (sampler.subset(*side) for side in SIDES)
         return scaled(F.count_if((one == two) & (one == three)), sampler)
 
     def by_colors(size: int) -> Column:

@@ -1,9 +1,12 @@
 """Exact triangle counting and listing.
 
 Every edge is directed towards its end of higher degree (Suri and Vassilvitskii, 2011). A vertex then
-has at most ``sqrt(2 * rows)`` later neighbours however large its degree is, so the lists always fit
-a row, and a triangle is found exactly once: where the lists of its first two vertices meet. Paths of
-two edges are never written out as rows.
+has no more than about ``sqrt(2 * rows)`` later neighbours however large its degree is, so the lists
+always fit a row, and a triangle is found exactly once: where the lists of its first two vertices
+meet. Paths of two edges are never written out as rows.
+
+Any order of the vertices finds the same triangles; the degrees only keep the lists short. They are
+therefore estimated, which saves a shuffle of twice the size of the graph.
 
 Keys list the vertex before the grouping columns, because Spark sorts on a prefix of the first key.
 """
@@ -15,15 +18,16 @@ from pyspark.sql import functions as F
 
 from trisketch.functions.columns import rows_of, total
 from trisketch.operators.graph import ENDS, edge_rows, endpoint_counts
-from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, salted_join
-from trisketch.plans.scratch import Sized, materialize
+from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, salted_join, witnesses
+from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 CORNERS = ("v1", "v2", "v3")
 SIDES = (("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
 
 # Vertices with this many rows or fewer have short lists in any order. They are ranked by id alone,
 # which leaves most vertices out of the degree table.
-LIGHT_DEGREE = 32
+LIGHT_DEGREE = 64
+_ROWS_PER_WITNESS = 8
 
 
 def count_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -54,30 +58,34 @@ def triangle_fans(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     Each triangle of the graph is in exactly one row. ``edges`` is read twice and may hold repeats.
     """
     rows = edge_rows(edges, by)
-    busy = materialize(endpoint_counts(rows, by).where(F.col("degree") > LIGHT_DEGREE), largest=F.max("degree"))
+    busy = _busy_vertices(rows, by)
     has_hubs = not fits_one_task(edges.sparkSession, busy.stats["largest"] or 0)
     hubs = hot_keys(busy.frame, ["vertex", *by], "degree") if has_hubs else None
 
     later = _later_neighbors(_rank_ends(rows, busy, hubs, by), by)
     # A third vertex ranks above the second, so each edge carries only the rest of the list.
     open_fans = (
-        later.select(*by, "vertex", "later", F.posexplode("later").alias("index", "second"))
-        .where(F.col("index") < F.size("later") - 1)
-        .select(
-            *by,
-            F.col("vertex").alias("first"),
-            "second",
-            F.slice("later", F.col("index") + 2, F.size("later")).alias("candidates"),
-        )
+        later.selectExpr("*", "posexplode(later) AS (index, second)")
+        .where("index < size(later) - 1")
+        .selectExpr("*", "vertex AS first", "slice(later, index + 2, size(later)) AS candidates")
+        .drop("vertex", "later", "index")
     )
     joined = salted_join(open_fans, later.withColumnRenamed("vertex", "second"), ["second", *by], hubs)
     # Behind a generator the intersection is computed once; a plain filter would repeat it.
-    thirds = F.explode(F.array(F.array_intersect("later", "candidates"))).alias("thirds")
-    return joined.select(*by, "first", "second", thirds).where(F.size("thirds") > 0)
+    fans = joined.selectExpr("*", "explode(array(array_intersect(later, candidates))) AS thirds")
+    return fans.where("size(thirds) > 0").drop("later", "candidates")
+
+
+def _busy_vertices(rows: DataFrame, by: Sequence[str]) -> ScratchTable:
+    """``vertex, degree`` for vertices above the light degree. It is written out, so every task sees one order."""
+    # Numbered rows are picked independently, so the ends of a much repeated edge count as busy too.
+    seen = endpoint_counts(witnesses(rows.withColumn("_row", F.monotonically_increasing_id()), _ROWS_PER_WITNESS), by)
+    degrees = seen.withColumn("degree", seen["degree"] * _ROWS_PER_WITNESS)
+    return materialize(degrees.where(f"degree > {LIGHT_DEGREE}"), largest=F.max("degree"))
 
 
 def _rank_ends(rows: DataFrame, busy: Sized, hubs: DataFrame | None, by: Sequence[str]) -> DataFrame:
-    """Add ``src_degree`` and ``dst_degree``, exact enough to tell which end ranks higher."""
+    """Add ``src_degree`` and ``dst_degree``, as far as they are needed to tell which end ranks higher."""
     if fits_broadcast(busy):
         return _join_degrees(rows, F.broadcast(busy.frame), by)
     if hubs is None:
@@ -98,15 +106,12 @@ def _join_degrees(rows: DataFrame, degrees: DataFrame, by: Sequence[str]) -> Dat
 
 def _later_neighbors(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
     """``vertex, later``: the neighbours that rank above a vertex by (degree, id), in that order."""
-    forward = F.col("src_degree") <= F.col("dst_degree")
     # The ends are never null. Saying so keeps both readers of this table on one shared shuffle.
-    lower = F.coalesce(F.when(forward, F.col("src")).otherwise(F.col("dst")), F.lit(0))
-    higher = F.struct(
-        F.greatest("src_degree", "dst_degree").alias("degree"),
-        F.coalesce(F.when(forward, F.col("dst")).otherwise(F.col("src")), F.lit(0)).alias("id"),
-    )
-    return (
-        ranked.select(*by, lower.alias("vertex"), higher.alias("higher"))
-        .groupBy("vertex", *by)
-        .agg(F.sort_array(F.collect_set("higher"))["id"].alias("later"))
+    directed = ranked.selectExpr(
+        "*",
+        "coalesce(if(src_degree <= dst_degree, src, dst), 0) AS vertex",
+        "coalesce(if(src_degree <= dst_degree, dst, src), 0) AS neighbor",
+        "greatest(src_degree, dst_degree) AS neighbor_degree",
     )
+    later = F.expr("sort_array(collect_set(struct(neighbor_degree, neighbor))).neighbor AS later")
+    return directed.groupBy("vertex", *by).agg(later)

@@ -15,6 +15,8 @@ from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 _SIDE_IDS = ("e1", "e2", "e3")
 _BYTES_PER_EDGE_ID = 16
+# With fewer triangles per cap than this, rewriting the triangles is cheaper than carrying the caps along.
+_TRIANGLES_PER_CAP = 32
 
 
 def k_truss_edges(edges: DataFrame, k: int) -> DataFrame:
@@ -94,7 +96,7 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
     at the h-index of their levels, which peels the trusses of all ``k`` at the same time (Sariyüce,
     Seshadhri and Pinar, 2018). No level is lowered below ``floor``.
 
-    Late passes change few edges. While the caps fit a broadcast they are laid over the stored
+    Late passes change few edges. While the caps are few they are laid over the stored
     triangles instead of rewriting them, and only edges beside a lowered triangle are shuffled.
     """
     stored = materialize(triangles)
@@ -110,7 +112,7 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
         floor = caps.stats["lowest"]
         n_suspects = len(_SIDE_IDS) * caps.stats["lowered_triangles"]
         current = _apply_caps(stored.frame, caps, hot_edges)
-        if not fits_broadcast(caps):
+        if not fits_broadcast(caps) or caps.n_rows * _TRIANGLES_PER_CAP > stored.n_rows:
             rewritten = materialize(current)
             stored.drop()
             caps.drop()

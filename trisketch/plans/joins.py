@@ -52,15 +52,20 @@ def hot_keys(loads: DataFrame, keys: Sequence[str], load: str) -> DataFrame:
 
 
 def hot_keys_of(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The keys worth splitting among ``rows``, which must differ in other columns, as salting needs anyway.
+    """The keys worth splitting among ``rows``, which must differ in other columns, as salting needs anyway."""
+    one_in = max(rows_per_key(rows.sparkSession) // _WITNESSES_PER_HOT_KEY, 1)
+    loads = witnesses(rows, one_in).groupBy(*keys).agg((F.count("*") * one_in).alias("_load"))
+    return hot_keys(loads, keys, "_load")
+
 
-    Counting every key would cost as much as the join, so the loads are estimated from rows picked
-    by hash. That decides only how a join is spread over tasks, never which rows it returns.
+def witnesses(rows: DataFrame, one_in: int) -> DataFrame:
+    """Rows picked by hash, from which to estimate the load of each key.
+
+    Counting every key exactly would cost as much as the join that it prepares. The estimates decide
+    only how work is spread over tasks, never which rows a result has.
     """
-    one_in = max(rows_per_key(rows.sparkSession) // _WITNESSES_PER_HOT_KEY, 1)
     draw = F.shiftrightunsigned(F.xxhash64(F.lit("witness"), *rows.columns), 32)
-    witnesses = rows.where(draw < 2**32 // one_in)
-    return hot_keys(witnesses.groupBy(*keys).agg((F.count("*") * one_in).alias("_load")), keys, "_load")
+    return rows.where(draw < 2**32 // one_in)
 
 
 def with_slice_count(rows: DataFrame, on: Sequence[str], hot: DataFrame, name: str) -> DataFrame:

@@ -39,6 +39,7 @@ class Sized:
         return self.derive(self.frame.select(*columns))
 
     def renamed(self, *names: str) -> Sized:
+        """New names for all columns, by position."""
         return self.derive(self.frame.toDF(*names))
 
 

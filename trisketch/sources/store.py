@@ -163,8 +163,9 @@ class TableStore:
     def _read_parts(self, name: str) -> DataFrame:
         schema = self._schemas[name]
         if not self._parts(name):
-            return self._spark.range(1).select(*(F.lit(None).cast(f.dataType).alias(f.name) for f in schema)).limit(0)
+            nulls = self._spark.range(1).selectExpr(*(f"NULL AS {column}" for column in schema.names))
+            return self._conform(name, nulls).limit(0)
         return self._spark.read.schema(schema).parquet(*(f"{self._data}/{part}" for part in self._parts(name)))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
-        return rows.select(*(F.col(f.name).cast(f.dataType) for f in self._schemas[name]))
+        return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schemas[name]))

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from trisketch.functions.columns import array_median, per_square, rows_of, square, total
+from trisketch.functions.columns import array_median, per_square, square, total
 from trisketch.functions.interval import Interval
-from trisketch.functions.sketching import SketchSpec
+from trisketch.functions.sketching import SketchSpec, coordinates
 from trisketch.operators.frequencies import tally_key
 from trisketch.operators.sketches import sketch_settings
 from trisketch.plans.scratch import materialize
@@ -82,14 +82,11 @@ class SecondMomentTrace(StoredStream):
 
         Each sketch row is a lane. The exact frequencies are the last, with one cell per item.
         """
-        item, freq = F.col("item"), F.col("freq")
-        sketched = (
-            (index, row.bucket_hash(item, self._spec.stored_width).cast("long"), row.sign(item) * freq)
-            for index, row in enumerate(self._spec.rows)
-        )
-        exact = (self._spec.depth, item, F.when(item.isNotNull(), freq))
+        exact = F.expr("array(struct(-1L AS row_id, item AS bucket, int(item IS NOT NULL) AS sign))")
+        lanes = F.posexplode(F.concat(coordinates(self._spec, "item"), exact)).alias("lane", "place")
         return (
-            steps.select("batch_time", rows_of(("lane", "cell", "step"), *sketched, exact))
+            steps.select("*", lanes)
+            .selectExpr("batch_time", "lane", "place.bucket AS cell", "place.sign * freq AS step")
             .groupBy("cell", "lane", "batch_time")
             .agg(total("step").alias("step"))
             .withColumn("counter", F.sum("step").over(Window.partitionBy("cell", "lane").orderBy("batch_time")))
