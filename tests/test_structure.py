@@ -10,9 +10,8 @@ import pytest
 
 from tests import brute
 from tests.support import frame, rows
-from trisketch.operators import clustering, cores, learning, truss
+from trisketch.operators import clustering, components, cores, learning, truss
 from trisketch.operators.baskets import cooccurrence_profile
-from trisketch.operators.components import connected_components
 from trisketch.operators.neighbors import PairNeighborhoods
 
 GRAPH = brute.awkward_graph(seed=2)
@@ -22,11 +21,23 @@ BASKETS = "basket bigint, item bigint"
 def test_components_of_a_long_path_a_star_and_islands(spark, either_plan):
     edges = [*pairwise(range(1000, 1200)), *((2000, 2001 + i) for i in range(200)), *GRAPH]
     groups = defaultdict(set)
-    for vertex, component in rows(connected_components(frame(spark, edges)).frame):
+    for vertex, component in rows(components.connected_components(frame(spark, edges)).frame):
         groups[component].add(vertex)
     assert set(map(frozenset, groups.values())) == brute.components(edges)
 
 
+def test_stars_contract_in_one_pass(spark, monkeypatch):
+    passes, merge_targets = [], components._merge_targets
+
+    def counted(links, seed):
+        passes.append(seed)
+        return merge_targets(links, seed)
+
+    monkeypatch.setattr(components, "_merge_targets", counted)
+    labels = components.connected_components(frame(spark, [(-1 - leaf % 20, leaf) for leaf in range(2000)])).frame
+    assert labels.select("component").distinct().count() == 20 and len(passes) == 1
+
+
 def test_two_core_strips_deep_trees_but_keeps_paths_between_cycles(spark, either_plan):
     tail, fork, bridge = [1, *range(1000, 1150)], [1100, *range(2000, 2030)], [2, *range(3000, 3040), 700]
     edges = [*GRAPH, *pairwise(tail), *pairwise(fork), *pairwise(bridge), *pairwise(range(4000, 4041))]

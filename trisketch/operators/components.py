@@ -11,7 +11,7 @@ from trisketch.plans.scratch import ScratchTable, Sized, materialize
 def connected_components(edges: DataFrame) -> ScratchTable:
     """``vertex, component`` for every vertex with an edge; a component is named by one of its vertices.
 
-    In each pass every vertex merges into a nearby vertex of lower hash. The graph loses a constant
+    In each pass every vertex merges into a nearby vertex of low hash. The graph loses a constant
     share of its vertices whatever its shape, so even a long path takes logarithmically many passes,
     each cheaper than the one before.
     """
@@ -39,17 +39,20 @@ def connected_components(edges: DataFrame) -> ScratchTable:
 
 
 def _merge_targets(links: DataFrame, seed: int) -> ScratchTable:
-    """``vertex, degree, component``: three steps downhill, each to the neighbour of lowest hash."""
+    """``vertex, degree, component``: where a short walk leads that always takes the neighbour of lowest hash.
+
+    Such a walk ends up swinging between two vertices, so the lower of its last two stops is taken.
+    Since no vertex may stay put, a hub and all its leaves merge in one pass whatever the hub's hash.
+    """
 
     def height(name: str) -> Column:
         return F.xxhash64(F.lit(seed), name)
 
-    lowest = arcs(links).groupBy("vertex").agg(
-        F.count("*").alias("degree"), F.min_by("neighbor", height("neighbor")).alias("neighbor")
-    )
-    downhill = F.when(height("neighbor") < height("vertex"), F.col("neighbor")).otherwise(F.col("vertex"))
-    step = materialize(lowest.select("vertex", "degree", downhill.alias("component")))
-    targets = materialize(_follow(_follow(step.frame, step), step))
+    lowest_neighbor = F.min_by("neighbor", height("neighbor")).alias("component")
+    step = materialize(arcs(links).groupBy("vertex").agg(F.count("*").alias("degree"), lowest_neighbor))
+    walked = _follow(_follow(step.frame, step).withColumn("before", F.col("component")), step)
+    lower = F.when(height("before") < height("component"), F.col("before")).otherwise(F.col("component"))
+    targets = materialize(walked.select("vertex", "degree", lower.alias("component")))
     step.drop()
     return targets
 

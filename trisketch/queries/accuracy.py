@@ -52,7 +52,11 @@ def _with_sketch(counts: ItemCounts, spec: SketchSpec) -> tuple[ItemCounts, Sket
 
 
 def top_k_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exactly the ten most frequent items of each stream, beside their estimates at width 30."""
+    """Each stream's top ten with true and estimated counts, at width 30.
+
+    Ties go to the smaller item.
+    Columns: port, place, item, freq, est_freq.
+    """
     counts, sketches = _with_sketch(archived_counts(spark, data_dir, PER_PORT), read_sketch_spec(spark, data_dir, 30))
     return accuracy.top_k_estimates(counts, sketches, 10)
 
@@ -63,7 +67,10 @@ SELECT g AS port, place::INTEGER AS place, item, freq, est_freq FROM estimates W
 
 
 def top_k_avg_error(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean relative error, at width 30, on each stream's ten most frequent items and their ties."""
+    """The mean relative error, at width 30, on each stream's ten most frequent items and their ties.
+
+    Columns: port, n_top, avg_rel_error.
+    """
     counts, sketches = _with_sketch(archived_counts(spark, data_dir, PER_PORT), read_sketch_spec(spark, data_dir, 30))
     return accuracy.top_k_error(counts, sketches, 10)
 
@@ -74,7 +81,11 @@ SELECT g AS port, count(*) AS n_top, avg(rel_error) AS avg_rel_error FROM estima
 
 
 def sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Write the full report for every stream: totals, distinct count, top-30 error and both second moments."""
+    """How well a sketch of width 50 describes each stream, judged on its top 30 items and its second moment.
+
+    The report is written with its parameters.
+    Columns: port, n_total, n_in_range, n_distinct, n_top, avg_rel_error, f2, f2_estimate.
+    """
     items = read_table(spark, data_dir, "stream_items")
     counts, sketches = _with_sketch(count_items(items, INTERVAL, PER_PORT), read_sketch_spec(spark, data_dir, 50))
     report = write_table(accuracy.accuracy_report(counts, sketches, 30), scratch_folder(spark, "sketch-report"))
@@ -91,7 +102,10 @@ LEFT JOIN totals USING (g) LEFT JOIN errors USING (g) LEFT JOIN moments USING (g
 
 
 def event_value_sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The report for the ``value`` column of ``events``, cut into whole-number buckets 1..200."""
+    """How well a 5 x 30 sketch describes ``events.value``, once values are cut into the unit buckets 1..200.
+
+    Columns: n_total, n_in_range, n_distinct, avg_rel_error, f2, f2_estimate.
+    """
     counts, sketch = _with_sketch(
         count_items(bucket_values(read_table(spark, data_dir, "events"), "value"), Interval(1, 200)),
         SketchSpec.from_coefficients(EVENT_SKETCH_ROWS, 30),
@@ -106,7 +120,10 @@ WITH hashes(row_id, ha, hb, ga, gb) AS (VALUES {", ".join(map(str, EVENT_SKETCH_
 
 
 def sketch_hub_degrees(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten largest hubs of ``graph_edges``, with their degrees as a sketch of all edge ends sees them."""
+    """The ten largest hubs of ``graph_edges``, with their degrees as a sketch of all edge ends sees them.
+
+    Columns: vertex, degree, est_degree.
+    """
     ends = ItemCounts(degrees(read_table(spark, data_dir, "graph_edges")).toDF("item", "freq"))
     counts, sketch = _with_sketch(ends, read_sketch_spec(spark, data_dir, 100))
     return accuracy.top_k_estimates(counts, sketch, 10).drop("place").toDF("vertex", "degree", "est_degree")
@@ -118,7 +135,11 @@ SELECT item AS vertex, freq AS degree, est_freq AS est_degree FROM estimates WHE
 
 
 def sketch_threshold_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The items that a sketch flags as at least 1% of a stream, with its false alarms and misses."""
+    """How an alert at 1% of a stream would do if it relied on a sketch of width 100: its hits, misses and false
+    alarms.
+
+    Columns: port, item, freq, est_freq, verdict.
+    """
     counts, sketches = _with_sketch(archived_counts(spark, data_dir, PER_PORT), read_sketch_spec(spark, data_dir, 100))
     return accuracy.threshold_alerts(counts, sketches, Fraction(1, 100))
 
@@ -140,7 +161,11 @@ FROM judged WHERE 100 * greatest(freq, est_freq) >= n"""
 
 
 def sketch_error_by_frequency(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The error of all items by frequency band, to see below which frequency estimates are useless."""
+    """Errors at width 100 for items grouped by powers of two of their frequency.
+
+    Rare items drown in the noise of frequent ones, and this shows where.
+    Columns: band_start, n_items, n_negative, avg_abs_error, max_abs_error, avg_rel_error.
+    """
     counts, sketch = _with_sketch(archived_counts(spark, data_dir), read_sketch_spec(spark, data_dir, 100))
     return accuracy.error_by_frequency(counts, sketch)
 
@@ -155,7 +180,10 @@ FROM estimates GROUP BY band_start"""
 
 
 def sketch_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Top-K error and both second moments over twelve settings of interval, width and K."""
+    """One sketch of all streams, judged under each of ``SWEEP_SETTINGS``.
+
+    Columns: hi, width, k, avg_rel_error, f2, f2_estimate.
+    """
     widest = Interval(1, max(setting.hi for setting in SWEEP_SETTINGS))
     counts = count_in_interval(read_table(spark, data_dir, "stream_items"), widest).saved()
     return sketch_studies.settings_sweep(counts, read_sketch_spec(spark, data_dir, 100), SWEEP_SETTINGS).drop("lo")
@@ -173,7 +201,10 @@ FROM settings LEFT JOIN errors USING (g) LEFT JOIN totals USING (g) LEFT JOIN mo
 
 
 def sketch_depth_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the top-30 error and the second-moment estimate change with the number of sketch rows."""
+    """What each further row buys a sketch of width 100, on the top 30 items and the second moment.
+
+    Columns: depth, avg_rel_error, f2_estimate.
+    """
     counts, sketch = _with_sketch(archived_counts(spark, data_dir), read_sketch_spec(spark, data_dir, 100))
     return sketch_studies.depth_sweep(counts, sketch, 30)
 
@@ -193,7 +224,11 @@ FROM depths"""
 
 
 def sketch_width_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Double each stream's width, from 15 up to 15360, until its top-30 error is at most 5%."""
+    """The narrowest of the widths 15, 30, ... 15360 that gets a stream's top-30 error down to 5%, with the
+    attempts before it.
+
+    Columns: port, width, avg_rel_error, met.
+    """
     counts = archived_counts(spark, data_dir, PER_PORT).saved()
     return sketch_studies.width_search(counts, read_sketch_spec(spark, data_dir, 15), 15360, 30, 0.05)
 

@@ -32,7 +32,11 @@ def _restored_files(spark: SparkSession, data_dir: str) -> str:
 
 
 def edge_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Load the edge files into a typed table, with malformed lines quarantined, and read it back."""
+    """The well-formed lines of all files as numbers, read back from the table they were loaded into.
+
+    Direction, repeats and loops are kept; all other lines are quarantined.
+    Columns: dataset, src, dst.
+    """
     return load_edge_files(spark, _restored_files(spark, data_dir), scratch_folder(spark, "edge-table")).edges
 
 
@@ -40,7 +44,11 @@ EDGE_LIST_SCAN_SQL = f"WITH {EDGE_FILES} SELECT dataset, src, dst FROM parsed_li
 
 
 def edge_file_validation(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each file against the required format: two 32-bit integers per line, and every edge once."""
+    """What is wrong with each file, if anything: unreadable lines, loops, repeated edges, or ids beyond 32
+    bits.
+
+    Columns: dataset, n_lines, n_rejected, n_loops, n_distinct_edges, n_repeats, n_wide, conforms.
+    """
     return validate_edge_lines(read_table(spark, data_dir, "edge_lines"))
 
 
@@ -58,7 +66,11 @@ FROM parsed_lines GROUP BY dataset"""
 
 
 def triangle_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The estimating program on every file: the median over the archived colourings, and one random split."""
+    """The estimating program on every file, with four colours: the median over the archived colourings, and one
+    random split.
+
+    Columns: dataset, n_edges, n_colors, n_runs, color_estimate, split_estimate.
+    """
     colorings = read_colorings(spark, data_dir, 4)
     files, output = _restored_files(spark, data_dir), scratch_folder(spark, "estimates")
     run = run_estimates(spark, 4, len(colorings), files, output, colorings=colorings)
@@ -66,7 +78,10 @@ def triangle_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def triangle_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counting program in approximate mode: eight colours, and the median of three runs."""
+    """The counting program in approximate mode: eight colours, and the median of the first three colourings.
+
+    Columns: dataset, n_edges, n_colors, n_runs, estimate.
+    """
     colorings = read_colorings(spark, data_dir, 8)[:3]
     files, output = _restored_files(spark, data_dir), scratch_folder(spark, "approximate-count")
     run = run_count(spark, 8, len(colorings), APPROXIMATE, files, output, colorings=colorings)
@@ -81,7 +96,10 @@ FROM runs GROUP BY dataset, n_edges"""
 
 
 def triangle_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The counting program in exact mode: the number of triangles in every file."""
+    """The counting program in exact mode: the number of triangles in every file.
+
+    Columns: dataset, n_edges, n_rejected, triangles.
+    """
     run = run_count(spark, 8, 1, EXACT, _restored_files(spark, data_dir), scratch_folder(spark, "exact-count"))
     return run.report.select("dataset", "n_edges", "n_rejected", "triangles")
 
@@ -93,7 +111,11 @@ FROM datasets d"""
 
 
 def triangle_size_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How the estimated count grows over 1/64, 1/16, 1/4 and all of each file."""
+    """How triangles grow with edges: the estimate (eight colours, three runs) for the first 1/64, 1/16, 1/4 and
+    all of each file's edge lines.
+
+    Columns: dataset, divisor, n_edges, estimate.
+    """
     parsed = parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
     return growth_study(parsed, "line_id", (64, 16, 4, 1), read_colorings(spark, data_dir, 8)[:3], ["dataset"])
 
@@ -109,13 +131,19 @@ SELECT dataset, divisor, n_edges, floor(median(estimate))::BIGINT AS estimate FR
 
 
 def executor_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of the approximate and exact counts with the task slots of 2, 4, 8 and 16 executors."""
+    """The time of the approximate and exact counts with the task slots of 2, 4, 8 and 16 executors.
+
+    Columns: mode, n_executors, task_slots, seconds, triangles.
+    """
     parsed = parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
     return scaling_study(parsed, read_colorings(spark, data_dir, 8)[:3], (2, 4, 8, 16), ["dataset"])
 
 
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten vertices in most triangles in each file, with all that tie with them."""
+    """The best-connected vertices of each file: the ten with most triangles, and all that tie with them.
+
+    Columns: dataset, vertex, triangles, triangle_rank.
+    """
     edges = materialize(edge_rows(parse_edge_lines(read_table(spark, data_dir, "edge_lines")), ["dataset"]))
     return top_vertices(edges.frame, 10, ["dataset"])
 

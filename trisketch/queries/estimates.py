@@ -22,7 +22,10 @@ runs AS (
 
 
 def monochrome_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges whose ends share one of eight colours: the sample behind the colouring estimator."""
+    """What the colouring estimator looks at: the edges, about an eighth, that stay inside one of eight colours.
+
+    Columns: color, src, dst.
+    """
     coloring = read_colorings(spark, data_dir, 8)[0]
     return estimators.sample_edges(read_table(spark, data_dir, "graph_edges"), coloring, "color")
 
@@ -33,12 +36,18 @@ SELECT {color("src", 8)} AS color, src, dst FROM edges, first_coloring WHERE {sa
 
 
 def random_edge_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge in one of four random subsets, the same on every run and for any input layout."""
+    """Every edge in one of four random subsets, the same on every run and for any input layout.
+
+    Columns: split, src, dst.
+    """
     return estimators.sample_edges(read_table(spark, data_dir, "graph_edges"), EdgeSplit(4, SEED), "split")
 
 
 def triangles_per_color(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges and triangles inside each of eight colour classes."""
+    """What the first archived colouring leaves in each of its eight colours, empty ones included.
+
+    Columns: color, n_edges, triangles.
+    """
     coloring = read_colorings(spark, data_dir, 8)[0]
     return estimators.subset_counts(read_table(spark, data_dir, "graph_edges"), coloring, "color").drop("estimate")
 
@@ -52,17 +61,28 @@ FROM range(8) AS colors(c), first_coloring"""
 
 
 def triangles_per_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges and triangles inside each of four random subsets, and the estimate from their sum."""
+    """What each of four random subsets holds.
+
+    One triangle in 16 stays whole, so the estimate is 16 times their sum.
+    Columns: split, n_edges, triangles, estimate.
+    """
     return estimators.subset_counts(read_table(spark, data_dir, "graph_edges"), EdgeSplit(4, SEED), "split")
 
 
 def approx_triangles_split(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangle estimate from one random split into four subsets."""
+    """The triangle estimate from one random split into four subsets.
+
+    Columns: estimate.
+    """
     return estimators.estimate_triangles(read_table(spark, data_dir, "graph_edges"), EdgeSplit(4, SEED))
 
 
 def approx_triangles_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every archived colouring's estimate with four colours, beside their median, to show their spread."""
+    """One estimate per archived colouring, with four colours.
+
+    Their spread shows how far the median can be trusted.
+    Columns: run_id, estimate, median_estimate.
+    """
     return estimators.run_estimates(read_table(spark, data_dir, "graph_edges"), read_colorings(spark, data_dir, 4))
 
 
@@ -72,7 +92,10 @@ SELECT run_id, estimate, median(estimate) OVER () AS median_estimate FROM runs""
 
 
 def approx_triangles_median(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One figure: the median estimate of the archived colourings with four colours."""
+    """One figure: the median estimate of the archived colourings with four colours.
+
+    Columns: n_runs, estimate.
+    """
     colorings = read_colorings(spark, data_dir, 4)
     median = estimators.median_estimate(read_table(spark, data_dir, "graph_edges"), colorings)
     return median.select(F.lit(len(colorings)).alias("n_runs"), "estimate")
@@ -84,14 +107,21 @@ SELECT count(*)::INTEGER AS n_runs, median(estimate) AS estimate FROM runs"""
 
 
 def approx_triangles_seeded(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five estimates with eight colours, from seeded hashes that no pattern in the ids can mislead."""
+    """Five estimates with eight colours, from seeded hashes that no pattern in the ids can mislead.
+
+    Columns: run_id, estimate, median_estimate.
+    """
     colorings = draw_colorings(8, 5, SEED, prime=None)
     runs = estimators.run_estimates(read_table(spark, data_dir, "graph_edges"), colorings)
     return runs.select(F.col("run_id").cast("int"), "estimate", F.col("median_estimate").cast("long"))
 
 
 def vertex_triangle_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangles at every vertex, estimated from the archived colourings with four colours."""
+    """A local estimate for each vertex.
+
+    ``hits`` counts its single-colour triangles over all archived colourings with four colours.
+    Columns: vertex, hits, estimate.
+    """
     return estimators.vertex_estimates(read_table(spark, data_dir, "graph_edges"), read_colorings(spark, data_dir, 4))
 
 
@@ -103,19 +133,29 @@ FROM degrees LEFT JOIN corners ON corners.vertex = degrees.vertex GROUP BY degre
 
 
 def triangle_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph's size and its triangles by each method: four colours, four subsets, and exactly."""
+    """The graph's size and its triangles by each method: four colours, four subsets, and exactly.
+
+    Columns: method, n_edges, n_colors, n_runs, triangles.
+    """
     colorings = read_colorings(spark, data_dir, 4)
     return triangle_studies.compare_methods(read_table(spark, data_dir, "graph_edges"), colorings, SEED)
 
 
 def triangle_accuracy_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Both estimators against the exact count, for 1, 2, 4 and 8 colours or subsets."""
+    """What accuracy each estimator gives up as 1, 2, 4 and 8 colours or subsets shrink its sample.
+
+    Columns: method, n_colors, estimate, triangles, rel_error.
+    """
     colorings = read_colorings(spark, data_dir, 1)
     return triangle_studies.accuracy_sweep(read_table(spark, data_dir, "graph_edges"), colorings, (1, 2, 4, 8), SEED)
 
 
 def adaptive_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Halve the number of colours from 64 until the runs lie within a tenth of their median."""
+    """An estimate for when no good number of colours is known.
+
+    It starts with 64 and halves them until the runs lie within a tenth of their median; one row per attempt.
+    Columns: n_colors, min_estimate, median_estimate, max_estimate, accepted.
+    """
     colorings = read_colorings(spark, data_dir, 64)
     return triangle_studies.adaptive_estimate(read_table(spark, data_dir, "graph_edges"), colorings)
 

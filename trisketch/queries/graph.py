@@ -10,7 +10,10 @@ from trisketch.sources.tables import read_colorings, read_table
 
 
 def edge_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The number of rows of the edge table, before any cleaning."""
+    """The size of the raw edge table, bad and repeated rows included.
+
+    Columns: n_edges.
+    """
     return graph.count_rows(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -18,7 +21,10 @@ EDGE_COUNT_SQL = "SELECT count(*) AS n_edges FROM graph_edges"
 
 
 def canonical_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The simple undirected graph: no null ends, self-loops or repeats, and the smaller end first."""
+    """The cleaned graph that all triangle queries mean: each edge once, smaller end first, no loops or nulls.
+
+    Columns: src, dst.
+    """
     return graph.simple_edges(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -26,7 +32,10 @@ CANONICAL_EDGES_SQL = f"WITH {GRAPH} SELECT src, dst FROM edges"
 
 
 def adjacency_sets(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex with its degree and all its neighbours, in ascending order."""
+    """Who is joined to whom: one row per vertex, with all its neighbours in ascending order.
+
+    Columns: vertex, degree, neighbors.
+    """
     return graph.adjacency_sets(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -36,12 +45,18 @@ SELECT vertex, count(*) AS degree, list(neighbor ORDER BY neighbor) AS neighbors
 
 
 def adjacency_chunks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Neighbour sets in rows of bounded size, for graphs whose hubs outgrow a single row."""
+    """Neighbour sets in rows of bounded size, for graphs whose hubs outgrow a single row.
+
+    Columns: vertex, chunk, n_chunks, neighbors.
+    """
     return graph.adjacency_chunks(read_table(spark, data_dir, "graph_edges"))
 
 
 def vertex_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex with one of eight colours, from the first archived colouring."""
+    """The colour, 0 to 7, that the first archived colouring gives each vertex with an edge.
+
+    Columns: vertex, color.
+    """
     return colors.color_vertices(read_table(spark, data_dir, "graph_edges"), read_colorings(spark, data_dir, 8)[0])
 
 
@@ -51,7 +66,11 @@ SELECT vertex, {color("vertex", 8)} AS color FROM degrees, first_coloring"""
 
 
 def color_triplet_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each edge under its four triplets of four colours: subgraphs that can be searched independently."""
+    """Four copies of each edge, keyed by its two colours and each possible third (of four).
+
+    A triangle's edges meet under one key, so the keys can be handed to separate workers.
+    Columns: c1, c2, c3, src, dst.
+    """
     return colors.triplet_edges(read_table(spark, data_dir, "graph_edges"), read_colorings(spark, data_dir, 4)[0])
 
 
@@ -65,7 +84,11 @@ SELECT key[1] AS c1, key[2] AS c2, key[3] AS c3, src, dst FROM copies"""
 
 
 def triplet_load_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sizes of the colour and triplet subgraphs for 1, 2, 4 and 8 colours, to choose before counting."""
+    """How many edges the colour classes and triplets would get with 1, 2, 4 and 8 colours.
+
+    It searches no triangles, so it is a cheap way to pick the number.
+    Columns: n_colors, mono_edges, max_color_edges, n_triplets, max_triplet_edges, edge_copies.
+    """
     first = read_colorings(spark, data_dir, 1)[0]
     return colors.triplet_loads(read_table(spark, data_dir, "graph_edges"), first.hash, (1, 2, 4, 8))
 
@@ -91,7 +114,10 @@ FROM sizes s"""
 
 
 def triangle_count(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact number of triangles."""
+    """The exact number of triangles, as one row.
+
+    Columns: triangles.
+    """
     return triangles.count_triangles(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -99,7 +125,10 @@ TRIANGLE_COUNT_SQL = f"WITH {GRAPH} SELECT count(*) AS triangles FROM triangles"
 
 
 def triangle_listing(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every triangle as ``v1 < v2 < v3``, written as a table and read back."""
+    """Every triangle once, with its vertices in ascending order, written as a table and read back.
+
+    Columns: v1, v2, v3.
+    """
     listed = triangles.list_triangles(read_table(spark, data_dir, "graph_edges"))
     return write_table(listed, scratch_folder(spark, "triangles"))
 
@@ -108,7 +137,11 @@ TRIANGLE_LISTING_SQL = f"WITH {GRAPH} SELECT v1, v2, v3 FROM triangles"
 
 
 def triangles_per_triplet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact count, broken down by the sorted colours (of eight) of a triangle's vertices."""
+    """Triangles counted by the sorted colours (of eight) of their vertices.
+
+    The counts add up to the exact total.
+    Columns: c1, c2, c3, triangles.
+    """
     return colors.triplet_triangles(read_table(spark, data_dir, "graph_edges"), read_colorings(spark, data_dir, 8)[0])
 
 
@@ -121,7 +154,10 @@ SELECT key[1] AS c1, key[2] AS c2, key[3] AS c3, count(*) AS triangles FROM keye
 
 
 def exact_triangles_colors(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact count as the sum over the triplets of eight colours."""
+    """The exact count as the sum over the triplets of eight colours.
+
+    Columns: triangles.
+    """
     return colors.count_by_triplets(read_table(spark, data_dir, "graph_edges"), read_colorings(spark, data_dir, 8)[0])
 
 
@@ -129,7 +165,10 @@ EXACT_TRIANGLES_COLORS_SQL = TRIANGLE_COUNT_SQL
 
 
 def copurchase_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The size and triangles of the graph that joins two parts of ``lineitem`` if one order has both."""
+    """The size and triangles of the graph that joins two parts of ``lineitem`` if one order has both.
+
+    Columns: n_vertices, n_edges, triangles.
+    """
     return baskets.cooccurrence_profile(read_table(spark, data_dir, "lineitem"), "l_orderkey", "l_partkey")
 
 

@@ -14,7 +14,10 @@ PER_PORT = ("port",)
 
 
 def item_range_filter(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The substream of items inside the interval of interest."""
+    """The rows whose item lies in 1..10000, unchanged.
+
+    Columns: item, port, batch_time.
+    """
     return in_interval(read_table(spark, data_dir, "stream_items"), INTERVAL)
 
 
@@ -22,7 +25,10 @@ ITEM_RANGE_FILTER_SQL = f"SELECT item, port, batch_time FROM stream_items WHERE
 
 
 def item_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How often each item of the interval occurs in each stream."""
+    """The true counts that sketches are judged by: one row per stream and item in 1..10000 that occurs.
+
+    Columns: port, item, freq.
+    """
     return count_in_interval(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT).frequencies
 
 
@@ -30,7 +36,10 @@ ITEM_FREQUENCIES_SQL = f"SELECT port, item, count(*) AS freq FROM stream_items W
 
 
 def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's number of items, in all and inside the interval."""
+    """Each stream's number of items, in all and inside 1..10000.
+
+    Columns: port, n_total, n_in_range.
+    """
     counts = count_items(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT)
     return counts.moments().select("port", "n_total", "n_in_range")
 
@@ -40,7 +49,10 @@ SELECT port, count(item) AS n_total, count(*) FILTER ({IN_RANGE}) AS n_in_range
 
 
 def distinct_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's exact number of different items inside the interval."""
+    """Each stream's exact number of different items inside 1..10000.
+
+    Columns: port, n_distinct.
+    """
     counts = count_items(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT)
     return counts.moments().select("port", "n_distinct")
 
@@ -50,7 +62,11 @@ SELECT port, count(DISTINCT item) FILTER ({IN_RANGE}) AS n_distinct FROM stream_
 
 
 def f2_exact(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's length, distinct count and normalised second moment over all 64-bit items."""
+    """How concentrated each stream is, over items of any value.
+
+    ``f2`` is the chance that two items drawn at random are equal.
+    Columns: port, n_items, n_distinct, f2.
+    """
     moments = count_items(read_table(spark, data_dir, "stream_items"), ALL_ITEMS, PER_PORT).moments()
     return moments.select("port", F.col("n_total").alias("n_items"), "n_distinct", "f2")
 
@@ -62,7 +78,11 @@ FROM (SELECT port, item, count(item) AS freq FROM stream_items GROUP BY port, it
 
 
 def top_k_with_ties(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's items that are at least as frequent as its tenth most frequent."""
+    """Each stream's top ten in 1..10000.
+
+    Equally frequent items share a rank, so there can be more than ten.
+    Columns: port, item, freq, freq_rank.
+    """
     return count_in_interval(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT).top_with_ties(10)
 
 
@@ -72,7 +92,11 @@ FROM ({ITEM_FREQUENCIES_SQL}) QUALIFY freq_rank <= 10"""
 
 
 def frequency_skew_fit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A power law fitted to each stream's ranked frequencies; skew decides how wide a sketch must be."""
+    """How steeply frequency falls with rank in each stream, as a line in log-log space.
+
+    A steep stream gets by with a narrow sketch.
+    Columns: port, n_distinct, exponent, intercept, r_squared.
+    """
     return power_law_fit(count_in_interval(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT))
 
 
@@ -89,7 +113,11 @@ FROM points GROUP BY port"""
 
 
 def sketch_alias_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Items equal mod 8191, which no sketch with that prime can separate; check before widening the interval."""
+    """Groups of occurring items that are equal mod 8191.
+
+    The default hashes add each group up as one item, whatever the depth or width.
+    Columns: residue, n_distinct, n_items, top_item, top_freq.
+    """
     return shared_residues(count_in_interval(read_table(spark, data_dir, "stream_items"), ALL_ITEMS))
 
 

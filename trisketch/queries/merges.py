@@ -16,7 +16,11 @@ N_DELIVERIES = 3
 
 
 def edge_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The edges left after the log ``edge_changes`` is merged into ``graph_edges``, in order of arrival."""
+    """The edges left after the log ``edge_changes`` is merged into ``graph_edges`` in order of arrival, with
+    the time of their last change.
+
+    Columns: src, dst, changed_at.
+    """
     table = EdgeTable(spark, scratch_folder(spark, "edge-table"))
     table.load(read_table(spark, data_dir, "graph_edges"))
     deliveries = ordered_slices(read_table(spark, data_dir, "edge_changes"), "change_id", N_DELIVERIES)
@@ -37,7 +41,11 @@ FROM edges FULL JOIN decided ON low = src AND high = dst WHERE coalesce(is_add,
 
 
 def frequency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of exact frequencies per stream after ``stream_items`` is upserted span by span."""
+    """The stored counts of all items per stream after ``stream_items`` is upserted, one span of time after
+    another.
+
+    Columns: port, item, freq, first_seen, last_seen.
+    """
     table = FrequencyTable(spark, scratch_folder(spark, "frequency-table"))
     deliveries = ordered_slices(read_table(spark, data_dir, "stream_items"), "batch_time", N_DELIVERIES)
     for number, items in enumerate(deliveries):
@@ -55,6 +63,7 @@ def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every date's version of a running sketch, merged from stored daily sketches.
 
     The past days are merged as one backfill, and the newest as a daily job would merge it.
+    Columns: as_of_date, row_id, bucket, counter, n_in_range.
     """
     spec, day = read_sketch_spec(spark, data_dir, 100), F.col("batch_date")
     counts = archived_counts(spark, data_dir, ["batch_date"])

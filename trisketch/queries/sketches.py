@@ -29,7 +29,10 @@ def _sketch_every_port(spark: SparkSession, data_dir: str, width: int) -> Sketch
 
 
 def sketch_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bucket (of 100) and sign of every requested item in every sketch row."""
+    """Where each distinct item of ``probe_items`` lands in a sketch of width 100, row by row.
+
+    Columns: item, row_id, bucket, sign.
+    """
     return item_coordinates(read_table(spark, data_dir, "probe_items"), read_sketch_spec(spark, data_dir, 100))
 
 
@@ -39,7 +42,11 @@ FROM (SELECT DISTINCT item FROM probe_items WHERE item IS NOT NULL), sketch_hash
 
 
 def count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Store a sketch of width 100 for each stream, with its parameters, and list the stored cells."""
+    """One sketch of width 100 per stream, stored with its hashes, interval and item count, and listed cell by
+    cell.
+
+    Columns: port, row_id, bucket, counter.
+    """
     return _sketch_every_port(spark, data_dir, 100).write(scratch_folder(spark, "sketches")).cells()
 
 
@@ -53,7 +60,11 @@ SELECT g AS port, row_id, bucket, coalesce(counter, 0) AS counter FROM grid LEFT
 
 
 def sketch_point_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the frequency requests of ``probe_items`` from one sketch of all streams."""
+    """An estimate for every request in ``probe_items``, from one sketch of width 100 over all streams.
+
+    Estimates can be negative.
+    Columns: probe_id, item, est_freq.
+    """
     sketch = Sketches.build(archived_counts(spark, data_dir), read_sketch_spec(spark, data_dir, 100))
     return sketch.estimate(read_table(spark, data_dir, "probe_items"))
 
@@ -66,13 +77,21 @@ FROM requests LEFT JOIN cells USING (row_id, bucket) GROUP BY probe_id, item"""
 
 
 def wide_sketch_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Answer the requests for any 64-bit item from a stored 9 x 4096 sketch with seeded hashes."""
+    """An estimate for every request, with no interval: a stored 9 x 4096 sketch with seeded hashes takes all
+    64-bit items.
+
+    Columns: probe_id, item, est_freq.
+    """
     sketch = Sketches.of_items(read_table(spark, data_dir, "stream_items"), SketchSpec.draw(9, 4096, prime=None))
     return sketch.write(scratch_folder(spark, "wide-sketch")).estimate(read_table(spark, data_dir, "probe_items"))
 
 
 def f2_row_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's normalised second moment from every row of a sketch of width 30, with their median."""
+    """What each row of a sketch of width 30 takes a stream's normalised second moment to be, and the median of
+    the rows.
+
+    Columns: port, row_id, row_estimate, f2_estimate.
+    """
     return _sketch_every_port(spark, data_dir, 30).f2_by_row()
 
 
@@ -84,7 +103,10 @@ FROM grid LEFT JOIN row_moments USING (g, row_id) LEFT JOIN moments USING (g)"""
 
 
 def f2_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One estimate of each stream's normalised second moment, from a sketch of width 100."""
+    """One estimate of each stream's normalised second moment, from a sketch of width 100.
+
+    Columns: port, f2_estimate.
+    """
     return _sketch_every_port(spark, data_dir, 100).f2()
 
 
@@ -94,7 +116,10 @@ SELECT g AS port, f2_estimate FROM (SELECT DISTINCT port AS g FROM stream_items)
 
 
 def sketch_heavy_changers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten items whose frequency changed most from day to day, by the difference of daily sketches."""
+    """Each day's ten biggest risers and fallers, as seen in that day's sketch minus the one of the day before.
+
+    Columns: batch_date, item, est_change, true_change.
+    """
     counts = archived_counts(spark, data_dir, ["batch_date"]).saved()
     daily = Sketches.build(counts, read_sketch_spec(spark, data_dir, 100))
     return sketch_algebra.heavy_changers(counts, daily, "batch_date", 10)
@@ -117,7 +142,11 @@ QUALIFY row_number() OVER (PARTITION BY batch_date ORDER BY abs(est_change) DESC
 
 
 def sketch_join_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many pairs of equal items every two streams have, from their sketches and exactly."""
+    """The size that a join of two streams on ``item`` would have, exactly and from the inner product of their
+    sketches.
+
+    Columns: port_a, port_b, join_size, join_estimate.
+    """
     counts = archived_counts(spark, data_dir, PER_PORT).saved()
     return sketch_algebra.join_sizes(counts, Sketches.build(counts, read_sketch_spec(spark, data_dir, 100)))
 
@@ -139,7 +168,11 @@ FROM by_row GROUP BY port_a, port_b"""
 
 
 def sketch_sliding_f2(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's skew over a sliding window of six hours, added up from stored hourly sketches."""
+    """Hour by hour, each stream's estimated second moment over the last six hours.
+
+    Hourly sketches are stored once and added up per window.
+    Columns: port, hour_start, n_in_range, f2_estimate.
+    """
     counts = archived_counts(spark, data_dir, ["port", "hour_start"])
     hourly = Sketches.build(counts, read_sketch_spec(spark, data_dir, 100))
     stored = hourly.write(scratch_folder(spark, "hourly-sketches"))

@@ -31,7 +31,11 @@ def _line_items(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def item_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest the line stream into a typed item table, with malformed lines quarantined."""
+    """The well-formed lines of the stream as numbers, read back from the table they were appended to.
+
+    All other lines are quarantined.
+    Columns: line_id, batch_time, item.
+    """
     return ingest_items(stream_table(spark, data_dir, "stream_lines"), scratch_folder(spark, "items")).items
 
 
@@ -39,7 +43,10 @@ ITEM_STREAM_SCAN_SQL = f"WITH {LINE_ITEMS} SELECT line_id, batch_time, item FROM
 
 
 def stream_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """A ledger of the line stream's batch sizes and its running length."""
+    """How many items each batch of the line stream brought, and how many had come by then.
+
+    Columns: batch_time, batch_size, n_total.
+    """
     return BatchLedger(spark, scratch_folder(spark, "ledger")).catch_up(_line_items(spark, data_dir)).result()
 
 
@@ -47,7 +54,10 @@ STREAM_BATCH_SIZES_SQL = f"WITH {LINE_ITEMS} SELECT batch_time, batch_size, n_to
 
 
 def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Exact frequencies of the interval's items since the line stream began."""
+    """Exact counts of the items in 1..10000 since the line stream began.
+
+    Columns: item, freq.
+    """
     job = RunningFrequencies(spark, scratch_folder(spark, "frequencies"), INTERVAL)
     return job.catch_up(_line_items(spark, data_dir)).result()
 
@@ -57,7 +67,10 @@ WITH {LINE_ITEMS} SELECT item, count(*) AS freq FROM line_items WHERE {IN_RANGE}
 
 
 def stream_count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The cells of a sketch of width 100 that is kept over the line stream, without per-item state."""
+    """The cells of a sketch of width 100 that is kept over the line stream, without per-item state.
+
+    Columns: row_id, bucket, counter.
+    """
     job = RunningSketch(spark, scratch_folder(spark, "sketch"), read_sketch_spec(spark, data_dir, 100), INTERVAL)
     return job.catch_up(_line_items(spark, data_dir)).result().cells()
 
@@ -69,7 +82,10 @@ SELECT row_id, bucket, coalesce(counter, 0) AS counter FROM grid LEFT JOIN cells
 
 
 def stream_f2_trace(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact and sketched second moment after every batch, to watch the stream's skew change."""
+    """The line stream's second moment as it stood after each batch, true and as a sketch of width 100 sees it.
+
+    Columns: batch_time, n_in_range, n_distinct, f2, f2_estimate.
+    """
     job = SecondMomentTrace(spark, scratch_folder(spark, "trace"), read_sketch_spec(spark, data_dir, 100), INTERVAL)
     return job.catch_up(_line_items(spark, data_dir)).result()
 
@@ -84,7 +100,11 @@ FROM batches LEFT JOIN totals ON totals.g = batch_time LEFT JOIN moments ON mome
 
 
 def stream_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Take whole batches until there are half as many items as the recording has lines, then stop."""
+    """What a job has seen that stops once it has half as many items as the recording has lines.
+
+    It takes whole batches, in time order.
+    Columns: threshold, n_batches, last_batch_time, n_total, n_in_range, n_distinct, f2.
+    """
     recording = read_table(spark, data_dir, "stream_lines")
     job = FirstItems(spark, scratch_folder(spark, "first-items"), INTERVAL, (recording.count() + 1) // 2)
     for lines in replay(recording, 3, scratch_folder(spark, "inbox")):
@@ -108,7 +128,10 @@ FROM (SELECT count(*) AS freq FROM accepted WHERE {IN_RANGE} GROUP BY item)"""
 
 
 def stream_sketch_job(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sketch program on the recorded line stream: up to ten million items, width 100, top 10."""
+    """The sketch program on the recorded line stream: up to ten million items, width 100, top 10.
+
+    Columns: n_total, n_in_range, n_distinct, avg_rel_error, f2, f2_estimate.
+    """
     spec = read_sketch_spec(spark, data_dir, 100)
     source, output = table_path(data_dir, "stream_lines"), scratch_folder(spark, "sketch-program")
     run = run_sketch(spark, spec.depth, spec.width, INTERVAL.lo, INTERVAL.hi, 10, source, output, spec=spec)
@@ -121,7 +144,11 @@ WITH {LINE_ITEMS}, {_accepted(THRESHOLD)}, {sketched_together(100, "accepted")}
 
 
 def stream_sketch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The ten most frequent items from a sketch job that stops halfway and resumes from its stored state."""
+    """The top ten of a sketch job that is stopped after half of the recording and resumed from its stored
+    state.
+
+    Columns: item, freq, est_freq, n_total.
+    """
     spec, folder = read_sketch_spec(spark, data_dir, 100), scratch_folder(spark, "restarted-sketch")
     for lines in replay(read_table(spark, data_dir, "stream_lines"), 2, scratch_folder(spark, "inbox")):
         # A new object knows only what the one before it left in the folder.
@@ -138,7 +165,11 @@ SELECT item, freq, est_freq, (SELECT count(*) FROM accepted) AS n_total FROM est
 
 
 def stream_hourly_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's ten most frequent items per hour, with ties, corrected when late rows arrive."""
+    """The top ten, with ties, of each stream and clock hour.
+
+    A row counts in its own hour however late it comes.
+    Columns: port, hour_start, item, freq, freq_rank.
+    """
     job = HourlyTopItems(spark, scratch_folder(spark, "hourly-top"), INTERVAL, 10)
     return job.catch_up(stream_table(spark, data_dir, "stream_items")).result()
 
@@ -151,19 +182,28 @@ GROUP BY port, hour_start, item QUALIFY freq_rank <= 10"""
 
 
 def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 64-bit items that make up at least 1/200 of all streams, found with 2000 counters."""
+    """The items of any value that make up at least 1/200 of all streams, found with 2000 counters.
+
+    Columns: item, est_freq.
+    """
     job = HeavyHitters(spark, scratch_folder(spark, "heavy-hitters"), capacity=2000)
     return job.catch_up(stream_table(spark, data_dir, "stream_items")).result(Fraction(1, 200))
 
 
 def stream_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each stream's exact length and approximate number of distinct items, from state of fixed size."""
+    """How many items each stream has sent, and about how many different ones, from 32 KiB of state per stream.
+
+    Columns: port, n_items, est_distinct.
+    """
     job = DistinctCounts(spark, scratch_folder(spark, "distinct-counts"))
     return job.catch_up(stream_table(spark, data_dir, "stream_items")).result()
 
 
 def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each archived colouring's estimate with eight colours, kept current while the edges stream in."""
+    """Each archived colouring's estimate with eight colours, kept current while the edges stream in.
+
+    Columns: run_id, kept_edges, estimate.
+    """
     job = RunningTriangleEstimate(spark, scratch_folder(spark, "estimates"), read_colorings(spark, data_dir, 8))
     return job.catch_up(stream_table(spark, data_dir, "graph_edges")).result()
 
@@ -177,7 +217,10 @@ FROM colorings"""
 
 
 def stream_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The exact edges and triangles of ``graph_edges`` at the end of each day of ``edge_changes``."""
+    """The exact edges and triangles of ``graph_edges`` at the end of each day of ``edge_changes``.
+
+    Columns: change_date, n_edges, triangles.
+    """
     job = DailyTriangleCounts(spark, scratch_folder(spark, "daily-counts"), read_table(spark, data_dir, "graph_edges"))
     return job.catch_up(stream_table(spark, data_dir, "edge_changes")).result()
 

@@ -14,7 +14,11 @@ _log = logging.getLogger(__name__)
 
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One row on the graph: raw and clean size, largest degree, triangles and global clustering."""
+    """A first look at a graph, in one row: how big it is before and after cleaning, its biggest hub, and how
+    often two edges at a vertex close into a triangle.
+
+    Columns: n_rows, n_edges, n_vertices, max_degree, wedges, triangles, transitivity.
+    """
     return clustering.profile(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -33,7 +37,10 @@ SELECT *, 3 * triangles / nullif(wedges, 0) AS transitivity FROM figures"""
 
 
 def vertex_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each vertex's degree, triangles and local clustering coefficient."""
+    """For each vertex, its triangles and the share of its neighbour pairs that are joined.
+
+    Columns: vertex, degree, triangles, clustering.
+    """
     return clustering.local_clustering(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -45,12 +52,19 @@ FROM degrees LEFT JOIN corners USING (vertex)"""
 
 
 def approx_avg_clustering(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The mean local clustering coefficient to within 0.01, from a fixed number of sampled wedges."""
+    """The mean local clustering coefficient to within 0.01, from a fixed number of sampled wedges.
+
+    Columns: n_vertices, avg_clustering.
+    """
     return clustering.sampled_average_clustering(read_table(spark, data_dir, "graph_edges"), tolerance=0.01)
 
 
 def edge_support(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The triangles on every edge, which tell embedded ties from bridges."""
+    """For each edge, how many neighbours its ends share.
+
+    An edge with none connects separate circles.
+    Columns: src, dst, triangles.
+    """
     return clustering.edge_triangles(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -61,7 +75,12 @@ SELECT src, dst, count(one) AS triangles FROM edges LEFT JOIN sides USING (src,
 
 
 def pair_closing_triangles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each candidate edge of ``vertex_pairs``, the triangles it would close and whether it exists."""
+    """For each row of ``vertex_pairs``, the neighbours its two vertices share and whether they are joined
+    already.
+
+    Both are null if the row names no two different vertices.
+    Columns: pair_id, common_neighbors, is_edge.
+    """
     described = neighbors.describe_pairs(
         read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "vertex_pairs")
     )
@@ -78,22 +97,36 @@ FROM vertex_pairs LEFT JOIN lists x ON x.vertex = src LEFT JOIN lists y ON y.ver
 
 
 def two_core_edges(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The graph without its dangling trees and chains; it has all the triangles of the whole."""
+    """The edges left when vertices with one neighbour are removed until there are none.
+
+    No triangle is lost, so later counts can run on less data.
+    Columns: src, dst.
+    """
     return cores.two_core(read_table(spark, data_dir, "graph_edges"))
 
 
 def k_truss(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The 4-truss: the largest subgraph in which every edge lies in at least two triangles."""
+    """The 4-truss: the largest subgraph whose edges each lie in two or more of its own triangles.
+
+    Columns: src, dst, triangles.
+    """
     return truss.k_truss_edges(read_table(spark, data_dir, "graph_edges"), 4)
 
 
 def truss_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every edge graded by the largest ``k`` whose k-truss contains it."""
+    """How deep each edge lies in the dense part of the graph: the largest ``k`` whose k-truss contains it.
+
+    Columns: src, dst, truss.
+    """
     return truss.truss_decomposition(read_table(spark, data_dir, "graph_edges"))
 
 
 def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Edges grouped into communities that hang together through triangles sharing an edge."""
+    """Overlapping communities, grown by stepping from triangle to triangle across shared edges.
+
+    Each is named by its smallest edge; edges in no triangle are left out.
+    Columns: src, dst, community_src, community_dst, community_edges.
+    """
     return truss.communities(read_table(spark, data_dir, "graph_edges"))
 
 
@@ -101,6 +134,7 @@ def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned probability that each suggested pair of ``vertex_pairs`` is accepted.
 
     A fifth of the labels is held out, and the model's quality on them is written and logged.
+    Columns: pair_id, held_out, score.
     """
     scoring = learning.score_pairs(
         read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "vertex_pairs"), "linked"
@@ -113,6 +147,7 @@ def fake_vertex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability, learned from ``vertex_labels``, that each account is fake.
 
     A fifth of the labels is held out, and the model's quality on them is written and logged.
+    Columns: vertex, held_out, score.
     """
     scoring = learning.score_vertices(
         read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "vertex_labels"), "is_fake"

@@ -16,6 +16,7 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
+_LOCAL_JVM = "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=256m -XX:+UseTransparentHugePages"
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -31,7 +32,7 @@ def local_session(cores: int, memory: str, settings: Mapping[str, str] | None =
     local = {
         "spark.sql.shuffle.partitions": str(cores),
         "spark.driver.memory": memory,
-        "spark.driver.extraJavaOptions": "-XX:+UseParallelGC -XX:NewSize=1g -XX:+UseTransparentHugePages",
+        "spark.driver.extraJavaOptions": _LOCAL_JVM,
         "spark.ui.showConsoleProgress": "false",
         "spark.log.level": "ERROR",
     }
