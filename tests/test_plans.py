@@ -96,6 +96,14 @@ def test_scratch_tables_live_in_the_checkpoint_folder_and_only_they_are_removed(
     assert not folder.exists() and (tmp_path / "other.txt").exists()
 
 
+def test_a_result_is_recomputed_after_all_shuffle_output_is_lost(spark, small_archive, as_if_huge):
+    result = catalog()["edge_support"].run(spark, small_archive)
+    before = sorted(result.collect())
+    environment = spark.sparkContext._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    assert sorted(result.collect()) == before
+
+
 def test_the_interval_reaches_the_scan_and_other_columns_do_not(spark, small_archive):
     plan = plan_of(catalog()["item_frequencies"].run(spark, small_archive))
     assert "GreaterThanOrEqual(item,1), LessThanOrEqual(item,10000)" in plan

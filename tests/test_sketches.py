@@ -57,7 +57,7 @@ def test_squares_do_not_overflow(spark):
     assert rows(Sketches.build(counts, SPEC).f2_by_row()) == [(0, 10 / 16, 7 / 16), (1, 4 / 16, 7 / 16)]
 
 
-@pytest.mark.parametrize("depth, width", [(1, 1), (4, 7), (3, 9000)])
+@pytest.mark.parametrize("depth, width", [(1, 1), (4, 7), (3, 9000), (80, 5)])
 def test_estimates_match_brute_force(spark, depth, width):
     values, spec = [MIN, MAX, MAX, -5, 0, 7, 7, 7, 7 + 8191, *range(20)], SketchSpec.draw(depth, width)
     asked = sorted({*values, 12345})

@@ -93,6 +93,12 @@ def test_one_colour_or_subset_is_exact(spark):
     assert rows(estimates) == [([len(brute.triangles(edges))] * 3,)]
 
 
+def test_many_runs_share_one_plan(spark):
+    edges, runs = brute.awkward_graph(), draw_colorings(3, 60)
+    expected = [9 * len(brute.single_color_triangles(edges, run)) for run in runs]
+    assert rows(estimators.sample_estimates(frame(spark, edges), runs)) == [(expected,)]
+
+
 def test_a_run_without_triangles_counts_in_the_median(spark):
     runs = colorings_from([(0, 1, 0), (1, 4096, 0)], 2)
     assert rows(estimators.run_estimates(frame(spark, [(0, 2), (2, 4), (0, 4)]), runs)) == [(0, 4, 2.0), (1, 0, 2.0)]

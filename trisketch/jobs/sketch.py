@@ -11,15 +11,13 @@ from trisketch.functions.interval import Interval
 from trisketch.functions.sketching import SketchSpec
 from trisketch.operators.accuracy import accuracy_report, top_k_estimates
 from trisketch.sources.files import require_absent, write_tables
-from trisketch.sources.streams import LINE_SCHEMA, is_live, is_recording, open_lines, replay
+from trisketch.sources.streams import LINE_SCHEMA, count_deliveries, is_live, is_recording, open_lines, replay
 from trisketch.streaming.threshold import FirstItemsSketch
 
 # The program stops after this many items, and reads a live feed in batches of this length.
 THRESHOLD = 10_000_000
 BATCH_INTERVAL = "1 second"
 
-_MAX_DELIVERIES = 1000
-
 
 @dataclass(frozen=True)
 class SketchRun:
@@ -81,7 +79,7 @@ def _deliveries(spark: SparkSession, source: str, threshold: int, inbox: str) ->
     lines = open_lines(spark, source)
     if is_recording(source):
         recording = spark.read.schema(LINE_SCHEMA).parquet(source)
-        n_deliveries = min(recording.count() // (2 * threshold), _MAX_DELIVERIES)
+        n_deliveries = count_deliveries(recording, 2 * threshold)
         if n_deliveries > 1:
             return replay(recording, n_deliveries, inbox)
     return [lines]

@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 from trisketch.functions.columns import total, wide
 from trisketch.operators.graph import ENDS, arcs, degrees, edge_rows, endpoints, ordered_ends, simple_edges, vertices
 from trisketch.operators.triangles import count_triangles, list_triangles, triangle_fans, triangle_sides
-from trisketch.plans.joins import lookup, stack
-from trisketch.plans.scratch import materialize
+from trisketch.plans.joins import fits_broadcast, lookup, stack
+from trisketch.plans.scratch import Sized, materialize
 from trisketch.plans.windows import top_rows, top_with_ties
 
 
@@ -86,35 +86,45 @@ def sampled_average_clustering(
         raise ValueError("tolerance and failure_rate must lie strictly between 0 and 1")
     # Twice the bound, because the draws at one vertex share a sample of its neighbours.
     n_wedges = ceil(log(2 / failure_rate) / tolerance**2)
-    rows = edge_rows(edges)
     everyone = materialize(vertices(edges))
-    n_vertices = max(everyone.n_rows, 1)
-    draws = ceil(n_wedges / n_vertices)
+    centres = everyone
+    if everyone.n_rows > n_wedges:
+        ticket = F.pmod(_noise(seed, "centre", "vertex"), F.lit(everyone.n_rows))
+        centres = materialize(everyone.frame.where(ticket < n_wedges))
+    draws = ceil(n_wedges / max(everyone.n_rows, 1))
+    wedges = materialize(_random_wedges(edges, centres, draws, seed))
+    closed = lookup(_edges_to_join(edges, wedges), wedges, ENDS, "inner").distinct()
+    return closed.agg(
+        F.lit(everyone.n_rows).cast("long").alias("n_vertices"),
+        F.try_divide(total("wedges"), F.lit(centres.n_rows * draws)).alias("avg_clustering"),
+    )
 
-    def noise(purpose: str, *columns: str) -> Column:
-        return F.xxhash64(F.lit(f"{seed}:{purpose}"), *columns)
 
-    chosen = everyone.frame.where(F.pmod(noise("centre", "vertex"), F.lit(n_vertices)) < n_wedges)
-    centres = materialize(chosen) if n_vertices > n_wedges else everyone
-    around = lookup(arcs(rows), centres, ["vertex"], "left_semi").distinct()
+def _random_wedges(edges: DataFrame, centres: Sized, draws: int, seed: int) -> DataFrame:
+    """``src, dst, wedges``: how often each pair ends one of ``draws`` random wedges per centre."""
+    around = lookup(arcs(_edges_to_join(edges, centres)), centres, ["vertex"], "left_semi").distinct()
     # A uniform subset of the neighbours has the same expected share of joined pairs as all of them.
     neighbors = (
-        top_rows(around, [noise("neighbor", "vertex", "neighbor")], 2 * draws, ["vertex"])
+        top_rows(around, [_noise(seed, "neighbor", "vertex", "neighbor")], 2 * draws, ["vertex"])
         .groupBy("vertex")
         .agg(F.sort_array(F.collect_list("neighbor")).alias("neighbors"))
     )
     size = F.size("neighbors")
-    one = F.pmod(noise("one", "vertex", "draw"), size)
-    other = (one + 1 + F.pmod(noise("other", "vertex", "draw"), size - 1)) % size
-    wedges = materialize(
+    one = F.pmod(_noise(seed, "one", "vertex", "draw"), size)
+    other = (one + 1 + F.pmod(_noise(seed, "other", "vertex", "draw"), size - 1)) % size
+    return (
         neighbors.where(size > 1)
         .withColumn("draw", F.explode(F.sequence(F.lit(1), F.lit(draws))))
         .select(F.get("neighbors", one.cast("int")).alias("src"), F.get("neighbors", other.cast("int")).alias("dst"))
         .groupBy(*ordered_ends())
         .agg(F.count("*").alias("wedges"))
     )
-    closed = lookup(rows, wedges, ENDS, "inner").distinct()
-    return closed.agg(
-        F.lit(everyone.n_rows).cast("long").alias("n_vertices"),
-        F.try_divide(total("wedges"), F.lit(centres.n_rows * draws)).alias("avg_clustering"),
-    )
+
+
+def _edges_to_join(edges: DataFrame, table: Sized) -> DataFrame:
+    """Copies of one edge cannot be salted apart, so they are removed before a shuffled join."""
+    return edge_rows(edges) if fits_broadcast(table) else simple_edges(edges)
+
+
+def _noise(seed: int, purpose: str, *columns: str) -> Column:
+    return F.xxhash64(F.lit(f"{seed}:{purpose}"), *columns)

@@ -1,6 +1,7 @@
 """Streaming jobs run over the archive's tables to their end. Each returns its final stored result."""
 
 from fractions import Fraction
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from trisketch.plans.scratch import scratch_folder
 from trisketch.queries.accuracy import REPORT_COLUMNS
 from trisketch.queries.items import INTERVAL
 from trisketch.queries.sql import GRAPH, IN_RANGE, LINE_ITEMS, same_color, single_report, sketched, sketched_together
-from trisketch.sources.streams import replay
+from trisketch.sources.streams import count_deliveries, replay
 from trisketch.sources.tables import read_colorings, read_sketch_spec, read_table, stream_table, table_path
 from trisketch.streaming.items import BatchLedger, HourlyTopItems, RunningFrequencies, ingest_items, parse_item_lines
 from trisketch.streaming.moments import SecondMomentTrace
@@ -144,17 +145,20 @@ WITH {LINE_ITEMS}, {_accepted(THRESHOLD)}, {sketched_together(100, "accepted")}
 
 
 def stream_sketch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The top ten of a sketch job that is stopped after half of the recording and resumed from its stored
+    """The top ten of a sketch job that is stopped with input still unread, and resumed from its stored
     state.
 
     Columns: item, freq, est_freq, n_total.
     """
     spec, folder = read_sketch_spec(spark, data_dir, 100), scratch_folder(spark, "restarted-sketch")
-    for lines in replay(read_table(spark, data_dir, "stream_lines"), 2, scratch_folder(spark, "inbox")):
-        # A new object knows only what the one before it left in the folder.
-        job = FirstItemsSketch(spark, folder, spec, INTERVAL, THRESHOLD)
-        if job.run(lines):
+    recording = read_table(spark, data_dir, "stream_lines")
+    n_deliveries = max(count_deliveries(recording, THRESHOLD // 2), 2)
+    # Each object knows only what the one before it left in the folder.
+    reopen = partial(FirstItemsSketch, spark, folder, spec, INTERVAL, THRESHOLD)
+    for lines in replay(recording, n_deliveries, scratch_folder(spark, "inbox")):
+        if reopen().run(lines):
             break
+    job = reopen()
     top = top_k_estimates(job.counts(), job.sketch(), 10)
     return top.select("item", "freq", "est_freq", F.lit(job.n_total).cast("long").alias("n_total"))
 

@@ -18,6 +18,8 @@ BYTES_PER_TRIGGER = "spark.trisketch.bytesPerTrigger"
 _DEFAULT_BYTES_PER_CORE = 512 * 2**20
 # By default Spark would ignore a new file whose timestamp is a week older than the newest one's.
 _MAX_FILE_AGE = "100000d"
+# A longer recording is replayed in larger deliveries, not in more.
+_MAX_DELIVERIES = 1000
 
 
 def open_lines(spark: SparkSession, source: str) -> DataFrame:
@@ -95,6 +97,11 @@ def ordered_slices(rows: DataFrame, key: str, n_slices: int) -> list[DataFrame]:
     return [rows.where(part) for part in (value.isNull() | (value <= cuts[0]), *between, value > cuts[-1])]
 
 
+def count_deliveries(recording: DataFrame, rows_each: int) -> int:
+    """How many deliveries give a recording about ``rows_each`` rows in each; at least 1."""
+    return min(max(recording.count() // rows_each, 1), _MAX_DELIVERIES)
+
+
 def replay(recording: DataFrame, n_deliveries: int, inbox: str, time: str = "batch_time") -> Iterator[DataFrame]:
     """Play a recorded table as a stream of whole batches in time order.
 

@@ -1,6 +1,7 @@
 """Stream summaries whose state does not grow with the number of distinct items."""
 
 from fractions import Fraction
+from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -101,7 +102,7 @@ class HeavyHitters(StoredStream):
         estimate = F.col("counter") + self.max_error
         return (
             self.store.read("counters")
-            .where(estimate >= -(-self.n_items * share.numerator // share.denominator))
+            .where(estimate >= ceil(self.n_items * share))
             .select("item", estimate.cast("double").alias("est_freq"))
         )
 

@@ -7,7 +7,6 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.arguments import require_positive
 from trisketch.functions.columns import total
 from trisketch.functions.interval import Interval
 from trisketch.functions.parsing import is_accepted, raising_malformed_input
@@ -49,8 +48,8 @@ class FirstItems(StoredStream):
         strict: bool = False,
         settings: Mapping[str, Any] | None = None,
     ):
-        if threshold != 0:
-            require_positive(threshold=threshold)
+        if threshold < 0:
+            raise ValueError(f"threshold must not be negative, got {threshold}")
         super().__init__(spark, folder, {"interval": asdict(interval), "threshold": threshold, **(settings or {})})
         self.interval, self.threshold, self._strict = interval, threshold, strict
 
