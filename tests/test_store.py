@@ -24,7 +24,7 @@ def add(spark, store, number):
 
 
 def test_a_long_run_compacts_and_clears_only_its_own_old_parts(spark, tmp_path, monkeypatch):
-    monkeypatch.setattr(store_module, "MAX_PARTS", 2)
+    monkeypatch.setattr(store_module, "PARTS_PER_MERGE", 2)
     monkeypatch.setattr(store_module, "GRACE_COMMITS", 1)
     add(spark, TableStore(spark, str(tmp_path), SUMS), 0)
     (earlier_part,) = (tmp_path / "data").iterdir()

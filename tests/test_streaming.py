@@ -28,6 +28,12 @@ from trisketch.streaming.triangles import DailyTriangleCounts, RunningTriangleEs
 SPEC = SketchSpec.draw(3, 4)
 
 
+@pytest.fixture(autouse=True)
+def merge_parts_early(monkeypatch):
+    """Three micro-batches then leave one merged part and one appended part."""
+    monkeypatch.setattr("trisketch.sources.store.PARTS_PER_MERGE", 2)
+
+
 @pytest.fixture
 def feed(spark, tmp_path, monkeypatch):
     """Stream rows to a job in three micro-batches, with a crash right after the first is committed."""

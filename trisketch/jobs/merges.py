@@ -2,7 +2,7 @@
 
 Deliveries may come in any order, one that comes again changes nothing, and an interrupted merge
 leaves the previous table readable. A merge writes only what it brings; readers combine the parts
-until ``compact`` or the store itself rewrites them as one.
+until ``compact`` rewrites them as one.
 """
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -19,8 +19,8 @@ from pyspark.sql.types import StructType
 
 from trisketch.sources.files import OwnPath, SharedPath, write_tables
 
-# Appends cost only their own rows until a table has this many parts; then it is rewritten as one.
-MAX_PARTS = 16
+# This many appended parts of similar size become one, so a row is rewritten only a few times.
+PARTS_PER_MERGE = 8
 # Replaced parts and manifests stay readable for this many further commits.
 GRACE_COMMITS = 8
 
@@ -82,7 +82,7 @@ class TableStore:
         self._data, self._manifests = root / "data", root / "manifests"
         self._own_parts: dict[str, OwnPath] = {}
         self._retired: deque[list[OwnPath]] = deque()
-        self._state = {"version": 0, "settings": settings or {}, "applied": {}, "parts": {}, "notes": {}}
+        self._state = {"version": 0, "settings": settings or {}, "applied": {}, "tables": {}, "notes": {}}
         if latest := (self._manifests / "*.json").last_match():
             self._state = json.loads((self._manifests / latest).read_text())
             require_same_settings(self._state["settings"], settings or {})
@@ -106,7 +106,7 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last commit; empty before the first."""
-        rows = self._read_parts(name)
+        rows = self._read_parts(name, self._parts(name))
         return self._tables[name].combine(rows) if len(self._parts(name)) > 1 else rows
 
     def commit(self, changes: Changes, source: str, sequence: int = 0) -> bool:
@@ -122,22 +122,31 @@ class TableStore:
             self._apply(Changes(replace={name: self.read(name)}), {})
 
     def _apply(self, changes: Changes, applied: Mapping[str, int]) -> None:
-        contents, kept = dict(changes.replace), {}
+        contents = dict(changes.replace)
+        layouts = {name: {"parts": [], "appends": 0} for name in contents}
         for name, rows in changes.append.items():
-            if len(self._parts(name)) < MAX_PARTS:
-                contents[name], kept[name] = rows, self._parts(name)
-            else:
-                contents[name] = self._tables[name].combine(self._read_parts(name).union(self._conform(name, rows)))
-        parts = {name: [*kept.get(name, ()), part] for name, part in self._write_parts(contents).items()}
-        replaced = {part for name in parts for part in self._parts(name) if part not in parts[name]}
+            contents[name], layouts[name] = self._plan_append(name, rows)
+        for name, part in self._write_parts(contents).items():
+            layouts[name]["parts"].append(part)
+        replaced = {part for name in layouts for part in self._parts(name) if part not in layouts[name]["parts"]}
 
         state = {**self._state, "version": self.version + 1}
-        for key, update in (("applied", applied), ("parts", parts), ("notes", changes.notes)):
+        for key, update in (("applied", applied), ("tables", layouts), ("notes", changes.notes)):
             state[key] = {**state[key], **update}
         manifest = self._publish(state)
         self._state = state
         self._retire([manifest, *(self._own_parts.pop(part) for part in replaced & self._own_parts.keys())])
 
+    def _plan_append(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
+        """The rows of the new part, and the layout without it. Parts merge as digits carry in a counter."""
+        parts, appends = self._parts(name), self._layout(name)["appends"] + 1
+        n_kept, digits = len(parts), appends
+        while digits % PARTS_PER_MERGE == 0:
+            n_kept, digits = n_kept - (PARTS_PER_MERGE - 1), digits // PARTS_PER_MERGE
+        if absorbed := parts[n_kept:]:
+            rows = self._tables[name].combine(self._read_parts(name, absorbed).union(self._conform(name, rows)))
+        return rows, {"parts": parts[:n_kept], "appends": appends}
+
     def _publish(self, state: Mapping[str, Any]) -> OwnPath:
         name = f"{state['version']:012d}.json"
         if ((self._manifests / "*.json").last_match() or "") >= name:
@@ -158,14 +167,17 @@ class TableStore:
                 path.remove()
 
     def _parts(self, name: str) -> list[str]:
-        return self._state["parts"].get(name, [])
+        return self._layout(name)["parts"]
+
+    def _layout(self, name: str) -> dict[str, Any]:
+        return self._state["tables"].get(name, {"parts": [], "appends": 0})
 
-    def _read_parts(self, name: str) -> DataFrame:
+    def _read_parts(self, name: str, parts: list[str]) -> DataFrame:
         schema = self._schemas[name]
-        if not self._parts(name):
+        if not parts:
             nulls = self._spark.range(1).selectExpr(*(f"NULL AS {column}" for column in schema.names))
             return self._conform(name, nulls).limit(0)
-        return self._spark.read.schema(schema).parquet(*(f"{self._data}/{part}" for part in self._parts(name)))
+        return self._spark.read.schema(schema).parquet(*(f"{self._data}/{part}" for part in parts))
 
     def _conform(self, name: str, rows: DataFrame) -> DataFrame:
         return rows.selectExpr(*(f"CAST({f.name} AS {f.dataType.simpleString()})" for f in self._schemas[name]))

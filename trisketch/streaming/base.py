@@ -13,6 +13,8 @@ from trisketch.sources.store import Changes, Table, TableStore
 
 _SOURCE = "micro-batch"
 _PARTITIONS = "spark.sql.shuffle.partitions"
+_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
 
 class StoredStream(ABC):
@@ -23,6 +25,8 @@ class StoredStream(ABC):
     """
 
     tables: Mapping[str, Table]
+    # Whether the aggregation in prepare() can outgrow the executors' heaps.
+    has_large_state = False
 
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, Any] | None = None):
         self.spark = spark
@@ -41,7 +45,7 @@ class StoredStream(ABC):
         """Run a micro-batch ``every`` interval, such as ``"1 second"``, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
-        with _state_sized_for(stream.sparkSession):
+        with _temporarily(stream.sparkSession, self._query_settings()):
             return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> Self:
@@ -49,6 +53,15 @@ class StoredStream(ABC):
         self.start(stream).awaitTermination()
         return self
 
+    def _query_settings(self) -> dict[str, Any]:
+        conf, context, settings = self.spark.conf, self.spark.sparkContext, {}
+        if self.has_large_state and conf.get(_STATE_STORE, None) is None:
+            settings[_STATE_STORE] = _ROCKSDB
+        if context.master.startswith("local"):
+            # Spark cannot coalesce the partitions of its state, and commits each in every micro-batch.
+            settings[_PARTITIONS] = min(int(conf.get(_PARTITIONS)), context.defaultParallelism)
+        return settings
+
     def _take(self, batch: DataFrame, batch_id: int) -> None:
         if self.store.has(_SOURCE, batch_id):
             # Spark's own state advances only when the micro-batch is computed.
@@ -59,16 +72,16 @@ class StoredStream(ABC):
 
 
 @contextmanager
-def _state_sized_for(spark: SparkSession) -> Iterator[None]:
-    """On a single machine, start a query with at most one shuffle partition per core.
-
-    Spark cannot coalesce the partitions of its state, and commits each in every micro-batch. A query
-    copies the session's settings when it starts, so the caller's value is put back at once.
-    """
-    configured, context = spark.conf.get(_PARTITIONS), spark.sparkContext
-    if context.master.startswith("local"):
-        spark.conf.set(_PARTITIONS, min(int(configured), context.defaultParallelism))
+def _temporarily(spark: SparkSession, settings: Mapping[str, Any]) -> Iterator[None]:
+    """A query copies the session's settings when it starts, so the caller's can be put back at once."""
+    before = {name: spark.conf.get(name, None) for name in settings}
+    for name, value in settings.items():
+        spark.conf.set(name, value)
     try:
         yield
     finally:
-        spark.conf.set(_PARTITIONS, configured)
+        for name, value in before.items():
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)

@@ -9,6 +9,7 @@ from trisketch.functions.columns import hour_start
 from trisketch.functions.interval import Interval
 from trisketch.functions.parsing import is_accepted, parse_item
 from trisketch.operators.frequencies import ItemCounts, count_in_interval
+from trisketch.plans.joins import fits_one_task
 from trisketch.plans.windows import running_totals
 from trisketch.sources.store import Changes, Table, combine_by
 from trisketch.sources.streams import ingest
@@ -73,6 +74,7 @@ class RunningFrequencies(StoredStream):
     def __init__(self, spark: SparkSession, folder: str, interval: Interval):
         super().__init__(spark, folder, {"interval": asdict(interval)})
         self._interval = interval
+        self.has_large_state = not fits_one_task(spark, interval.size)
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return count_in_interval(stream, self._interval).tally
@@ -93,6 +95,7 @@ class HourlyTopItems(StoredStream):
     the old list and the changed items, and an hour's other counts are never read again.
     """
 
+    has_large_state = True
     _GROUP = ("port", "hour_start")
 
     def __init__(self, spark: SparkSession, folder: str, interval: Interval, k: int):
