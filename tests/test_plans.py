@@ -115,7 +115,8 @@ def test_requests_are_answered_without_being_shuffled(spark, small_archive):
     assert not [line for line in plan.splitlines() if "Exchange" in line and not line.lstrip().startswith(":")]
 
 
-def test_neighbour_lists_are_shuffled_once_for_both_sides_of_the_search(spark, small_archive):
-    result = catalog()["triangle_count"].run(spark, small_archive)
+@pytest.mark.parametrize("name", ["triangle_count", "vertex_clustering", "triangles_per_split"])
+def test_neighbour_lists_are_shuffled_once_for_all_their_readers(spark, small_archive, either_plan, name):
+    result = catalog()[name].run(spark, small_archive)
     result.collect()
     assert plan_of(result).split("== Initial Plan ==")[0].count("partial_collect_set") == 1

@@ -1,29 +1,43 @@
 """Every ready-made query that SQL can state, against that SQL in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from tests.support import AS_IF_HUGE, assert_same_rows, rows, run_sql, settings
 from trisketch.queries.catalog import catalog
 
-pytestmark = pytest.mark.parametrize("name", [name for name, query in catalog().items() if query.sql])
-
-
-def check(spark, name, archive):
-    query = catalog()[name]
-    actual, expected = query.run(spark, archive).toArrow(), run_sql(query.sql, archive)
+# The session settings for each archive. The awkward rows also get the plans for huge data, and a
+# time zone in which some of their timestamps do not exist.
+ARCHIVES = {
+    "small_archive": {},
+    "awkward_archive": {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"},
+    "empty_archive": {},
+}
+
+
+@pytest.fixture(scope="module")
+def results(request, spark):
+    """Run the selected cases side by side, each in its own session: on small tables a query mostly waits."""
+
+    def run(name, path, values):
+        session = spark.newSession()
+        with settings(session, values):
+            return catalog()[name].run(session, path).toArrow()
+
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    pool = ThreadPoolExecutor(4)
+    yield {
+        (name, archive): pool.submit(run, name, request.getfixturevalue(archive), ARCHIVES[archive])
+        for name, archive in ((case["name"], case["archive"]) for case in selected)
+    }
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", [name for name, query in catalog().items() if query.sql])
+@pytest.mark.parametrize("archive", ARCHIVES)
+def test_query_matches_its_sql(request, results, name, archive):
+    actual, expected = results[name, archive].result(), run_sql(catalog()[name].sql, request.getfixturevalue(archive))
     assert actual.column_names == expected.column_names
     assert [kind.id for kind in actual.schema.types] == [kind.id for kind in expected.schema.types]
     assert_same_rows(rows(actual), rows(expected))
-
-
-def test_on_the_sample_archive(spark, name, small_archive):
-    check(spark, name, small_archive)
-
-
-def test_on_awkward_rows_with_the_plans_for_huge_data(spark, name, awkward_archive):
-    with settings(spark, {**AS_IF_HUGE, "spark.sql.session.timeZone": "America/New_York"}):
-        check(spark, name, awkward_archive)
-
-
-def test_on_empty_tables(spark, name, empty_archive):
-    check(spark, name, empty_archive)

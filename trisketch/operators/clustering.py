@@ -7,8 +7,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import total, wide
-from trisketch.operators.graph import ENDS, arcs, degrees, edge_rows, endpoints, ordered_ends, simple_edges, vertices
-from trisketch.operators.triangles import count_triangles, list_triangles, triangle_fans, triangle_sides
+from trisketch.operators.graph import (
+    ENDS,
+    arcs,
+    edge_rows,
+    endpoint_counts,
+    endpoints,
+    ordered_ends,
+    simple_edges,
+    vertices,
+)
+from trisketch.operators.triangles import OrderedGraph, list_triangles, triangle_fans, triangle_sides
 from trisketch.plans.joins import fits_broadcast, lookup, stack
 from trisketch.plans.scratch import Sized, materialize
 from trisketch.plans.windows import top_rows, top_with_ties
@@ -36,10 +45,11 @@ def top_vertices(edges: DataFrame, k: int, by: Sequence[str] = ()) -> DataFrame:
 
 def local_clustering(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``vertex, degree, triangles, clustering``: the share of a vertex's neighbour pairs that are joined."""
-    ends = endpoints(simple_edges(edges, by), by).withColumn("degree", F.lit(1))
+    graph = OrderedGraph(edges, by)
+    ends = endpoints(graph.edges(), by).withColumn("degree", F.lit(1))
     degree = F.col("degree").cast("double")
     return (
-        stack(ends, corner_credits(triangle_fans(edges, by), by))
+        stack(ends, corner_credits(graph.fans(), by))
         .groupBy(*by, "vertex")
         .agg(total("degree").alias("degree"), total("triangles").alias("triangles"))
         .withColumn("clustering", F.when(degree > 1, F.col("triangles") * 2 / (degree * (degree - 1))).otherwise(0.0))
@@ -61,15 +71,15 @@ def profile(edges: DataFrame) -> DataFrame:
 
     A wedge is a path of two edges, and transitivity is the share of wedges that are closed.
     """
-    degree = F.col("degree")
-    shape = degrees(edges).agg(
+    graph, degree = OrderedGraph(edges), F.col("degree")
+    shape = endpoint_counts(graph.edges()).agg(
         F.shiftright(total(degree), 1).alias("n_edges"),
         F.count("*").alias("n_vertices"),
         F.coalesce(F.max(degree), F.lit(0)).alias("max_degree"),
         (total(wide(degree) * wide(degree - 1)) / 2).cast("long").alias("wedges"),
     )
     return shape.select(
-        edges.select(F.count("*")).scalar().alias("n_rows"), "*", count_triangles(edges).scalar().alias("triangles")
+        edges.select(F.count("*")).scalar().alias("n_rows"), "*", graph.count().scalar().alias("triangles")
     ).withColumn("transitivity", F.try_divide(F.col("triangles") * 3.0, F.col("wedges")))
 
 

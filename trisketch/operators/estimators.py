@@ -14,7 +14,7 @@ from trisketch.functions.columns import array_median, rows_of, total
 from trisketch.functions.sampling import Coloring, EdgeSampler
 from trisketch.operators.clustering import corner_credits
 from trisketch.operators.graph import ENDS, edge_rows, endpoints
-from trisketch.operators.triangles import triangle_fans
+from trisketch.operators.triangles import OrderedGraph, triangle_fans
 from trisketch.plans.joins import stack
 
 
@@ -25,11 +25,11 @@ def sample_edges(edges: DataFrame, sampler: EdgeSampler, subset: str = "subset")
 
 def subset_counts(edges: DataFrame, sampler: EdgeSampler, subset: str = "subset") -> DataFrame:
     """``n_edges`` and ``triangles`` of every subset, empty ones included, beside their ``estimate``."""
-    sample = sample_rows(edges, [sampler]).drop("sample")
+    sample = OrderedGraph(sample_rows(edges, [sampler]), ["subset"])
     parts = stack(
         edges.sparkSession.range(sampler.n_subsets, numPartitions=1).select(F.col("id").cast("int").alias("subset")),
-        sample.distinct().select("subset", F.lit(1).alias("n_edges")),
-        triangle_fans(sample, ["subset"]).select("subset", F.size("thirds").alias("triangles")),
+        sample.edges().select("subset", F.lit(1).alias("n_edges")),
+        sample.count(),
     )
     counts = parts.groupBy(F.col("subset").alias(subset)).agg(
         total("n_edges").alias("n_edges"), total("triangles").alias("triangles")

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import rows_of, total
-from trisketch.operators.graph import ENDS, edge_rows, endpoint_counts
+from trisketch.operators.graph import ENDS, edge_rows, endpoint_counts, ordered_ends
 from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, salted_join, witnesses
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
@@ -32,7 +32,7 @@ _ROWS_PER_WITNESS = 8
 
 def count_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """``triangles``: one row for the whole graph, or one per group that has a triangle."""
-    return triangle_fans(edges, by).groupBy(*by).agg(total(F.size("thirds")).alias("triangles"))
+    return OrderedGraph(edges, by).count()
 
 
 def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -53,27 +53,47 @@ def triangle_sides(triangles: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 
 def triangle_fans(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``first, second, thirds``: an edge and the vertices that close a triangle over it.
+    """The :meth:`OrderedGraph.fans` of a graph."""
+    return OrderedGraph(edges, by).fans()
 
-    Each triangle of the graph is in exactly one row. ``edges`` is read twice and may hold repeats.
+
+class OrderedGraph:
+    """A graph as each vertex's list of later neighbours. ``edges`` is read twice and may hold repeats.
+
+    Building the lists is one shuffle, which all views of the graph in the same plan share.
     """
-    rows = edge_rows(edges, by)
-    busy = _busy_vertices(rows, by)
-    has_hubs = not fits_one_task(edges.sparkSession, busy.stats["largest"] or 0)
-    hubs = hot_keys(busy.frame, ["vertex", *by], "degree") if has_hubs else None
-
-    later = _later_neighbors(_rank_ends(rows, busy, hubs, by), by)
-    # A third vertex ranks above the second, so each edge carries only the rest of the list.
-    open_fans = (
-        later.selectExpr("*", "posexplode(later) AS (index, second)")
-        .where("index < size(later) - 1")
-        .selectExpr("*", "vertex AS first", "slice(later, index + 2, size(later)) AS candidates")
-        .drop("vertex", "later", "index")
-    )
-    joined = salted_join(open_fans, later.withColumnRenamed("vertex", "second"), ["second", *by], hubs)
-    # Behind a generator the intersection is computed once; a plain filter would repeat it.
-    fans = joined.selectExpr("*", "explode(array(array_intersect(later, candidates))) AS thirds")
-    return fans.where("size(thirds) > 0").drop("later", "candidates")
+
+    def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
+        rows = edge_rows(edges, by)
+        busy = _busy_vertices(rows, by)
+        has_hubs = not fits_one_task(edges.sparkSession, busy.stats["largest"] or 0)
+        self._by = list(by)
+        self._hubs = hot_keys(busy.frame, ["vertex", *by], "degree") if has_hubs else None
+        self._lists = _later_neighbors(_rank_ends(rows, busy, self._hubs, by), by)
+
+    def edges(self) -> DataFrame:
+        """Every edge once, as ``src < dst``."""
+        listed = self._lists.selectExpr("*", "explode(later) AS neighbor")
+        return listed.select(*self._by, *ordered_ends("vertex", "neighbor"))
+
+    def fans(self) -> DataFrame:
+        """``first, second, thirds``: an edge and vertices that close a triangle over it; each triangle once."""
+        # A third vertex ranks above the second, so each edge carries only the rest of the list.
+        open_fans = (
+            self._lists.selectExpr("*", "posexplode(later) AS (index, second)")
+            .where("index < size(later) - 1")
+            .selectExpr("*", "vertex AS first", "slice(later, index + 2, size(later)) AS candidates")
+            .drop("vertex", "later", "index")
+        )
+        seconds = self._lists.withColumnRenamed("vertex", "second")
+        joined = salted_join(open_fans, seconds, ["second", *self._by], self._hubs)
+        # Behind a generator the intersection is computed once; a plain filter would repeat it.
+        fans = joined.selectExpr("*", "explode(array(array_intersect(later, candidates))) AS thirds")
+        return fans.where("size(thirds) > 0").drop("later", "candidates")
+
+    def count(self) -> DataFrame:
+        """``triangles``: one row for the whole graph, or one per group that has a triangle."""
+        return self.fans().groupBy(*self._by).agg(total(F.size("thirds")).alias("triangles"))
 
 
 def _busy_vertices(rows: DataFrame, by: Sequence[str]) -> ScratchTable:

@@ -3,6 +3,7 @@
 from abc import ABC, abstractmethod
 from collections.abc import Iterator, Mapping
 from contextlib import contextmanager
+from threading import Lock
 from typing import Any, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +17,8 @@ _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_starting = Lock()
+
 
 class StoredStream(ABC):
     """A job that folds a stream into stored tables, one micro-batch per commit.
@@ -45,7 +48,7 @@ class StoredStream(ABC):
         """Run a micro-batch ``every`` interval, such as ``"1 second"``, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = self.prepare(stream).writeStream.outputMode("update").foreachBatch(self._take).trigger(**trigger)
-        with _temporarily(stream.sparkSession, self._query_settings()):
+        with _starting, _temporarily(stream.sparkSession, self._query_settings()):
             return writer.start(checkpointLocation=self._checkpoint)
 
     def catch_up(self, stream: DataFrame) -> Self:
