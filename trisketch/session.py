@@ -16,7 +16,7 @@ SETTINGS = {
     "spark.sql.codegen.useIdInClassName": "false",
     "spark.sql.artifact.isolation.enabled": "false",
 }
-_LOCAL_JVM = "-XX:+UseParallelGC -Xmn1g -XX:MetaspaceSize=256m -XX:+UseTransparentHugePages"
+_LOCAL_JVM = "-XX:+UseParallelGC -XX:NewSize=1g -XX:NewRatio=5 -XX:MetaspaceSize=256m -XX:+UseTransparentHugePages"
 
 
 def get_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
