@@ -66,20 +66,26 @@ class SharedPath:
         return bool(self._fs.globStatus(self._path))
 
     def read_text(self) -> str:
+        return self.read_bytes().decode()
+
+    def read_bytes(self) -> bytes:
         stream = self._fs.open(self._path)
         try:
-            return bytes(stream.readAllBytes()).decode()
+            return bytes(stream.readAllBytes())
         finally:
             stream.close()
 
     def publish_text(self, text: str) -> OwnPath:
+        return self.publish_bytes(text.encode())
+
+    def publish_bytes(self, content: bytes) -> OwnPath:
         """Create this file in one step, so that no reader sees it half written."""
         if self._fs.exists(self._path):
             raise FileExistsError(self._text)
         draft = self._path.suffix(f".{uuid4().hex}.draft")
         stream = self._fs.create(draft, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         if not self._fs.rename(draft, self._path):
