@@ -1,0 +1,97 @@
+"""Ragged data as flat NumPy arrays with offsets, and its conversion to and from Arrow."""
+
+from collections.abc import Iterable, Iterator, Sequence
+
+import numpy as np
+import pyarrow as pa
+
+
+def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all strings end to end, and the offsets of the strings. A null is empty."""
+    values = values.cast(pa.large_binary()).fill_null(b"")
+    if not len(values):
+        return np.empty(0, np.uint8), np.zeros(1, np.int64)
+    _, offsets, data = values.buffers()
+    offsets = np.frombuffer(offsets, np.int64, len(values) + 1, 8 * values.offset)
+    return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def binaries(data: np.ndarray, offsets: np.ndarray) -> pa.Array:
+    """The inverse of :func:`flat_bytes`."""
+    buffers = [None, pa.py_buffer(offsets.astype(np.int64, copy=False)), pa.py_buffer(data)]
+    return pa.Array.from_buffers(pa.large_binary(), len(offsets) - 1, buffers)
+
+
+def lists(values: np.ndarray | pa.Array, offsets: np.ndarray) -> pa.ListArray:
+    return pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), values)
+
+
+def structs(**fields: np.ndarray | pa.Array) -> pa.StructArray:
+    return pa.StructArray.from_arrays([pa.array(values) for values in fields.values()], list(fields))
+
+
+def as_python(values: pa.Array) -> list:
+    """Strings as Python objects, several times faster than ``to_pylist``."""
+    return values.to_numpy(zero_copy_only=False).tolist()
+
+
+def offsets_of(sizes: Sequence[int] | np.ndarray) -> np.ndarray:
+    """0 followed by the running totals of ``sizes``."""
+    offsets = np.zeros(len(sizes) + 1, np.int64)
+    np.cumsum(sizes, dtype=np.int64, out=offsets[1:])
+    return offsets
+
+
+def owners_of(offsets: np.ndarray) -> np.ndarray:
+    """For each flat element, the number of the row that it belongs to."""
+    return np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
+
+
+def sums_by_row(values: np.ndarray, offsets: np.ndarray) -> np.ndarray:
+    """The sum of each row's integers or flags."""
+    return np.diff(offsets_of(values)[offsets])
+
+
+def ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The ranges ``start .. start + size - 1``, end to end."""
+    offsets = offsets_of(sizes)
+    return np.repeat(starts - offsets[:-1], sizes) + np.arange(offsets[-1])
+
+
+def run_starts(*columns: np.ndarray) -> np.ndarray:
+    """True for each row that differs from the row before it."""
+    starts = np.zeros(len(columns[0]), bool)
+    starts[:1] = True
+    for column in columns:
+        starts[1:] |= column[1:] != column[:-1]
+    return starts
+
+
+def true_ranges(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and exclusive ends of the maximal runs of True."""
+    edges = np.flatnonzero(np.diff(flags, prepend=False, append=False))
+    return edges[::2], edges[1::2]
+
+
+def portions(sizes: Sequence[int] | np.ndarray, limit: int) -> Iterator[slice]:
+    """Cut rows into consecutive slices of total size up to ``limit``. A larger row is a slice of its own."""
+    offsets, start = offsets_of(sizes), 0
+    while start < len(sizes):
+        stop = max(int(np.searchsorted(offsets, offsets[start] + limit, "right")) - 1, start + 1)
+        yield slice(start, stop)
+        start = stop
+
+
+def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup batches sorted by the integer ``key`` so that no key is split. Groups must be bounded."""
+    held = None
+    for batch in batches:
+        if batch.num_rows:
+            batch = batch if held is None else pa.concat_batches([held, batch])
+            keys = batch[key].to_numpy()
+            last_group = int(np.searchsorted(keys, keys[-1]))
+            if last_group:
+                yield batch[:last_group]
+            held = batch[last_group:]
+    if held is not None:
+        yield held
