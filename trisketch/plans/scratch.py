@@ -94,11 +94,10 @@ def _size_of(value: Column, kind: DataType) -> Column | int:
         return 16 + F.coalesce(F.octet_length(value), F.lit(0))
     if isinstance(kind, StructType):
         return sum((_size_of(value[field.name], field.dataType) for field in kind), 16)
-    if isinstance(kind, ArrayType) and isinstance(width := _size_of(value[0], kind.elementType), int):
-        return 24 + width * F.coalesce(F.array_size(value).cast("long"), F.lit(0))
     if isinstance(kind, ArrayType):
-        size = F.aggregate(value, F.lit(24), lambda size, element: size + _size_of(element, kind.elementType))
-        return F.coalesce(size, F.lit(8))
+        width, zero = _size_of(value[0], kind.elementType), F.lit(0).cast("long")
+        added_up = F.aggregate(value, zero, lambda size, element: size + _size_of(element, kind.elementType))
+        return 24 + F.coalesce(F.array_size(value).cast("long") * width if isinstance(width, int) else added_up, zero)
     return 8
 
 
