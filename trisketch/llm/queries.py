@@ -5,10 +5,17 @@ Vocabulary files are read from the folder that the environment variable ``TOKENI
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.llm.bpe import BytePairModel, encode_texts, with_decoded_text
+from trisketch.llm.contamination import find_contamination
+from trisketch.llm.extraction import extract_main_text
+from trisketch.llm.hamming import nearest_codes, sign_code
+from trisketch.llm.jaccard import JaccardJoin
+from trisketch.llm.licenses import scan_licenses
+from trisketch.llm.quality import QualityClassifier
+from trisketch.llm.repeats import remove_repeats
 from trisketch.llm.token_counts import LongestMatchAutomaton, count_tokens
 from trisketch.llm.token_files import TextEncoder, TokenFiles
 from trisketch.plans.scratch import scratch_folder
@@ -28,6 +35,60 @@ def tokenizer_path(name: str, folder: str | None = None) -> str:
     return f"{folder.rstrip('/')}/{name}"
 
 
+def is_held_out() -> Column:
+    """True for the quarter of the documents whose labels are kept for evaluation; false without an id."""
+    return (F.crc32(F.col("doc_id").cast("string").cast("binary")) % 4).eqNullSafe(2)
+
+
+def training_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return corpus_table(spark, data_dir, "labels").where(~is_held_out())
+
+
+def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page: ``page_id, url, text, n_chars, path``."""
+    extracted = extract_main_text(corpus_table(spark, data_dir, "pages"))
+    return extracted.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"), "path")
+
+
+def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Group documents that share 80% of their 5-word shingles: ``doc_id, n_shingles, component_id``."""
+    return JaccardJoin(corpus_table(spark, data_dir, "documents")).components()
+
+
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Remove repeated strings of 200 bytes or more: ``doc_id, n_bytes, n_removed, n_spans, kept_sha256``."""
+    return remove_repeats(corpus_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_bytes",
+        (F.col("n_bytes") - F.octet_length("kept")).alias("n_removed"),
+        F.size("spans").cast("long").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licences that each document states: ``doc_id, licenses, sentences, n_unknown``."""
+    return scan_licenses(corpus_table(spark, data_dir, "documents"))
+
+
+def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each benchmark item found in a document: ``doc_id, item_id, n_words, edit_distance, end_word``."""
+    return find_contamination(corpus_table(spark, data_dir, "documents"), corpus_table(spark, data_dir, "benchmark"))
+
+
+def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every 20th embedding the ten nearest by their sign bits: ``query_id, rank, vec_id, distance``."""
+    codes = corpus_table(spark, data_dir, "embeddings").select("vec_id", sign_code("embedding").alias("code"))
+    return nearest_codes(codes.where(F.col("vec_id") % 20 == 0), codes, k=10)
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document, having learned from three quarters of the labels: ``doc_id, held_out, score, predicted``."""
+    docs = corpus_table(spark, data_dir, "documents")
+    scored = QualityClassifier.fit(docs, training_labels(spark, data_dir)).score(docs)
+    return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
+
+
 def token_file_digests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
     """Write the corpus as token files, into ``folder`` if they are to be kept, and read them back.
 

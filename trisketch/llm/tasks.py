@@ -39,13 +39,13 @@ def text_or_empty(name: str = "text") -> Column:
 
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    _supply_library(rows.sparkSession)
+    supply_library(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
 def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function over Arrow arrays, which the optimizer will not copy into filters and so run twice."""
-    _supply_library(spark)
+    supply_library(spark)
 
     def on_arrays(*columns: pa.Array) -> pa.Array:
         return compute(*columns)
@@ -94,7 +94,7 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
 
 
-def _supply_library(spark: SparkSession) -> None:
+def supply_library(spark: SparkSession) -> None:
     """Send the library's source to the executors once, so that it need not be installed there."""
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
