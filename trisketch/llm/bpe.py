@@ -10,7 +10,8 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cached_property, lru_cache
+from functools import cache, cached_property, lru_cache
+from itertools import count
 
 import numpy as np
 import pyarrow as pa
@@ -18,12 +19,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from trisketch.llm.arrays import as_python, binaries, flat_bytes, offsets_of, portions
+from trisketch.llm.arrays import as_python, binaries, flat_bytes, offsets_of, portions, structs
 from trisketch.llm.tasks import arrow_function, per_text, read_model_file
 from trisketch.llm.words import WordMemo, Words, is_space
 
 # The white space of Unicode beyond ASCII.
 _WIDE_SPACES = [0x85, 0xA0, 0x1680, *range(0x2000, 0x200B), 0x2028, 0x2029, 0x202F, 0x205F, 0x3000]
+_STOPS = ".,!"
+_PLAIN_WORD = re.compile(" ?[A-Za-zÀ-ÖØ-öø-ɏ]+")
 _NO_TOKEN = -1
 _IDS_PER_SLICE = 2**20
 
@@ -58,7 +61,7 @@ class BytePairModel:
         return cls(read_model_file(spark, path))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._memo.expand(_chunks(texts))
+        return self._memo.expand(_chunks(texts, set(_STOPS).difference(*self._added)))
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(_NO_TOKEN).to_numpy()
@@ -75,6 +78,8 @@ class BytePairModel:
 
     def _pre_tokenize(self, chunk: str) -> list[str | int]:
         """The chunk's words in the vocabulary's alphabet, and the ids of added tokens between them."""
+        if _PLAIN_WORD.fullmatch(chunk) and not self._added_pattern.search(chunk):
+            return [chunk.encode().decode("latin-1").translate(_symbols())]
         words = []
         for index, part in enumerate(self._added_pattern.split(chunk)):
             words += [self._added[part]] if index % 2 else [word for word, _ in self._split(part)]
@@ -150,7 +155,7 @@ class BytePairModel:
     @cached_property
     def _token_bytes(self) -> pa.Array:
         """The bytes of each id, and a last, empty entry for unknown ids."""
-        alphabet = _alphabet()
+        alphabet = {symbol: byte for byte, symbol in enumerate(_symbols())}
         plain = ((token, text) for text, token in self._vocabulary.items() if text not in self._added)
         texts = {token: bytes(alphabet[symbol] for symbol in text) for token, text in plain}
         texts.update((token, text.encode()) for text, token in self._added.items())
@@ -171,6 +176,18 @@ def encode_texts(docs: DataFrame, model: BytePairModel) -> DataFrame:
     return docs.select("doc_id", ids.alias("ids"))
 
 
+def encode_and_decode(docs: DataFrame, model: BytePairModel) -> DataFrame:
+    """``doc_id, ids, text``: :func:`encode_texts` and :func:`with_decoded_text` in one pass, to audit a tokenizer."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def both_ways(texts: pa.Array) -> pa.StructArray:
+        ids = shared.value.encode(texts)
+        return structs(ids=ids, text=shared.value.decode(ids))
+
+    found = per_text(docs.sparkSession, both_ways, "ids array<int>, text string")
+    return docs.select("doc_id", found.alias("found")).select("doc_id", "found.*")
+
+
 def with_decoded_text(encoded: DataFrame, model: BytePairModel) -> DataFrame:
     """Add or replace ``text``: what each row's ``ids`` stand for, added tokens included.
 
@@ -213,8 +230,8 @@ def _trie(words: Iterable[str]) -> _Branch:
     return root
 
 
-def _chunks(texts: pa.Array) -> Words:
-    """Cut where a run of white space starts with an ASCII character. No word reaches across such a place."""
+def _chunks(texts: pa.Array, stops: Iterable[str]) -> Words:
+    """Cut where white space starts with an ASCII character, and between a-z and a stop. No word reaches across."""
     data, offsets = flat_bytes(texts)
     space = is_space(data)
     cuts = np.zeros(len(data) + 1, bool)
@@ -223,16 +240,19 @@ def _chunks(texts: pa.Array) -> Words:
     tails = sum(data.take(after_wide - back, mode="clip").astype(np.int32) << 8 * (back - 1) for back in (1, 2, 3))
     wide = [int.from_bytes(chr(point).encode()) for point in _WIDE_SPACES]
     cuts[after_wide[np.isin(tails, wide) | np.isin(tails & 0xFFFF, wide)]] = False
+    is_letter = data[:-1] - np.uint8(ord("a")) < 26
+    for stop in stops:
+        cuts[1:-1] |= is_letter & (data[1:] == ord(stop))
     cuts[offsets] = True
     bounds = np.flatnonzero(cuts)
     return Words.of(binaries(data, bounds), np.searchsorted(bounds, offsets))
 
 
-def _alphabet() -> dict[str, int]:
-    """The byte of each symbol: visible Latin-1 characters stand for themselves, U+0100 onwards for the rest."""
-    visible = [*range(33, 127), *range(161, 173), *range(174, 256)]
-    others = sorted(set(range(256)) - set(visible))
-    return {chr(byte): byte for byte in visible} | {chr(256 + index): byte for index, byte in enumerate(others)}
+@cache
+def _symbols() -> str:
+    """The symbol of each byte: visible Latin-1 characters stand for themselves, U+0100 onwards for the rest."""
+    visible, spare = {*range(33, 127), *range(161, 173), *range(174, 256)}, count(256)
+    return "".join(chr(byte if byte in visible else next(spare)) for byte in range(256))
 
 
 def _require_plain_byte_level(spec: dict) -> None:
@@ -241,7 +261,7 @@ def _require_plain_byte_level(spec: dict) -> None:
     if (
         model.get("type", "BPE") != "BPE"
         or any(model.get(option) for option in options)
-        or not _alphabet().keys() <= model["vocab"].keys()
+        or not set(_symbols()) <= model["vocab"].keys()
         or spec["normalizer"]
         or splitter.get("type") != "ByteLevel"
         or splitter["add_prefix_space"]

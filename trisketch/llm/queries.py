@@ -8,7 +8,7 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.bpe import BytePairModel, encode_texts, with_decoded_text
+from trisketch.llm.bpe import BytePairModel, encode_and_decode
 from trisketch.llm.contamination import find_contamination
 from trisketch.llm.extraction import extract_main_text
 from trisketch.llm.hamming import nearest_codes, sign_code
@@ -103,8 +103,7 @@ def token_file_digests(spark: SparkSession, data_dir: str, *, folder: str | None
 def bpe_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Encode and decode every document: ``doc_id, n_tokens, ids_sha256, decoded_sha256``."""
     model = BytePairModel.read(spark, tokenizer_path("byte_bpe_50k.json"))
-    encoded = encode_texts(corpus_table(spark, data_dir, "documents"), model)
-    return with_decoded_text(encoded, model).select(
+    return encode_and_decode(corpus_table(spark, data_dir, "documents"), model).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
