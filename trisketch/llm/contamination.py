@@ -25,7 +25,7 @@ from trisketch.arguments import require_positive
 from trisketch.llm.arrays import offsets_of, ranges, run_starts
 from trisketch.llm.cgk import best_match, calibrated_hashes
 from trisketch.llm.tasks import per_text, staged
-from trisketch.llm.words import gram_hashes, split_words
+from trisketch.llm.words import gram_hashes, hash_words
 
 # The blocks of Unicode with Latin-1, general and CJK punctuation.
 _WIDE_PUNCTUATION = r"[\x{80}-\x{BF}\x{2000}-\x{206F}\x{3000}-\x{303F}]"
@@ -97,8 +97,8 @@ def normalized_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     def is_separator(data: np.ndarray) -> np.ndarray:
         return (data < 0x80) & (data - np.uint8(ord("a")) >= 26) & (data - np.uint8(ord("0")) >= 10)
 
-    words = split_words(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), is_separator)
-    return words.hashes(), words.offsets
+    words = hash_words(pc.replace_substring_regex(folded, _WIDE_PUNCTUATION, " "), is_separator)
+    return words.hashes, words.offsets
 
 
 class _Piece(NamedTuple):

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.llm.arrays import flat_bytes, offsets_of, portions, ranges, run_starts
-from trisketch.llm.tasks import shuffle_partitions, staged, supply_library
+from trisketch.llm.tasks import prepare_workers, shuffle_partitions, staged
 from trisketch.plans.joins import hot_keys, salted_join
 from trisketch.plans.windows import top_rows
 
@@ -48,7 +48,7 @@ def nearest_codes(
     """
     require_positive(k=k, shard_rows=shard_rows, block_rows=block_rows)
     spark = corpus.sparkSession
-    supply_library(spark)
+    prepare_workers(spark)
     queries, corpus = (
         table.select(F.col("vec_id").cast("long"), "code").dropna().distinct() for table in (queries, corpus)
     )

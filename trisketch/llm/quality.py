@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from trisketch.arguments import require_positive
 from trisketch.llm.arrays import flat_bytes, lists, owners_of, run_starts
 from trisketch.llm.tasks import per_text
-from trisketch.llm.words import Words, gram_hashes, split_words
+from trisketch.llm.words import HashedWords, gram_hashes, hash_words
 from trisketch.plans.windows import top_rows
 
 KEEP_SCORE = 0.7
@@ -162,22 +162,21 @@ def text_features(texts: pa.Array) -> np.ndarray:
     for row, counts in enumerate(byte_counts):
         counts += np.bincount(data[offsets[row] : offsets[row + 1]], minlength=256)
     byte_shares = byte_counts / np.maximum(np.diff(offsets), 1)[:, None]
-    words, lines = split_words(texts), split_words(texts, lambda symbols: symbols == ord("\n"))
-    hashes, rows, n_words = words.hashes(), owners_of(words.offsets), np.diff(words.offsets)
+    words, lines = hash_words(texts), hash_words(texts, lambda symbols: symbols == ord("\n"))
+    hashes, rows, n_words = words.hashes, owners_of(words.offsets), np.diff(words.offsets)
 
     def word_shares(cells: np.ndarray, n_cells: int) -> np.ndarray:
         counts = np.bincount(rows * n_cells + cells, minlength=len(texts) * n_cells).reshape(-1, n_cells)
         return counts / np.maximum(n_words, 1)[:, None]
 
-    lengths = np.fromiter(map(len, words.distinct), np.int64, len(words.distinct))
-    length_shares = word_shares(np.minimum(lengths, _LONGEST_WORD)[words.codes] - 1, _LONGEST_WORD)
+    length_shares = word_shares(np.minimum(words.sizes, _LONGEST_WORD) - 1, _LONGEST_WORD)
     rates = [
         np.log1p(n_words),
         length_shares[:, :3].sum(axis=1),
         word_shares(~run_starts(rows, hashes), 2)[:, 1],
-        _repeat_rate(words, hashes, 1),
-        _repeat_rate(words, hashes, 3),
-        _repeat_rate(lines, lines.hashes(), 1),
+        _repeat_rate(words, 1),
+        _repeat_rate(words, 3),
+        _repeat_rate(lines, 1),
         np.sqrt(byte_shares[:, ord("\n")]),
         *(byte_shares[:, list(members)].sum(axis=1) for members in _BYTE_CLASSES),
     ]
@@ -185,9 +184,9 @@ def text_features(texts: pa.Array) -> np.ndarray:
     return np.column_stack([*rates, *map(np.sqrt, (byte_shares, length_shares, bag))]).astype(np.float32)
 
 
-def _repeat_rate(units: Words, hashes: np.ndarray, n: int) -> np.ndarray:
+def _repeat_rate(units: HashedWords, n: int) -> np.ndarray:
     """The share of each text's units at which ``n`` units start that it has had before."""
-    rows, grams = owners_of(units.offsets), gram_hashes(hashes, n)
+    rows, grams = owners_of(units.offsets), gram_hashes(units.hashes, n)
     whole = rows[: len(grams)] == rows[n - 1 :]
     keys = np.sort((rows[: len(grams)] << 40 | (grams >> 24).view(np.int64))[whole])
     repeats = np.bincount(keys[~run_starts(keys)] >> 40, minlength=len(units.offsets) - 1)

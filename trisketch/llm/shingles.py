@@ -14,15 +14,14 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 from trisketch.llm.arrays import owners_of, run_starts, sums_by_row
-from trisketch.llm.words import gram_hashes, split_words
+from trisketch.llm.words import gram_hashes, hash_words
 
 
 def shingle_sets(texts: pa.Array, n_words: int) -> Iterator[np.ndarray]:
     """Each text's set, with A-Z lower-cased. A text of fewer words is one shingle, or none if it is blank."""
-    words = split_words(pc.ascii_lower(texts))
-    hashes = words.hashes()
+    hashes, _, offsets = hash_words(pc.ascii_lower(texts))
     grams = gram_hashes(hashes, n_words)
-    for start, end in pairwise(words.offsets.tolist()):
+    for start, end in pairwise(offsets.tolist()):
         short = end - start < n_words
         own = gram_hashes(hashes[start:end], end - start) if short else grams[start : end - n_words + 1]
         ordered = np.sort(own.view(np.int64))

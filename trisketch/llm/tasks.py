@@ -20,7 +20,8 @@ from trisketch.sources.files import SharedPath
 # The columns that tell a row from all others but its exact repeats, even if ids are null or reused.
 ROW_KEY = ["key_id", "key_hash"]
 
-_SLICE_BYTES = 4 * 2**20
+_SLICE_BYTES = 5 * 2**20
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 _supplied_applications: set[str] = set()
 
@@ -37,15 +38,22 @@ def text_or_empty(name: str = "text") -> Column:
     return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
 
 
+def prepare_workers(spark: SparkSession) -> None:
+    """Send the library to the executors, and keep Arrow batches small unless the session has chosen their size."""
+    _supply_library(spark)
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, "4m")
+
+
 def map_batches(rows: DataFrame, transform: Callable[[Batches], Batches], schema: str) -> DataFrame:
     """``mapInArrow`` for functions of this library."""
-    supply_library(rows.sparkSession)
+    prepare_workers(rows.sparkSession)
     return rows.mapInArrow(transform, schema)
 
 
 def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function over Arrow arrays, which the optimizer will not copy into filters and so run twice."""
-    supply_library(spark)
+    prepare_workers(spark)
 
     def on_arrays(*columns: pa.Array) -> pa.Array:
         return compute(*columns)
@@ -94,8 +102,7 @@ def _slices(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
 
 
-def supply_library(spark: SparkSession) -> None:
-    """Send the library's source to the executors once, so that it need not be installed there."""
+def _supply_library(spark: SparkSession) -> None:
     context = spark.sparkContext
     if context.applicationId in _supplied_applications:
         return

@@ -1,16 +1,19 @@
-"""The words of a batch of texts, with everything costly done once per distinct word."""
+"""The words of a batch of texts: as hashes, or as a dictionary so that costly work is done once per word."""
 
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 
-from trisketch.llm.arrays import as_python, binaries, flat_bytes, lists, offsets_of
+from trisketch.llm.arrays import as_python, binaries, flat_bytes, lists, offsets_of, ranges
 
 _MEMO_ENTRIES = 600_000
 _MEMO_WORD_BYTES = 48
+# The increment, shifts and multipliers of the SplitMix64 generator.
+_GOLDEN_RATIO = 0x9E3779B97F4A7C15
+_SPLITMIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 @dataclass(frozen=True)
@@ -26,32 +29,54 @@ class Words:
         coded = words.dictionary_encode()
         return cls(as_python(coded.dictionary), coded.indices.to_numpy(), offsets)
 
-    def hashes(self) -> np.ndarray:
-        """A 64-bit hash for each word of each text."""
-        return np.fromiter(map(xxhash.xxh3_64_intdigest, self.distinct), np.uint64, len(self.distinct))[self.codes]
-
 
 def is_space(data: np.ndarray) -> np.ndarray:
     """True for the bytes of ASCII white space: tab to carriage return, and the blank."""
     return (data == 32) | (data - np.uint8(9) < 5)
 
 
-def split_words(texts: pa.Array, is_separator: Callable[[np.ndarray], np.ndarray] = is_space) -> Words:
-    """The maximal runs of bytes that are not separators."""
+def split_words(texts: pa.Array) -> Words:
+    """The maximal runs of bytes that are not white space."""
     data, offsets = flat_bytes(texts)
-    inside = ~is_separator(data)
-    joined = np.zeros(len(data) + 1, bool)
-    joined[1:-1] = inside[1:] & inside[:-1]
-    joined[offsets] = False
-    starts, lasts = np.flatnonzero(inside & ~joined[:-1]), np.flatnonzero(inside & ~joined[1:])
-    return Words.of(binaries(data[inside], offsets_of(lasts - starts + 1)), np.searchsorted(starts, offsets))
+    inside = ~is_space(data)
+    starts, sizes = _runs(inside, offsets)
+    return Words.of(binaries(data[inside], offsets_of(sizes)), np.searchsorted(starts, offsets))
+
+
+class HashedWords(NamedTuple):
+    """The 64-bit hash and the size in bytes of each word, and the offset of each text among the words."""
+
+    hashes: np.ndarray
+    sizes: np.ndarray
+    offsets: np.ndarray
+
+
+def hash_words(texts: pa.Array, is_separator: Callable[[np.ndarray], np.ndarray] = is_space) -> HashedWords:
+    """Hash the runs between separators. Each eight bytes are scrambled with their distance from the end and summed."""
+    data, offsets = flat_bytes(texts)
+    starts, sizes = _runs(~is_separator(data), offsets)
+    eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
+
+    def scrambled(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
+        values = eight_bytes[places] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
+        values += remaining.view(np.uint64) * _GOLDEN_RATIO
+        for shift, factor in _SPLITMIX_ROUNDS:
+            values ^= values >> shift
+            values *= factor
+        return values
+
+    hashes, long = scrambled(starts, sizes), np.flatnonzero(sizes > 8)
+    n_more = (sizes[long] - 1) // 8
+    word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
+    hashes[long] += np.add.reduceat(scrambled(starts[word] + skipped, sizes[word] - skipped), offsets_of(n_more)[:-1])
+    return HashedWords(hashes, sizes, np.searchsorted(starts, offsets))
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     """A hash of the ``n`` words from each position that has as many."""
     grams = hashes[: max(len(hashes) - n + 1, 0)].copy()
     for step in range(1, n):
-        grams *= np.uint64(0x9E3779B97F4A7C15)
+        grams *= _GOLDEN_RATIO
         grams ^= grams >> np.uint64(32)
         grams += hashes[step : step + len(grams)]
     return grams
@@ -79,3 +104,12 @@ class WordMemo:
             self._known, missing = {}, range(min(len(words), _MEMO_ENTRIES))
         self._known.update((words[i], results[i]) for i in missing if len(words[i]) <= _MEMO_WORD_BYTES)
         return results
+
+
+def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and sizes of the runs of True, cut at the ends of the texts."""
+    joined = np.zeros(len(inside) + 1, bool)
+    joined[1:-1] = inside[1:] & inside[:-1]
+    joined[offsets] = False
+    starts = np.flatnonzero(inside & ~joined[:-1])
+    return starts, np.flatnonzero(inside & ~joined[1:]) - starts + 1
