@@ -86,18 +86,6 @@ def test_estimating_program(spark, small_archive):
         assert by_split % 16 == 0 and by_split <= 16 * exact and abs(by_split - exact) <= split_error_bound(exact, 4)
 
 
-def test_scaling_study_counts_the_same_at_every_size(spark, small_archive):
-    expected = {
-        "approximate": sum(row[-1] for row in rows(run_sql(edge_files.TRIANGLE_APPROX_JOB_SQL, small_archive))),
-        "exact": sum(row[-1] for row in rows(run_sql(edge_files.TRIANGLE_EXACT_JOB_SQL, small_archive))),
-    }
-    trials = rows(edge_files.executor_scaling_study(spark, small_archive))
-    assert [trial[:2] for trial in trials] == [(mode, size) for mode in expected for size in (2, 4, 8, 16)]
-    for mode, size, slots, seconds, found in trials:
-        assert slots <= size and seconds > 0 and found == expected[mode]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
-
-
 def test_adjacency_chunks_add_up_to_the_neighbour_sets(spark, small_archive, edges, as_if_huge):
     chunks = rows(graph.adjacency_chunks(spark, small_archive))
     found = sorted((vertex, neighbor) for vertex, _, _, chunk in chunks for neighbor in chunk)
@@ -203,8 +191,4 @@ ON_EMPTY_TABLES = {
 
 @pytest.mark.parametrize("name", [name for name, query in catalog().items() if not query.sql])
 def test_on_empty_tables(spark, name, empty_archive):
-    result = rows(catalog()[name].run(spark, empty_archive))
-    if name == "executor_scaling_study":
-        assert [trial[-1] for trial in result] == [0] * 8
-    else:
-        assert result == ON_EMPTY_TABLES.get(name, [])
+    assert rows(catalog()[name].run(spark, empty_archive)) == ON_EMPTY_TABLES.get(name, [])

@@ -21,6 +21,7 @@ from trisketch.sources.files import OwnPath, SharedPath, write_table
 
 _application_folders: dict[tuple[str, str], OwnPath] = {}
 _scope: ContextVar[list[ScratchTable] | None] = ContextVar("scratch_scope", default=None)
+_kept_in: ContextVar[str | None] = ContextVar("kept_in", default=None)
 
 
 @dataclass(frozen=True)
@@ -61,6 +62,22 @@ def scratch_folder(spark: SparkSession, label: str) -> str:
     return str(_application_folder(spark).new_child(label))
 
 
+def product_folder(spark: SparkSession, label: str) -> str:
+    """Where a query stores a table or a job's state: a scratch folder, except inside :func:`keeping_products`."""
+    root = _kept_in.get()
+    return f"{root}/{label}" if root else scratch_folder(spark, label)
+
+
+@contextmanager
+def keeping_products(folder: str) -> Iterator[None]:
+    """Let the queries inside the block store their sketches, states and reports in ``folder``, for good."""
+    token = _kept_in.set(folder)
+    try:
+        yield
+    finally:
+        _kept_in.reset(token)
+
+
 def materialize(frame: DataFrame, **stats: Column) -> ScratchTable:
     """Write ``frame`` to shared storage, computing the aggregates ``stats`` in the same pass."""
     folder = _application_folder(frame.sparkSession).new_child("table")

@@ -5,12 +5,11 @@ The loader and the three programs read text files, so their queries first restor
 
 from pyspark.sql import DataFrame, SparkSession
 
-from trisketch.jobs.scaling import scaling_study
 from trisketch.jobs.triangles import APPROXIMATE, EXACT, run_count, run_estimates
 from trisketch.operators.clustering import top_vertices
 from trisketch.operators.graph import edge_rows
 from trisketch.operators.triangle_studies import growth_study
-from trisketch.plans.scratch import materialize, scratch_folder
+from trisketch.plans.scratch import materialize, product_folder, scratch_folder
 from trisketch.queries.sql import EDGE_FILES, same_color
 from trisketch.sources.edge_files import load_edge_files, parse_edge_lines, validate_edge_lines, write_edge_files
 from trisketch.sources.tables import read_colorings, read_table
@@ -37,7 +36,7 @@ def edge_list_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     Direction, repeats and loops are kept; all other lines are quarantined.
     Columns: dataset, src, dst.
     """
-    return load_edge_files(spark, _restored_files(spark, data_dir), scratch_folder(spark, "edge-table")).edges
+    return load_edge_files(spark, _restored_files(spark, data_dir), product_folder(spark, "edge-table")).edges
 
 
 EDGE_LIST_SCAN_SQL = f"WITH {EDGE_FILES} SELECT dataset, src, dst FROM parsed_lines WHERE accepted"
@@ -72,7 +71,7 @@ def triangle_estimates_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: dataset, n_edges, n_colors, n_runs, color_estimate, split_estimate.
     """
     colorings = read_colorings(spark, data_dir, 4)
-    files, output = _restored_files(spark, data_dir), scratch_folder(spark, "estimates")
+    files, output = _restored_files(spark, data_dir), product_folder(spark, "estimates")
     run = run_estimates(spark, 4, len(colorings), files, output, colorings=colorings)
     return run.report.select("dataset", "n_edges", "n_colors", "n_runs", "color_estimate", "split_estimate")
 
@@ -83,7 +82,7 @@ def triangle_approx_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: dataset, n_edges, n_colors, n_runs, estimate.
     """
     colorings = read_colorings(spark, data_dir, 8)[:3]
-    files, output = _restored_files(spark, data_dir), scratch_folder(spark, "approximate-count")
+    files, output = _restored_files(spark, data_dir), product_folder(spark, "approximate-count")
     run = run_count(spark, 8, len(colorings), APPROXIMATE, files, output, colorings=colorings)
     return run.report.select("dataset", "n_edges", "n_colors", "n_runs", "estimate")
 
@@ -100,7 +99,7 @@ def triangle_exact_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: dataset, n_edges, n_rejected, triangles.
     """
-    run = run_count(spark, 8, 1, EXACT, _restored_files(spark, data_dir), scratch_folder(spark, "exact-count"))
+    run = run_count(spark, 8, 1, EXACT, _restored_files(spark, data_dir), product_folder(spark, "exact-count"))
     return run.report.select("dataset", "n_edges", "n_rejected", "triangles")
 
 
@@ -130,15 +129,6 @@ runs AS (SELECT d.*, {_run_estimate(8, "t.place <= d.n_edges")} AS estimate FROM
 SELECT dataset, divisor, n_edges, floor(median(estimate))::BIGINT AS estimate FROM runs GROUP BY ALL"""
 
 
-def executor_scaling_study(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The time of the approximate and exact counts with the task slots of 2, 4, 8 and 16 executors.
-
-    Columns: mode, n_executors, task_slots, seconds, triangles.
-    """
-    parsed = parse_edge_lines(read_table(spark, data_dir, "edge_lines"))
-    return scaling_study(parsed, read_colorings(spark, data_dir, 8)[:3], (2, 4, 8, 16), ["dataset"])
-
-
 def top_triangle_vertices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The best-connected vertices of each file: the ten with most triangles, and all that tie with them.
 
