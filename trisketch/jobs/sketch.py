@@ -1,7 +1,8 @@
 """The sketch program: from a stream of integers to a written report on how well a sketch describes it."""
 
-from collections.abc import Iterable
+from collections.abc import Callable
 from dataclasses import dataclass
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,7 +12,7 @@ from trisketch.functions.interval import Interval
 from trisketch.functions.sketching import SketchSpec
 from trisketch.operators.accuracy import accuracy_report, top_k_estimates
 from trisketch.sources.files import require_absent, write_tables
-from trisketch.sources.streams import LINE_SCHEMA, count_deliveries, is_live, is_recording, open_lines, replay
+from trisketch.sources.streams import is_live, is_recording, open_lines
 from trisketch.streaming.threshold import FirstItemsSketch
 
 # The program stops after this many items, and reads a live feed in batches of this length.
@@ -44,12 +45,14 @@ def run_sketch(
     spec: SketchSpec | None = None,
     strict: bool = False,
     follow: bool = False,
+    on_batch: Callable[[datetime, int], None] | None = None,
 ) -> SketchRun:
     """Count and sketch the items in ``lo..hi`` until ``threshold`` items have come or the input ends.
 
-    ``source`` is ``tcp://host:port``, a ``.parquet`` recording, or text files. With ``follow``, a
-    folder of text files is watched for more, as a live feed is. The hashes are drawn from ``seed``
-    unless ``spec`` gives them. With ``strict``, a malformed line raises ``MalformedInput``.
+    ``source`` is ``tcp://host:port``, a ``.parquet`` recording, or text files, each of which is one batch.
+    With ``follow``, a folder of text files is watched for more, as a live feed is. The hashes are drawn
+    from ``seed`` unless ``spec`` gives them. With ``strict``, a malformed line raises ``MalformedInput``.
+    ``on_batch`` is told the time and size of each batch when it is accepted.
 
     ``output`` receives the job's state and then the tables ``report`` and ``top_items``. A run on
     files that was interrupted resumes when it is started again with the same ``output``.
@@ -62,24 +65,14 @@ def run_sketch(
     require_absent(spark, f"{output}/{{report,top_items}}")
 
     job = FirstItemsSketch(spark, output, spec, interval, threshold, strict)
-    every = BATCH_INTERVAL if is_live(source) or (follow and not is_recording(source)) else None
-    for lines in _deliveries(spark, source, threshold, f"{output}/inbox"):
-        if job.run(lines, every):
-            break
+    job.on_batch = on_batch
+    if is_recording(source):
+        job.play(source)
+    else:
+        job.run(open_lines(spark, source), BATCH_INTERVAL if follow or is_live(source) else None)
 
     counts, sketch = job.counts(), job.sketch()
     origin = {"source": F.lit(source), "threshold": F.lit(threshold).cast("long")}
     report = accuracy_report(counts, sketch, k).withColumns(origin)
     written = write_tables({f"{output}/report": report, f"{output}/top_items": top_k_estimates(counts, sketch, k)})
     return SketchRun(*written, job.batches(), job.quarantine())
-
-
-def _deliveries(spark: SparkSession, source: str, threshold: int, inbox: str) -> Iterable[DataFrame]:
-    """A recording far longer than the threshold is replayed span by span, so most of it is never parsed."""
-    lines = open_lines(spark, source)
-    if is_recording(source):
-        recording = spark.read.schema(LINE_SCHEMA).parquet(source)
-        n_deliveries = count_deliveries(recording, 2 * threshold)
-        if n_deliveries > 1:
-            return replay(recording, n_deliveries, inbox)
-    return [lines]

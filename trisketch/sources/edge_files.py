@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.columns import total
 from trisketch.functions.parsing import is_accepted, parse_edge
 from trisketch.sources.files import SharedPath
-from trisketch.sources.streams import ingest, stream_files
+from trisketch.sources.streams import ingest, watch_files
 
 _INT32 = (-(2**31), 2**31 - 1)
 
@@ -34,7 +34,7 @@ def read_edge_lines(spark: SparkSession, path: str, dataset: str | None = None,
     schema = "value string, dataset string" if in_folders else "value string"
     # Only a line feed ends a line; a carriage return is white space.
     if streaming:
-        text = stream_files(spark, path, "text", schema, all_at_once=True, lineSep="\n")
+        text = watch_files(spark, path, "text", schema, lineSep="\n")
     else:
         text = spark.read.load(path, "text", schema, lineSep="\n")
     if dataset is not None:

@@ -56,6 +56,13 @@ class SharedPath:
     def is_file(self) -> bool:
         return self._fs.isFile(self._path)
 
+    def is_folder(self) -> bool:
+        return self._fs.isDirectory(self._path)
+
+    def matches(self) -> list[str]:
+        """The names that this glob pattern stands for, in alphabetical order."""
+        return [status.getPath().getName() for status in self._fs.globStatus(self._path) or []]
+
     def last_match(self) -> str | None:
         """The last name, in alphabetical order, that this glob pattern stands for."""
         found = self._fs.globStatus(self._path)

@@ -1,10 +1,11 @@
 """Stream sources and sinks. Line streams have ``line_id, batch_time, line``; equal times form a batch."""
 
+from bisect import bisect_left
 from collections.abc import Iterator, Sequence
-from itertools import pairwise
+from itertools import accumulate, pairwise
 from urllib.parse import urlsplit
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
@@ -20,13 +21,15 @@ _DEFAULT_BYTES_PER_CORE = 512 * 2**20
 _MAX_FILE_AGE = "100000d"
 # A longer recording is replayed in larger deliveries, not in more.
 _MAX_DELIVERIES = 1000
+_BATCHES_PER_SPAN = 100_000
 
 
 def open_lines(spark: SparkSession, source: str) -> DataFrame:
     """A line stream from ``tcp://host:port``, from a ``.parquet`` recording, or from text files.
 
     Lines from a socket or text file have no id, and are stamped with the time of their micro-batch.
-    A recording is read as one micro-batch, because its files may be in any order; see :func:`replay`.
+    Each text file is one batch, whatever its size or that of the cluster: the oldest file first, and
+    equally old ones by name. A recording is one micro-batch, because its files may be in any order.
     """
     if is_live(source):
         address = urlsplit(source)
@@ -34,9 +37,9 @@ def open_lines(spark: SparkSession, source: str) -> DataFrame:
             raise ValueError(f"expected tcp://host:port, got {source}")
         text = spark.readStream.load(format="socket", host=address.hostname, port=address.port)
     elif is_recording(source):
-        return stream_files(spark, source, "parquet", LINE_SCHEMA, all_at_once=True)
+        return watch_files(spark, source, "parquet", LINE_SCHEMA)
     else:
-        text = stream_files(spark, source, "text", "value string", lineSep="\n")
+        text = watch_files(spark, source, "text", "value string", by_name=True, lineSep="\n", maxFilesPerTrigger="1")
     return text.select(
         F.lit(None).cast("long").alias("line_id"), F.localtimestamp().alias("batch_time"), F.col("value").alias("line")
     )
@@ -52,10 +55,17 @@ def is_recording(source: str) -> bool:
     return source.rstrip("/").endswith(".parquet")
 
 
-def stream_files(
-    spark: SparkSession, path: str, file_format: str, schema: str, all_at_once: bool = False, **options: str
-) -> DataFrame:
+def stream_files(spark: SparkSession, path: str, file_format: str, schema: str, **options: str) -> DataFrame:
     """A file, folder or glob pattern as a stream, read in place in micro-batches of bounded size."""
+    default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
+    limit = spark.conf.get(BYTES_PER_TRIGGER, str(default))
+    return watch_files(spark, path, file_format, schema, maxBytesPerTrigger=limit, **options)
+
+
+def watch_files(
+    spark: SparkSession, path: str, file_format: str, schema: str, by_name: bool = False, **options: str
+) -> DataFrame:
+    """A file, folder or glob pattern as a stream. Unless ``options`` limit it, all new files are one micro-batch."""
     shared = SharedPath(spark, path)
     if not shared.exists():
         raise FileNotFoundError(path)
@@ -63,12 +73,28 @@ def stream_files(
         # A file stream must watch a folder or a pattern, so a single file becomes a pattern for itself.
         parent, slash, name = path.rpartition("/")
         path = f"{parent}{slash}{{{name}}}"
-    if not all_at_once:
-        default = _DEFAULT_BYTES_PER_CORE * spark.sparkContext.defaultParallelism
-        options["maxBytesPerTrigger"] = spark.conf.get(BYTES_PER_TRIGGER, str(default))
+    elif by_name and shared.is_folder():
+        # The matches of a pattern are sorted, while a folder is listed in any order.
+        path = str(shared / "[^_.]*")
     return spark.readStream.load(path, file_format, schema, maxFileAge=_MAX_FILE_AGE, **options)
 
 
+def spans_after(recording: DataFrame, position: str | None, n_lines: int) -> Iterator[Column]:
+    """Conditions for the successive spans of whole batches after a time, each of about ``n_lines`` lines."""
+    time = F.col("batch_time")
+    while True:
+        later = time.isNotNull() if position is None else time > F.lit(position).cast("timestamp_ntz")
+        upcoming = recording.where(later).groupBy(time).count().orderBy(time).take(_BATCHES_PER_SPAN + 1)
+        if not upcoming:
+            return
+        totals = list(accumulate(size for _, size in upcoming[:_BATCHES_PER_SPAN]))
+        n_batches = min(bisect_left(totals, n_lines) + 1, len(totals))
+        position = str(upcoming[n_batches - 1].batch_time)
+        yield later & (time <= F.lit(position).cast("timestamp_ntz"))
+        if n_batches == len(upcoming):
+            return
+
+
 def ingest(parsed: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> tuple[DataFrame, DataFrame]:
     """Append what is new in a stream to a table in ``folder``; return its ``accepted`` rows and the others.
 

@@ -10,9 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from trisketch.plans.scratch import scratch_scope
+from trisketch.sources.files import SharedPath
 from trisketch.sources.store import Changes, Table, TableStore
 
-_SOURCE = "micro-batch"
 _PARTITIONS = "spark.sql.shuffle.partitions"
 _STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -34,7 +34,8 @@ class StoredStream(ABC):
     def __init__(self, spark: SparkSession, folder: str, settings: Mapping[str, Any] | None = None):
         self.spark = spark
         self.store = TableStore(spark, f"{folder}/state", self.tables, settings)
-        self._checkpoint = f"{folder}/checkpoint"
+        self._folder = folder
+        self._source, self._checkpoint = "micro-batch", f"{folder}/checkpoint"
 
     @abstractmethod
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -44,6 +45,9 @@ class StoredStream(ABC):
     def changes(self, batch: DataFrame) -> Changes:
         """What one prepared micro-batch does to the stored tables."""
 
+    def committed(self, changes: Changes) -> None:
+        """Called once ``changes`` are stored, while they can still be read."""
+
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run a micro-batch ``every`` interval, such as ``"1 second"``, or by default until caught up."""
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -56,6 +60,11 @@ class StoredStream(ABC):
         self.start(stream).awaitTermination()
         return self
 
+    def _switch_stream(self) -> None:
+        """Take the next stream from its start. It must hold only what the stored tables have not seen."""
+        checkpoint = SharedPath(self.spark, f"{self._folder}/checkpoints").new_child("stream")
+        self._source, self._checkpoint = checkpoint.name, str(checkpoint)
+
     def _query_settings(self) -> dict[str, Any]:
         conf, context, settings = self.spark.conf, self.spark.sparkContext, {}
         if self.has_large_state and conf.get(_STATE_STORE, None) is None:
@@ -66,12 +75,14 @@ class StoredStream(ABC):
         return settings
 
     def _take(self, batch: DataFrame, batch_id: int) -> None:
-        if self.store.has(_SOURCE, batch_id):
+        if self.store.has(self._source, batch_id):
             # Spark's own state advances only when the micro-batch is computed.
             batch.write.format("noop").mode("append").save()
             return
         with scratch_scope():
-            self.store.commit(self.changes(batch), _SOURCE, batch_id)
+            changes = self.changes(batch)
+            self.store.commit(changes, self._source, batch_id)
+            self.committed(changes)
 
 
 @contextmanager

@@ -1,7 +1,8 @@
 """Jobs that take whole batches from a line stream until enough items have come, then stop."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import asdict
+from datetime import datetime
 from typing import Any
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -17,6 +18,7 @@ from trisketch.plans.joins import side_by_side
 from trisketch.plans.scratch import ScratchTable, materialize
 from trisketch.plans.windows import running_totals
 from trisketch.sources.store import Changes, Table
+from trisketch.sources.streams import LINE_SCHEMA, open_lines, spans_after
 from trisketch.streaming.base import StoredStream
 from trisketch.streaming.items import BATCH_SIZES, ITEM_TALLY, parse_item_lines
 from trisketch.streaming.summaries import StoredSketch
@@ -38,6 +40,8 @@ class FirstItems(StoredStream):
         "tally": ITEM_TALLY,
         "quarantine": Table("line_id bigint, batch_time timestamp_ntz, line string, n_lines bigint"),
     }
+    # If set, this is told the time and the number of items of each batch as soon as it is accepted.
+    on_batch: Callable[[datetime, int], None] | None = None
 
     def __init__(
         self,
@@ -79,6 +83,19 @@ class FirstItems(StoredStream):
                 query.stop()
         return self.is_full
 
+    def play(self, recording: str) -> bool:
+        """Stream a Parquet recording in place, from the last batch that this job has stored.
+
+        It is read span by span in time order, so what lies far beyond the threshold is never parsed.
+        Between two calls the recording may grow by later batches. Returns whether the threshold is reached.
+        """
+        lines, table = open_lines(self.spark, recording), self.spark.read.schema(LINE_SCHEMA).parquet(recording)
+        spans = spans_after(table, self.store.notes.get("last_time"), 2 * self.threshold)
+        while not self.is_full and (span := next(spans, None)) is not None:
+            self._switch_stream()
+            self.run(lines.where(span))
+        return self.is_full
+
     def counts(self) -> ItemCounts:
         return ItemCounts(self.store.read("tally"), self.interval)
 
@@ -136,6 +153,11 @@ class FirstItems(StoredStream):
             },
         )
 
+    def committed(self, changes: Changes) -> None:
+        if self.on_batch and changes.append:
+            for batch_time, size in changes.append["batches"].orderBy("batch_time").toLocalIterator():
+                self.on_batch(batch_time, size)
+
     def _derived_tables(self, counts: ItemCounts) -> dict[str, DataFrame]:
         """New contents of further tables, given the counts of the newly accepted items."""
         return {}
