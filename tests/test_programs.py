@@ -1,20 +1,25 @@
 """The whole programs and the command line, on real text files."""
 
 import gzip
+import os
 from itertools import combinations
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 
 from tests import brute
-from tests.support import arrow_table, at, rows
+from tests.support import arrow_table, at, rows, settings
 from trisketch.cli import main
 from trisketch.functions.parsing import MalformedInput
 from trisketch.functions.sampling import draw_colorings
 from trisketch.jobs.sketch import run_sketch
 from trisketch.jobs.triangles import APPROXIMATE, EXACT, run_count, run_estimates
+from trisketch.operators.sketches import Sketches
 from trisketch.sources.edge_files import load_edge_files
-from trisketch.sources.streams import LINE_SCHEMA, open_lines
+from trisketch.sources.streams import BYTES_PER_TRIGGER, LINE_SCHEMA, open_lines
+from trisketch.sources.tables import read_sketch_spec
+from trisketch.streaming.threshold import FirstItems
 
 COMPLETE = list(combinations(range(12), 2))
 
@@ -95,12 +100,53 @@ def test_the_sketch_program_on_a_text_file(spark, tmp_path, output):
     assert rows(run.quarantine.select("line", "n_lines")) == [("x", 2)]
 
 
-def test_the_sketch_program_leaves_most_of_a_long_recording_unread(spark, tmp_path, output):
-    source = tmp_path / "recording.parquet"
+def test_the_sketch_program_leaves_most_of_a_long_recording_unread(spark, tmp_path, output, monkeypatch):
+    source, n_parsed, changes = tmp_path / "recording.parquet", [], FirstItems.changes
+    monkeypatch.setattr(FirstItems, "changes", lambda job, batch: n_parsed.append(batch.count()) or changes(job, batch))
     pq.write_table(arrow_table([(i, at(i * 37 % 100), "5") for i in range(1000)], LINE_SCHEMA), source)
     run = run_sketch(spark, 2, 4, 1, 10, 1, str(source), output, threshold=35)
     assert rows(run.batches) == [(at(second), 10) for second in range(4)]
-    assert spark.read.parquet(f"{output}/inbox/*").count() < 100
+    assert sum(n_parsed) < 100
+
+
+def test_a_recording_is_read_on_where_malformed_lines_fill_its_first_span(spark, tmp_path, output):
+    source = tmp_path / "recording.parquet"
+    # The letters are corrupted lines, made up for the test.
+    pq.write_table(arrow_table([(i, at(i // 4), "5" if i > 10 else "x") for i in range(40)], LINE_SCHEMA), source)
+    run = run_sketch(spark, 2, 4, 1, 10, 1, str(source), output, threshold=6)
+    assert rows(run.batches) == [(at(2), 1), (at(3), 4), (at(4), 4)] and run.quarantine.count() == 11
+
+
+@pytest.mark.parametrize("n_rows, grown_file", [(390, "more.parquet"), (400, "more.parquet"), (400, "first.parquet")])
+def test_a_recording_that_grows_after_a_crash_is_counted_once(spark, tmp_path, output, monkeypatch, n_rows, grown_file):
+    source, lines = tmp_path / "recording.parquet", [(i, at(i // 10), str(i + 1)) for i in range(n_rows)]
+    source.mkdir()
+    pq.write_table(arrow_table(lines[:50], LINE_SCHEMA), source / "first.parquet")
+    with monkeypatch.context() as patch, pytest.raises(RuntimeError, match="made-up crash"):
+        patch.setattr("trisketch.jobs.sketch.accuracy_report", Mock(side_effect=RuntimeError("made-up crash")))
+        run_sketch(spark, 2, 4, 1, 1000, 1, str(source), output, threshold=100)
+
+    pq.write_table(arrow_table(lines[0 if grown_file == "first.parquet" else 50 :], LINE_SCHEMA), source / grown_file)
+    run = run_sketch(spark, 2, 4, 1, 1000, 1, str(source), output, threshold=100)
+    assert rows(run.report.select("n_total", "n_distinct", "f2")) == [(100, 100, 0.01)]
+    assert rows(run.batches) == [(at(second), 10) for second in range(10)]
+
+
+@pytest.mark.parametrize("bytes_per_trigger", ["100", "1000000000"])
+def test_text_files_are_batches_by_age_and_name_at_any_trigger_size(spark, tmp_path, output, bytes_per_trigger):
+    folder, announced = tmp_path / "items", []
+    folder.mkdir()
+    for item in (5, 2, 7, 1, 9, 3, 8, 4, 6):
+        (folder / f"{item}.txt").write_text(f"{item}\n" * (100 + item))
+        os.utime(folder / f"{item}.txt", (1_700_000_000 - (item == 7),) * 2)
+
+    def announce(_, size):
+        announced.append((size, (tmp_path / "output" / "report").exists()))
+
+    with settings(spark, {BYTES_PER_TRIGGER: bytes_per_trigger}):
+        run = run_sketch(spark, 2, 64, 1, 10, 5, str(folder), output, threshold=150, on_batch=announce)
+    assert rows(run.top_items.select("item", "freq")) == [(1, 101), (7, 107)]
+    assert announced == [(107, False), (101, False)]
 
 
 @pytest.mark.parametrize(
@@ -126,9 +172,33 @@ def test_command_line(spark, graphs, tmp_path, output, small_archive, capsys):
     assert "|220.0 " in capsys.readouterr().out
     (tmp_path / "items.txt").write_text("4\n4\n")
     main(["sketch", "3", "10", "1", "100", "5", str(tmp_path / "items.txt")])
-    assert "f2_estimate   | 1.0" in capsys.readouterr().out
+    shown = capsys.readouterr().out
+    assert ": 2 items" in shown and "f2_estimate   | 1.0" in shown
     main(["query", "edge_count", small_archive, "--output", output])
-    assert rows(spark.read.parquet(output)) == [(pq.read_metadata(f"{small_archive}/graph_edges.parquet").num_rows,)]
+    n_edges = pq.read_metadata(f"{small_archive}/graph_edges.parquet").num_rows
+    assert rows(spark.read.parquet(f"{output}/result")) == [(n_edges,)]
     with pytest.raises(SystemExit):
         main(["estimate", "0", "1", str(graphs)])
     assert "n_colors must be an integer of at least 1" in capsys.readouterr().err
+
+
+def test_a_result_that_is_not_kept_is_shown_whole(spark, tmp_path, capsys):
+    (tmp_path / "items.txt").write_text("".join(f"{item}\n" for item in range(1, 201)))
+    main(["sketch", "1", "8191", "1", "200", "200", str(tmp_path / "items.txt")])
+    shown = capsys.readouterr().out
+    assert all(f"\n{item}\t{item}\t1\t1.0\n" in shown for item in range(1, 201))
+
+
+def test_a_query_keeps_its_sketch_with_the_coefficients(spark, small_archive, output):
+    main(["query", "count_sketch", small_archive, "--output", output])
+    stored = Sketches.read(spark, f"{output}/sketches")
+    assert stored.spec == read_sketch_spec(spark, small_archive, 100)
+    assert rows(stored.cells()) == rows(spark.read.parquet(f"{output}/result"))
+
+
+@pytest.mark.parametrize("name", ["link_prediction", "fake_vertex_scores"])
+def test_a_query_keeps_and_shows_the_quality_of_its_model(spark, small_archive, output, capsys, name):
+    main(["query", name, small_archive, "--output", output])
+    quality = spark.read.parquet(f"{output}/model-quality").first()
+    assert quality.n_rows == spark.read.parquet(f"{output}/result").where("held_out").count()
+    assert quality.auc > 0.5 and str(quality.auc) in capsys.readouterr().out

@@ -1,6 +1,8 @@
 """Stored tables: deliveries count once, in any order, and a failure leaves the previous state."""
 
+import shutil
 from dataclasses import replace
+from pathlib import Path
 
 import pytest
 from pyspark.errors import PySparkException
@@ -13,7 +15,7 @@ from trisketch.jobs.merges import EdgeTable, FrequencyTable, SketchHistory
 from trisketch.operators.frequencies import count_items
 from trisketch.operators.sketches import Sketches
 from trisketch.sources import store as store_module
-from trisketch.sources.store import Changes, SettingsMismatch, Table, TableStore
+from trisketch.sources.store import Changes, SettingsMismatch, Table, TableStore, unused_paths
 from trisketch.sources.tables import SCHEMAS
 
 SUMS = {"sums": Table("n bigint", lambda parts: parts.agg(F.sum("n").alias("n")))}
@@ -34,6 +36,19 @@ def test_a_long_run_compacts_and_clears_only_its_own_old_parts(spark, tmp_path,
     assert earlier_part.exists() and len(list((tmp_path / "data").iterdir())) <= 4
 
 
+def test_a_store_that_is_reopened_often_stays_bounded_without_its_unused_paths(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(store_module, "GRACE_COMMITS", 1)
+    for number in range(5):
+        store = TableStore(spark, str(tmp_path), SUMS)
+        add(spark, store, number)
+        earlier_reader = store.read("sums")
+        store.compact("sums")
+        for path in map(Path, unused_paths(spark, str(tmp_path))):
+            (shutil.rmtree if path.is_dir() else Path.unlink)(path)
+        assert rows(earlier_reader) == rows(store.read("sums")) == [(sum(range(number + 1)),)]
+        assert len(list((tmp_path / "data").iterdir())) <= 3
+
+
 def test_a_second_writer_cannot_overwrite_a_commit(spark, tmp_path):
     first, second = (TableStore(spark, str(tmp_path), SUMS) for _ in range(2))
     add(spark, first, 1)

@@ -1,19 +1,22 @@
-"""The command line: ``python -m trisketch {estimate,count,sketch,query} ...``."""
+"""The command line: ``python -m trisketch {estimate,count,sketch,query,unused} ...``."""
 
 import argparse
 import os
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.jobs.sketch import THRESHOLD, run_sketch
 from trisketch.jobs.triangles import TriangleRun, run_count, run_estimates
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import keeping_products, scratch_folder
 from trisketch.queries.catalog import catalog
+from trisketch.queries.structure import MODEL_QUALITY
 from trisketch.session import get_session, local_session
-from trisketch.sources.files import write_table
+from trisketch.sources.files import SharedPath, require_absent, write_table
+from trisketch.sources.store import unused_paths
 
-# The terminal shows this many rows of a table; the written tables are complete.
+# The terminal shows this many rows of a table that is kept, and all rows of one that is not.
 SHOWN_ROWS = 50
 
 
@@ -33,42 +36,64 @@ def _new_session(memory: str) -> SparkSession:
 
 
 def _estimate(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
-    _show_triangles(run_estimates(spark, args.colors, args.runs, args.path, output, **_graph_options(args)))
+    _show_triangles(run_estimates(spark, args.colors, args.runs, args.path, output, **_graph_options(args)), args)
 
 
 def _count(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
-    _show_triangles(run_count(spark, args.colors, args.runs, args.mode, args.path, output, **_graph_options(args)))
+    run = run_count(spark, args.colors, args.runs, args.mode, args.path, output, **_graph_options(args))
+    _show_triangles(run, args)
 
 
 def _sketch(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
     options = {"threshold": args.threshold, "seed": args.seed, "strict": args.strict, "follow": args.follow}
-    run = run_sketch(spark, args.depth, args.width, args.lo, args.hi, args.k, args.source, output, **options)
-    _show(run.batches.orderBy("batch_time"))
-    _show(run.top_items.orderBy("place"))
+    shape = args.depth, args.width, args.lo, args.hi, args.k
+    run = run_sketch(spark, *shape, args.source, output, on_batch=_show_batch, **options)
+    _show(run.top_items.orderBy("place"), args)
     run.report.show(truncate=False, vertical=True)
 
 
 def _query(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
-    _show(write_table(catalog()[args.name].run(spark, args.data_dir), output))
+    require_absent(spark, f"{output}/*")
+    with keeping_products(output):
+        _show(write_table(catalog()[args.name].run(spark, args.data_dir), f"{output}/result"), args)
+    if (quality := SharedPath(spark, output) / MODEL_QUALITY).exists():
+        print("On held-out labels:")
+        _show(spark.read.parquet(str(quality)), args)
+
+
+def _unused(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
+    for path in unused_paths(spark, args.folder):
+        print(path)
 
 
 def _graph_options(args: argparse.Namespace) -> dict:
     return {"seed": args.seed, "strict": args.strict, "dataset": args.dataset}
 
 
-def _show_triangles(run: TriangleRun) -> None:
-    _show(run.report.orderBy("dataset"))
+def _show_triangles(run: TriangleRun, args: argparse.Namespace) -> None:
+    _show(run.report.orderBy("dataset"), args)
     print(f"Loaded in {run.load_seconds:.2f} s, counted in {run.count_seconds:.2f} s")
 
 
-def _show(table: DataFrame) -> None:
-    table.show(SHOWN_ROWS, truncate=False)
+def _show_batch(batch_time: datetime, size: int) -> None:
+    print(f"Batch at {batch_time}: {size} items", flush=True)
+
+
+def _show(table: DataFrame, args: argparse.Namespace) -> None:
+    if args.output or table.limit(SHOWN_ROWS + 1).count() <= SHOWN_ROWS:
+        table.show(SHOWN_ROWS, truncate=False)
+        return
+    print(*table.columns, sep="\t")
+    for row in table.toLocalIterator():
+        print(*row, sep="\t")
 
 
 def _parser() -> argparse.ArgumentParser:
-    writing = argparse.ArgumentParser(add_help=False)
+    common = argparse.ArgumentParser(add_help=False)
+    common.add_argument("--memory", default="4g", help="heap size when not run by spark-submit (default: 4g)")
+
+    writing = argparse.ArgumentParser(add_help=False, parents=[common])
     writing.add_argument("--output", help="new folder for the results; without it they are only shown")
-    writing.add_argument("--memory", default="4g", help="heap size when not run by spark-submit (default: 4g)")
 
     parsing = argparse.ArgumentParser(add_help=False, parents=[writing])
     parsing.add_argument("--seed", type=int, default=0, help="seed of the hash functions (default: 0)")
@@ -107,4 +132,8 @@ def _parser() -> argparse.ArgumentParser:
     query.add_argument("name", choices=sorted(catalog()), metavar="name", help="one of: %(choices)s")
     query.add_argument("data_dir", help="folder with one <table>.parquet per table")
     query.set_defaults(command=_query)
+
+    unused = commands.add_parser("unused", parents=[common], help="list what a stored table no longer needs")
+    unused.add_argument("folder", help="folder of a stored table or of a streaming job's state")
+    unused.set_defaults(command=_unused, output=None)
     return parser

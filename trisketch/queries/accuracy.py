@@ -11,7 +11,7 @@ from trisketch.operators.frequencies import ItemCounts, bucket_values, count_in_
 from trisketch.operators.graph import degrees
 from trisketch.operators.sketch_studies import Setting
 from trisketch.operators.sketches import Sketches
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder
 from trisketch.queries.items import INTERVAL, PER_PORT
 from trisketch.queries.sketches import archived_counts
 from trisketch.queries.sql import (
@@ -88,7 +88,7 @@ def sketch_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     items = read_table(spark, data_dir, "stream_items")
     counts, sketches = _with_sketch(count_items(items, INTERVAL, PER_PORT), read_sketch_spec(spark, data_dir, 50))
-    report = write_table(accuracy.accuracy_report(counts, sketches, 30), scratch_folder(spark, "sketch-report"))
+    report = write_table(accuracy.accuracy_report(counts, sketches, 30), product_folder(spark, "sketch-report"))
     return report.drop("depth", "width", "lo", "hi", "k")
 
 

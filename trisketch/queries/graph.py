@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.operators import baskets, colors, graph, triangles
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder
 from trisketch.queries.sql import FIRST_COLORING, GRAPH, color
 from trisketch.sources.files import write_table
 from trisketch.sources.tables import read_colorings, read_table
@@ -130,7 +130,7 @@ def triangle_listing(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: v1, v2, v3.
     """
     listed = triangles.list_triangles(read_table(spark, data_dir, "graph_edges"))
-    return write_table(listed, scratch_folder(spark, "triangles"))
+    return write_table(listed, product_folder(spark, "triangles"))
 
 
 TRIANGLE_LISTING_SQL = f"WITH {GRAPH} SELECT v1, v2, v3 FROM triangles"

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from trisketch.jobs.merges import EdgeTable, FrequencyTable, SketchHistory
 from trisketch.operators.sketches import Sketches
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder
 from trisketch.queries.items import INTERVAL
 from trisketch.queries.sketches import archived_counts
 from trisketch.queries.sql import GRAPH, IN_RANGE, sketched
@@ -21,7 +21,7 @@ def edge_changes_merge(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: src, dst, changed_at.
     """
-    table = EdgeTable(spark, scratch_folder(spark, "edge-table"))
+    table = EdgeTable(spark, product_folder(spark, "edge-table"))
     table.load(read_table(spark, data_dir, "graph_edges"))
     deliveries = ordered_slices(read_table(spark, data_dir, "edge_changes"), "change_id", N_DELIVERIES)
     for number, changes in enumerate(deliveries):
@@ -46,7 +46,7 @@ def frequency_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: port, item, freq, first_seen, last_seen.
     """
-    table = FrequencyTable(spark, scratch_folder(spark, "frequency-table"))
+    table = FrequencyTable(spark, product_folder(spark, "frequency-table"))
     deliveries = ordered_slices(read_table(spark, data_dir, "stream_items"), "batch_time", N_DELIVERIES)
     for number, items in enumerate(deliveries):
         table.upsert(items, f"delivery {number}")
@@ -67,9 +67,9 @@ def sketch_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     spec, day = read_sketch_spec(spark, data_dir, 100), F.col("batch_date")
     counts = archived_counts(spark, data_dir, ["batch_date"])
-    daily = Sketches.build(counts, spec).write(scratch_folder(spark, "daily-sketches"))
+    daily = Sketches.build(counts, spec).write(product_folder(spark, "daily-sketches"))
     newest = daily.table.agg(F.max(day)).scalar()
-    history = SketchHistory(spark, scratch_folder(spark, "sketch-history"), spec, INTERVAL)
+    history = SketchHistory(spark, product_folder(spark, "sketch-history"), spec, INTERVAL)
     history.merge(daily.where(day < newest))
     history.merge(daily.where(day == newest))
     return history.running().cells(keep=["n_in_range"])

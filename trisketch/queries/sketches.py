@@ -10,7 +10,7 @@ from trisketch.functions.sketching import SketchSpec
 from trisketch.operators import sketch_algebra
 from trisketch.operators.frequencies import ItemCounts, count_in_interval, count_items
 from trisketch.operators.sketches import Sketches, item_coordinates
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder
 from trisketch.queries.items import INTERVAL, PER_PORT
 from trisketch.queries.sql import IN_RANGE, SIGN, bucket, sketched, sketched_per_port, sketched_together
 from trisketch.sources.tables import read_sketch_spec, read_table
@@ -47,7 +47,7 @@ def count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: port, row_id, bucket, counter.
     """
-    return _sketch_every_port(spark, data_dir, 100).write(scratch_folder(spark, "sketches")).cells()
+    return _sketch_every_port(spark, data_dir, 100).write(product_folder(spark, "sketches")).cells()
 
 
 COUNT_SKETCH_SQL = f"""
@@ -83,7 +83,7 @@ def wide_sketch_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: probe_id, item, est_freq.
     """
     sketch = Sketches.of_items(read_table(spark, data_dir, "stream_items"), SketchSpec.draw(9, 4096, prime=None))
-    return sketch.write(scratch_folder(spark, "wide-sketch")).estimate(read_table(spark, data_dir, "probe_items"))
+    return sketch.write(product_folder(spark, "wide-sketch")).estimate(read_table(spark, data_dir, "probe_items"))
 
 
 def f2_row_estimates(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -175,7 +175,7 @@ def sketch_sliding_f2(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     counts = archived_counts(spark, data_dir, ["port", "hour_start"])
     hourly = Sketches.build(counts, read_sketch_spec(spark, data_dir, 100))
-    stored = hourly.write(scratch_folder(spark, "hourly-sketches"))
+    stored = hourly.write(product_folder(spark, "hourly-sketches"))
     return sketch_algebra.sliding_sketches(stored, "hour_start", 6).f2(keep=["n_in_range"])
 
 

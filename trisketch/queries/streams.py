@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from trisketch.jobs.sketch import THRESHOLD, run_sketch
 from trisketch.operators.accuracy import top_k_estimates
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder, scratch_folder
 from trisketch.queries.accuracy import REPORT_COLUMNS
 from trisketch.queries.items import INTERVAL
 from trisketch.queries.sql import GRAPH, IN_RANGE, LINE_ITEMS, same_color, single_report, sketched, sketched_together
@@ -37,7 +37,7 @@ def item_stream_scan(spark: SparkSession, data_dir: str) -> DataFrame:
     All other lines are quarantined.
     Columns: line_id, batch_time, item.
     """
-    return ingest_items(stream_table(spark, data_dir, "stream_lines"), scratch_folder(spark, "items")).items
+    return ingest_items(stream_table(spark, data_dir, "stream_lines"), product_folder(spark, "items")).items
 
 
 ITEM_STREAM_SCAN_SQL = f"WITH {LINE_ITEMS} SELECT line_id, batch_time, item FROM line_items"
@@ -48,7 +48,7 @@ def stream_batch_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: batch_time, batch_size, n_total.
     """
-    return BatchLedger(spark, scratch_folder(spark, "ledger")).catch_up(_line_items(spark, data_dir)).result()
+    return BatchLedger(spark, product_folder(spark, "ledger")).catch_up(_line_items(spark, data_dir)).result()
 
 
 STREAM_BATCH_SIZES_SQL = f"WITH {LINE_ITEMS} SELECT batch_time, batch_size, n_total FROM batches"
@@ -59,7 +59,7 @@ def stream_frequencies(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: item, freq.
     """
-    job = RunningFrequencies(spark, scratch_folder(spark, "frequencies"), INTERVAL)
+    job = RunningFrequencies(spark, product_folder(spark, "frequencies"), INTERVAL)
     return job.catch_up(_line_items(spark, data_dir)).result()
 
 
@@ -72,7 +72,7 @@ def stream_count_sketch(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: row_id, bucket, counter.
     """
-    job = RunningSketch(spark, scratch_folder(spark, "sketch"), read_sketch_spec(spark, data_dir, 100), INTERVAL)
+    job = RunningSketch(spark, product_folder(spark, "sketch"), read_sketch_spec(spark, data_dir, 100), INTERVAL)
     return job.catch_up(_line_items(spark, data_dir)).result().cells()
 
 
@@ -87,7 +87,7 @@ def stream_f2_trace(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: batch_time, n_in_range, n_distinct, f2, f2_estimate.
     """
-    job = SecondMomentTrace(spark, scratch_folder(spark, "trace"), read_sketch_spec(spark, data_dir, 100), INTERVAL)
+    job = SecondMomentTrace(spark, product_folder(spark, "trace"), read_sketch_spec(spark, data_dir, 100), INTERVAL)
     return job.catch_up(_line_items(spark, data_dir)).result()
 
 
@@ -107,7 +107,7 @@ def stream_first_n(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: threshold, n_batches, last_batch_time, n_total, n_in_range, n_distinct, f2.
     """
     recording = read_table(spark, data_dir, "stream_lines")
-    job = FirstItems(spark, scratch_folder(spark, "first-items"), INTERVAL, (recording.count() + 1) // 2)
+    job = FirstItems(spark, product_folder(spark, "first-items"), INTERVAL, (recording.count() + 1) // 2)
     for lines in replay(recording, 3, scratch_folder(spark, "inbox")):
         if job.run(lines):
             break
@@ -134,7 +134,7 @@ def stream_sketch_job(spark: SparkSession, data_dir: str) -> DataFrame:
     Columns: n_total, n_in_range, n_distinct, avg_rel_error, f2, f2_estimate.
     """
     spec = read_sketch_spec(spark, data_dir, 100)
-    source, output = table_path(data_dir, "stream_lines"), scratch_folder(spark, "sketch-program")
+    source, output = table_path(data_dir, "stream_lines"), product_folder(spark, "sketch-program")
     run = run_sketch(spark, spec.depth, spec.width, INTERVAL.lo, INTERVAL.hi, 10, source, output, spec=spec)
     return run.report.select(*REPORT_COLUMNS)
 
@@ -150,7 +150,7 @@ def stream_sketch_restart(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: item, freq, est_freq, n_total.
     """
-    spec, folder = read_sketch_spec(spark, data_dir, 100), scratch_folder(spark, "restarted-sketch")
+    spec, folder = read_sketch_spec(spark, data_dir, 100), product_folder(spark, "restarted-sketch")
     recording = read_table(spark, data_dir, "stream_lines")
     n_deliveries = max(count_deliveries(recording, THRESHOLD // 2), 2)
     # Each object knows only what the one before it left in the folder.
@@ -174,7 +174,7 @@ def stream_hourly_top_items(spark: SparkSession, data_dir: str) -> DataFrame:
     A row counts in its own hour however late it comes.
     Columns: port, hour_start, item, freq, freq_rank.
     """
-    job = HourlyTopItems(spark, scratch_folder(spark, "hourly-top"), INTERVAL, 10)
+    job = HourlyTopItems(spark, product_folder(spark, "hourly-top"), INTERVAL, 10)
     return job.catch_up(stream_table(spark, data_dir, "stream_items")).result()
 
 
@@ -190,7 +190,7 @@ def stream_heavy_hitters(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: item, est_freq.
     """
-    job = HeavyHitters(spark, scratch_folder(spark, "heavy-hitters"), capacity=2000)
+    job = HeavyHitters(spark, product_folder(spark, "heavy-hitters"), capacity=2000)
     return job.catch_up(stream_table(spark, data_dir, "stream_items")).result(Fraction(1, 200))
 
 
@@ -199,7 +199,7 @@ def stream_distinct_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: port, n_items, est_distinct.
     """
-    job = DistinctCounts(spark, scratch_folder(spark, "distinct-counts"))
+    job = DistinctCounts(spark, product_folder(spark, "distinct-counts"))
     return job.catch_up(stream_table(spark, data_dir, "stream_items")).result()
 
 
@@ -208,7 +208,7 @@ def stream_triangle_estimate(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: run_id, kept_edges, estimate.
     """
-    job = RunningTriangleEstimate(spark, scratch_folder(spark, "estimates"), read_colorings(spark, data_dir, 8))
+    job = RunningTriangleEstimate(spark, product_folder(spark, "estimates"), read_colorings(spark, data_dir, 8))
     return job.catch_up(stream_table(spark, data_dir, "graph_edges")).result()
 
 
@@ -225,7 +225,7 @@ def stream_triangle_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: change_date, n_edges, triangles.
     """
-    job = DailyTriangleCounts(spark, scratch_folder(spark, "daily-counts"), read_table(spark, data_dir, "graph_edges"))
+    job = DailyTriangleCounts(spark, product_folder(spark, "daily-counts"), read_table(spark, data_dir, "graph_edges"))
     return job.catch_up(stream_table(spark, data_dir, "edge_changes")).result()
 
 

@@ -1,16 +1,15 @@
 """What the triangles of ``graph_edges`` say about its vertices, edges and communities."""
 
-import logging
-
 from pyspark.sql import DataFrame, SparkSession
 
 from trisketch.operators import clustering, cores, learning, neighbors, truss
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder
 from trisketch.queries.sql import GRAPH
 from trisketch.sources.files import write_table
 from trisketch.sources.tables import read_table
 
-_log = logging.getLogger(__name__)
+# The table in which a query stores how well its model does on held-out labels.
+MODEL_QUALITY = "model-quality"
 
 
 def graph_profile(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -133,29 +132,24 @@ def triangle_communities(spark: SparkSession, data_dir: str) -> DataFrame:
 def link_prediction(spark: SparkSession, data_dir: str) -> DataFrame:
     """The learned probability that each suggested pair of ``vertex_pairs`` is accepted.
 
-    A fifth of the labels is held out, and the model's quality on them is written and logged.
+    A fifth of the labels is held out, and the model's quality on them is stored as ``MODEL_QUALITY``.
     Columns: pair_id, held_out, score.
     """
     scoring = learning.score_pairs(
         read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "vertex_pairs"), "linked"
     )
-    _report_quality(scoring, "link-prediction")
+    write_table(scoring.quality, product_folder(spark, MODEL_QUALITY))
     return scoring.scores.select("pair_id", "held_out", "score")
 
 
 def fake_vertex_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The probability, learned from ``vertex_labels``, that each account is fake.
 
-    A fifth of the labels is held out, and the model's quality on them is written and logged.
+    A fifth of the labels is held out, and the model's quality on them is stored as ``MODEL_QUALITY``.
     Columns: vertex, held_out, score.
     """
     scoring = learning.score_vertices(
         read_table(spark, data_dir, "graph_edges"), read_table(spark, data_dir, "vertex_labels"), "is_fake"
     )
-    _report_quality(scoring, "fake-vertices")
+    write_table(scoring.quality, product_folder(spark, MODEL_QUALITY))
     return scoring.scores.select("vertex", "held_out", "score")
-
-
-def _report_quality(scoring: learning.Scoring, model: str) -> None:
-    path = scratch_folder(scoring.quality.sparkSession, f"{model}-quality")
-    _log.info("%s on held-out labels: %s, written to %s", model, write_table(scoring.quality, path).first(), path)

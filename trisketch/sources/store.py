@@ -70,6 +70,26 @@ class Changes:
     notes: Mapping[str, Any] = field(default_factory=dict)
 
 
+def unused_paths(spark: SparkSession, folder: str) -> list[str]:
+    """The parts and manifests of a store that are past their grace period, parts first.
+
+    A run removes only what it wrote itself, so what later runs supersede is left to the owner of the
+    folder. Parts of a delivery that is still being written are never listed.
+    """
+    root = SharedPath(spark, folder)
+    manifests = [root / "manifests" / name for name in (root / "manifests" / "*.json").matches()]
+    oldest_readable = int(manifests[-1].name.removesuffix(".json")) - GRACE_COMMITS if manifests else 0
+    expired = [path for path in manifests if int(path.name.removesuffix(".json")) < oldest_readable]
+
+    def parts_of(paths: list[SharedPath]) -> set[str]:
+        states = (json.loads(path.read_text()) for path in paths)
+        return {part for state in states for layout in state["tables"].values() for part in layout["parts"]}
+
+    superseded = parts_of(expired) - parts_of(manifests[len(expired) :])
+    parts = (root / "data" / name for name in (root / "data" / "*").matches() if name in superseded)
+    return [str(path) for path in (*parts, *expired)]
+
+
 class TableStore:
     """Tables in one folder that change together. Opening it with other ``settings`` is refused."""
 
@@ -81,6 +101,7 @@ class TableStore:
         root = SharedPath(spark, folder)
         self._data, self._manifests = root / "data", root / "manifests"
         self._own_parts: dict[str, OwnPath] = {}
+        self._own_manifest: list[OwnPath] = []
         self._retired: deque[list[OwnPath]] = deque()
         self._state = {"version": 0, "settings": settings or {}, "applied": {}, "tables": {}, "notes": {}}
         if latest := (self._manifests / "*.json").last_match():
@@ -106,9 +127,13 @@ class TableStore:
 
     def read(self, name: str) -> DataFrame:
         """The table as of the last commit; empty before the first."""
-        rows = self._read_parts(name, self._parts(name))
+        rows = self.read_uncombined(name)
         return self._tables[name].combine(rows) if len(self._parts(name)) > 1 else rows
 
+    def read_uncombined(self, name: str) -> DataFrame:
+        """The rows of all parts as they are stored, for readers that pick a few before combining them."""
+        return self._read_parts(name, self._parts(name))
+
     def commit(self, changes: Changes, source: str, sequence: int = 0) -> bool:
         """Apply a delivery, whose rows must be combined among themselves. False if it was applied before."""
         if self.has(source, sequence):
@@ -133,9 +158,9 @@ class TableStore:
         state = {**self._state, "version": self.version + 1}
         for key, update in (("applied", applied), ("tables", layouts), ("notes", changes.notes)):
             state[key] = {**state[key], **update}
-        manifest = self._publish(state)
+        superseded, self._own_manifest = self._own_manifest, [self._publish(state)]
         self._state = state
-        self._retire([manifest, *(self._own_parts.pop(part) for part in replaced & self._own_parts.keys())])
+        self._retire([*superseded, *(self._own_parts.pop(part) for part in replaced & self._own_parts.keys())])
 
     def _plan_append(self, name: str, rows: DataFrame) -> tuple[DataFrame, dict[str, Any]]:
         """The rows of the new part, and the layout without it. Parts merge as digits carry in a counter."""
