@@ -5,6 +5,7 @@ import pytest
 
 from tests.archives import write_awkward_archive, write_empty_archive
 from tests.support import AS_IF_HUGE, settings
+from trisketch.plans import scratch
 from trisketch.session import local_session
 
 
@@ -26,14 +27,34 @@ def as_if_huge(spark):
         yield
 
 
+@pytest.fixture
+def rows_written(monkeypatch) -> list[int]:
+    """The row counts of the intermediate tables that are written during the test."""
+    counts, describe = [], scratch.ScratchTable
+
+    def recorded(*fields):
+        table = describe(*fields)
+        counts.append(table.n_rows)
+        return table
+
+    monkeypatch.setattr(scratch, "ScratchTable", recorded)
+    return counts
+
+
+def sample_archive(name: str) -> str:
+    if not os.environ.get("TEST_DATA_DIR"):
+        pytest.fail(f"set TEST_DATA_DIR to the folder that holds the sample archive {name}", pytrace=False)
+    return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+
+
 @pytest.fixture(scope="session")
 def small_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.001")
+    return sample_archive("sf0.001")
 
 
 @pytest.fixture(scope="session")
 def medium_archive() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"]) / "sf0.01")
+    return sample_archive("sf0.01")
 
 
 @pytest.fixture(scope="session")

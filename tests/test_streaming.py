@@ -128,6 +128,19 @@ def test_daily_triangle_counts_are_corrected_by_late_changes(spark, feed, check,
     check(job.result(), queries.STREAM_TRIANGLE_COUNTS_SQL)
 
 
+def test_one_change_writes_no_more_rows_after_the_history_has_grown(spark, tmp_path, either_plan, rows_written):
+    inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS["edge_changes"])
+    job = DailyTriangleCounts(spark, str(tmp_path / "job"), frame(spark, [(1, 2), (2, 3), (11, 12), (12, 13)]))
+    costs = []
+    for others, closing in ((range(100, 200), (1, 3)), (range(200, 1100), (11, 13))):
+        job.catch_up(inbox.deliver([(number, at(), number, number + 1, True) for number in others]))
+        rows_written.clear()
+        job.catch_up(inbox.deliver([(closing[0], at(), *closing, True)]))
+        costs.append(sum(rows_written))
+    assert 0 < costs[1] <= costs[0] < 50
+    assert rows(job.result()) == [(at().date(), 1006, 2)]
+
+
 def test_ingestion_resumes_and_accounts_for_every_line(spark, tmp_path, check, awkward_archive):
     lines, inbox = archived(awkward_archive, "stream_lines"), Inbox(spark, tmp_path / "inbox", LINE_SCHEMA)
     ingest_items(inbox.deliver(lines[:400]), str(tmp_path / "table"))

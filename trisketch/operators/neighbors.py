@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from trisketch.operators.graph import ENDS, arcs, edge_rows, ordered_ends, simple_edges
 from trisketch.operators.triangles import sorted_corners
-from trisketch.plans.joins import fits_broadcast, hot_keys_of, inner_join, lookup, matching_rows, stack
+from trisketch.plans.joins import hot_keys_of, inner_join, lookup, matching_rows, stack
 from trisketch.plans.scratch import materialize
 
 
 class PairNeighborhoods:
     """The part of a graph around some pairs of vertices.
 
-    The graph is scanned once. If the pairs are few, only their own edges are shuffled, so a small
-    delivery of new edges does not pay for a search of the whole graph. Each distinct pair is
-    handled once, as ``src < dst``; pairs with a null or with equal ends are left out.
+    Only the edges at the pairs' own ends are kept, so a small delivery of new edges does not pay for a
+    search of the whole graph. Each distinct pair is handled once, as ``src < dst``; pairs with a null
+    or with equal ends are left out.
     """
 
     def __init__(self, edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()):
@@ -24,13 +24,11 @@ class PairNeighborhoods:
         vertex = ["vertex", *by]
         distinct = materialize(simple_edges(pairs, by))
         ends = distinct.derive(arcs(distinct.frame, by), growth=2)
-        around = arcs(edge_rows(edges, by), by)
-        if fits_broadcast(ends):
-            around = matching_rows(around, ends.select(*vertex), vertex)
+        wanted = ends.derive(ends.frame.select(*vertex).distinct())
+        around = lookup(arcs(edge_rows(edges, by), by), wanted, vertex, "left_semi")
         self._arcs = materialize(around.select(*by, "vertex", "neighbor").distinct())
 
-        # There is at most one degree per arc, and at most one per end where the arcs were narrowed.
-        degrees = (ends if fits_broadcast(ends) else self._arcs).derive(self._arcs.frame.groupBy(*vertex).count())
+        degrees = wanted.derive(self._arcs.frame.groupBy(*vertex).count())
         ranked, hot = distinct.frame, hot_keys_of(ends.frame, vertex)
         for end in ENDS:
             ranked = lookup(ranked, degrees.renamed(end, *by, f"{end}_degree"), [end, *by], hot=hot)

@@ -5,10 +5,10 @@ each hot key is salted: its rows are dealt into slices and their partners copied
 Salts are hashes of the rows, never random, so a retried task sends every row to the same place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.plans.scratch import Sized, materialize
@@ -22,6 +22,7 @@ _DEFAULTS = {BROADCAST_BYTES: 64 * 2**20, ROWS_PER_KEY: 25_000}
 MAX_HOT_KEYS = 100_000
 MAX_SLICES = 20_000
 _WITNESSES_PER_HOT_KEY = 100
+_MAX_PRUNING_KEYS = 2000
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -69,7 +70,8 @@ def witnesses(rows: DataFrame, one_in: int) -> DataFrame:
 
 
 def with_slice_count(rows: DataFrame, on: Sequence[str], hot: DataFrame, name: str) -> DataFrame:
-    """Add the number of slices of each row's key; 1 unless the key is hot."""
+    """Add the number of slices of each row's key; 1 unless it is hot. ``hot`` may have just the leading columns."""
+    on = on[: len(hot.columns) - 1]
     slices = F.least(F.ceil(F.col(name) / rows_per_key(rows.sparkSession)), F.lit(MAX_SLICES))
     counts = hot.toDF(*on, name).withColumn(name, slices.cast("int"))
     return rows.join(F.broadcast(counts), list(on), "left").withColumn(name, F.coalesce(name, F.lit(1)))
@@ -107,6 +109,15 @@ def matching_rows(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
     return rows.join(wanted, list(on), "left_semi")
 
 
+def pruning_filter(keys: DataFrame) -> Callable[[str], Column]:
+    """A condition that lets a scan sorted by the named column skip the pages without any of ``keys``.
+
+    ``keys`` has one column. If they are many, nearly every page is needed and the condition is just true.
+    """
+    values = [key for (key,) in keys.take(_MAX_PRUNING_KEYS + 1)]
+    return lambda name: F.col(name).isin(values) if len(values) <= _MAX_PRUNING_KEYS else F.lit(True)
+
+
 def inner_join(rows: DataFrame | Sized, table: Sized, on: Sequence[str], unique_keys: bool = False) -> DataFrame:
     """Join two sides of which either may be the small one and both may have hot keys.
 
@@ -131,13 +142,15 @@ def with_group_row(
 ) -> DataFrame:
     """Give every row the columns of its group's single row in ``per_group``.
 
-    Without groups that row travels as a scalar subquery and ``rows`` is not shuffled at all.
+    Without groups that row travels as a scalar subquery and ``rows`` is not shuffled at all. Nor are
+    groups of unknown size, if ``per_group`` is measured as small.
     """
     if not by:
         values = per_group.select(F.struct(*per_group.columns)).scalar()
         return rows.withColumn("_group", values).select(*rows.columns, "_group.*")
-    hot = None if fits_one_task(rows.sparkSession, max_group_rows) else hot_keys_of(rows, by)
-    return salted_join(rows, per_group, by, hot)
+    if fits_one_task(rows.sparkSession, max_group_rows):
+        return salted_join(rows, per_group, by, None)
+    return lookup(rows, materialize(per_group), by, "inner")
 
 
 def stack(*tables: DataFrame) -> DataFrame:

@@ -2,6 +2,8 @@
 
 A triangle can appear or vanish only where an edge did, so a micro-batch searches the neighbourhoods
 of its own edges and adjusts the stored figures. The whole graph is counted only at the start.
+
+Edges are stored twice, sorted by either end, so that a small micro-batch reads only a few pages.
 """
 
 from collections.abc import Sequence
@@ -14,12 +16,12 @@ from trisketch.functions.columns import rows_of, total
 from trisketch.functions.sampling import Coloring
 from trisketch.operators.changes import last_changes, proper_changes
 from trisketch.operators.estimators import sample_rows, scaled
-from trisketch.operators.graph import ENDS, simple_edges
+from trisketch.operators.graph import ENDS, endpoints, simple_edges
 from trisketch.operators.neighbors import PairNeighborhoods
 from trisketch.operators.triangles import CORNERS, SIDES, count_triangles, triangle_sides
-from trisketch.plans.joins import hot_keys_of, lookup, matching_rows, stack
+from trisketch.plans.joins import hot_keys_of, lookup, matching_rows, pruning_filter, stack
 from trisketch.plans.scratch import ScratchTable, materialize, scratch_scope
-from trisketch.sources.store import Changes, Table
+from trisketch.sources.store import Changes, Table, TableStore
 from trisketch.streaming.base import StoredStream
 
 # Day numbers before and after every date.
@@ -33,6 +35,7 @@ class RunningTriangleEstimate(StoredStream):
 
     tables = {
         "edges": Table("sample int, src bigint, dst bigint"),
+        "edges_by_dst": Table("sample int, src bigint, dst bigint"),
         "counts": Table("sample int, kept_edges bigint, triangles bigint"),
     }
 
@@ -49,7 +52,7 @@ class RunningTriangleEstimate(StoredStream):
         if self.store.is_blank("edges"):
             gained = count_triangles(new.frame, by)
         else:
-            stored = self.store.read("edges")
+            stored = _edges_near(self.store, "edges", new.frame)
             new = materialize(new.frame.join(matching_rows(stored, new, key), key, "left_anti"))
             around = PairNeighborhoods(stored.unionByName(new.frame), new.frame, by)
             gained = around.triangles().select(*by, F.lit(1).alias("triangles"))
@@ -58,7 +61,7 @@ class RunningTriangleEstimate(StoredStream):
             .groupBy(*by)
             .agg(total("kept_edges").alias("kept_edges"), total("triangles").alias("triangles"))
         )
-        return Changes(append={"edges": new.frame}, replace={"counts": counts})
+        return Changes(append=_sorted_copies("edges", new.frame), replace={"counts": counts})
 
     def result(self) -> DataFrame:
         """``run_id, kept_edges, estimate`` for every colouring."""
@@ -86,6 +89,7 @@ class DailyTriangleCounts(StoredStream):
 
     tables = {
         "graph": Table("src bigint, dst bigint"),
+        "graph_by_dst": Table("src bigint, dst bigint"),
         # An edge's last change on each day. Being in the starting graph counts as the earliest addition.
         "history": Table(
             "src bigint, dst bigint, day int, changed_at timestamp_ntz, change_id bigint, is_add boolean",
@@ -98,31 +102,31 @@ class DailyTriangleCounts(StoredStream):
         """``graph`` is the edge table before any change. It is read only when ``folder`` is new."""
         super().__init__(spark, folder)
         if self.store.is_blank("graph"):
-            self.store.commit(Changes(replace={"graph": simple_edges(graph)}), "graph")
-        if self.store.is_blank("daily"):
             with scratch_scope():
-                edges = self.store.read("graph")
-                start = count_triangles(edges).select(
+                edges = materialize(simple_edges(graph))
+                start = count_triangles(edges.frame).select(
                     F.lit(_ALWAYS_BEFORE).alias("day"),
-                    edges.select(F.count("*")).scalar().alias("edge_gain"),
+                    F.lit(edges.n_rows).alias("edge_gain"),
                     F.col("triangles").alias("triangle_gain"),
                 )
-                self.store.commit(Changes(replace={"daily": self._daily_with(start)}), "first count")
+                tables = {**_sorted_copies("graph", edges.frame), "daily": self._daily_with(start)}
+                self.store.commit(Changes(replace=tables), "graph")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
         return stream.withColumn("day", F.unix_date(F.col("changed_at").cast("date")))
 
     def changes(self, batch: DataFrame) -> Changes:
-        graph, history = self.store.read("graph"), self.store.read("history")
         arrived = materialize(last_changes(proper_changes(batch), ["day"]))
         touched = arrived.derive(arrived.frame.select(*ENDS).distinct())
+        graph, history = _edges_near(self.store, "graph", arrived.frame), self.store.read_uncombined("history")
         initial = matching_rows(graph, touched, ENDS).withColumns({"day": F.lit(_ALWAYS_BEFORE), "is_add": F.lit(True)})
         news = materialize(stack(arrived.frame, initial)).frame
 
-        known = history.unionByName(news)
-        spans = _spans(history.unionByName(news.where(F.col("day") == _ALWAYS_BEFORE)), known)
-        ever_present = graph.unionByName(known.where("is_add").select(*ENDS))
+        ever_present = graph.unionByName(history.unionByName(news).where("is_add").select(*ENDS))
         triangles = materialize(PairNeighborhoods(ever_present, touched.frame).triangles()).frame
+        involved = materialize(touched.frame.union(triangle_sides(triangles)).distinct())
+        earlier = matching_rows(history, involved, ENDS)
+        spans = _spans(earlier.unionByName(news.where(F.col("day") == _ALWAYS_BEFORE)), earlier.unionByName(news))
         edge_spans = matching_rows(spans.frame, touched, ENDS).select(F.inline("spans"))
         triangle_spans = _triangle_spans(triangles, spans)
         gains = stack(batch.select("day"), _gains(edge_spans, "edge_gain"), _gains(triangle_spans, "triangle_gain"))
@@ -144,6 +148,17 @@ class DailyTriangleCounts(StoredStream):
         )
 
 
+def _sorted_copies(name: str, edges: DataFrame) -> dict[str, DataFrame]:
+    return {name: edges.orderBy("src"), f"{name}_by_dst": edges.orderBy("dst")}
+
+
+def _edges_near(store: TableStore, name: str, pairs: DataFrame) -> DataFrame:
+    """Stored edges, once each, among them all that share an end with ``pairs``."""
+    is_near = pruning_filter(endpoints(pairs))
+    by_dst = store.read(f"{name}_by_dst").where(is_near("dst") & ~is_near("src"))
+    return store.read(name).where(is_near("src")).union(by_dst)
+
+
 def _spans(before: DataFrame, after: DataFrame) -> ScratchTable:
     """``src, dst, spans``: the days ``since <= day < until`` on which an edge is present, under both histories."""
     histories = before.withColumn("sign", F.lit(_BEFORE)).unionByName(after.withColumn("sign", F.lit(_AFTER)))
