@@ -2,7 +2,7 @@
 
 from dataclasses import dataclass
 from itertools import combinations
-from math import isqrt
+from math import ceil, isqrt
 
 import pytest
 from hypothesis import given, settings
@@ -14,7 +14,7 @@ from tests.support import MAX, MIN, frame, rows
 from trisketch.functions.hashing import ModularHash
 from trisketch.functions.sampling import Coloring, EdgeSplit, colorings_from, draw_colorings
 from trisketch.operators import colors, estimators
-from trisketch.operators.graph import simple_edges
+from trisketch.operators.graph import adjacency_chunks, simple_edges
 from trisketch.operators.triangles import count_triangles, list_triangles, triangle_fans
 from trisketch.plans.joins import ROWS_PER_KEY
 from trisketch.sources.tables import read_table
@@ -73,6 +73,31 @@ def test_a_hub_with_the_lowest_id_gathers_no_list(spark, either_plan):
     assert lowest > 0 and longest <= isqrt(2 * len(edges)) and total == 9000
 
 
+def test_a_dense_core_is_searched_by_block(spark, either_plan, monkeypatch):
+    monkeypatch.setattr("trisketch.operators.triangles.DENSE_DEGREE", 64)
+    core = [(u, v) for u, v in combinations(range(1000, 1130), 2) if u * v % 7]
+    edges = [*core, *brute.awkward_graph(), *((u, 1000 + 3 * u + step) for u in range(20) for step in (0, 1, 2))]
+    expected, split = sorted(brute.triangles(edges)), EdgeSplit(2)
+    assert rows(list_triangles(frame(spark, edges))) == expected
+    halves = rows(estimators.sample_edges(frame(spark, edges), split))
+    inside = sum(len(brute.triangles([row[1:] for row in halves if row[0] == half])) for half in (0, 1))
+    estimates = estimators.sample_estimates(frame(spark, edges), [split, *draw_colorings(1, 1)])
+    assert rows(estimates) == [([4 * inside, len(expected)],)]
+
+
+def test_neighbour_chunks_ignore_repeats_and_stay_bounded_for_any_number_of_hubs(spark, either_plan, monkeypatch):
+    monkeypatch.setattr("trisketch.plans.joins.MAX_HOT_KEYS", 2)
+    monkeypatch.setattr("trisketch.plans.joins.MAX_SLICES", 2)
+    edges = [(-hub, leaf) for hub, size in enumerate((50, 51, 100, 170, 260), 1) for leaf in range(size)]
+    expected = [
+        (vertex, start // 50, ceil(len(around) / 50), sorted(around)[start : start + 50])
+        for vertex, around in brute.neighbors(edges).items()
+        for start in range(0, len(around), 50)
+    ]
+    for table in (edges, [edge[::-1] for edge in edges] * 20 + edges):
+        assert rows(adjacency_chunks(frame(spark, table), 50)) == sorted(expected)
+
+
 def test_colouring_of_a_complete_graph(spark):
     graph = frame(spark, COMPLETE)
     assert rows(estimators.subset_counts(graph, PARITY)) == [(0, 3, 1, 8), (1, 3, 1, 8)]

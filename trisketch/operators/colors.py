@@ -45,8 +45,13 @@ def triplet_triangles(edges: DataFrame, coloring: Coloring, by: Sequence[str] =
 
 
 def count_by_triplets(edges: DataFrame, coloring: Coloring, by: Sequence[str] = ()) -> DataFrame:
-    """``triangles``: the sum over all triplets, which is the exact count under any colouring."""
-    return triplet_triangles(edges, coloring, by).groupBy(*by).agg(total("triangles").alias("triangles"))
+    """``triangles``: the sum over all triplets, which is the exact count under any colouring.
+
+    The triplets that differ only in their third colour are summed at once, so no triangle is listed.
+    """
+    colors = (coloring.color(corner).alias(corner) for corner in ("first", "second"))
+    per_pair = triangle_fans(edges, by).groupBy(*by, *colors).agg(F.sum(F.size("thirds")).alias("triangles"))
+    return per_pair.groupBy(*by).agg(total("triangles").alias("triangles"))
 
 
 def triplet_loads(edges: DataFrame, vertex_hash: Hash, sizes: Sequence[int]) -> DataFrame:

@@ -1,7 +1,7 @@
 """Triangle estimates: count exactly inside the subsets of a sample, then scale up.
 
-A subset is a grouping column of the ordinary triangle search, not a task. All subsets of all runs
-are therefore searched in one plan, each spread over the whole cluster.
+A run is a grouping column of the ordinary triangle search, and a subset is never a task. All subsets
+of all runs are therefore searched in one plan, each spread over the whole cluster.
 """
 
 from collections.abc import Sequence
@@ -14,7 +14,7 @@ from trisketch.functions.columns import array_median, rows_of, total
 from trisketch.functions.sampling import Coloring, EdgeSampler
 from trisketch.operators.clustering import corner_credits
 from trisketch.operators.graph import ENDS, edge_rows, endpoints
-from trisketch.operators.triangles import OrderedGraph, triangle_fans
+from trisketch.operators.triangles import OrderedGraph, with_subsets
 from trisketch.plans.joins import stack
 
 
@@ -46,10 +46,10 @@ def sample_estimates(edges: DataFrame, samplers: Sequence[EdgeSampler], by: Sequ
 
     There is one row for the whole graph, or one per group in which some sample has a triangle.
     """
-    fans = triangle_fans(sample_rows(edges, samplers, by), [*by, "sample", "subset"])
+    require_positive(n_runs=len(samplers))
+    fans, sample = OrderedGraph(edges, by, samplers).fans(), F.col("sample") if len(samplers) > 1 else F.lit(0)
     estimates = (
-        scaled(total(F.when(F.col("sample") == index, F.size("thirds"))), sampler)
-        for index, sampler in enumerate(samplers)
+        scaled(total(F.when(sample == index, F.size("thirds"))), sampler) for index, sampler in enumerate(samplers)
     )
     return fans.groupBy(*by).agg(F.array(*estimates).alias("estimates"))
 
@@ -76,9 +76,10 @@ def run_estimates(edges: DataFrame, colorings: Sequence[Coloring], by: Sequence[
 
 def vertex_estimates(edges: DataFrame, samplers: Sequence[EdgeSampler]) -> DataFrame:
     """``vertex, hits, estimate``: its sampled triangles over all runs, and their scaled mean."""
+    require_positive(n_runs=len(samplers))
     if len({sampler.n_subsets for sampler in samplers}) > 1:
         raise ValueError("all runs must have the same number of subsets")
-    credits = corner_credits(triangle_fans(sample_rows(edges, samplers), ["sample", "subset"]))
+    credits = corner_credits(OrderedGraph(edges, samplers=samplers).fans())
     return (
         stack(credits, endpoints(edge_rows(edges)))
         .groupBy("vertex")
@@ -95,9 +96,4 @@ def scaled(triangles: Column, sampler: EdgeSampler) -> Column:
 def sample_rows(edges: DataFrame, samplers: Sequence[EdgeSampler], by: Sequence[str] = ()) -> DataFrame:
     """``sample, subset, src, dst``, where ``sample`` is the sampler's index. Repeats remain."""
     require_positive(n_runs=len(samplers))
-    subsets = F.array(*(sampler.subset(*ENDS) for sampler in samplers))
-    return (
-        edge_rows(edges, by)
-        .select("*", F.posexplode(subsets).alias("sample", "subset"))
-        .where("subset IS NOT NULL")
-    )
+    return with_subsets(edge_rows(edges, by), samplers)

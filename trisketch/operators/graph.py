@@ -8,8 +8,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from trisketch.arguments import require_positive
 from trisketch.functions.columns import all_present
-from trisketch.plans.joins import hot_keys_of, with_slice_count
+from trisketch.plans.joins import hot_keys, hot_keys_of, lookup, rows_per_key, with_slice_count
+from trisketch.plans.scratch import materialize
+from trisketch.plans.windows import with_positions
 
 ENDS = ("src", "dst")
 
@@ -66,18 +69,24 @@ def degrees(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return endpoint_counts(simple_edges(edges, by), by)
 
 
-def adjacency_chunks(edges: DataFrame) -> DataFrame:
+def adjacency_chunks(edges: DataFrame, chunk_size: int | None = None) -> DataFrame:
     """``vertex, chunk, n_chunks, neighbors``: neighbour sets in rows of bounded size.
 
-    Most vertices have one chunk. A hub's neighbours are dealt by hash into ``n_chunks`` disjoint
-    sorted arrays, each built by a task of its own; an empty chunk has no row.
+    A vertex's different neighbours, in ascending order, are cut into ``n_chunks`` arrays. All but the
+    last have exactly ``chunk_size`` of them, however many hubs there are and however often edges repeat.
+    The size defaults to the session's rows per key.
     """
-    directed = arcs(edge_rows(edges))
-    return (
-        with_slice_count(directed, ["vertex"], hot_keys_of(directed, ["vertex"]), "n_chunks")
-        .groupBy("vertex", F.pmod(F.xxhash64("neighbor"), "n_chunks").cast("int").alias("chunk"), "n_chunks")
-        .agg(F.sort_array(F.collect_set("neighbor")).alias("neighbors"))
-    )
+    chunk_size = rows_per_key(edges.sparkSession) if chunk_size is None else chunk_size
+    require_positive(chunk_size=chunk_size)
+    graph = materialize(simple_edges(edges)).frame
+    hubs = materialize(endpoint_counts(graph).where(F.col("degree") > chunk_size))
+    hot = hot_keys(hubs.frame, ["vertex"], "degree")
+    placed = lookup(arcs(graph), hubs, ["vertex"], "left_anti", hot).selectExpr("*", "0 AS chunk", "1 AS n_chunks")
+    if hubs.n_rows:
+        numbered = with_positions(lookup(arcs(graph), hubs, ["vertex"], "left_semi", hot), ["neighbor"], ["vertex"])
+        chunk, n_chunks = f"int((position - 1) div {chunk_size})", f"int((group_size - 1) div {chunk_size} + 1)"
+        placed = placed.union(numbered.selectExpr("vertex", "neighbor", chunk, n_chunks))
+    return placed.groupBy("vertex", "chunk", "n_chunks").agg(F.expr("sort_array(collect_list(neighbor)) AS neighbors"))
 
 
 def adjacency_sets(edges: DataFrame) -> DataFrame:
@@ -86,7 +95,12 @@ def adjacency_sets(edges: DataFrame) -> DataFrame:
     A hub's repeats are removed chunk by chunk, but its result is a single row, and Spark's rows
     end at 2 GiB (268 million neighbours). Beyond that, use :func:`adjacency_chunks`.
     """
-    chunks = adjacency_chunks(edges)
+    directed = arcs(edge_rows(edges))
+    chunks = (
+        with_slice_count(directed, ["vertex"], hot_keys_of(directed, ["vertex"]), "n_chunks")
+        .groupBy("vertex", F.pmod(F.xxhash64("neighbor"), "n_chunks"), "n_chunks")
+        .agg(F.sort_array(F.collect_set("neighbor")).alias("neighbors"))
+    )
     whole = chunks.where(F.col("n_chunks") == 1).select("vertex", "neighbors")
     joined = (
         chunks.where(F.col("n_chunks") > 1)

@@ -13,12 +13,13 @@ Keys list the vertex before the grouping columns, because Spark sorts on a prefi
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import rows_of, total
+from trisketch.functions.sampling import Coloring, EdgeSampler
 from trisketch.operators.graph import ENDS, edge_rows, endpoint_counts, ordered_ends
-from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, salted_join, witnesses
+from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, matching_rows, salted_join, witnesses
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 CORNERS = ("v1", "v2", "v3")
@@ -28,6 +29,9 @@ SIDES = (("v1", "v2"), ("v1", "v3"), ("v2", "v3"))
 # which leaves most vertices out of the degree table.
 LIGHT_DEGREE = 64
 _ROWS_PER_WITNESS = 8
+# More than this many vertices of more than this degree may be a dense core, whose lists travel by block.
+DENSE_DEGREE = 256
+_LISTS_PER_BLOCK = 32
 
 
 def count_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -61,15 +65,22 @@ class OrderedGraph:
     """A graph as each vertex's list of later neighbours. ``edges`` is read twice and may hold repeats.
 
     Building the lists is one shuffle, which all views of the graph in the same plan share.
+
+    With ``samplers``, only triangles inside a subset are found, and with several the column ``sample``
+    tells which sampler found them. All samples share one order of the vertices.
     """
 
-    def __init__(self, edges: DataFrame, by: Sequence[str] = ()):
+    def __init__(self, edges: DataFrame, by: Sequence[str] = (), samplers: Sequence[EdgeSampler] = ()):
         rows = edge_rows(edges, by)
-        busy = _busy_vertices(rows, by)
-        has_hubs = not fits_one_task(edges.sparkSession, busy.stats["largest"] or 0)
-        self._by = list(by)
-        self._hubs = hot_keys(busy.frame, ["vertex", *by], "degree") if has_hubs else None
-        self._lists = _later_neighbors(_rank_ends(rows, busy, self._hubs, by), by)
+        thinning = min((sampler.n_subsets if isinstance(sampler, Coloring) else 1 for sampler in samplers), default=1)
+        self._busy = _busy_vertices(rows, by, thinning)
+        has_hubs = not fits_one_task(edges.sparkSession, self._busy.stats["largest"] or 0)
+        self._hubs = hot_keys(self._busy.frame, ["vertex", *by], "degree") if has_hubs else None
+        self._by = [*by, "sample"] if len(samplers) > 1 else list(by)
+        # Under a colouring all edges at a vertex are in one subset, so subsets need no attention.
+        self._splits = () if all(isinstance(sampler, Coloring) for sampler in samplers) else samplers
+        ranked = _rank_ends(with_subsets(rows, samplers) if samplers else rows, self._busy, self._hubs, by)
+        self._lists = _later_neighbors(ranked, self._by, by_subset=bool(self._splits))
 
     def edges(self) -> DataFrame:
         """Every edge once, as ``src < dst``."""
@@ -78,30 +89,88 @@ class OrderedGraph:
 
     def fans(self) -> DataFrame:
         """``first, second, thirds``: an edge and vertices that close a triangle over it; each triangle once."""
-        # A third vertex ranks above the second, so each edge carries only the rest of the list.
-        open_fans = (
-            self._lists.selectExpr("*", "posexplode(later) AS (index, second)")
-            .where("index < size(later) - 1")
-            .selectExpr("*", "vertex AS first", "slice(later, index + 2, size(later)) AS candidates")
-            .drop("vertex", "later", "index")
-        )
-        seconds = self._lists.withColumnRenamed("vertex", "second")
-        joined = salted_join(open_fans, seconds, ["second", *self._by], self._hubs)
+        if self._busy.stats["n_dense"] > DENSE_DEGREE:
+            n_blocks = self._busy.n_rows // _LISTS_PER_BLOCK + 1
+            is_long = F.col("all_busy") & (F.size("later") > max(2 * n_blocks, _LISTS_PER_BLOCK))
+            met = self._meet_by_edge(self._lists.where(~is_long)).union(self._meet_by_block(is_long, n_blocks))
+        else:
+            met = self._meet_by_edge(self._lists)
         # Behind a generator the intersection is computed once; a plain filter would repeat it.
-        fans = joined.selectExpr("*", "explode(array(array_intersect(later, candidates))) AS thirds")
-        return fans.where("size(thirds) > 0").drop("later", "candidates")
+        thirds = F.expr("explode(array(array_intersect(later, candidates))) AS thirds")
+        fans = met.select(*self._by, "first", "second", thirds)
+        return self._inside_subsets(fans) if self._splits else fans.where("size(thirds) > 0")
 
     def count(self) -> DataFrame:
         """``triangles``: one row for the whole graph, or one per group that has a triangle."""
         return self.fans().groupBy(*self._by).agg(total(F.size("thirds")).alias("triangles"))
 
+    def _meet_by_edge(self, lists: DataFrame) -> DataFrame:
+        """Send each edge to the list of its second vertex, with the part of its own list that ranks higher."""
+        start = "int(array_position(subsets, subsets[index]))" if self._splits else "1"
+        open_fans = (
+            lists.selectExpr("*", "posexplode(later) AS (index, second)")
+            .selectExpr("*", "vertex AS first", f"{start} AS start")
+            .where("index >= start")
+            .select(*self._by, "first", "second", F.expr("slice(later, start, index - start + 1) AS candidates"))
+        )
+        seconds = self._lists.select(F.col("vertex").alias("second"), *self._by, "later")
+        met = salted_join(open_fans, seconds, ["second", *self._by], self._hubs)
+        return met.select(*self._by, "first", "second", "later", "candidates")
+
+    def _meet_by_block(self, is_long: Column, n_blocks: int) -> DataFrame:
+        """Send each long list once to each block of busy vertices, instead of once along each of its edges."""
+        key = ["block", *self._by]
+        blocks = (
+            matching_rows(self._lists, self._busy, self._busy.frame.columns[:-1])
+            .groupBy(F.pmod(F.xxhash64("vertex"), n_blocks).alias("block"), *self._by)
+            .agg(F.expr("collect_list(struct(vertex AS second, later)) AS lists"))
+        )
+        targets = F.expr(f"explode(array_distinct(transform(later, v -> pmod(xxhash64(v), {n_blocks})))) AS block")
+        visits = self._lists.where(is_long).select(targets, *self._by, "vertex", "later")
+        # A block is small but costly, so the partitions are fixed and Spark does not merge them.
+        n_tasks = int(self._lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        return (
+            visits.toDF(*key, "first", "candidates")
+            .repartition(n_tasks, *key)
+            .join(blocks.hint("merge"), key)
+            .select(*self._by, "first", F.inline("lists"), "candidates")
+            .where("array_contains(candidates, second)")
+        )
+
+    def _inside_subsets(self, fans: DataFrame) -> DataFrame:
+        """Keep the triangles whose three edges have one subset."""
+        found = fans.selectExpr("*", "explode(thirds) AS third").selectExpr(
+            "*",
+            "least(first, second, third) AS v1",
+            "greatest(least(first, second), least(greatest(first, second), third)) AS v2",
+            "greatest(first, second, third) AS v3",
+        )
+        verdicts = []
+        for sampler in self._splits:
+            one, two, three = (sampler.subset(*side) for side in SIDES)
+            verdicts.append(F.lit(True) if isinstance(sampler, Coloring) else (one == two) & (two == three))
+        is_inside = F.array(*verdicts)[F.col("sample")] if len(verdicts) > 1 else verdicts[0]
+        return found.where(is_inside).select(*self._by, "first", "second", F.array("third").alias("thirds"))
+
+
+def with_subsets(rows: DataFrame, samplers: Sequence[EdgeSampler]) -> DataFrame:
+    """Each row ``src < dst`` once per sampler that keeps it, with the sampler's index ``sample`` and its ``subset``."""
+    subsets = [sampler.subset(*ENDS) for sampler in samplers]
+    if len(subsets) == 1:
+        return rows.withColumns({"sample": F.lit(0), "subset": subsets[0]}).where("subset IS NOT NULL")
+    return rows.select("*", F.posexplode(F.array(*subsets)).alias("sample", "subset")).where("subset IS NOT NULL")
+
 
-def _busy_vertices(rows: DataFrame, by: Sequence[str]) -> ScratchTable:
-    """``vertex, degree`` for vertices above the light degree. It is written out, so every task sees one order."""
+def _busy_vertices(rows: DataFrame, by: Sequence[str], thinning: int) -> ScratchTable:
+    """``vertex, degree`` for vertices above the light degree once only one edge in ``thinning`` is left.
+
+    It is written out, so every task sees one order.
+    """
     # Numbered rows are picked independently, so the ends of a much repeated edge count as busy too.
-    seen = endpoint_counts(witnesses(rows.withColumn("_row", F.monotonically_increasing_id()), _ROWS_PER_WITNESS), by)
-    degrees = seen.withColumn("degree", seen["degree"] * _ROWS_PER_WITNESS)
-    return materialize(degrees.where(f"degree > {LIGHT_DEGREE}"), largest=F.max("degree"))
+    numbered = rows.withColumn("_row", F.monotonically_increasing_id())
+    seen = endpoint_counts(witnesses(numbered, _ROWS_PER_WITNESS * thinning), by)
+    busy = seen.withColumn("degree", seen["degree"] * _ROWS_PER_WITNESS).where(f"degree > {LIGHT_DEGREE}")
+    return materialize(busy, largest=F.max("degree"), n_dense=F.count_if(F.col("degree") > DENSE_DEGREE))
 
 
 def _rank_ends(rows: DataFrame, busy: Sized, hubs: DataFrame | None, by: Sequence[str]) -> DataFrame:
@@ -114,7 +183,7 @@ def _rank_ends(rows: DataFrame, busy: Sized, hubs: DataFrame | None, by: Sequenc
     # stay out of the shuffle, in which no key is hot any more.
     tagged = _join_degrees(rows, F.broadcast(hubs), by)
     at_hub = F.greatest("src_degree", "dst_degree") > 0
-    others = _join_degrees(tagged.where(~at_hub).select(*by, *ENDS), busy.frame.hint("merge"), by)
+    others = _join_degrees(tagged.where(~at_hub).select(*rows.columns), busy.frame.hint("merge"), by)
     return tagged.where(at_hub).unionByName(others)
 
 
@@ -124,8 +193,11 @@ def _join_degrees(rows: DataFrame, degrees: DataFrame, by: Sequence[str]) -> Dat
     return rows.fillna(0, [f"{end}_degree" for end in ENDS])
 
 
-def _later_neighbors(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
-    """``vertex, later``: the neighbours that rank above a vertex by (degree, id), in that order."""
+def _later_neighbors(ranked: DataFrame, by: Sequence[str], by_subset: bool) -> DataFrame:
+    """``vertex, later``: the neighbours that rank above a vertex by (degree, id), from the highest down.
+
+    ``all_busy`` says that none is light. ``by_subset`` groups them by their edges' ``subsets`` first.
+    """
     # The ends are never null. Saying so keeps both readers of this table on one shared shuffle.
     directed = ranked.selectExpr(
         "*",
@@ -133,5 +205,8 @@ def _later_neighbors(ranked: DataFrame, by: Sequence[str]) -> DataFrame:
         "coalesce(if(src_degree <= dst_degree, dst, src), 0) AS neighbor",
         "greatest(src_degree, dst_degree) AS neighbor_degree",
     )
-    later = F.expr("sort_array(collect_set(struct(neighbor_degree, neighbor))).neighbor AS later")
-    return directed.groupBy("vertex", *by).agg(later)
+    entry = "struct(subset, neighbor_degree, neighbor)" if by_subset else "struct(neighbor_degree, neighbor)"
+    lists = directed.groupBy("vertex", *by).agg(F.expr(f"sort_array(collect_set({entry}), false) AS entries"))
+    subsets = [F.expr("entries.subset AS subsets")] if by_subset else []
+    all_busy = F.expr("array_min(entries.neighbor_degree) > 0 AS all_busy")
+    return lists.select("vertex", *by, F.expr("entries.neighbor AS later"), all_busy, *subsets)
