@@ -6,6 +6,7 @@ from collections import defaultdict
 from itertools import combinations, pairwise
 from math import comb
 
+import numpy as np
 import pytest
 
 from tests import brute
@@ -64,6 +65,30 @@ def test_a_mesh_unravels_from_its_rim_but_a_closed_one_holds(spark):
     assert kept == sorted((*edge, 2) for edge in brute.simple(mesh(100, closed=True)))
 
 
+def test_late_passes_read_only_the_tube_that_still_unravels(spark, monkeypatch):
+    steps = [((x, y), (x + dx, y + dy)) for x in range(12) for y in range(5) for dx, dy in ((1, 0), (0, 1), (1, 1))]
+    tube = [tuple(-1 - x * 5 - y % 5 for x, y in step) for step in steps if step[1][0] < 12]
+    cliques = [edge for first in range(0, 400, 20) for edge in combinations(range(first, first + 20), 2)]
+    n_read, apply_caps = [], truss._apply_caps
+
+    def counted(triangles, *arguments):
+        n_read.append(triangles.count())
+        return apply_caps(triangles, *arguments)
+
+    monkeypatch.setattr(truss, "_apply_caps", counted)
+    kept = rows(truss.k_truss_edges(frame(spark, [*tube, *cliques, (-1, 0)]), 4))
+    assert kept == [(*edge, 18) for edge in cliques]
+    late_passes = n_read[truss.WASTEFUL_PASSES :]
+    assert n_read[0] > 20_000 and late_passes and max(late_passes) <= len(brute.triangles(tube))
+
+
+def test_setting_settled_triangles_aside_changes_no_truss_number(spark, monkeypatch):
+    monkeypatch.setattr(truss, "WASTEFUL_PASSES", 1)
+    monkeypatch.setattr(truss, "_TRIANGLES_PER_CHANGE", 0)
+    expected = sorted((*edge, k) for edge, k in brute.truss_numbers(GRAPH).items())
+    assert rows(truss.truss_decomposition(frame(spark, GRAPH))) == expected
+
+
 def test_communities(spark, either_plan):
     edges = [*GRAPH, (700, 703), (700, 704), (703, 704)]
     expected = sorted((*edge, *min(group), len(group)) for group in brute.communities(edges) for edge in group)
@@ -95,6 +120,16 @@ def test_large_and_small_baskets_that_overlap(spark, small_basket):
     assert rows(cooccurrence_profile(table, "basket", "item", small_basket)) == [expected]
 
 
+def test_irregular_large_baskets_store_no_triangles(spark, rows_written):
+    membership = np.random.default_rng(0).random((16, 480)) < 0.6
+    joined = (membership.T.astype(float) @ membership > 0) & ~np.eye(480, dtype=bool)
+    n_triangles = round(np.trace(np.linalg.matrix_power(joined.astype(float), 3)) / 6)
+    assert membership.sum(axis=1).min() > 256
+    profile = cooccurrence_profile(frame(spark, np.argwhere(membership).tolist(), BASKETS), "basket", "item")
+    assert rows(profile) == [(joined.any(axis=0).sum(), joined.sum() // 2, n_triangles)]
+    assert max(rows_written) <= joined.sum() // 2 + 480
+
+
 def test_a_giant_basket_is_counted_without_its_pairs(spark):
     size = 200_000
     giant = spark.range(size).selectExpr("0L AS basket", "id AS item")

@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from trisketch.arguments import require_positive
 from trisketch.functions.columns import all_present, total, wide
 from trisketch.operators.graph import ENDS, arcs, endpoints
-from trisketch.operators.triangles import CORNERS, count_triangles, list_triangles
+from trisketch.operators.triangles import count_triangles, triangle_fans
 from trisketch.plans.joins import hot_keys, inner_join, lookup
 from trisketch.plans.scratch import ScratchTable, materialize
+from trisketch.plans.windows import with_positions
 
 SMALL_BASKET = 256
 
@@ -39,13 +40,20 @@ class _Cliques:
     def __init__(self, members: DataFrame, max_signature: int):
         members = materialize(members.distinct()).frame
         self._classes = _item_classes(members, max_signature)
-        self._sizes = materialize(self._classes.frame.groupBy("class").agg(F.count("*").alias("size")))
+        sizes = self._classes.frame.groupBy("class").agg(F.count("*").alias("size"))
+        self._sizes = materialize(with_positions(sizes, ["class"], ["size"]).drop("group_size"), largest=F.max("size"))
+        # A class's code is unique, and leaves its size when divided by the base.
+        self._base = (self._sizes.stats["largest"] or 0) + 1
+        code = (F.col("position") * self._base + F.col("size")).alias("code")
         # One item stands for its class, since all of them lie in the same baskets.
         namesakes = lookup(members.withColumnRenamed("item", "class"), self._sizes, ["class"], "inner")
-        inside = materialize(namesakes.select("basket", "class", "size"))
+        inside = materialize(namesakes.select("basket", "class", code))
+        pairs = inner_join(inside, inside.renamed("basket", "other", "other_code"), ["basket"]).where("class <= other")
+        self._pairs = materialize(pairs.select("class", "code", "other", "other_code").distinct())
         # Links run both ways, and every class is linked to itself.
-        links = inner_join(inside, inside.renamed("basket", "other", "other_size"), ["basket"])
-        self._links = materialize(links.drop("basket").distinct())
+        reverse = self._pairs.frame.where("class < other").select("other", "other_code", "class", "code")
+        sized = (F.col("code") % self._base).alias("size"), (F.col("other_code") % self._base).alias("other_size")
+        self._links = self._pairs.derive(self._pairs.frame.union(reverse).select("class", "other", *sized), growth=2)
 
     def uncovered(self, edges: DataFrame) -> ScratchTable:
         """The edges that no large basket holds."""
@@ -68,10 +76,10 @@ class _Cliques:
         pairs = wide(size) * (size - 1) / 2
         in_one_class = _sum(self._sizes.frame, pairs * (size - 2)) / 3
         in_two_classes = _sum(links.where(_is_same_class() == 0), pairs * F.col("other_size"))
-        spanning = materialize(list_triangles(links.select("class", "other").toDF(*ENDS))).frame
-        for corner in CORNERS:
-            spanning = lookup(spanning, self._sizes.renamed(corner, f"{corner}_size"), [corner])
-        in_three_classes = _sum(spanning, wide(F.col("v1_size")) * F.col("v2_size") * F.col("v3_size"))
+        fans = triangle_fans(self._pairs.frame.select("code", "other_code").toDF(*ENDS))
+        first, second = (F.col(corner) % self._base for corner in ("first", "second"))
+        thirds = F.aggregate("thirds", F.lit(0).cast("long"), lambda items, code: items + code % self._base)
+        in_three_classes = _sum(fans, wide(first) * second * thirds)
         return in_one_class + in_two_classes + in_three_classes
 
     def n_mixed_triangles(self, loose: DataFrame) -> Column:

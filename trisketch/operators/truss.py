@@ -17,6 +17,10 @@ _SIDE_IDS = ("e1", "e2", "e3")
 _BYTES_PER_EDGE_ID = 16
 # With fewer triangles per cap than this, rewriting the triangles is cheaper than carrying the caps along.
 _TRIANGLES_PER_CAP = 32
+# A pass is wasteful if it reads more triangles than this for each that it lowers. So many wasteful passes
+# cost about as much as finding the settled triangles.
+_TRIANGLES_PER_CHANGE = 1000
+WASTEFUL_PASSES = 8
 
 
 def k_truss_edges(edges: DataFrame, k: int) -> DataFrame:
@@ -51,10 +55,7 @@ def communities(edges: DataFrame) -> DataFrame:
     its smallest edge.
     """
     index = _index_triangles(edges)
-    first, second, third = map(F.col, _SIDE_IDS)
-    links = materialize(index.triangles.select(rows_of(ENDS, (first, second), (first, third))))
-    labels = connected_components(links.frame).frame.withColumnRenamed("vertex", "edge")
-    links.drop()
+    labels = _edge_communities(index.triangles).frame.withColumnRenamed("vertex", "edge")
     members = materialize(index.edges.frame.join(labels, "edge").select(*ENDS, "component")).frame
     names = materialize(
         members.groupBy("component")
@@ -98,21 +99,28 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
 
     Late passes change few edges. While the caps are few they are laid over the stored
     triangles instead of rewriting them, and only edges beside a lowered triangle are shuffled.
+    If a cascade goes on and on, the communities that it cannot reach are set aside.
     """
     stored = materialize(triangles)
     current, examined, caps = stored.frame, _incidences(stored.frame), None
+    settled, n_wasteful = [], 0
     while True:
         previous, caps = caps, _lower_caps(examined, caps, floor)
         if not caps.stats["lowered_triangles"]:
             caps.drop()
-            return current
+            return stack(current, *settled)
         if previous:
             previous.drop()
         # Nothing crossed a level below the lowest new cap, so those trusses are final.
         floor = caps.stats["lowest"]
         n_suspects = len(_SIDE_IDS) * caps.stats["lowered_triangles"]
         current = _apply_caps(stored.frame, caps, hot_edges)
-        if not fits_broadcast(caps) or caps.n_rows * _TRIANGLES_PER_CAP > stored.n_rows:
+        n_wasteful += caps.stats["lowered_triangles"] * _TRIANGLES_PER_CHANGE < stored.n_rows
+        if must_narrow := n_wasteful >= WASTEFUL_PASSES * 4 ** len(settled):
+            marked = _mark_unsettled(current, floor)
+            current = marked.where("unsettled").drop("unsettled")
+            settled.append(marked.where("NOT unsettled"))
+        if must_narrow or not fits_broadcast(caps) or caps.n_rows * _TRIANGLES_PER_CAP > stored.n_rows:
             rewritten = materialize(current)
             stored.drop()
             caps.drop()
@@ -123,6 +131,24 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
             examined = examined.join(F.broadcast(suspects.frame), "edge", "left_semi")
 
 
+def _mark_unsettled(triangles: DataFrame, floor: int) -> DataFrame:
+    """Add ``unsettled``: whether edges of triangles above ``floor`` lead to one that was just ``lowered``."""
+    triangles, is_live = materialize(triangles).frame, F.expr(f"lowered OR level > {floor}")
+    labelled = lookup(triangles, _edge_communities(triangles.where(is_live)).renamed("e1", "component"), ["e1"])
+    disturbed = materialize(labelled.where("lowered").selectExpr("component", "true AS unsettled").distinct())
+    marked = lookup(labelled.withColumn("component", F.coalesce("component", "e1")), disturbed, ["component"])
+    unsettled = (is_live & F.col("unsettled").isNotNull()).alias("unsettled")
+    return materialize(marked.select(*triangles.columns, unsettled)).frame
+
+
+def _edge_communities(triangles: DataFrame) -> ScratchTable:
+    first, second, third = map(F.col, _SIDE_IDS)
+    links = materialize(triangles.select(rows_of(ENDS, (first, second), (first, third))))
+    labels = connected_components(links.frame)
+    links.drop()
+    return labels
+
+
 def _lower_caps(incidences: DataFrame, caps: ScratchTable | None, floor: int) -> ScratchTable:
     """``edge, cap, old_cap``: the caps so far, lowered wherever an edge cannot carry its triangles' levels.
 
