@@ -31,12 +31,12 @@ ODD_EDGES = ["+1,002", " 2 ,\t3 ", "3,1\r", "3\r,4", "4,\n1"]
 
 
 def write_empty_archive(folder: Path) -> str:
-    return _write(folder, COEFFICIENTS)
+    return write_archive(folder, COEFFICIENTS)
 
 
 def write_awkward_archive(folder: Path) -> str:
     rng = random.Random(1)
-    return _write(folder, {**COEFFICIENTS, **_graph_tables(rng), **_item_tables(rng)})
+    return write_archive(folder, {**COEFFICIENTS, **_graph_tables(rng), **_item_tables(rng)})
 
 
 def _graph_tables(rng: random.Random) -> dict[str, list[tuple]]:
@@ -92,7 +92,7 @@ def _item_tables(rng: random.Random) -> dict[str, list[tuple]]:
     }
 
 
-def _write(folder: Path, tables: dict[str, list[tuple]]) -> str:
+def write_archive(folder: Path, tables: dict[str, list[tuple]]) -> str:
     for name, schema in SCHEMAS.items():
         pq.write_table(arrow_table(tables.get(name, []), schema), folder / f"{name}.parquet")
     return str(folder)

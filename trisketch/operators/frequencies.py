@@ -74,6 +74,12 @@ def count_items(items: DataFrame, interval: Interval = ALL_ITEMS, by: Sequence[s
     return ItemCounts(tally, interval, tuple(by))
 
 
+def count_totals(items: DataFrame, interval: Interval, by: Sequence[str] = ()) -> DataFrame:
+    """``n_total, n_in_range``, without counting the items one by one."""
+    totals = F.count("item").alias("n_total"), F.count_if(interval.contains(F.col("item"))).alias("n_in_range")
+    return items.where(all_present(by)).groupBy(*by).agg(*totals)
+
+
 def count_in_interval(items: DataFrame, interval: Interval, by: Sequence[str] = ()) -> ItemCounts:
     """Count the items of the interval only, which lets the scan skip all others."""
     inside = in_interval(items, interval).where(all_present(by))

@@ -18,7 +18,10 @@ from trisketch.functions.sketching import SketchSpec
 from trisketch.operators.accuracy import relative_error, top_k_error
 from trisketch.operators.frequencies import ItemCounts
 from trisketch.operators.sketches import Sketches, sketch_table
-from trisketch.plans.joins import stack
+from trisketch.plans.joins import lookup, stack
+from trisketch.plans.scratch import materialize
+
+_WIDTHS_PER_WAVE = 6
 
 
 class Setting(NamedTuple):
@@ -76,17 +79,32 @@ def width_search(counts: ItemCounts, spec: SketchSpec, max_width: int, k: int, t
     """Double the width, from that of ``spec``, until the top-``k`` error is at most ``target``.
 
     Returns ``width, avg_rel_error, met`` for each group's widths up to the first that meets the
-    target, or up to ``max_width``. Errors are compared at six decimals.
+    target, or up to ``max_width``. Errors are compared at six decimals. Widths are tried a few at a time,
+    each time only for the groups that still miss the target.
     """
     if max_width < spec.width:
         raise ValueError(f"max_width {max_width} is below the starting width {spec.width}")
     widths = [spec.width << step for step in range((max_width // spec.width).bit_length())]
+    waves = []
+    for start in range(0, len(widths), _WIDTHS_PER_WAVE):
+        tried = widths[start : start + _WIDTHS_PER_WAVE]
+        goes_on = (F.col("width") == tried[-1]) & ~F.col("met")
+        waves.append(wave := materialize(_try_widths(counts, spec, tried, k, target), n_open=F.count_if(goes_on)))
+        if not wave.stats["n_open"]:
+            break
+        if counts.by:
+            still_open = wave.derive(wave.frame.where(goes_on))
+            counts = replace(counts, tally=lookup(counts.tally, still_open, counts.by, "left_semi"))
+    return stack(*(wave.frame for wave in waves))
+
+
+def _try_widths(counts: ItemCounts, spec: SketchSpec, widths: list[int], k: int, target: float) -> DataFrame:
     grid = replace(counts, tally=counts.tally.withColumn("width", F.explode(F.lit(widths))), by=(*counts.by, "width"))
     first_met = F.min(F.when(F.col("met"), F.col("width"))).over(Window.partitionBy(*counts.by))
     return (
         top_k_error(grid, _sketch_by_width(grid, spec, widths[-1]), k)
         .withColumn("met", F.round("avg_rel_error", 6) <= target)
-        .withColumn("last_width", F.coalesce(first_met, F.lit(max_width)))
+        .withColumn("last_width", F.coalesce(first_met, F.lit(widths[-1])))
         .where(F.col("width") <= F.col("last_width"))
         .select(*grid.by, "avg_rel_error", "met")
     )

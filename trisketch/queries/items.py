@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.functions.interval import ALL_ITEMS, Interval
-from trisketch.operators.frequencies import count_in_interval, count_items, in_interval, power_law_fit, shared_residues
+from trisketch.operators.frequencies import (
+    count_in_interval,
+    count_items,
+    count_totals,
+    in_interval,
+    power_law_fit,
+    shared_residues,
+)
 from trisketch.queries.sql import IN_RANGE
 from trisketch.sources.tables import read_table
 
@@ -40,8 +47,7 @@ def item_totals(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Columns: port, n_total, n_in_range.
     """
-    counts = count_items(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT)
-    return counts.moments().select("port", "n_total", "n_in_range")
+    return count_totals(read_table(spark, data_dir, "stream_items"), INTERVAL, PER_PORT)
 
 
 ITEM_TOTALS_SQL = f"""

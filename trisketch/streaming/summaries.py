@@ -87,13 +87,19 @@ class HeavyHitters(StoredStream):
         return stream.where(F.col("item").isNotNull()).select("item", F.lit(1).alias("counter"))
 
     def changes(self, batch: DataFrame) -> Changes:
-        merged = self.store.read("counters").unionByName(batch).groupBy("item").agg(F.sum("counter").alias("counter"))
-        largest = materialize(merged.orderBy(F.desc("counter")).limit(self._capacity + 1), smallest=F.min("counter"))
-        cut = largest.stats["smallest"] if largest.n_rows > self._capacity else 0
-        kept = largest.frame.withColumn("counter", F.col("counter") - cut).where(F.col("counter") > 0)
-        return Changes(
-            replace={"counters": kept}, notes={"n_items": self.n_items + batch.count(), "cuts": self.max_error + cut}
+        stored = self.store.read("counters").withColumn("arrived", F.lit(0))
+        rows = stored.unionByName(batch.withColumn("arrived", F.lit(1)))
+        # The grand total sorts first, and brings the size of the batch from the same scan.
+        merged = rows.rollup("item").agg(F.sum("counter").alias("counter"), F.sum("arrived").alias("arrived"))
+        largest = materialize(
+            merged.orderBy(F.desc("counter"), F.asc_nulls_first("item")).limit(self._capacity + 2),
+            smallest=F.min("counter"),
+            n_items=F.max("arrived"),
         )
+        cut = largest.stats["smallest"] if largest.n_rows > self._capacity + 1 else 0
+        kept = largest.frame.withColumn("counter", F.col("counter") - cut).where("counter > 0 AND item IS NOT NULL")
+        notes = {"n_items": self.n_items + (largest.stats["n_items"] or 0), "cuts": self.max_error + cut}
+        return Changes(replace={"counters": kept}, notes=notes)
 
     def result(self, share: Fraction) -> DataFrame:
         """``item, est_freq`` for every item with at least ``share`` of the stream, and maybe some just below."""
