@@ -175,7 +175,7 @@ class Outline:
             container.title_chars += len(text) * is_title
             container.score += len(text) - link_chars
         for inner in reversed(self.containers[1:]):
-            inner.is_furniture |= inner.n_links >= 3 and inner.link_chars > 0.75 * inner.n_chars
+            inner.is_furniture |= inner.n_links >= 3 and inner.link_chars + inner.n_links > 0.8 * inner.n_chars
             if not inner.is_furniture:
                 inner.score *= 2 if inner.tag == "article" else 1
                 inner.parent.score += inner.score / {"article": 4, "ol": 1, "ul": 1}.get(inner.tag, 2)
