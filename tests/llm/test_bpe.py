@@ -51,7 +51,7 @@ def test_words_that_are_prefixes_of_each_other(model, library_ids):
 
 
 def test_a_full_memo_changes_no_result(model, library_ids, monkeypatch):
-    monkeypatch.setattr("trisketch.llm.words._MEMO_ENTRIES", 50)
+    monkeypatch.setattr("trisketch.llm.words._MEMO_BYTES", 2000)
     for text in (prose(200, seed) for seed in range(3)):
         assert model.encode(pa.array([text])).to_pylist() == [library_ids(text)]
 

@@ -131,7 +131,7 @@ class BytePairModel:
 
     @cached_property
     def _remembered_may_follow(self):
-        return lru_cache(200_000)(self._may_follow)
+        return lru_cache(2**17)(self._may_follow)
 
     @cached_property
     def _endings(self) -> dict[str, int]:

@@ -6,11 +6,12 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 from trisketch.llm.arrays import as_python, binaries, flat_bytes, lists, offsets_of, ranges
 
-_MEMO_ENTRIES = 600_000
-_MEMO_WORD_BYTES = 48
+_MEMO_BYTES = 40 * 2**20
+_NEW_WORDS_AT_ONCE = 20_000
 # The increment, shifts and multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _SPLITMIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
@@ -20,14 +21,14 @@ _SPLITMIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 class Words:
     """Text ``t`` consists of ``distinct[c]`` for each ``c`` in ``codes[offsets[t]:offsets[t + 1]]``."""
 
-    distinct: list[bytes]
+    distinct: pa.Array
     codes: np.ndarray
     offsets: np.ndarray
 
     @classmethod
     def of(cls, words: pa.Array, offsets: np.ndarray) -> "Words":
         coded = words.dictionary_encode()
-        return cls(as_python(coded.dictionary), coded.indices.to_numpy(), offsets)
+        return cls(coded.dictionary.cast(pa.binary()), coded.indices.to_numpy(), offsets)
 
 
 def is_space(data: np.ndarray) -> np.ndarray:
@@ -52,9 +53,14 @@ class HashedWords(NamedTuple):
 
 
 def hash_words(texts: pa.Array, is_separator: Callable[[np.ndarray], np.ndarray] = is_space) -> HashedWords:
-    """Hash the runs between separators. Each eight bytes are scrambled with their distance from the end and summed."""
+    """Hash the maximal runs of bytes that are not separators."""
     data, offsets = flat_bytes(texts)
     starts, sizes = _runs(~is_separator(data), offsets)
+    return HashedWords(_hash_ranges(data, starts, sizes), sizes, np.searchsorted(starts, offsets))
+
+
+def _hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """Each eight bytes of a non-empty range are scrambled with their distance from its end, and summed."""
     eight_bytes = np.ndarray(len(data), "<u8", np.pad(data, (0, 8)), strides=(1,))
 
     def scrambled(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
@@ -69,7 +75,7 @@ def hash_words(texts: pa.Array, is_separator: Callable[[np.ndarray], np.ndarray]
     n_more = (sizes[long] - 1) // 8
     word, skipped = np.repeat(long, n_more), 8 * ranges(np.ones_like(long), n_more)
     hashes[long] += np.add.reduceat(scrambled(starts[word] + skipped, sizes[word] - skipped), offsets_of(n_more)[:-1])
-    return HashedWords(hashes, sizes, np.searchsorted(starts, offsets))
+    return hashes
 
 
 def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
@@ -83,27 +89,49 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
 
 
 class WordMemo:
-    """Applies a function from words to packed 32-bit integers, remembering a bounded number of results."""
+    """Applies a function from words to packed 32-bit integers, remembering results in bounded memory.
+
+    New words are computed in alphabetical order. When the memo is full, its newer half is forgotten,
+    since the frequent words are met early.
+    """
 
     def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
         self._compute = compute
-        self._known: dict[bytes, bytes] = {}
+        self._words = self._results = pa.array([b""], pa.binary())
+        # The words' hashes in ascending order, and the row of each.
+        self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
     def expand(self, words: Words) -> pa.ListArray:
         """For each text, the integers of its words end to end."""
-        packed = pa.array(self._results(words.distinct), pa.large_binary())
-        data, offsets = flat_bytes(packed.take(words.codes))
+        rows = self._rows_of(words.distinct)
+        data, offsets = flat_bytes(self._results.take(rows).cast(pa.large_binary()).take(words.codes))
+        while self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
+            half = len(self._words) // 2
+            self._words, self._results = self._words[:half], self._results[:half]
+            self._hashes, self._rows = self._hashes[self._rows < half], self._rows[self._rows < half]
         return lists(data.view(np.int32), offsets[words.offsets] // 4)
 
-    def _results(self, words: list[bytes]) -> list[bytes]:
-        results = list(map(self._known.get, words))
-        missing = [index for index, result in enumerate(results) if result is None]
-        for index, result in zip(missing, self._compute([words[index] for index in missing]), strict=True):
-            results[index] = result
-        if len(self._known) + len(missing) > _MEMO_ENTRIES:
-            self._known, missing = {}, range(min(len(words), _MEMO_ENTRIES))
-        self._known.update((words[i], results[i]) for i in missing if len(words[i]) <= _MEMO_WORD_BYTES)
-        return results
+    def _rows_of(self, words: pa.Array) -> np.ndarray:
+        data, offsets = flat_bytes(words)
+        hashes = _hash_ranges(data, offsets[:-1], np.diff(offsets))
+        by_hash, rows = np.argsort(hashes), np.empty(len(words), np.int32)
+        places = np.searchsorted(self._hashes, hashes[by_hash])
+        rows[by_hash] = self._rows.take(places, mode="clip")
+        is_new = np.asarray(pc.not_equal(self._words.take(rows), words))
+        if is_new.any():
+            new = np.flatnonzero(is_new)[pc.sort_indices(words.filter(is_new))]
+            rows[new] = len(self._words) + np.arange(len(new))
+            self._learn(words.take(new))
+            added, places = by_hash[is_new[by_hash]], places[is_new[by_hash]]
+            self._hashes = np.insert(self._hashes, places, hashes[added])
+            self._rows = np.insert(self._rows, places, rows[added])
+        return rows
+
+    def _learn(self, words: pa.Array) -> None:
+        parts = (words[start : start + _NEW_WORDS_AT_ONCE] for start in range(0, len(words), _NEW_WORDS_AT_ONCE))
+        results = [pa.array(list(self._compute(as_python(part))), pa.binary()) for part in parts]
+        self._words = pa.concat_arrays([self._words, words])
+        self._results = pa.concat_arrays([self._results, *results])
 
 
 def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
