@@ -37,7 +37,10 @@ def alone(html: str) -> str:
         ("<div><p>The longer of two parts</p></div><hr><div><p>Same path</p></div>", "The longer of two parts\nSame path"),
         ('<form><div class="sidebar-left"><main><p>Body</p><form>Log in</form></main></div></form>', "Body"),
         ('<div class="post has-comments">Body<div id="commentList"><article>A long reply</article></div></div>', "Body"),
-        ('<article><p>See <a href="/x">this</a>.</p><div><a>a</a> <a>b</a> <a>c</a></div></article>', "See this."),
+        ('<article><p>See <a href="/x">this</a>.</p><div><a href>a <a href>b <a href>c</div></article>', "See this."),
+        ("<a name=top><b><article><p>One</b> <a href=/>two</a><p>three</article>", "One two\nthree"),
+        (f"<form><h1>Title</h1><p>{prose(60, 0)}</form>", f"Title\n{prose(60, 0)}"),
+        pytest.param(f"&#{'9' * 5000};", "\ufffd", id="huge reference"),
         ('<article><p>One</p><div class="ad-slot">Buy</div><aside>More</aside><p>Two</p></article>', "One\nTwo"),
     ],
 )

@@ -1,9 +1,11 @@
 """The outline of an HTML page: its containers, their generalised paths, and the blocks of text in them."""
 
 import re
-from collections import Counter
+from collections import defaultdict
+from collections.abc import Iterator
 from functools import lru_cache
 from html import unescape
+from typing import NamedTuple
 
 # Elements whose content is not markup and never text.
 _OPAQUE = "iframe noscript script style textarea title".split()
@@ -11,15 +13,17 @@ _OPAQUE = "iframe noscript script style textarea title".split()
 _VOID = set("area base br col embed hr img input link meta param source track wbr".split())
 # Elements that are one block of their container.
 _LEAVES = set(
-    """address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li ol p pre summary
-    tbody tfoot th thead tr ul""".split()
+    """address blockquote caption dd dl dt figcaption figure h1 h2 h3 h4 h5 h6 hgroup hr li p pre summary
+    tbody tfoot th thead tr""".split()
 )
 # Elements that can hold an article.
 _CONTAINERS = set(
-    "article aside center details dialog div fieldset footer form header main menu nav section table td".split()
+    "article aside center details dialog div fieldset footer form header main menu nav ol section table td ul".split()
 )
+_BLOCKS = _LEAVES | _CONTAINERS
 # Open elements that a start tag ends when their own end tags are left out.
-_ENDED_BY = {"dd": "dd dt", "dt": "dd dt", "li": "li", "td": "td th", "th": "td th", "tr": "td th tr"}
+_TERMS, _CELLS = {"dd", "dt"}, {"td", "th"}
+_ENDED_BY = {"dd": _TERMS, "dt": _TERMS, "li": {"li"}, "td": _CELLS, "th": _CELLS, "tr": {"tr", *_CELLS}}
 # Elements, ARIA roles and words in class names or ids that mark page furniture.
 _FURNITURE_TAGS = set(
     "aside audio button canvas dialog footer form header label menu nav object select svg template video".split()
@@ -42,41 +46,54 @@ _TOKEN = re.compile(
     re.DOTALL | re.IGNORECASE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
+_HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PATH_STEPS = 8
+# A container passes half its score on to its parent. An article's is doubled first, and a list is its parent's text.
+_SCORE_DIVISORS = {"article": 4, "ol": 1, "ul": 1}
+_SHORTEST_WRAPPED_ARTICLE = 200
 
 
 class Container:
     """An element that can hold an article. ``score`` is its own plain text plus half its children's scores."""
 
-    __slots__ = ("is_furniture", "link_chars", "n_chars", "n_links", "parent", "score", "steps", "tag", "title_chars")
-
     def __init__(self, parent: "Container | None", tag: str, step: str, is_furniture: bool):
         self.parent, self.tag, self.is_furniture = parent, tag, is_furniture
         self.steps = (*parent.steps[1 - _PATH_STEPS :], step) if parent else (step,)
         self.score = self.n_chars = self.title_chars = self.link_chars = self.n_links = 0
+        # Unlike the figures above, these two also cover the furniture inside.
+        self.prose_chars, self.has_title = 0, False
 
     @property
     def path(self) -> str:
         """Tags and classes from the outside in, without positions, ids and digits, which vary between pages."""
         return "/".join(self.steps)
 
-    def ancestry(self):
+    def ancestry(self) -> Iterator["Container"]:
         container = self
         while container:
             yield container
             container = container.parent
 
 
+class _Open(NamedTuple):
+    """An element whose end has not come. ``block_depth`` is the depth of the innermost block that it is or lies in."""
+
+    tag: str
+    container: Container
+    is_muted: bool
+    block_depth: int
+
+
 class Outline:
     """Parses leniently and in one pass: missing end tags are implied, and stray ones ignored."""
 
     def __init__(self, html: str):
         self.containers = [Container(None, "body", "body", False)]
         self._blocks: list[tuple[Container, str, int, bool]] = []
-        self._open: list[tuple[str, Container, bool]] = [("body", self.containers[0], False)]
-        self._n_open: Counter[str] = Counter()
+        self._open = [_Open("body", self.containers[0], False, 0)]
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._pieces: list[str] = []
         self._link_chars = 0
         self._landmark: Container | None = None
@@ -116,75 +133,89 @@ class Outline:
         return "\n".join(text for container, text, _, _ in self._blocks if container in chosen)
 
     def _start(self, tag: str, attributes: str) -> None:
-        if tag in _LEAVES or tag in _CONTAINERS:
+        if tag in _BLOCKS:
             self._end("p")
-            while self._open[-1][0] in _ENDED_BY.get(tag, "").split():
-                self._end(self._open[-1][0])
+            while tag in _ENDED_BY and (inner := self._open[self._open[-1].block_depth].tag) in _ENDED_BY[tag]:
+                self._end(inner)
         elif tag == "br":
             self._add_text(" ")
         elif tag == "a":
             self._end("a")
-            self._open[-1][1].n_links += 1
+            if "href" not in attributes.lower():
+                return
+            self._open[-1].container.n_links += 1
         if tag in _VOID or tag in ("html", "head", "body") or (attributes.endswith("/") and tag != "a"):
             return
-        _, container, muted = self._open[-1]
-        step, is_furniture = _describe(tag, attributes, self._n_open["article"] > 0)
-        if tag in _CONTAINERS or tag in ("ol", "ul"):
+        _, container, is_muted, block_depth = self._open[-1]
+        step, is_furniture = _describe(tag, attributes, bool(self._depths["article"]))
+        if tag in _CONTAINERS:
             container = Container(container, tag, step, is_furniture)
             self.containers.append(container)
         else:
-            muted = muted or is_furniture
+            is_muted = is_muted or is_furniture
         if not self._landmark and (tag == "main" or (tag == "h1" and container.tag == "article")):
             self._landmark = container
-        self._open.append((tag, container, muted))
-        self._n_open[tag] += 1
+        self._depths[tag].append(len(self._open))
+        self._open.append(_Open(tag, container, is_muted, len(self._open) if tag in _BLOCKS else block_depth))
 
     def _end(self, tag: str) -> None:
-        is_block = tag in _LEAVES or tag in _CONTAINERS
-        if is_block:
+        """End an element and all that are open inside it, except that an inline element ends no block."""
+        if tag in _BLOCKS:
             self._end_block()
-        ended = None
-        while self._n_open[tag] and ended != tag:
-            if not is_block and (self._open[-1][0] in _LEAVES or self._open[-1][0] in _CONTAINERS):
-                self._end_block()
-            ended = self._open.pop()[0]
-            self._n_open[ended] -= 1
+        if self._depths[tag]:
+            depth = self._depths[tag].pop()
+            while len(self._open) > depth and (tag in _BLOCKS or self._open[-1].block_depth < depth):
+                depths = self._depths[self._open.pop().tag]
+                if depths and depths[-1] == len(self._open):
+                    depths.pop()
 
     def _add_text(self, source: str) -> None:
-        if not self._open[-1][2]:
-            self._pieces.append(unescape(source))
-            if self._n_open["a"]:
+        if not self._open[-1].is_muted:
+            self._pieces.append(unescape(_HUGE_REFERENCE.sub("\ufffd", source)) if "&" in source else source)
+            if self._depths["a"]:
                 self._link_chars += len(self._pieces[-1].strip())
 
     def _end_block(self) -> None:
         if self._pieces:
             if text := " ".join("".join(self._pieces).split()):
-                is_title = self._n_open["h1"] > 0
-                self._blocks.append((self._open[-1][1], text, min(self._link_chars, len(text)), is_title))
+                is_title = bool(self._depths["h1"])
+                self._blocks.append((self._open[-1].container, text, min(self._link_chars, len(text)), is_title))
             self._pieces, self._link_chars = [], 0
 
     def _measure(self) -> None:
         """Settle what is furniture, and add up the text of everything else from the inside out."""
-        if self._landmark and not self._landmark.is_furniture:
-            # Whatever wraps the main content is no furniture, even if it is a form or named after a sidebar.
-            for wrapper in self._landmark.ancestry():
-                wrapper.is_furniture = False
         for container, text, link_chars, is_title in self._blocks:
             container.n_chars += len(text)
             container.link_chars += link_chars
             container.title_chars += len(text) * is_title
             container.score += len(text) - link_chars
+            container.prose_chars += (len(text) - link_chars) * (not is_title)
+            container.has_title |= is_title
+        self._spare_wrappers()
         for inner in reversed(self.containers[1:]):
             inner.is_furniture |= inner.n_links >= 3 and inner.link_chars + inner.n_links > 0.8 * inner.n_chars
             if not inner.is_furniture:
                 inner.score *= 2 if inner.tag == "article" else 1
-                inner.parent.score += inner.score / {"article": 4, "ol": 1, "ul": 1}.get(inner.tag, 2)
+                inner.parent.score += inner.score / _SCORE_DIVISORS.get(inner.tag, 2)
                 for total in ("n_chars", "title_chars", "link_chars", "n_links"):
                     setattr(inner.parent, total, getattr(inner.parent, total) + getattr(inner, total))
         for inner in self.containers[1:]:
             if inner.is_furniture or inner.parent.is_furniture:
                 inner.is_furniture, inner.score = True, 0
 
+    def _spare_wrappers(self) -> None:
+        """What wraps the main element, or a title and most of the prose, is no furniture whatever its name."""
+        for inner in reversed(self.containers[1:]):
+            inner.parent.prose_chars += inner.prose_chars
+            inner.parent.has_title |= inner.has_title
+        most = max(self.containers[0].prose_chars / 2, _SHORTEST_WRAPPED_ARTICLE)
+        if self._landmark and not self._landmark.is_furniture:
+            wrappers = self._landmark.ancestry()
+        else:
+            wrappers = (outer for outer in self.containers if outer.has_title and outer.prose_chars > most)
+        for wrapper in wrappers:
+            wrapper.is_furniture = False
+
 
 def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
     """An element's step in a path, and whether it is furniture. An article's own header is not."""
@@ -201,5 +232,6 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
 def _read_names(classes: str, element_id: str, in_article: bool) -> tuple[str, bool]:
     marks = _FURNITURE_WORDS if in_article else _FURNITURE_WORDS | {"header"}
     names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in (*classes.split(), element_id)]
-    general = sorted({re.sub(r"\d+", "", name) for name, words in zip(classes.split(), names) if not words & _STATE_WORDS})
+    lasting = (name for name, words in zip(classes.split(), names) if not words & _STATE_WORDS)
+    general = sorted({re.sub(r"\d+", "", name) for name in lasting})
     return "".join(f".{name}" for name in general), any(words & marks and not words & _STATE_WORDS for words in names)
