@@ -11,8 +11,8 @@ from tests.support import frame
 DOCS = "doc_id bigint, text string"
 
 # Names that the operators use for their own columns, and one that needs quoting.
-CLASHING = """anchor bin bytes code content count digest family found good host ids key_hash key_id kept label lowered matches
-    name path paths place profile ranges removal row runs score sent sequence shard spans start a.b""".split()
+CLASHING = """anchor bin bytes code content count digest family found good host ids key_hash key_id kept label lowered
+    matches name path paths place profile ranges removal row runs score sent sequence shard spans start a.b""".split()
 
 ODD_TEXTS = [
     None,

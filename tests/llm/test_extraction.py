@@ -34,9 +34,9 @@ def alone(html: str) -> str:
         ("<p>shown<span hidden>no</span></p><p style='display: none'>no</p><button>no</button>", "shown"),
         ("<header>Site</header><article><header><h1>Title</h1></header><div>Body</div></article>", "Title\nBody"),
         ('<div><h1>Title</h1><div>The longer body</div></div><div class="x">Other</div>', "Title\nThe longer body"),
-        ("<div><p>The longer of two parts</p></div><hr><div><p>Same path</p></div>", "The longer of two parts\nSame path"),
+        ("<div><p>The longer part</p></div><hr><div><p>Same path</p></div>", "The longer part\nSame path"),
         ('<form><div class="sidebar-left"><main><p>Body</p><form>Log in</form></main></div></form>', "Body"),
-        ('<div class="post has-comments">Body<div id="commentList"><article>A long reply</article></div></div>', "Body"),
+        ('<div class="post has-comments">Body<div id="commentList"><article>Long reply</article></div></div>', "Body"),
         ('<article><p>See <a href="/x">this</a>.</p><div><a href>a <a href>b <a href>c</div></article>', "See this."),
         ("<a name=top><b><article><p>One</b> <a href=/>two</a><p>three</article>", "One two\nthree"),
         (f"<form><h1>Title</h1><p>{prose(60, 0)}</form>", f"Title\n{prose(60, 0)}"),
@@ -85,5 +85,5 @@ def test_query(spark, small_archive):
         blocks = re.split("</?p>|</h1>", re.search("(?s)<article>(.*)</article>", html)[1])
         return "\n".join(filter(None, (" ".join(unescape(re.sub("<[^>]*>", "", block)).split()) for block in blocks)))
 
-    expected = [(page_id, url, article(html), len(article(html))) for page_id, url, html in archived(small_archive, "pages")]
+    expected = [(*page, article(html), len(article(html))) for *page, html in archived(small_archive, "pages")]
     assert rows(queries.page_texts(spark, small_archive).drop("path")) == sorted(expected)

@@ -28,7 +28,8 @@ def check_links_and_components(spark, data, percent, n_words, layout):
     first = {brute.shingles(text, n_words): doc_id for doc_id, text in sorted(data, reverse=True)}
     sets = [(doc_id, brute.shingles(text, n_words)) for doc_id, text in sorted(data)]
     assert rows(join.members()) == [(doc_id, len(shingles), first[shingles]) for doc_id, shingles in sets]
-    assert rows(join.links()) == brute.jaccard_links([row for row in data if row[0] in first.values()], percent, n_words)
+    representatives = [row for row in data if row[0] in first.values()]
+    assert rows(join.links()) == brute.jaccard_links(representatives, percent, n_words)
 
 
 def test_tiny_families_and_tiles_lose_no_link(spark):

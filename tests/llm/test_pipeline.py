@@ -35,8 +35,8 @@ def test_every_stage_takes_effect_and_clean_documents_pass(spark, tmp_path, writ
     others = [(400, f"{prose(99, 400)} {edited(ITEM, 2, 0)} {prose(99, 401)}"), (500, None), (501, "")]
     labels = [(row[0], 1) for row in clean[:40:2]] + [(row[0], 0) for row in junk[::2]]
     columns = write_corpus(clean + junk + copies + quoting + others, labels)
-    results, write_table = [], corpus_pipeline.write_table
-    monkeypatch.setattr(corpus_pipeline, "write_table", lambda *given: results.append(write_table(*given)) or results[-1])
+    results, write = [], corpus_pipeline.write_table
+    monkeypatch.setattr(corpus_pipeline, "write_table", lambda *given: results.append(write(*given)) or results[-1])
 
     encoded = corpus_pipeline.run(spark, str(tmp_path))
     assert [result.count() for result in results] == [48, 45, 45, 44, 44]

@@ -79,10 +79,10 @@ def test_a_passage_that_most_documents_quote_is_split_into_small_groups(spark, a
 
 def test_cleaning_keeps_columns_and_whole_characters(spark):
     passage = prose(50, 0)
-    docs = table(spark, [(1, f"one á{passage}é two"), (2, f"three š{passage}è four"), (3, passage), (4, None), (5, " ")])
+    docs = table(spark, [(1, f"one á{passage}é two"), (2, f"six š{passage}è ten"), (3, passage), (4, None), (5, " ")])
     cleaned = without_repeats(docs)
     assert cleaned.columns == docs.columns
-    assert rows(cleaned.select("doc_id", "text")) == [(1, "one  two"), (2, "three  four"), (4, None), (5, " ")]
+    assert rows(cleaned.select("doc_id", "text")) == [(1, "one  two"), (2, "six  ten"), (4, None), (5, " ")]
 
 
 def test_an_empty_table_and_a_bad_length(spark):

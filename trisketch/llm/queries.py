@@ -83,7 +83,7 @@ def nearest_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score every document, having learned from three quarters of the labels: ``doc_id, held_out, score, predicted``."""
+    """Score every document after learning from most of the labels: ``doc_id, held_out, score, predicted``."""
     docs = corpus_table(spark, data_dir, "documents")
     scored = QualityClassifier.fit(docs, training_labels(spark, data_dir)).score(docs)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
