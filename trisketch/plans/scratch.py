@@ -134,5 +134,4 @@ def _checkpoint_root(spark: SparkSession) -> str:
         return root
     if not context.master.startswith("local"):
         raise RuntimeError("set spark.checkpoint.dir to a folder that every executor can reach")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="trisketch-"))
-    return context.getCheckpointDir()
+    return f"file:{tempfile.gettempdir()}"
