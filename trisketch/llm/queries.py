@@ -18,7 +18,7 @@ from trisketch.llm.quality import QualityClassifier
 from trisketch.llm.repeats import remove_repeats
 from trisketch.llm.token_counts import LongestMatchAutomaton, count_tokens
 from trisketch.llm.token_files import TextEncoder, TokenFiles
-from trisketch.plans.scratch import scratch_folder
+from trisketch.plans.scratch import product_folder
 from trisketch.sources.tables import table_path
 
 END_OF_DOCUMENT = 1
@@ -89,14 +89,11 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
-def token_file_digests(spark: SparkSession, data_dir: str, *, folder: str | None = None) -> DataFrame:
-    """Write the corpus as token files, into ``folder`` if they are to be kept, and read them back.
-
-    Returns ``doc_id, start, n_tokens, ids_crc32``.
-    """
+def token_file_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Write the corpus as token files and read them back: ``doc_id, start, n_tokens, ids_crc32``."""
     encoder = TextEncoder.read(spark, tokenizer_path("word_bpe_49k.json"), by_word=True)
     docs = corpus_table(spark, data_dir, "documents")
-    files = TokenFiles.write(docs, folder or scratch_folder(spark, "tokens"), encoder, END_OF_DOCUMENT)
+    files = TokenFiles.write(docs, product_folder(spark, "tokens"), encoder, END_OF_DOCUMENT)
     return files.documents().select("doc_id", "start", "n_tokens", F.crc32("ids").alias("ids_crc32"))
 
 
