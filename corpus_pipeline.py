@@ -14,7 +14,7 @@ from trisketch.llm.jaccard import JaccardJoin
 from trisketch.llm.quality import QualityClassifier
 from trisketch.llm.queries import corpus_table, tokenizer_path, training_labels
 from trisketch.llm.repeats import without_repeats
-from trisketch.plans.scratch import scratch_folder, scratch_scope
+from trisketch.plans.scratch import product_folder, scratch_scope
 from trisketch.sources.files import write_table
 
 
@@ -59,5 +59,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     docs = corpus_table(spark, sf_dir, "documents")
     for name, stage in STAGES:
         with scratch_scope():
-            docs = write_table(stage(spark, docs, sf_dir), scratch_folder(spark, name))
+            docs = write_table(stage(spark, docs, sf_dir), product_folder(spark, name))
     return docs
