@@ -37,15 +37,16 @@ from trisketch.llm.arrays import (
 )
 from trisketch.llm.bwt import unrepeated_windows
 from trisketch.llm.tasks import ROW_KEY, Batches, arrow_function, map_batches, row_key, sliced, staged, text_or_empty
-from trisketch.plans.joins import hot_keys, lookup, salted_join
+from trisketch.plans.joins import hot_keys, lookup
 from trisketch.plans.scratch import ScratchTable
 
 MAX_LENGTH = 10_000
 
 _RUN = ["start", "size", "lead", "copies", "anchor"]
-_RUNS = "key_id long, key_hash long, start long, size long, lead long, copies long, anchor long"
-_FRAGMENTS = "key_id long, key_hash long, start long, lead long, copies long, anchor long, crowded boolean, bytes binary"
-_RANGES = "key_id long, key_hash long, start long, end long"
+_PLACE = "key_id long, key_hash long, start long"
+_RUNS = f"{_PLACE}, size long, lead long, copies long, anchor long"
+_FRAGMENTS = f"{_PLACE}, lead long, copies long, anchor long, crowded boolean, bytes binary"
+_RANGES = f"{_PLACE}, end long"
 _WINDOWS_PER_CHUNK = 2**15
 _MERGE_BYTES = 2**16 - 2**11
 _SPLIT_WAYS = 4
@@ -104,7 +105,11 @@ def _runs_with_repeated_anchors(texts: DataFrame, length: int, group_size: int)
     counts = runs.frame.groupBy("anchor").agg(F.sum(F.least("copies", F.lit(2))).alias("uses"))
     anchors = staged(counts.where(F.col("uses") > 1))
     marks = anchors.frame.select("anchor", (F.col("uses") > group_size).alias("crowded"))
-    repeated = salted_join(runs.frame, marks, ["anchor"], hot_keys(anchors.frame, ["anchor"], "uses"))
+    # The hottest anchors are a bounded list. Their runs are known to be crowded, and stay out of the join.
+    hottest = ", ".join(str(anchor) for anchor, _ in hot_keys(anchors.frame, ["anchor"], "uses").collect())
+    is_hot = F.expr(f"anchor IN ({hottest})" if hottest else "false")
+    joined = runs.frame.where(~is_hot).join(marks.hint("merge"), "anchor")
+    repeated = joined.unionByName(runs.frame.where(is_hot).withColumn("crowded", F.lit(True)))
     listed = F.collect_set(F.struct(*_RUN, "crowded")).alias("runs")
     suspects = staged(repeated.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.sort_array(listed).alias("runs")))
     runs.drop()
