@@ -57,6 +57,12 @@ def test_odd_rows(spark, block_bytes):
     assert bag(without_contamination(docs, benchmark, block_bytes=block_bytes)) == bag(table(spark, clean))
 
 
+def test_text_that_is_not_utf8(spark):
+    # The last byte is a corruption, made up for the test.
+    docs = spark.sql("SELECT 1L AS doc_id, 'an item ' || string(X'FF') AS text")
+    assert rows(find_contamination(docs, table(spark, [(7, "an item")], ITEMS))) == [(1, 7, 2, 0, 2)]
+
+
 def test_empty_tables(spark):
     assert not bag(find_contamination(table(spark, []), table(spark, [(1, "an item")], ITEMS)))
     assert without_contamination(table(spark, [(1, "an item")]), table(spark, [], ITEMS)).count() == 1

@@ -71,7 +71,7 @@ class BytePairModel:
         return pa.array([text.decode(errors="replace") for text in as_python(texts)], pa.string())
 
     def _encode_chunks(self, chunks: list[bytes]) -> Iterator[bytes]:
-        parts = [self._pre_tokenize(chunk.decode(errors="replace")) for chunk in chunks]
+        parts = [self._pre_tokenize(chunk.decode()) for chunk in chunks]
         encoded = self._encode_words({word for words in parts for word in words if isinstance(word, str)})
         encoded.update((token, array("i", [token]).tobytes()) for token in self._added.values())
         return (b"".join([encoded[word] for word in words]) for words in parts)

@@ -27,7 +27,7 @@ from trisketch.arguments import require_positive
 from trisketch.llm.arrays import lists, offsets_of, structs
 from trisketch.llm.shingles import Family, needed_overlap, shingle_sets
 from trisketch.llm.skip_index import candidate_pairs, leaves_room
-from trisketch.llm.tasks import ROW_KEY, Batches, map_batches, per_text, row_key, sliced, staged
+from trisketch.llm.tasks import ROW_KEY, Batches, map_batches, per_text, row_key, sliced, staged, text_or_empty
 from trisketch.operators.components import connected_components
 from trisketch.plans.joins import hot_keys, hot_keys_of, lookup, salted_join
 from trisketch.plans.scratch import ScratchTable
@@ -127,7 +127,7 @@ class JaccardJoin:
 
     def _gather_families(self) -> DataFrame:
         """Similar sets mostly have the same lowest hash, so ordering by it brings them together."""
-        texts = self._docs.select(*row_key(), "text").dropDuplicates(ROW_KEY)
+        texts = self._docs.select(*row_key(), text_or_empty()).dropDuplicates(ROW_KEY)
         ordered = (
             texts.join(self._classes.frame.where("may_link").hint("merge"), ROW_KEY)
             .repartitionByRange("lowest", "digest")

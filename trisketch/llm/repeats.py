@@ -36,7 +36,7 @@ from trisketch.llm.arrays import (
     whole_groups,
 )
 from trisketch.llm.bwt import unrepeated_windows
-from trisketch.llm.tasks import ROW_KEY, Batches, arrow_function, map_batches, row_key, sliced, staged, text_or_empty
+from trisketch.llm.tasks import ROW_KEY, Batches, arrow_function, map_batches, row_key, sliced, staged
 from trisketch.plans.joins import hot_keys, lookup
 from trisketch.plans.scratch import ScratchTable
 
@@ -83,7 +83,7 @@ def _with_removal(docs: DataFrame, length: int, group_size: int, as_text: bool)
     require_positive(length=length, group_size=group_size)
     if not 2 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be between 2 and {MAX_LENGTH}, got {length}")
-    texts = docs.select(*row_key(), text_or_empty().cast("binary").alias("text"))
+    texts = docs.select(*row_key(), F.col("text").cast("binary"))
     suspects = _runs_with_repeated_anchors(texts, length, group_size)
     cleared = _unrepeated_ranges(texts.join(suspects.frame.hint("merge"), ROW_KEY), length, group_size)
     run_ends = F.transform("runs", lambda run: run["start"] + run["size"] * run["copies"])

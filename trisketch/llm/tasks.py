@@ -35,7 +35,8 @@ def row_key() -> list[Column]:
 
 
 def text_or_empty(name: str = "text") -> Column:
-    return F.coalesce(F.col(name).cast("string"), F.lit("")).alias(name)
+    """The column as text that Python can read: never null, and with U+FFFD for bytes that are not UTF-8."""
+    return F.coalesce(F.make_valid_utf8(F.col(name).cast("string")), F.lit("")).alias(name)
 
 
 def prepare_workers(spark: SparkSession) -> None:

@@ -87,7 +87,7 @@ class LongestMatchAutomaton:
         return node, count
 
     def _count_chunk(self, chunk: bytes) -> bytes:
-        text = chunk.decode(errors="replace")
+        text = chunk.decode()
         counts = [self.count_pieces(word) for word in ([text] if text.isalnum() else _WORD.findall(text))]
         unknown = counts.count(None)
         return array("i", (len(counts), sum(filter(None, counts)) + unknown, unknown)).tobytes()
