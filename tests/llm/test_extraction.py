@@ -40,6 +40,8 @@ def alone(html: str) -> str:
         ('<article><p>See <a href="/x">this</a>.</p><div><a href>a <a href>b <a href>c</div></article>', "See this."),
         ("<a name=top><b><article><p>One</b> <a href=/>two</a><p>three</article>", "One two\nthree"),
         (f"<form><h1>Title</h1><p>{prose(60, 0)}</form>", f"Title\n{prose(60, 0)}"),
+        ('<div><div class="post-header"><h1>Title</h1></div><p>The longer body</div>', "Title\nThe longer body"),
+        ('<div><h1>Title</h1><p>Short body</div><div class="x">A reply that is longer</div>', "Title\nShort body"),
         pytest.param(f"&#{'9' * 5000};", "\ufffd", id="huge reference"),
         ('<article><p>One</p><div class="ad-slot">Buy</div><aside>More</aside><p>Two</p></article>', "One\nTwo"),
     ],

@@ -37,6 +37,8 @@ _FURNITURE_WORDS = set(
 )
 # Words that make a class name describe the page's layout or topic, not the element itself.
 _STATE_WORDS = set("category has layout no tag with without".split())
+# Words that make a header the article's own.
+_ARTICLE_WORDS = set("article entry post story".split())
 
 _TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -50,18 +52,22 @@ _HUGE_REFERENCE = re.compile(r"&#\d{1000,};?")
 _NAME_WORD = re.compile(r"[A-Z]?[a-z]+|[A-Z]+(?![a-z])")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _PATH_STEPS = 8
-# A container passes half its score on to its parent. An article's is doubled first, and a list is its parent's text.
-_SCORE_DIVISORS = {"article": 4, "ol": 1, "ul": 1}
+_BOOST = 3
 _SHORTEST_WRAPPED_ARTICLE = 200
 
 
 class Container:
-    """An element that can hold an article. ``score`` is its own plain text plus half its children's scores."""
+    """An element that can hold an article.
+
+    ``score`` is the length of its own text and that of its lists, without links and titles, plus half the scores
+    of its other children. It counts ``boost`` times: more for an article element and for the holder of a title.
+    """
 
     def __init__(self, parent: "Container | None", tag: str, step: str, is_furniture: bool):
         self.parent, self.tag, self.is_furniture = parent, tag, is_furniture
         self.steps = (*parent.steps[1 - _PATH_STEPS :], step) if parent else (step,)
         self.score = self.n_chars = self.title_chars = self.link_chars = self.n_links = 0
+        self.boost = _BOOST if tag == "article" else 1
         # Unlike the figures above, these two also cover the furniture inside.
         self.prose_chars, self.has_title = 0, False
 
@@ -113,7 +119,7 @@ class Outline:
 
     def best_container(self) -> Container | None:
         """The container with the highest score, widened to its article or its title. None without any text."""
-        best = max(self.containers, key=lambda container: container.score)
+        best = max(self.containers, key=lambda container: container.score * container.boost)
         if not best.score:
             return None
         best = next((outer for outer in best.ancestry() if outer.tag == "article"), best)
@@ -147,7 +153,7 @@ class Outline:
         if tag in _VOID or tag in ("html", "head", "body") or (attributes.endswith("/") and tag != "a"):
             return
         _, container, is_muted, block_depth = self._open[-1]
-        step, is_furniture = _describe(tag, attributes, bool(self._depths["article"]))
+        step, is_furniture = _describe(tag, attributes, bool(self._depths["article"] or self._depths["main"]))
         if tag in _CONTAINERS:
             container = Container(container, tag, step, is_furniture)
             self.containers.append(container)
@@ -188,15 +194,15 @@ class Outline:
             container.n_chars += len(text)
             container.link_chars += link_chars
             container.title_chars += len(text) * is_title
-            container.score += len(text) - link_chars
+            container.score += 1 if is_title else len(text) - link_chars
             container.prose_chars += (len(text) - link_chars) * (not is_title)
-            container.has_title |= is_title
+            if is_title and container.parent:
+                container.has_title, container.boost = True, _BOOST
         self._spare_wrappers()
         for inner in reversed(self.containers[1:]):
             inner.is_furniture |= inner.n_links >= 3 and inner.link_chars + inner.n_links > 0.8 * inner.n_chars
             if not inner.is_furniture:
-                inner.score *= 2 if inner.tag == "article" else 1
-                inner.parent.score += inner.score / _SCORE_DIVISORS.get(inner.tag, 2)
+                inner.parent.score += inner.score if inner.tag in ("ol", "ul") else inner.score / 2
                 for total in ("n_chars", "title_chars", "link_chars", "n_links"):
                     setattr(inner.parent, total, getattr(inner.parent, total) + getattr(inner, total))
         for inner in self.containers[1:]:
@@ -230,8 +236,11 @@ def _describe(tag: str, attributes: str, in_article: bool) -> tuple[str, bool]:
 
 @lru_cache(4096)
 def _read_names(classes: str, element_id: str, in_article: bool) -> tuple[str, bool]:
-    marks = _FURNITURE_WORDS if in_article else _FURNITURE_WORDS | {"header"}
-    names = [{word.lower() for word in _NAME_WORD.findall(name)} for name in (*classes.split(), element_id)]
-    lasting = (name for name, words in zip(classes.split(), names) if not words & _STATE_WORDS)
-    general = sorted({re.sub(r"\d+", "", name) for name in lasting})
-    return "".join(f".{name}" for name in general), any(words & marks and not words & _STATE_WORDS for words in names)
+    words = {name: {word.lower() for word in _NAME_WORD.findall(name)} for name in (*classes.split(), element_id)}
+    telling = {name: parts for name, parts in words.items() if not parts & _STATE_WORDS}
+    general = sorted({re.sub(r"\d+", "", name) for name in classes.split() if name in telling})
+    is_furniture = any(
+        parts & _FURNITURE_WORDS or ("header" in parts and not in_article and not parts & _ARTICLE_WORDS)
+        for parts in telling.values()
+    )
+    return "".join(f".{name}" for name in general), is_furniture
