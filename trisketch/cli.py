@@ -1,7 +1,6 @@
 """The command line: ``python -m trisketch {estimate,count,sketch,query,unused} ...``."""
 
 import argparse
-import os
 from collections.abc import Sequence
 from datetime import datetime
 
@@ -12,7 +11,7 @@ from trisketch.jobs.triangles import TriangleRun, run_count, run_estimates
 from trisketch.plans.scratch import keeping_products, scratch_folder
 from trisketch.queries.catalog import catalog
 from trisketch.queries.structure import MODEL_QUALITY
-from trisketch.session import get_session, local_session
+from trisketch.session import command_session
 from trisketch.sources.files import SharedPath, require_absent, write_table
 from trisketch.sources.store import unused_paths
 
@@ -23,18 +22,13 @@ SHOWN_ROWS = 50
 def main(argv: Sequence[str] | None = None) -> None:
     parser = _parser()
     args = parser.parse_args(argv)
-    spark = SparkSession.getActiveSession() or _new_session(args.memory)
+    spark = command_session(args.memory)
     try:
         args.command(spark, args, args.output or scratch_folder(spark, "output"))
     except (ValueError, FileNotFoundError, FileExistsError) as error:
         parser.error(f"{type(error).__name__}: {error}")
 
 
-def _new_session(memory: str) -> SparkSession:
-    under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
-    return get_session() if under_spark_submit else local_session(os.cpu_count(), memory)
-
-
 def _estimate(spark: SparkSession, args: argparse.Namespace, output: str) -> None:
     _show_triangles(run_estimates(spark, args.colors, args.runs, args.path, output, **_graph_options(args)), args)
 

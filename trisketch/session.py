@@ -1,5 +1,6 @@
 """A Spark session set up for these jobs. Results are the same in any other session."""
 
+import os
 from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
@@ -37,3 +38,11 @@ def local_session(cores: int, memory: str, settings: Mapping[str, str] | None =
         "spark.log.level": "ERROR",
     }
     return get_session(f"local[{cores}]", {**local, **(settings or {})})
+
+
+def command_session(memory: str) -> SparkSession:
+    """The session of a command line: the active one, that of ``spark-submit``, or a local one on all cores."""
+    if active := SparkSession.getActiveSession():
+        return active
+    under_spark_submit = "PYSPARK_GATEWAY_PORT" in os.environ
+    return get_session() if under_spark_submit else local_session(os.cpu_count(), memory)
