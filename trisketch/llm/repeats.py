@@ -84,19 +84,30 @@ def _with_removal(docs: DataFrame, length: int, group_size: int, as_text: bool)
     if not 2 <= length <= MAX_LENGTH:
         raise ValueError(f"length must be between 2 and {MAX_LENGTH}, got {length}")
     texts = docs.select(*row_key(), F.col("text").cast("binary"))
-    suspects = _runs_with_repeated_anchors(texts, length, group_size)
-    cleared = _unrepeated_ranges(texts.join(suspects.frame.hint("merge"), ROW_KEY), length, group_size)
-    run_ends = F.transform("runs", lambda run: run["start"] + run["size"] * run["copies"])
-    sent = suspects.frame.select(*ROW_KEY, F.concat("runs.start", run_ends).alias("sent"))
-    rows = (
-        docs.select(*row_key(), F.struct("*").alias("row"))
-        .join(sent.hint("merge"), ROW_KEY, "left")
-        .join(cleared.frame.hint("merge"), ROW_KEY, "left")
-    )
+    edges = _repeat_edges(texts, length, group_size).frame
+    rows = docs.select(*row_key(), F.struct("*").alias("row")).join(edges.hint("merge"), ROW_KEY, "left")
     result_type = "n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
     cut = arrow_function(docs.sparkSession, partial(_cut_out, length=length, as_text=as_text), result_type)
-    edges = F.flatten(F.array_compact(F.array("sent", "ranges.start", "ranges.end")))
-    return rows.select("row", cut(F.col("row.text").cast("binary"), edges).alias("removal"))
+    return rows.select("row", cut(F.col("row.text").cast("binary"), "edges").alias("removal"))
+
+
+def _repeat_edges(texts: DataFrame, length: int, group_size: int) -> ScratchTable:
+    """For each text that sent windows, the ``edges`` of the ranges sent and of the unrepeated ranges inside them."""
+    suspects, crowded = _runs_with_repeated_anchors(texts, length, group_size), F.col("crowded")
+    sources = texts.join(suspects.frame.hint("merge"), ROW_KEY)
+    fragments = staged(map_batches(sources, partial(_cut_fragments, length=length), _FRAGMENTS), any=F.bool_or(crowded))
+    groups = [fragments.frame.where(~crowded).drop("crowded")]
+    if fragments.stats["any"]:
+        groups += _split_crowds(fragments.frame.where(crowded), length, group_size)
+    grouped = reduce(DataFrame.unionByName, groups).repartition("anchor").sortWithinPartitions("anchor", "bytes")
+    ranges = map_batches(grouped, partial(_merge_groups, length=length), _RANGES)
+    cleared = ranges.groupBy(*ROW_KEY).agg(F.flatten(F.collect_list(F.array("start", "end"))).alias("cleared"))
+    run_ends = F.transform("runs", lambda run: run["start"] + run["size"] * run["copies"])
+    all_edges = F.concat("runs.start", run_ends, F.coalesce("cleared", F.array())).alias("edges")
+    edges = staged(suspects.frame.join(cleared.hint("merge"), ROW_KEY, "left").select(*ROW_KEY, all_edges))
+    fragments.drop()
+    suspects.drop()
+    return edges
 
 
 def _runs_with_repeated_anchors(texts: DataFrame, length: int, group_size: int) -> ScratchTable:
@@ -111,26 +122,12 @@ def _runs_with_repeated_anchors(texts: DataFrame, length: int, group_size: int)
     joined = runs.frame.where(~is_hot).join(marks.hint("merge"), "anchor")
     repeated = joined.unionByName(runs.frame.where(is_hot).withColumn("crowded", F.lit(True)))
     listed = F.collect_set(F.struct(*_RUN, "crowded")).alias("runs")
-    suspects = staged(repeated.repartition(*ROW_KEY).groupBy(*ROW_KEY).agg(F.sort_array(listed).alias("runs")))
+    suspects = staged(repeated.groupBy(*ROW_KEY).agg(F.sort_array(listed).alias("runs")))
     runs.drop()
     anchors.drop()
     return suspects
 
 
-def _unrepeated_ranges(texts: DataFrame, length: int, group_size: int) -> ScratchTable:
-    """For texts with ``runs``, the ``ranges`` of starts of those windows that occur only once."""
-    crowded = F.col("crowded")
-    fragments = staged(map_batches(texts, partial(_cut_fragments, length=length), _FRAGMENTS), any=F.bool_or(crowded))
-    groups = [fragments.frame.where(~crowded).drop("crowded")]
-    if fragments.stats["any"]:
-        groups += _split_crowds(fragments.frame.where(crowded), length, group_size)
-    grouped = reduce(DataFrame.unionByName, groups).repartition("anchor").sortWithinPartitions("anchor", "bytes")
-    ranges = map_batches(grouped, partial(_merge_groups, length=length), _RANGES)
-    cleared = staged(ranges.groupBy(*ROW_KEY).agg(F.collect_list(F.struct("start", "end")).alias("ranges")))
-    fragments.drop()
-    return cleared
-
-
 def _split_crowds(fragments: DataFrame, length: int, group_size: int) -> Iterator[DataFrame]:
     """The same windows in groups of at most ``group_size`` fragments, with equal windows still together."""
     stride = length - _anchor_length(length) + 1
@@ -277,10 +274,9 @@ def _merge_groups(batches: Batches, length: int) -> Batches:
 
 
 def _cut_out(texts: pa.Array, edges: pa.ListArray, length: int, as_text: bool) -> pa.StructArray:
-    """``edges`` are the bounds of the ranges sent and of the ranges cleared inside them, in any order."""
     sizes, bounds, kept = [], [], []
     for text, own_edges in zip(texts.fill_null(b""), as_python(edges)):
-        text, cuts = text.as_py(), _span_bounds(own_edges, length) if len(own_edges) else []
+        text, cuts = text.as_py(), [] if own_edges is None else _span_bounds(own_edges, length)
         pieces = (text[start:end] for start, end in zip([0, *cuts[1::2]], [*cuts[::2], len(text)]))
         kept.append(b"".join(piece.decode(errors="ignore").encode() if as_text and cuts else piece for piece in pieces))
         sizes.append(len(text))
