@@ -20,8 +20,8 @@ ODD_TEXTS = [
     " \t\r\n\x0b\x0c",
     "word",
     "It's  they'RE 'll don't... end.Next, a,b!c 3.14 <|endoftext|> x  <|endoftext|>\n\n<|startoftext|>y ",
-    "no\xa0 break  　 wide\x85 \n\x1c\x1f\x00 ​﻿",
-    "Straße İstanbul ΟΔΟΣ é ́x J̌ 日本語のテキスト 👩‍👩‍👧 ǅ ﬁ ²",
+    "no\xa0 break\u2003 \u3000 wide\x85 \n\x1c\x1f\x00 \u200b\ufeff",
+    "Straße İstanbul ΟΔΟΣ e\u0301 \u0301x J\u030c 日本語のテキスト 👩\u200d👩\u200d👧 ǅ ﬁ ²",
     "a" * 5001 + " " * 301 + "ab" * 700 + "!" * 513,
 ]
 

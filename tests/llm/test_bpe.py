@@ -34,7 +34,7 @@ def library_ids(definition):
     return lambda text: tokenizer.encode(text or "", add_special_tokens=False).ids
 
 
-PARTS = st.sampled_from(["the", "a", "aa", "S", "'s", "'", ".", "!", "1", " ", "\n", "\xa0", " ", "<|endoftext|>"])
+PARTS = st.sampled_from(["the", "a", "aa", "S", "'s", "'", ".", "!", "1", " ", "\n", "\xa0", "\u2028", "<|endoftext|>"])
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -66,7 +66,7 @@ def test_odd_rows_and_an_empty_table(spark, model, library_ids):
 def test_decoding_ids_that_no_text_gives(spark, model, library_ids):
     half_a_character = library_ids("👩")[0]
     encoded = spark.sql(f"VALUES (NULL), (array(64, NULL, -5, 999999, 65)), (array({half_a_character})) AS t(ids)")
-    assert rows(with_decoded_text(encoded.coalesce(1), model).select("text")) == [("",), ("ab",), ("�",)]
+    assert rows(with_decoded_text(encoded.coalesce(1), model).select("text")) == [("",), ("ab",), ("\ufffd",)]
 
 
 def test_other_kinds_of_tokenizer_are_refused(definition):

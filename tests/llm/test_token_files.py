@@ -9,6 +9,7 @@ from pathlib import Path
 import numpy as np
 import pyarrow as pa
 import pytest
+import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
@@ -16,6 +17,7 @@ from tokenizers import Tokenizer
 from tests import support
 from tests.llm.support import ODD_TEXTS, bag, prose, table
 from trisketch.llm import addressable, queries
+from trisketch.llm.__main__ import main
 from trisketch.llm.token_files import TextEncoder, TokenFiles, TokenShard
 
 
@@ -37,7 +39,11 @@ def library_ids(definition):
 
 def stored_rows(data, library_ids):
     """``doc_id, start, n_tokens, ids`` in the order of the files."""
-    ordered = sorted(data, key=lambda row: (row[0] is None, row[0], (row[1] or "").encode()))
+
+    def text_hash(text):
+        return int.from_bytes(xxhash.xxh64_digest((text or "").encode(), seed=42), signed=True)
+
+    ordered = sorted(data, key=lambda row: (row[0] is None, row[0], text_hash(row[1])))
     ids = [np.array([*library_ids(text), 1], "<u4") for _, text in ordered]
     starts = accumulate(map(len, ids), initial=0)
     return [(doc_id, start, len(own), own.tobytes()) for (doc_id, _), start, own in zip(ordered, starts, ids)]
@@ -60,7 +66,7 @@ def test_small_values_take_little_room():
     assert len(addressable.encode(values)) < len(values) / 2
 
 
-PARTS = st.sampled_from(["The", "É", "İ", "Σ", "́", "'s", ".", "12", " ", "\n", "\xa0", "\x1c", "<|endoftext|>"])
+PARTS = st.sampled_from(["The", "É", "İ", "Σ", "\u0301", "'s", ".", "12", " ", "\n", "\xa0", "\x1c", "<|endoftext|>"])
 
 
 @settings(max_examples=150, deadline=None, derandomize=True, database=None)
@@ -95,7 +101,9 @@ def test_an_empty_table_and_a_folder_that_exists(spark, tmp_path, encoder):
         TokenFiles.write(table(spark, []), str(tmp_path / "corpus"), encoder, 1)
 
 
-def test_query(spark, small_archive, library_ids):
+def test_query_from_the_command_line(spark, small_archive, tmp_path, library_ids):
+    main(["token_file_digests", small_archive, str(tmp_path)])
     stored = stored_rows([row[:2] for row in support.archived(small_archive, "documents")], library_ids)
     expected = [(*place, zlib.crc32(ids)) for *place, ids in stored]
-    assert support.rows(queries.token_file_digests(spark, small_archive)) == expected
+    assert support.rows(spark.read.parquet(f"{tmp_path}/result")) == expected
+    assert support.rows(TokenFiles(spark, f"{tmp_path}/tokens").documents()) == stored

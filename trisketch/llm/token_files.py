@@ -113,7 +113,7 @@ class TokenFiles:
         """Encode every row, append ``end_id``, and write the ids by ascending ``doc_id`` to a new folder.
 
         A null or empty text is just ``end_id``. Rows without an id come last, and rows with the same id
-        are all written, in the order of their texts. No document is cut, so a file may pass
+        are all written, ordered by a hash of their texts. No document is cut, so a file may pass
         ``tokens_per_file``. Other columns are ignored, and an empty table gives an empty corpus.
         """
         require_positive(tokens_per_file=tokens_per_file)
@@ -126,12 +126,9 @@ class TokenFiles:
                 content = TokenShard.serialize(TaskContext.get().partitionId(), number, doc_ids, ids, end_id)
                 yield pa.record_batch({"content": [content]})
 
-        by_id = F.asc_nulls_last("doc_id")
-        ordered = (
-            docs.select(F.col("doc_id").cast("long"), text_or_empty())
-            .repartitionByRange(by_id, F.substring("text", 1, 32))
-            .sortWithinPartitions(by_id, "text")
-        )
+        order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
+        rows = docs.select(F.col("doc_id").cast("long"), text_or_empty())
+        ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
         # The text sink writes a value's bytes as they are, and commits only the files of successful tasks.
         contents = map_batches(ordered, encode_files, "content binary").select(F.col("content").cast("string"))
         contents.write.options(maxRecordsPerFile=1, compression="none").text(f"{folder}/shards")

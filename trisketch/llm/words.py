@@ -14,7 +14,7 @@ _MEMO_BYTES = 40 * 2**20
 _NEW_WORDS_AT_ONCE = 20_000
 # The increment, shifts and multipliers of the SplitMix64 generator.
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
-_SPLITMIX_ROUNDS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
+_SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
 
 @dataclass(frozen=True)
@@ -66,7 +66,7 @@ def _hash_ranges(data: np.ndarray, starts: np.ndarray, sizes: np.ndarray) -> np.
     def scrambled(places: np.ndarray, remaining: np.ndarray) -> np.ndarray:
         values = eight_bytes[places] << (8 * np.maximum(8 - remaining, 0)).view(np.uint64)
         values += remaining.view(np.uint64) * _GOLDEN_RATIO
-        for shift, factor in _SPLITMIX_ROUNDS:
+        for shift, factor in _SPLITMIX_STEPS:
             values ^= values >> shift
             values *= factor
         return values
