@@ -15,9 +15,8 @@ from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
 from trisketch.llm.arrays import flat_bytes, lists, owners_of, run_starts
-from trisketch.llm.tasks import per_text
+from trisketch.llm.tasks import per_text, staged
 from trisketch.llm.words import HashedWords, gram_hashes, hash_words
-from trisketch.plans.windows import top_rows
 
 KEEP_SCORE = 0.7
 
@@ -28,6 +27,7 @@ _N_FEATURES = _N_RATES + 256 + _LONGEST_WORD + _WORD_BUCKETS
 _MAX_STRENGTH = 64.0
 _BINS_PER_UNIT = 128
 _PAIRS_PER_DOCUMENT = 4
+_PAIRS_AT_ONCE = 2048
 
 # The bytes of ASCII capitals, small letters, digits, sentence punctuation and other symbols.
 _BYTE_CLASSES = [
@@ -54,12 +54,15 @@ class Ranker:
         # The histograms keep their own scale: standardising would inflate the noise in their rare cells.
         scale = np.ones(_N_FEATURES, np.float32)
         scale[:_N_RATES] = features[:, :_N_RATES].std(axis=0) + 0.01
-        differences = (features[winners] - features[losers]) / scale
-        weights = np.zeros(_N_FEATURES, np.float32)
+        scaled, weights = features / scale, np.zeros(_N_FEATURES, np.float32)
         for _ in range(50):
-            upset = (1 - np.tanh(differences @ weights / 2)) / 2
-            gradient = l2 * weights - upset @ differences / len(upset)
-            curvature = (differences.T * (upset * (1 - upset))) @ differences / len(upset) + l2 * np.eye(_N_FEATURES)
+            gradient, curvature = l2 * weights, l2 * np.eye(_N_FEATURES)
+            for pairs in np.array_split(np.arange(len(winners)), len(winners) // _PAIRS_AT_ONCE + 1):
+                differences = scaled[winners[pairs]] - scaled[losers[pairs]]
+                upset = (1 - np.tanh(differences @ weights / 2)) / 2
+                gradient -= upset @ differences / len(winners)
+                differences *= np.sqrt(upset * (1 - upset))[:, None]
+                curvature += differences.T @ differences / len(winners)
             step = np.linalg.solve(curvature, gradient)
             weights -= step
             if np.abs(step).max() < 1e-3:
@@ -76,16 +79,15 @@ class Ranker:
         """
         require_positive(sample_size=sample_size)
         usable = _verdicts(labels).join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-        draw = [F.xxhash64(F.lit(seed), "doc_id"), F.col("doc_id")]
-        chosen = top_rows(usable, draw, max(sample_size // 2, 1), by=["good"])
+        chosen = _draw_from_each_class(usable, max(sample_size // 2, 1), seed)
         sample = (
             docs.select("doc_id", "text")
             .join(F.broadcast(chosen), "doc_id")
-            .groupBy("good", "place")
+            .groupBy("good", "doc_id")
             .agg(F.min("text").alias("text"))
-            .select("good", "place", per_text(docs.sparkSession, _feature_lists, "array<float>").alias("features"))
+            .select("good", "doc_id", per_text(docs.sparkSession, _feature_lists, "array<float>").alias("features"))
             .toArrow()
-            .sort_by([("good", "ascending"), ("place", "ascending")])
+            .sort_by("doc_id")
         )
         features = sample["features"].combine_chunks().flatten().to_numpy().reshape(-1, _N_FEATURES)
         good, random = np.asarray(sample["good"], bool), np.random.default_rng(seed)
@@ -203,6 +205,17 @@ def _verdicts(labels: DataFrame) -> DataFrame:
     return per_doc.where("doc_id IS NOT NULL AND lowest = highest").selectExpr("doc_id", "lowest > 0 AS good")
 
 
+def _draw_from_each_class(verdicts: DataFrame, size: int, seed: int) -> DataFrame:
+    """Up to ``size`` good and as many bad rows, of lowest hash. Only about twice that many are ever sorted."""
+    counted = staged(verdicts, n_good=F.count_if("good"))
+    draw, n_good = F.pmod(F.xxhash64(F.lit(seed), "doc_id"), 2**52) / 2**52, counted.stats["n_good"]
+    good, bad = (
+        counted.frame.where((F.col("good") == is_good) & (draw * n_rows < 2 * size + 50)).orderBy(draw).limit(size)
+        for is_good, n_rows in ((True, n_good), (False, counted.n_rows - n_good))
+    )
+    return good.union(bad)
+
+
 def _strength_histogram(docs: DataFrame, labels: DataFrame, ranker: Ranker) -> np.ndarray:
     """The numbers of all, good and bad documents in each bin of strength."""
     bin_of = F.floor((ranker.strength(docs.sparkSession) + _MAX_STRENGTH) * _BINS_PER_UNIT)
