@@ -1,6 +1,6 @@
 """A tokenized corpus as binary files in which any token can be read without decoding its neighbours.
 
-A corpus is a folder. ``shards/`` has the files, whose names sort in the order of the documents.
+A corpus is a folder. ``shards/`` has the files, numbered in the order of the documents.
 ``manifest/`` is a Parquet table with each file's name, first position and size; it is written last.
 A file is little-endian::
 
@@ -9,12 +9,13 @@ A file is little-endian::
     the token ids as directly addressable codes, and a line feed
 """
 
-import os
 import struct
+import unicodedata
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import cached_property
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,6 +37,7 @@ _MAGIC = b"TOKDAC01"
 _HEADER = struct.Struct("<8s4q")
 _MANIFEST = "file string, first_token long, n_tokens long, n_docs long"
 _POSITIONS_PER_PAGE = 2**20
+_WORDS_PER_CALL = 256
 
 
 class TextEncoder:
@@ -55,16 +57,27 @@ class TextEncoder:
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_word:
             return self._memo.expand(split_words(texts))
-        return pa.array(self._ids(as_python(texts.cast(pa.large_binary()))), pa.list_(pa.int32()))
-
-    def _ids(self, texts: list[bytes]) -> Iterator[list[int]]:
-        for start in range(0, len(texts), 1024):
-            strings = [text.decode(errors="replace") for text in texts[start : start + 1024]]
-            yield from (found.ids for found in self._tokenizer.encode_batch_fast(strings, add_special_tokens=False))
+        return pa.array(map(self._ids, as_python(texts)), pa.list_(pa.int32()))
+
+    def _ids(self, text: str) -> list[int]:
+        return self._tokenizer.encode(text, add_special_tokens=False).ids
+
+    def _encode_words(self, words: list[bytes]) -> Iterator[bytes]:
+        """Encode many words in one call, and tell their tokens apart by the offsets."""
+        for start in range(0, len(words), _WORDS_PER_CALL):
+            line = b" ".join(words[start : start + _WORDS_PER_CALL]).decode()
+            if not unicodedata.is_normalized("NFKC", line):
+                # Offsets blur where normalisation joins or reorders characters.
+                yield from (array("i", self._ids(word)).tobytes() for word in line.split(" "))
+                continue
+            found = self._tokenizer.encode(line, add_special_tokens=False)
+            word_starts = offsets_of([len(word) + 1 for word in line.split(" ")])
+            cuts = 4 * np.searchsorted([end for _, end in found.offsets], word_starts, "right")
+            packed = array("i", found.ids).tobytes()
+            yield from (packed[begin:end] for begin, end in pairwise(cuts.tolist()))
 
     @cached_property
     def _tokenizer(self) -> Tokenizer:
-        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         tokenizer = Tokenizer.from_buffer(self._definition)
         tokenizer.no_truncation()
         tokenizer.no_padding()
@@ -72,7 +85,7 @@ class TextEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda words: (array("i", ids).tobytes() for ids in self._ids(words)))
+        return WordMemo(self._encode_words)
 
     def __reduce__(self):
         return TextEncoder, (self._definition, self._by_word)
