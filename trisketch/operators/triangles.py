@@ -127,14 +127,17 @@ class OrderedGraph:
         )
         targets = F.expr(f"explode(array_distinct(transform(later, v -> pmod(xxhash64(v), {n_blocks})))) AS block")
         visits = self._lists.where(is_long).select(targets, *self._by, "vertex", "later")
-        # A block is small but costly, so the partitions are fixed and Spark does not merge them.
-        n_tasks = int(self._lists.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        # Blocks are few, small and costly, so they get many partitions that Spark does not merge.
+        n_tasks = 4 * min(n_blocks, int(self._lists.sparkSession.conf.get("spark.sql.shuffle.partitions")))
         return (
             visits.toDF(*key, "first", "candidates")
             .repartition(n_tasks, *key)
             .join(blocks.hint("merge"), key)
             .select(*self._by, "first", F.inline("lists"), "candidates")
-            .where("array_contains(candidates, second)")
+            .withColumn("place", F.expr("int(array_position(candidates, second))"))
+            .where("place > 1")
+            .withColumn("candidates", F.expr("slice(candidates, 1, place - 1)"))
+            .drop("place")
         )
 
     def _inside_subsets(self, fans: DataFrame) -> DataFrame:

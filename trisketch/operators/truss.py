@@ -17,8 +17,8 @@ _SIDE_IDS = ("e1", "e2", "e3")
 _BYTES_PER_EDGE_ID = 16
 # With fewer triangles per cap than this, rewriting the triangles is cheaper than carrying the caps along.
 _TRIANGLES_PER_CAP = 32
-# A pass is wasteful if it reads more triangles than this for each that it lowers. So many wasteful passes
-# cost about as much as finding the settled triangles.
+# A pass is wasteful if it reads more triangles than this for each that it lowers. Finding the settled
+# triangles costs several passes itself, so it waits for a few wasteful ones.
 _TRIANGLES_PER_CHANGE = 1000
 WASTEFUL_PASSES = 8
 
