@@ -29,7 +29,7 @@ from trisketch.llm import addressable
 from trisketch.llm.arrays import as_python, binaries, offsets_of, portions
 from trisketch.llm.tasks import Batches, map_batches, read_model_file, sliced, text_or_empty
 from trisketch.llm.words import WordMemo, split_words
-from trisketch.plans.joins import lookup
+from trisketch.plans.joins import fits_broadcast, lookup, pruning_filter
 from trisketch.plans.scratch import materialize
 from trisketch.sources.files import require_absent
 
@@ -155,7 +155,7 @@ class TokenFiles:
 
     def documents(self) -> DataFrame:
         """``doc_id, start, n_tokens, ids`` for each document; ``ids`` holds little-endian 32-bit integers."""
-        located = lookup(self._files(), materialize(self.manifest().select("file", "first_token")), ["file"], "inner")
+        located = self._with_contents(self.manifest().select("file", "first_token"))
         return map_batches(located, _read_documents, "doc_id long, start long, n_tokens long, ids binary")
 
     def tokens_at(self, requests: DataFrame) -> DataFrame:
@@ -173,12 +173,17 @@ class TokenFiles:
         located = lookup(wanted, materialize(pages), ["page"], "inner").select("position", F.inline(holder))
         # Positions are distinct, so a file's list is no longer than the file.
         per_file = located.groupBy("file", "first_token").agg(F.collect_list("position").alias("positions"))
-        asked = per_file.join(self._files().hint("merge"), "file")
-        return map_batches(asked, _read_tokens, "position long, doc_id long, token_id long")
+        return map_batches(self._with_contents(per_file), _read_tokens, "position long, doc_id long, token_id long")
+
+    def _with_contents(self, per_file: DataFrame) -> DataFrame:
+        """Add each ``file``'s ``content``. Where few files are named, the others are not opened."""
+        named = materialize(per_file)
+        files = self._files().where(pruning_filter(named.frame.select("file"))("file"))
+        return files.join(F.broadcast(named.frame) if fits_broadcast(named) else named.frame.hint("merge"), "file")
 
     def _files(self) -> DataFrame:
         found = self.spark.read.format("binaryFile").load(f"{self.folder}/shards").where(F.col("length") > 0)
-        return found.select(F.substring_index("path", "/", -1).alias("file"), "content")
+        return found.select(F.col("_metadata.file_name").alias("file"), "content")
 
     def _locate_files(self) -> DataFrame:
         """Sum the sizes within each writing task, and then one total per task."""
