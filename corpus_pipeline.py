@@ -1,8 +1,9 @@
 """From raw documents to token ids: filter by quality, remove duplicates and benchmark leaks, and encode.
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the ``labels`` and
-``benchmark`` tables. All stages but the last return the columns that they were given. An empty table
-passes through every stage.
+``benchmark`` tables. All stages but the last return the columns that they were given, whatever their
+names. Texts of any length are processed whole, rows without an id like any other, and an empty table
+passes through every stage. Repeated rows are judged alike, until deduplication keeps one of them.
 """
 
 from pyspark.sql import DataFrame, SparkSession
