@@ -57,7 +57,9 @@ def arrow_function(spark: SparkSession, compute: Callable[..., pa.Array], result
     prepare_workers(spark)
 
     def on_arrays(*columns: pa.Array) -> pa.Array:
-        return compute(*columns)
+        result = compute(*columns)
+        pa.default_memory_pool().release_unused()
+        return result
 
     return F.arrow_udf(on_arrays, result_type).asNondeterministic()
 
