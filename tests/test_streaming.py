@@ -141,6 +141,16 @@ def test_one_change_writes_no_more_rows_after_the_history_has_grown(spark, tmp_p
     assert rows(job.result()) == [(at().date(), 1006, 2)]
 
 
+def test_earlier_changes_are_found_by_either_end(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path / "inbox", SCHEMAS["edge_changes"])
+    job = DailyTriangleCounts(spark, str(tmp_path / "job"), frame(spark, [(2, 5), (2, 7)]))
+    # The third corner of 5-7 is below, between and above its ends; the one at 2 has lost a side.
+    earlier = [(corner, end, True) for corner in (1, 6, 9) for end in (5, 7)] + [(2, 7, False)]
+    job.catch_up(inbox.deliver([(number, at(), *change) for number, change in enumerate(earlier)]))
+    job.catch_up(inbox.deliver([(100, at(), 7, 5, True)]))
+    assert rows(job.result()) == [(at().date(), 8, 3)]
+
+
 def test_ingestion_resumes_and_accounts_for_every_line(spark, tmp_path, check, awkward_archive):
     lines, inbox = archived(awkward_archive, "stream_lines"), Inbox(spark, tmp_path / "inbox", LINE_SCHEMA)
     ingest_items(inbox.deliver(lines[:400]), str(tmp_path / "table"))

@@ -3,13 +3,13 @@
 A triangle can appear or vanish only where an edge did, so a micro-batch searches the neighbourhoods
 of its own edges and adjusts the stored figures. The whole graph is counted only at the start.
 
-Edges are stored twice, sorted by either end, so that a small micro-batch reads only a few pages.
+Edges and their changes are stored twice, sorted by either end, so that a small micro-batch reads only a few pages.
 """
 
-from collections.abc import Sequence
-from dataclasses import asdict
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from trisketch.functions.columns import rows_of, total
@@ -30,14 +30,47 @@ _ALWAYS_BEFORE, _ALWAYS_AFTER = -(2**31), 2**31 - 1
 _BEFORE, _AFTER = -1, 1
 
 
+@dataclass(frozen=True)
+class _ByEitherEnd:
+    """A stored table of edges in two copies, which stay sorted by ``src`` and by ``dst`` when their parts merge."""
+
+    name: str
+    table: Table
+
+    def tables(self) -> dict[str, Table]:
+        return {
+            name: Table(self.table.schema, lambda rows, end=end: self.table.combine(rows).orderBy(end))
+            for name, end in self._copies().items()
+        }
+
+    def contents(self, rows: DataFrame) -> dict[str, DataFrame]:
+        return {name: rows.orderBy(end) for name, end in self._copies().items()}
+
+    def near(self, store: TableStore, is_near: Callable[[str], Column]) -> DataFrame:
+        """The stored rows with an end that ``is_near``, once each and not combined."""
+        by_src, by_dst = map(store.read_uncombined, self._copies())
+        return by_src.where(is_near("src")).union(by_dst.where(is_near("dst") & ~is_near("src")))
+
+    def _copies(self) -> dict[str, str]:
+        return {self.name: "src", f"{self.name}_by_dst": "dst"}
+
+
+_SAMPLED = _ByEitherEnd("edges", Table("sample int, src bigint, dst bigint"))
+_GRAPH = _ByEitherEnd("graph", Table("src bigint, dst bigint"))
+# An edge's last change on each day. Being in the starting graph counts as the earliest addition.
+_HISTORY = _ByEitherEnd(
+    "history",
+    Table(
+        "src bigint, dst bigint, day int, changed_at timestamp_ntz, change_id bigint, is_add boolean",
+        lambda rows: last_changes(rows, ["day"]),
+    ),
+)
+
+
 class RunningTriangleEstimate(StoredStream):
     """The colouring estimator over a stream of ``src, dst``. Only single-colour edges are stored."""
 
-    tables = {
-        "edges": Table("sample int, src bigint, dst bigint"),
-        "edges_by_dst": Table("sample int, src bigint, dst bigint"),
-        "counts": Table("sample int, kept_edges bigint, triangles bigint"),
-    }
+    tables = {**_SAMPLED.tables(), "counts": Table("sample int, kept_edges bigint, triangles bigint")}
 
     def __init__(self, spark: SparkSession, folder: str, colorings: Sequence[Coloring]):
         super().__init__(spark, folder, {"colorings": [asdict(coloring) for coloring in colorings]})
@@ -52,7 +85,7 @@ class RunningTriangleEstimate(StoredStream):
         if self.store.is_blank("edges"):
             gained = count_triangles(new.frame, by)
         else:
-            stored = _edges_near(self.store, "edges", new.frame)
+            stored = _SAMPLED.near(self.store, pruning_filter(endpoints(new.frame)))
             new = materialize(new.frame.join(matching_rows(stored, new, key), key, "left_anti"))
             around = PairNeighborhoods(stored.unionByName(new.frame), new.frame, by)
             gained = around.triangles().select(*by, F.lit(1).alias("triangles"))
@@ -61,7 +94,7 @@ class RunningTriangleEstimate(StoredStream):
             .groupBy(*by)
             .agg(total("kept_edges").alias("kept_edges"), total("triangles").alias("triangles"))
         )
-        return Changes(append=_sorted_copies("edges", new.frame), replace={"counts": counts})
+        return Changes(append=_SAMPLED.contents(new.frame), replace={"counts": counts})
 
     def result(self) -> DataFrame:
         """``run_id, kept_edges, estimate`` for every colouring."""
@@ -88,19 +121,14 @@ class DailyTriangleCounts(StoredStream):
     """
 
     tables = {
-        "graph": Table("src bigint, dst bigint"),
-        "graph_by_dst": Table("src bigint, dst bigint"),
-        # An edge's last change on each day. Being in the starting graph counts as the earliest addition.
-        "history": Table(
-            "src bigint, dst bigint, day int, changed_at timestamp_ntz, change_id bigint, is_add boolean",
-            lambda rows: last_changes(rows, ["day"]),
-        ),
+        **_GRAPH.tables(),
+        **_HISTORY.tables(),
         "daily": Table("day int, edge_gain bigint, triangle_gain bigint, n_edges bigint, triangles bigint"),
     }
 
     def __init__(self, spark: SparkSession, folder: str, graph: DataFrame):
         """``graph`` is the edge table before any change. It is read only when ``folder`` is new."""
-        super().__init__(spark, folder)
+        super().__init__(spark, folder, {"tables": sorted(self.tables)})
         if self.store.is_blank("graph"):
             with scratch_scope():
                 edges = materialize(simple_edges(graph))
@@ -109,7 +137,7 @@ class DailyTriangleCounts(StoredStream):
                     F.lit(edges.n_rows).alias("edge_gain"),
                     F.col("triangles").alias("triangle_gain"),
                 )
-                tables = {**_sorted_copies("graph", edges.frame), "daily": self._daily_with(start)}
+                tables = {**_GRAPH.contents(edges.frame), "daily": self._daily_with(start)}
                 self.store.commit(Changes(replace=tables), "graph")
 
     def prepare(self, stream: DataFrame) -> DataFrame:
@@ -118,7 +146,8 @@ class DailyTriangleCounts(StoredStream):
     def changes(self, batch: DataFrame) -> Changes:
         arrived = materialize(last_changes(proper_changes(batch), ["day"]))
         touched = arrived.derive(arrived.frame.select(*ENDS).distinct())
-        graph, history = _edges_near(self.store, "graph", arrived.frame), self.store.read_uncombined("history")
+        is_near = pruning_filter(endpoints(arrived.frame))
+        graph, history = _GRAPH.near(self.store, is_near), _HISTORY.near(self.store, is_near)
         initial = matching_rows(graph, touched, ENDS).withColumns({"day": F.lit(_ALWAYS_BEFORE), "is_add": F.lit(True)})
         news = materialize(stack(arrived.frame, initial)).frame
 
@@ -130,7 +159,7 @@ class DailyTriangleCounts(StoredStream):
         edge_spans = matching_rows(spans.frame, touched, ENDS).select(F.inline("spans"))
         triangle_spans = _triangle_spans(triangles, spans)
         gains = stack(batch.select("day"), _gains(edge_spans, "edge_gain"), _gains(triangle_spans, "triangle_gain"))
-        return Changes(append={"history": news}, replace={"daily": self._daily_with(gains)})
+        return Changes(append=_HISTORY.contents(news), replace={"daily": self._daily_with(gains)})
 
     def result(self) -> DataFrame:
         """``change_date, n_edges, triangles`` at the end of each day that has a change."""
@@ -148,17 +177,6 @@ class DailyTriangleCounts(StoredStream):
         )
 
 
-def _sorted_copies(name: str, edges: DataFrame) -> dict[str, DataFrame]:
-    return {name: edges.orderBy("src"), f"{name}_by_dst": edges.orderBy("dst")}
-
-
-def _edges_near(store: TableStore, name: str, pairs: DataFrame) -> DataFrame:
-    """Stored edges, once each, among them all that share an end with ``pairs``."""
-    is_near = pruning_filter(endpoints(pairs))
-    by_dst = store.read(f"{name}_by_dst").where(is_near("dst") & ~is_near("src"))
-    return store.read(name).where(is_near("src")).union(by_dst)
-
-
 def _spans(before: DataFrame, after: DataFrame) -> ScratchTable:
     """``src, dst, spans``: the days ``since <= day < until`` on which an edge is present, under both histories."""
     histories = before.withColumn("sign", F.lit(_BEFORE)).unionByName(after.withColumn("sign", F.lit(_AFTER)))
