@@ -24,18 +24,18 @@ _BITS_PER_MARK = 1 + 32 / (64 * _WORDS_PER_BLOCK)
 
 def encode(values: np.ndarray) -> bytes:
     """Code fewer than 2**32 unsigned 32-bit integers, with the chunk widths that take least room."""
-    rest = values.astype(np.uint32)
+    rest = values.astype(np.uint32, copy=False)
     widths = _best_widths(rest)
     parts = [np.array([len(widths)], "<u8")]
     for level, width in enumerate(widths, 1):
-        parts += [np.array([len(rest), width], "<u8"), _pack(rest & np.uint32(2**width - 1), width)]
+        parts += [np.array([len(rest), width], "<u8"), _pack_lowest(rest, width)]
         if level < len(widths):
-            rest = rest >> np.uint32(width)
-            more = rest > 0
+            more = rest >= 2**width
             bitmap = _padded(np.packbits(more, bitorder="little"), 8 * _WORDS_PER_BLOCK)
             marks = np.bitwise_count(bitmap.view("<u8")).reshape(-1, _WORDS_PER_BLOCK).sum(axis=1)
             parts += [bitmap, (np.cumsum(marks) - marks).astype("<u4")]
-            rest = rest.compress(more)
+            rest = rest[more]
+            rest >>= width
     return b"".join(_padded(part.view(np.uint8), 8).tobytes() for part in parts)
 
 
@@ -131,10 +131,10 @@ def _best_widths(values: np.ndarray) -> tuple[int, ...]:
     return cheapest_from(0)[1]
 
 
-def _pack(chunks: np.ndarray, width: int) -> np.ndarray:
+def _pack_lowest(values: np.ndarray, width: int) -> np.ndarray:
     if width >= 8:
-        return chunks.astype(f"<u{width // 8}")
-    per_byte = _padded(chunks.astype(np.uint8), 8 // width).reshape(-1, 8 // width)
+        return values.astype(f"<u{width // 8}")
+    per_byte = _padded(values.astype(np.uint8) & (2**width - 1), 8 // width).reshape(-1, 8 // width)
     return np.bitwise_or.reduce([per_byte[:, index] << index * width for index in range(8 // width)])
 
 

@@ -10,7 +10,7 @@ import json
 import re
 from array import array
 from collections.abc import Iterable, Iterator
-from functools import cache, cached_property, lru_cache
+from functools import cache, cached_property, lru_cache, partial
 from itertools import count
 
 import numpy as np
@@ -49,7 +49,7 @@ class BytePairModel:
         for rank, merge in enumerate(spec["model"]["merges"]):
             texts = merge.split(" ") if isinstance(merge, str) else merge
             left, right, token = (self._vocabulary[text] for text in (*texts, "".join(texts)))
-            if left in self._origins and right in self._origins and self._may_follow(left, right):
+            if left in self._origins and right in self._origins and _may_follow(self._ranks, self._origins, left, right):
                 if token in parts_seen:
                     raise ValueError(f"merge {rank} makes a token that an earlier merge uses")
                 self._origins[token] = (rank, left, right)
@@ -61,7 +61,7 @@ class BytePairModel:
         return cls(read_model_file(spark, path))
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        return self._memo.expand(_chunks(texts, set(_STOPS).difference(*self._added)))
+        return self._memo.expand(_chunks(texts, set(_STOPS).difference(*self._added)), self._encode_chunks)
 
     def decode(self, ids: pa.ListArray) -> pa.Array:
         flat = ids.flatten().fill_null(_NO_TOKEN).to_numpy()
@@ -115,23 +115,9 @@ class BytePairModel:
                 pending.append((len(prefix), child))
         return encoded
 
-    def _may_follow(self, left: int, right: int) -> bool:
-        """Whether BPE leaves the two tokens apart: undo their merges, and look for an earlier one across."""
-        before = float("inf")
-        while self._ranks.get((left, right), before) >= before:
-            (left_rank, _, left_end), (right_rank, right_start, _) = self._origins[left], self._origins[right]
-            if left_rank > right_rank:
-                before, left = left_rank, left_end
-            elif right_rank >= 0:
-                # Of two merges of equal rank, the one further left is made first.
-                before, right = right_rank + 1, right_start
-            else:
-                return True
-        return False
-
     @cached_property
     def _remembered_may_follow(self):
-        return lru_cache(2**17)(self._may_follow)
+        return lru_cache(2**17)(partial(_may_follow, self._ranks, self._origins))
 
     @cached_property
     def _endings(self) -> dict[str, int]:
@@ -141,7 +127,7 @@ class BytePairModel:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_chunks)
+        return WordMemo()
 
     @cached_property
     def _split(self):
@@ -203,6 +189,21 @@ def with_decoded_text(encoded: DataFrame, model: BytePairModel) -> DataFrame:
     return encoded.withColumn("text", decoded(F.col("ids")))
 
 
+def _may_follow(ranks: dict[tuple, int], origins: dict[int, tuple], left: int, right: int) -> bool:
+    """Whether BPE leaves the two tokens apart: undo their merges, and look for an earlier one across."""
+    before = float("inf")
+    while ranks.get((left, right), before) >= before:
+        (left_rank, _, left_end), (right_rank, right_start, _) = origins[left], origins[right]
+        if left_rank > right_rank:
+            before, left = left_rank, left_end
+        elif right_rank >= 0:
+            # Of two merges of equal rank, the one further left is made first.
+            before, right = right_rank + 1, right_start
+        else:
+            return True
+    return False
+
+
 class _Branch:
     """A node of a path-compressed trie."""
 

@@ -74,10 +74,11 @@ def per_text(spark: SparkSession, compute: Callable[[pa.Array], pa.Array], resul
 
 
 def sliced(batches: Iterable[pa.RecordBatch], column: str = "text") -> Batches:
-    """The same rows in batches with a few megabytes of ``column``."""
+    """The same rows in batches with a few megabytes of ``column``. Freed memory is returned after each."""
     for batch in batches:
         for part in _slices(batch[column]):
             yield batch[part]
+            pa.default_memory_pool().release_unused()
 
 
 def staged(frame: DataFrame, **stats: Column) -> ScratchTable:

@@ -62,7 +62,7 @@ class LongestMatchAutomaton:
         return None if node == _STUCK else count
 
     def count(self, texts: pa.Array) -> pa.StructArray:
-        per_chunk = self._memo.expand(split_words(texts))
+        per_chunk = self._memo.expand(split_words(texts), lambda chunks: map(self._count_chunk, chunks))
         counts = per_chunk.values.to_numpy().reshape(-1, len(_COUNTS))
         offsets = np.asarray(per_chunk.offsets) // len(_COUNTS)
         return structs(**{name: sums_by_row(counts[:, index], offsets) for index, name in enumerate(_COUNTS)})
@@ -94,7 +94,7 @@ class LongestMatchAutomaton:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(lambda chunks: map(self._count_chunk, chunks))
+        return WordMemo()
 
     def __getstate__(self) -> dict:
         return {name: value for name, value in vars(self).items() if name != "_memo"}

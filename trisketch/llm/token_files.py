@@ -19,6 +19,7 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -56,7 +57,7 @@ class TextEncoder:
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         if self._by_word:
-            return self._memo.expand(split_words(texts))
+            return self._memo.expand(split_words(texts), self._encode_words)
         return pa.array(map(self._ids, as_python(texts)), pa.list_(pa.int32()))
 
     def _ids(self, text: str) -> list[int]:
@@ -85,7 +86,7 @@ class TextEncoder:
 
     @cached_property
     def _memo(self) -> WordMemo:
-        return WordMemo(self._encode_words)
+        return WordMemo()
 
     def __reduce__(self):
         return TextEncoder, (self._definition, self._by_word)
@@ -104,10 +105,16 @@ class TokenShard:
         self.tokens = addressable.AddressableCodes(buffer, _HEADER.size + index.nbytes)
 
     @staticmethod
-    def serialize(writer: int, number: int, doc_ids: pa.Array, ids: pa.ListArray, end_id: int) -> bytes:
-        sizes = ids.value_lengths().to_numpy()
-        tokens = np.insert(ids.flatten().to_numpy().view(np.uint32), offsets_of(sizes)[1:], end_id)
-        index = np.concatenate([doc_ids.fill_null(0), doc_ids.is_valid().cast(pa.int64()), offsets_of(sizes + 1)])
+    def serialize(writer: int, number: int, docs: pa.Table, end_id: int) -> bytes:
+        """The file that holds ``docs``, which has ``doc_id, ids``."""
+        doc_ids, offsets = docs["doc_id"].combine_chunks(), offsets_of(pc.list_value_length(docs["ids"]).to_numpy() + 1)
+        tokens, n_filled = np.empty(offsets[-1], np.uint32), 0
+        for ids in docs["ids"].chunks:
+            ends = offsets_of(ids.value_lengths().to_numpy())[1:]
+            ended = np.insert(ids.flatten().to_numpy().view(np.uint32), ends, end_id)
+            tokens[n_filled : n_filled + len(ended)] = ended
+            n_filled += len(ended)
+        index = np.concatenate([doc_ids.fill_null(0), doc_ids.is_valid().cast(pa.int64()), offsets])
         header = _HEADER.pack(_MAGIC, writer, number, len(doc_ids), len(tokens))
         return header + index.astype("<i8").tobytes() + addressable.encode(tokens)
 
@@ -135,8 +142,8 @@ class TokenFiles:
 
         def encode_files(batches: Batches) -> Batches:
             encoded = ((part["doc_id"], shared.value.encode(part["text"])) for part in sliced(batches))
-            for number, (doc_ids, ids) in enumerate(_fill_files(encoded, tokens_per_file)):
-                content = TokenShard.serialize(TaskContext.get().partitionId(), number, doc_ids, ids, end_id)
+            for number, portion in enumerate(_fill_files(encoded, tokens_per_file)):
+                content = TokenShard.serialize(TaskContext.get().partitionId(), number, portion, end_id)
                 yield pa.record_batch({"content": [content]})
 
         order = F.asc_nulls_last("doc_id"), F.xxhash64("text")
@@ -196,18 +203,16 @@ class TokenFiles:
         return shifted.select("file", (F.col("shift") + within).alias("first_token"), "n_tokens", "n_docs")
 
 
-def _fill_files(
-    encoded: Iterator[tuple[pa.Array, pa.ListArray]], tokens_per_file: int
-) -> Iterator[tuple[pa.Array, pa.ListArray]]:
-    """Regroup documents and their ids into portions of about ``tokens_per_file``."""
-    doc_ids, ids = pa.array([], pa.int64()), pa.array([], pa.list_(pa.int32()))
-    for more_docs, more_ids in encoded:
-        doc_ids, ids = pa.concat_arrays([doc_ids, more_docs]), pa.concat_arrays([ids, more_ids])
-        *full, rest = portions(ids.value_lengths().to_numpy() + 1, tokens_per_file)
-        yield from ((doc_ids[part], ids[part]) for part in full)
-        doc_ids, ids = doc_ids[rest], ids[rest]
-    if len(doc_ids):
-        yield doc_ids, ids
+def _fill_files(encoded: Iterator[tuple[pa.Array, pa.ListArray]], tokens_per_file: int) -> Iterator[pa.Table]:
+    """Regroup ``doc_id, ids`` into portions of about ``tokens_per_file``, without copying them."""
+    waiting = pa.table({"doc_id": pa.array([], pa.int64()), "ids": pa.array([], pa.list_(pa.int32()))})
+    for doc_ids, ids in encoded:
+        waiting = pa.concat_tables([waiting, pa.table([doc_ids, ids], waiting.column_names)])
+        *full, rest = portions(pc.list_value_length(waiting["ids"]).to_numpy() + 1, tokens_per_file)
+        yield from (waiting[part] for part in full)
+        waiting = waiting[rest]
+    if len(waiting):
+        yield waiting
 
 
 def _opened(batches: Batches) -> Iterator[tuple[dict[str, pa.Scalar], TokenShard]]:

@@ -1,5 +1,6 @@
 """The words of a batch of texts: as hashes, or as a dictionary so that costly work is done once per word."""
 
+from array import array
 from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -16,6 +17,8 @@ _NEW_WORDS_AT_ONCE = 20_000
 _GOLDEN_RATIO = 0x9E3779B97F4A7C15
 _SPLITMIX_STEPS = ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB), (31, 1))
 
+WordFunction = Callable[[list[bytes]], Iterable[bytes]]
+
 
 @dataclass(frozen=True)
 class Words:
@@ -88,30 +91,59 @@ def gram_hashes(hashes: np.ndarray, n: int) -> np.ndarray:
     return grams
 
 
+class _StringStack:
+    """Byte strings that are added and forgotten in place, without copying the others. The first one is empty."""
+
+    def __init__(self):
+        self._data, self._offsets = bytearray(), array("i", [0, 0])
+
+    def __len__(self) -> int:
+        return len(self._offsets) - 1
+
+    @property
+    def nbytes(self) -> int:
+        return len(self._data) + self._offsets.itemsize * len(self)
+
+    def take(self, rows: np.ndarray) -> pa.Array:
+        buffers = [None, pa.py_buffer(self._offsets), pa.py_buffer(self._data)]
+        return pa.Array.from_buffers(pa.binary(), len(self), buffers).take(rows)
+
+    def extend(self, strings: pa.Array) -> None:
+        data, offsets = flat_bytes(strings)
+        self._offsets.extend((offsets[1:] + len(self._data)).tolist())
+        self._data += data.data
+
+    def truncate(self, n_kept: int) -> None:
+        del self._data[self._offsets[n_kept] :], self._offsets[n_kept + 1 :]
+
+
 class WordMemo:
     """Applies a function from words to packed 32-bit integers, remembering results in bounded memory.
 
     New words are computed in alphabetical order. When the memo is full, its newer half is forgotten,
     since the frequent words are met early.
+
+    The function is given anew with each call. Keeping a method of the memo's owner would close a reference
+    cycle, and a reused worker would then hold the last job's model beside that of the next.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], Iterable[bytes]]):
-        self._compute = compute
-        self._words = self._results = pa.array([b""], pa.binary())
+    def __init__(self):
+        self._words, self._results = _StringStack(), _StringStack()
         # The words' hashes in ascending order, and the row of each.
         self._hashes, self._rows = np.zeros(1, np.uint64), np.zeros(1, np.int32)
 
-    def expand(self, words: Words) -> pa.ListArray:
+    def expand(self, words: Words, compute: WordFunction) -> pa.ListArray:
         """For each text, the integers of its words end to end."""
-        rows = self._rows_of(words.distinct)
+        rows = self._rows_of(words.distinct, compute)
         data, offsets = flat_bytes(self._results.take(rows).cast(pa.large_binary()).take(words.codes))
         while self._words.nbytes + self._results.nbytes > _MEMO_BYTES:
             half = len(self._words) // 2
-            self._words, self._results = self._words[:half], self._results[:half]
+            self._words.truncate(half)
+            self._results.truncate(half)
             self._hashes, self._rows = self._hashes[self._rows < half], self._rows[self._rows < half]
         return lists(data.view(np.int32), offsets[words.offsets] // 4)
 
-    def _rows_of(self, words: pa.Array) -> np.ndarray:
+    def _rows_of(self, words: pa.Array, compute: WordFunction) -> np.ndarray:
         data, offsets = flat_bytes(words)
         hashes = _hash_ranges(data, offsets[:-1], np.diff(offsets))
         by_hash, rows = np.argsort(hashes), np.empty(len(words), np.int32)
@@ -121,17 +153,17 @@ class WordMemo:
         if is_new.any():
             new = np.flatnonzero(is_new)[pc.sort_indices(words.filter(is_new))]
             rows[new] = len(self._words) + np.arange(len(new))
-            self._learn(words.take(new))
+            self._learn(words.take(new), compute)
             added, places = by_hash[is_new[by_hash]], places[is_new[by_hash]]
             self._hashes = np.insert(self._hashes, places, hashes[added])
             self._rows = np.insert(self._rows, places, rows[added])
         return rows
 
-    def _learn(self, words: pa.Array) -> None:
+    def _learn(self, words: pa.Array, compute: WordFunction) -> None:
         parts = (words[start : start + _NEW_WORDS_AT_ONCE] for start in range(0, len(words), _NEW_WORDS_AT_ONCE))
-        results = [pa.array(list(self._compute(as_python(part))), pa.binary()) for part in parts]
-        self._words = pa.concat_arrays([self._words, words])
-        self._results = pa.concat_arrays([self._results, *results])
+        results = [pa.array(list(compute(as_python(part))), pa.binary()) for part in parts]
+        self._words.extend(words)
+        self._results.extend(pa.concat_arrays(results))
 
 
 def _runs(inside: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
