@@ -65,9 +65,13 @@ def test_a_mesh_unravels_from_its_rim_but_a_closed_one_holds(spark):
     assert kept == sorted((*edge, 2) for edge in brute.simple(mesh(100, closed=True)))
 
 
+def triangulated_tube(rings: int) -> list[tuple[int, int]]:
+    steps = [((x, y), (x + dx, y + dy)) for x in range(rings) for y in range(5) for dx, dy in ((1, 0), (0, 1), (1, 1))]
+    return [tuple(-1 - x * 5 - y % 5 for x, y in step) for step in steps if step[1][0] < rings]
+
+
 def test_late_passes_read_only_the_tube_that_still_unravels(spark, monkeypatch):
-    steps = [((x, y), (x + dx, y + dy)) for x in range(12) for y in range(5) for dx, dy in ((1, 0), (0, 1), (1, 1))]
-    tube = [tuple(-1 - x * 5 - y % 5 for x, y in step) for step in steps if step[1][0] < 12]
+    tube = triangulated_tube(12)
     cliques = [edge for first in range(0, 400, 20) for edge in combinations(range(first, first + 20), 2)]
     n_read, apply_caps = [], truss._apply_caps
 
@@ -89,6 +93,16 @@ def test_setting_settled_triangles_aside_changes_no_truss_number(spark, monkeypa
     assert rows(truss.truss_decomposition(frame(spark, GRAPH))) == expected
 
 
+@pytest.mark.parametrize("wasteful_passes", [1, 100])
+def test_chained_steps_change_no_truss_number(spark, monkeypatch, wasteful_passes):
+    monkeypatch.setattr(truss, "LONG_CASCADE", 0)
+    monkeypatch.setattr(truss, "WASTEFUL_PASSES", wasteful_passes)
+    monkeypatch.setattr(truss, "_TRIANGLES_PER_CHANGE", 0)
+    edges = [*GRAPH, *((src - 5000, dst - 5000) for src, dst in triangulated_tube(6))]
+    expected = sorted((*edge, k) for edge, k in brute.truss_numbers(edges).items())
+    assert rows(truss.truss_decomposition(frame(spark, edges))) == expected
+
+
 def test_communities(spark, either_plan):
     edges = [*GRAPH, (700, 703), (700, 704), (703, 704)]
     expected = sorted((*edge, *min(group), len(group)) for group in brute.communities(edges) for edge in group)

@@ -1,6 +1,7 @@
 """Cohesive subgraphs held together by triangles: trusses (Cohen, 2008) and triangle communities."""
 
 from dataclasses import dataclass
+from itertools import count
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from trisketch.operators.clustering import edge_triangles
 from trisketch.operators.components import connected_components
 from trisketch.operators.graph import ENDS, edge_rows
 from trisketch.operators.triangles import SIDES, list_triangles, triangle_sides
-from trisketch.plans.joins import fits_broadcast, hot_keys, lookup, stack
+from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, lookup, stack
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 _SIDE_IDS = ("e1", "e2", "e3")
@@ -21,6 +22,9 @@ _TRIANGLES_PER_CAP = 32
 # triangles costs several passes itself, so it waits for a few wasteful ones.
 _TRIANGLES_PER_CHANGE = 1000
 WASTEFUL_PASSES = 8
+# A cascade that outlasts so many passes is likely to go on, and is worth several steps to a job.
+LONG_CASCADE = 8
+STEPS_PER_JOB = 4
 
 
 def k_truss_edges(edges: DataFrame, k: int) -> DataFrame:
@@ -99,12 +103,13 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
 
     Late passes change few edges. While the caps are few they are laid over the stored
     triangles instead of rewriting them, and only edges beside a lowered triangle are shuffled.
-    If a cascade goes on and on, the communities that it cannot reach are set aside.
+    If a cascade goes on and on, the communities that it cannot reach are set aside, and once
+    the rest is small, several steps share a job.
     """
     stored = materialize(triangles)
     current, examined, caps = stored.frame, _incidences(stored.frame), None
     settled, n_wasteful = [], 0
-    while True:
+    for n_passes in count(1):
         previous, caps = caps, _lower_caps(examined, caps, floor)
         if not caps.stats["lowered_triangles"]:
             caps.drop()
@@ -125,12 +130,41 @@ def _settle_levels(triangles: DataFrame, hot_edges: DataFrame, floor: int) -> Da
             stored.drop()
             caps.drop()
             stored, current, caps = rewritten, rewritten.frame, None
+        if n_passes > LONG_CASCADE and fits_one_task(triangles.sparkSession, stored.n_rows):
+            return stack(_finish_cascade(current, floor), *settled)
         examined = _incidences(current)
         suspects = Sized(_incidences(current.where("lowered")).drop("level"), n_suspects * _BYTES_PER_EDGE_ID)
         if fits_broadcast(suspects):
             examined = examined.join(F.broadcast(suspects.frame), "edge", "left_semi")
 
 
+def _finish_cascade(triangles: DataFrame, floor: int) -> DataFrame:
+    """Settle so few triangles that no edge is hot, and starting a job costs more than shuffling them all."""
+    previous = None
+    while True:
+        for _ in range(STEPS_PER_JOB):
+            triangles = _lower_levels(triangles, floor)
+        stored = materialize(triangles, n_lowered=F.count_if("lowered"))
+        if previous:
+            previous.drop()
+        if not stored.stats["n_lowered"]:
+            return stored.frame
+        triangles, previous = stored.frame, stored
+
+
+def _lower_levels(triangles: DataFrame, floor: int) -> DataFrame:
+    """One step of :func:`_settle_levels` that reads its input once, so that steps can be chained in one plan."""
+    h_index = f"greatest(max(least(level, reach)) OVER (PARTITION BY edge), {floor})"
+    return (
+        triangles.selectExpr(*_SIDE_IDS, "level", "explode(array(e1, e2, e3)) AS edge")
+        .selectExpr("*", "count(*) OVER (PARTITION BY edge ORDER BY level DESC) AS reach")
+        .selectExpr("*", f"{h_index} AS cap")
+        .groupBy(*_SIDE_IDS, "level")
+        .agg(F.min("cap").alias("cap"))
+        .selectExpr(*_SIDE_IDS, "least(level, cap) AS level", "cap < level AS lowered")
+    )
+
+
 def _mark_unsettled(triangles: DataFrame, floor: int) -> DataFrame:
     """Add ``unsettled``: whether edges of triangles above ``floor`` lead to one that was just ``lowered``."""
     triangles, is_live = materialize(triangles).frame, F.expr(f"lowered OR level > {floor}")
