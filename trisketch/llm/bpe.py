@@ -45,11 +45,11 @@ class BytePairModel:
         self._ranks: dict[tuple[int, int], int] = {}
         # For each token that encoding can produce: the rank of its merge, and its two parts.
         self._origins = {token: (-1, token, token) for text, token in self._vocabulary.items() if len(text) == 1}
-        parts_seen = set()
+        parts_seen, may_follow = set(), partial(_may_follow, self._ranks, self._origins)
         for rank, merge in enumerate(spec["model"]["merges"]):
             texts = merge.split(" ") if isinstance(merge, str) else merge
             left, right, token = (self._vocabulary[text] for text in (*texts, "".join(texts)))
-            if left in self._origins and right in self._origins and _may_follow(self._ranks, self._origins, left, right):
+            if left in self._origins and right in self._origins and may_follow(left, right):
                 if token in parts_seen:
                     raise ValueError(f"merge {rank} makes a token that an earlier merge uses")
                 self._origins[token] = (rank, left, right)
