@@ -6,6 +6,7 @@
 3. Shingles are ordered rarest first, and the members' prefixes are indexed. Probing the lists with
    block skipping gives the pairs of families that may hold a link.
 4. A pair of families is verified by intersecting the leaders and deriving all other answers from that.
+   Families meet in bounded blocks, so their sets are not copied for every pair.
 
 Shingles are compared by 64-bit hashes and whole sets by 128-bit hashes.
 """
@@ -28,6 +29,7 @@ from trisketch.llm.arrays import lists, offsets_of, structs
 from trisketch.llm.shingles import Family, needed_overlap, shingle_sets
 from trisketch.llm.skip_index import candidate_pairs, leaves_room
 from trisketch.llm.tasks import ROW_KEY, Batches, map_batches, per_text, row_key, sliced, staged, text_or_empty
+from trisketch.llm.verification import linked_pairs
 from trisketch.operators.components import connected_components
 from trisketch.plans.joins import hot_keys, hot_keys_of, lookup, salted_join
 from trisketch.plans.scratch import ScratchTable
@@ -46,6 +48,7 @@ class Layout:
     family_size: int = 256
     tile_size: int = 1000
     long_list: int = 32
+    block_size: int = 2**19
 
 
 class JaccardJoin:
@@ -78,7 +81,7 @@ class JaccardJoin:
         pairs = candidate_pairs(self._entries.withColumn("label", F.col("family")), *self._probing)
         inner_pairs = self._families.select(F.col("family").alias("src"), F.col("family").alias("dst"))
         list_links = partial(_list_links, threshold=self._threshold)
-        found = map_batches(self._with_sets(pairs.union(inner_pairs)), list_links, _LINKS)
+        found = map_batches(self._with_sets(self._linked(pairs).union(inner_pairs)), list_links, _LINKS)
         ends = F.sort_array(F.array("doc_a", "doc_b"))
         return found.withColumns({"doc_a": ends[0], "doc_b": ends[1]})
 
@@ -182,8 +185,7 @@ class JaccardJoin:
         return first_links.union(self._linked(others))
 
     def _linked(self, pairs: DataFrame) -> DataFrame:
-        verify = partial(_keep_linked, threshold=self._threshold)
-        return staged(map_batches(self._with_sets(pairs), verify, "src long, dst long")).frame
+        return linked_pairs(pairs, self._families, self._threshold, self._layout.block_size)
 
     def _with_sets(self, pairs: DataFrame) -> DataFrame:
         joined = pairs = staged(pairs).frame
@@ -286,12 +288,6 @@ def _member_links(batch: pa.RecordBatch, threshold: Fraction) -> Iterator[tuple[
         yield left, right, overlaps[left, right], src.sizes[left] + dst.sizes[right] - overlaps[left, right]
 
 
-def _keep_linked(batches: Batches, threshold: Fraction) -> Batches:
-    for batch in batches:
-        linked = [len(members) > 0 for members, *_ in _member_links(batch, threshold)]
-        yield batch.select(["src", "dst"]).filter(pa.array(linked, pa.bool_()))
-
-
 def _list_links(batches: Batches, threshold: Fraction) -> Batches:
     for batch in batches:
         for row, (left, right, n_common, n_union) in enumerate(_member_links(batch, threshold)):
