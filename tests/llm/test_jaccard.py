@@ -85,3 +85,18 @@ def test_an_empty_table_and_a_bad_threshold(spark):
 def test_query(spark, medium_archive):
     expected = brute.jaccard_components([row[:2] for row in archived(medium_archive, "documents")])
     assert rows(queries.near_duplicate_groups(spark, medium_archive)) == expected
+
+
+def test_tiny_buckets_and_blocks_lose_no_link(spark, as_if_huge):
+    data = tangled_corpus()
+    join = JaccardJoin(table(spark, data), layout=Layout(family_size=20, block_size=300, bucket_size=200))
+    assert rows(join.components()) == brute.jaccard_components(data)
+
+
+def test_neither_shared_shingles_nor_kept_texts_are_moved_row_by_row(spark, rows_written):
+    texts = [prose(400, seed) for seed in range(10)]
+    data = list(enumerate([*texts, *(edited(text, 2, 0) for text in texts)]))
+    kept = JaccardJoin(table(spark, data), layout=Layout(family_size=1)).first_of_each_component()
+    assert rows(kept.select("doc_id", "text")) == data[:10]
+    assert max(rows_written) < 10 * 400 / 2
+    assert "Exchange hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()

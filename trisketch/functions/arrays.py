@@ -95,3 +95,8 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
             held = batch[last_group:]
     if held is not None:
         yield held
+
+
+def spread(keys: np.ndarray, n_bits: int) -> np.ndarray:
+    """Hash 64-bit keys to ``n_bits`` bits, by multiplying with the golden ratio."""
+    return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - n_bits)).view(np.int64)

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers.pre_tokenizers import ByteLevel
 
-from trisketch.llm.arrays import as_python, binaries, flat_bytes, offsets_of, portions, structs
+from trisketch.functions.arrays import as_python, binaries, flat_bytes, offsets_of, portions, structs
 from trisketch.llm.tasks import arrow_function, per_text, read_model_file
 from trisketch.llm.words import WordMemo, Words, is_space
 

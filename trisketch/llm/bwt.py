@@ -12,7 +12,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 
-from trisketch.llm.arrays import flat_bytes, offsets_of, owners_of, portions, run_starts, true_ranges
+from trisketch.functions.arrays import flat_bytes, offsets_of, owners_of, portions, run_starts, true_ranges
 
 END = 0
 _SYMBOL_BITS = 9

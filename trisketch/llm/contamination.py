@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.arrays import offsets_of, ranges, run_starts
+from trisketch.functions.arrays import offsets_of, ranges, run_starts
 from trisketch.llm.cgk import best_match, calibrated_hashes
 from trisketch.llm.tasks import per_text, staged
 from trisketch.llm.words import gram_hashes, hash_words

@@ -18,10 +18,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.arrays import flat_bytes, offsets_of, portions, ranges, run_starts
-from trisketch.llm.tasks import prepare_workers, shuffle_partitions, staged
+from trisketch.functions.arrays import flat_bytes, offsets_of, portions, ranges, run_starts
+from trisketch.llm.tasks import prepare_workers, staged
 from trisketch.plans.joins import hot_keys, salted_join
 from trisketch.plans.windows import top_rows
+from trisketch.plans.workers import shuffle_partitions
 
 _CELLS_PER_PASS = 2**20
 

@@ -25,14 +25,17 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.arrays import lists, offsets_of, structs
+from trisketch.functions.arrays import lists, offsets_of, structs
+from trisketch.functions.columns import total
+from trisketch.llm.sharing import shared_shingles
 from trisketch.llm.shingles import Family, needed_overlap, shingle_sets
 from trisketch.llm.skip_index import candidate_pairs, leaves_room
 from trisketch.llm.tasks import ROW_KEY, Batches, map_batches, per_text, row_key, sliced, staged, text_or_empty
 from trisketch.llm.verification import linked_pairs
 from trisketch.operators.components import connected_components
-from trisketch.plans.joins import hot_keys, hot_keys_of, lookup, salted_join
+from trisketch.plans.joins import hot_keys, hot_keys_of, lookup, matching_rows, salted_join
 from trisketch.plans.scratch import ScratchTable
+from trisketch.plans.workers import shuffle_partitions
 
 _FAMILIES = "digests array<binary>, sets struct<leader: array<long>, changes: array<array<long>>, doc_ids: array<long>>"
 _ENTRIES = "shingle long, size long, position long, family long"
@@ -49,6 +52,7 @@ class Layout:
     tile_size: int = 1000
     long_list: int = 32
     block_size: int = 2**19
+    bucket_size: int = 2**19
 
 
 class JaccardJoin:
@@ -66,10 +70,12 @@ class JaccardJoin:
         if not 0 < self._threshold <= 1:
             raise ValueError(f"threshold must be above 0 and at most 1, got {threshold!r}")
         self._docs, self._n_words, self._layout = docs, n_words, layout
-        self._profiles = self._profile()
-        self._classes = self._classify()
-        self._families = self._gather_families()
-        self._entries = self._index_prefixes()
+        profiles = self._profile()
+        self._profiles = profiles.frame
+        self._classes = self._classify(profiles.stats["n_counted"])
+        families = self._gather_families()
+        self._families = families.frame
+        self._entries = self._index_prefixes(families.stats["n_held"])
 
     def members(self) -> DataFrame:
         """``doc_id, n_shingles, class_id`` for every row. A class is named by its smallest ``doc_id``."""
@@ -91,68 +97,66 @@ class JaccardJoin:
 
     def first_of_each_component(self) -> DataFrame:
         """The rows that name their component, with all their columns. Of exact repeats of such a row one stays."""
-        firsts = self._named(self._component_names()).where(F.col("doc_id").eqNullSafe(F.col("name")))
-        rows = self._docs.select(*row_key(), F.struct("*").alias("row")).dropDuplicates(ROW_KEY)
-        return rows.join(firsts.hint("merge"), ROW_KEY, "left_semi").select("row.*")
+        is_first = F.bool_or(F.col("doc_id").eqNullSafe(F.col("name"))).alias("is_first")
+        keys = self._named(self._component_names()).groupBy(*ROW_KEY).agg(is_first, F.count("*").alias("n_rows"))
+        surplus = staged(keys.where("NOT is_first OR n_rows > 1").drop("n_rows"), n_repeated=F.count_if("is_first"))
+        rows = self._docs.select(*row_key(), F.struct("*").alias("row"))
+        kept = matching_rows(rows, surplus, ROW_KEY, "left_anti")
+        if surplus.stats["n_repeated"]:
+            repeated = matching_rows(rows, surplus.derive(surplus.frame.where("is_first")), ROW_KEY)
+            kept = kept.union(repeated.dropDuplicates(ROW_KEY))
+        return kept.select("row.*")
 
     @property
     def _probing(self) -> tuple[Fraction, int]:
         return self._threshold, self._layout.tile_size
 
-    def _profile(self) -> DataFrame:
-        schema = "n_shingles long, digest binary, lowest long, counted array<long>"
+    def _profile(self) -> ScratchTable:
+        schema = "n_shingles long, digest binary, lowest long, n_counted long, counted array<long>"
         describe = partial(_describe_sets, n_words=self._n_words, threshold=self._threshold)
         profile = per_text(self._docs.sparkSession, describe, schema).alias("profile")
         rows = self._docs.select(*row_key(), F.col("doc_id").cast("long"), profile)
-        return staged(rows.select(*ROW_KEY, "doc_id", "profile.*")).frame
+        return staged(rows.select(*ROW_KEY, "doc_id", "profile.*"), n_counted=total("n_counted"))
 
-    def _classify(self) -> ScratchTable:
+    def _classify(self, n_counted: int) -> ScratchTable:
         """One row per class. Any shingle that no other class has lowers its best possible similarity."""
         owner = F.xxhash64("digest").alias("owner")
-        unshared = (
-            self._profiles.select(owner, F.explode("counted").alias("shingle"))
-            .groupBy("shingle")
-            .agg(F.min("owner").alias("owner"), F.max("owner").alias("last_owner"))
-            .where("owner = last_owner")
-            .groupBy("owner")
-            .agg(F.count("*").alias("n_unshared"))
-        )
+        sets = self._profiles.select(owner, F.col("counted").alias("shingles"))
+        shared = shared_shingles(sets, n_counted, self._layout.bucket_size).selectExpr("owner", "size(shared) AS n")
         classes = (
             self._profiles.where("n_shingles > 0")
-            .groupBy("digest", "n_shingles", "lowest")
+            .groupBy("digest", "n_shingles", "n_counted", "lowest")
             .agg(F.min("doc_id").alias("class_id"), F.count("*").alias("n_docs"), F.min(F.struct(*ROW_KEY)).alias("at"))
-            .select("digest", "n_shingles", "lowest", "class_id", "n_docs", "at.*", owner)
+            .select("digest", "n_shingles", "n_counted", "lowest", "class_id", "n_docs", "at.*", owner)
         )
         above, below = self._threshold.as_integer_ratio()
-        may_link = F.expr(f"(n_shingles - coalesce(n_unshared, 0)) * {below} >= n_shingles * {above}")
-        marked = classes.join(unshared.hint("merge"), "owner", "left").withColumn("may_link", may_link)
-        return staged(marked.drop("owner", "n_unshared", "n_shingles"))
+        may_link = F.expr(f"(n_shingles - n_counted + coalesce(n, 0)) * {below} >= n_shingles * {above}")
+        marked = classes.join(shared.hint("merge"), "owner", "left").withColumn("may_link", may_link)
+        return staged(marked.drop("owner", "n", "n_counted", "n_shingles"))
 
-    def _gather_families(self) -> DataFrame:
+    def _gather_families(self) -> ScratchTable:
         """Similar sets mostly have the same lowest hash, so ordering by it brings them together."""
-        texts = self._docs.select(*row_key(), text_or_empty()).dropDuplicates(ROW_KEY)
+        wanted = staged(self._classes.frame.where("may_link").select(*ROW_KEY))
+        texts = matching_rows(self._docs.select(*row_key(), text_or_empty()), wanted, ROW_KEY).dropDuplicates(ROW_KEY)
         ordered = (
             texts.join(self._classes.frame.where("may_link").hint("merge"), ROW_KEY)
             .repartitionByRange("lowest", "digest")
             .sortWithinPartitions("lowest", F.desc("n_docs"), "class_id")
         )
         form = partial(_form_families, n_words=self._n_words, threshold=self._threshold, size=self._layout.family_size)
-        return staged(map_batches(ordered, form, _FAMILIES).withColumn("family", F.monotonically_increasing_id())).frame
-
-    def _index_prefixes(self) -> DataFrame:
-        held = F.array_union("sets.leader", F.flatten("sets.changes"))
-        holdings = self._families.select("family", F.explode(held).alias("shingle"))
-        counts = staged(holdings.groupBy("shingle").count().where("count > 1"))
-        shared = (
-            salted_join(holdings, counts.frame, ["shingle"], hot_keys(counts.frame, ["shingle"], "count"))
-            .repartition("family")
-            .groupBy("family")
-            .agg(F.sort_array(F.collect_list(F.struct("count", "shingle")))["shingle"].alias("shared"))
+        families = map_batches(ordered, form, _FAMILIES).withColumn("family", F.monotonically_increasing_id())
+        return staged(families, n_held=total(F.size("sets.leader") + F.size(F.flatten("sets.changes"))))
+
+    def _index_prefixes(self, n_held: int) -> DataFrame:
+        held = F.concat("sets.leader", F.flatten("sets.changes")).alias("shingles")
+        sets = self._families.select(F.col("family").alias("owner"), held)
+        shared = shared_shingles(sets, n_held, self._layout.bucket_size).withColumnRenamed("owner", "family")
+        families = (
+            self._families.select("family", "sets")
+            .repartition(shuffle_partitions(self._docs.sparkSession), "family")
+            .join(shared.hint("merge"), "family")
         )
-        families = self._families.select("family", "sets").join(shared.hint("merge"), "family")
-        entries = staged(map_batches(families, partial(_index_entries, threshold=self._threshold), _ENTRIES))
-        counts.drop()
-        return entries.frame
+        return staged(map_batches(families, partial(_index_entries, threshold=self._threshold), _ENTRIES)).frame
 
     def _component_names(self) -> DataFrame:
         """``digest, name`` for the classes that have copies or may link."""
@@ -213,11 +217,13 @@ def _describe_sets(texts: pa.Array, n_words: int, threshold: Fraction) -> pa.Str
     of unshared shingles may be. Counting these proves most sets unlinkable, and never one that links.
     """
     sets, limit = list(shingle_sets(texts, n_words)), int(1.5 * (1 - threshold) * 2**16)
+    counted = [shingles[shingles & 0xFFFF < limit] for shingles in sets]
     return structs(
         n_shingles=np.array([len(shingles) for shingles in sets], np.int64),
         digest=pa.array([xxhash.xxh3_128_digest(shingles.tobytes()) for shingles in sets], pa.binary()),
         lowest=np.array([shingles[0] if len(shingles) else 0 for shingles in sets], np.int64),
-        counted=_long_lists([shingles[shingles & 0xFFFF < limit] for shingles in sets]),
+        n_counted=np.array([len(shingles) for shingles in counted], np.int64),
+        counted=_long_lists(counted),
     )
 
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.arrays import flat_bytes, lists, owners_of, run_starts
+from trisketch.functions.arrays import flat_bytes, lists, owners_of, run_starts
 from trisketch.llm.tasks import per_text, staged
 from trisketch.llm.words import HashedWords, gram_hashes, hash_words
 

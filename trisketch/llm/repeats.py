@@ -23,7 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from trisketch.arguments import require_positive
-from trisketch.llm.arrays import (
+from trisketch.functions.arrays import (
     as_python,
     flat_bytes,
     lists,

@@ -13,7 +13,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trisketch.llm.arrays import owners_of, run_starts, sums_by_row
+from trisketch.functions.arrays import owners_of, run_starts, sums_by_row
 from trisketch.llm.words import gram_hashes, hash_words
 
 

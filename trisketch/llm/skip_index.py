@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.llm.arrays import portions, ranges, run_starts, whole_groups
+from trisketch.functions.arrays import portions, ranges, run_starts, whole_groups
 from trisketch.llm.shingles import needed_overlap
 from trisketch.llm.tasks import Batches, map_batches, staged
 from trisketch.plans.joins import hot_keys, lookup

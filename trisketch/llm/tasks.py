@@ -1,10 +1,6 @@
 """Running NumPy and Arrow code inside Spark tasks, on a bounded amount of text at a time."""
 
-import io
-import zipfile
 from collections.abc import Callable, Iterable, Iterator
-from importlib.resources import files
-from importlib.resources.abc import Traversable
 from pathlib import Path
 from urllib.parse import urlparse
 
@@ -13,8 +9,9 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from trisketch.llm.arrays import portions
-from trisketch.plans.scratch import ScratchTable, materialize, scratch_folder
+from trisketch.functions.arrays import portions
+from trisketch.plans.scratch import ScratchTable, materialize
+from trisketch.plans.workers import supply_library
 from trisketch.sources.files import SharedPath
 
 # The columns that tell a row from all others but its exact repeats, even if ids are null or reused.
@@ -23,7 +20,6 @@ ROW_KEY = ["key_id", "key_hash"]
 _SLICE_BYTES = 5 * 2**20
 _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-_supplied_applications: set[str] = set()
 
 Batches = Iterator[pa.RecordBatch]
 
@@ -41,7 +37,7 @@ def text_or_empty(name: str = "text") -> Column:
 
 def prepare_workers(spark: SparkSession) -> None:
     """Send the library to the executors, and keep Arrow batches small unless the session has chosen their size."""
-    _supply_library(spark)
+    supply_library(spark)
     if spark.conf.get(_BATCH_BYTES, None) is None:
         spark.conf.set(_BATCH_BYTES, "4m")
 
@@ -92,11 +88,6 @@ def staged(frame: DataFrame, **stats: Column) -> ScratchTable:
         conf.set(_FREE_SHUFFLES, before)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """Name this count where rows are small but costly, so that Spark does not merge their partitions."""
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def read_model_file(spark: SparkSession, path: str) -> bytes:
     """A vocabulary file: local if ``path`` is plain, else on any file system that Spark can read."""
     return SharedPath(spark, path).read_bytes() if urlparse(str(path)).scheme else Path(path).read_bytes()
@@ -104,24 +95,3 @@ def read_model_file(spark: SparkSession, path: str) -> bytes:
 
 def _slices(texts: pa.Array) -> Iterator[slice]:
     return portions(pc.binary_length(texts).fill_null(0).to_numpy(), _SLICE_BYTES)
-
-
-def _supply_library(spark: SparkSession) -> None:
-    context = spark.sparkContext
-    if context.applicationId in _supplied_applications:
-        return
-    content = io.BytesIO()
-    with zipfile.ZipFile(content, "w") as archive:
-        for name, source in _sources(files("trisketch"), "trisketch"):
-            archive.writestr(name, source)
-    path = SharedPath(spark, f"{scratch_folder(spark, 'library')}.zip").publish_bytes(content.getvalue())
-    context.addPyFile(str(path))
-    _supplied_applications.add(context.applicationId)
-
-
-def _sources(folder: Traversable, prefix: str) -> Iterator[tuple[str, bytes]]:
-    for entry in folder.iterdir():
-        if entry.is_dir():
-            yield from _sources(entry, f"{prefix}/{entry.name}")
-        elif entry.name.endswith(".py"):
-            yield f"{prefix}/{entry.name}", entry.read_bytes()

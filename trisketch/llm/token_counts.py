@@ -17,7 +17,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from sentencepiece import SentencePieceProcessor
 
-from trisketch.llm.arrays import structs, sums_by_row
+from trisketch.functions.arrays import structs, sums_by_row
 from trisketch.llm.tasks import per_text, read_model_file
 from trisketch.llm.words import WordMemo, split_words
 

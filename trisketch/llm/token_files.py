@@ -26,8 +26,8 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from trisketch.arguments import require_positive
+from trisketch.functions.arrays import as_python, binaries, offsets_of, portions
 from trisketch.llm import addressable
-from trisketch.llm.arrays import as_python, binaries, offsets_of, portions
 from trisketch.llm.tasks import Batches, map_batches, read_model_file, sliced, text_or_empty
 from trisketch.llm.words import WordMemo, split_words
 from trisketch.plans.joins import fits_broadcast, lookup, pruning_filter

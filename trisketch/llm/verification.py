@@ -14,13 +14,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from trisketch.functions.arrays import offsets_of, owners_of, ranges, run_starts, sums_by_row, whole_groups
 from trisketch.functions.columns import rows_of
-from trisketch.llm.arrays import offsets_of, owners_of, ranges, run_starts, sums_by_row, whole_groups
 from trisketch.llm.shingles import Family, needed_overlap
-from trisketch.llm.tasks import Batches, map_batches, shuffle_partitions, staged
+from trisketch.llm.tasks import Batches, map_batches, staged
 from trisketch.operators.graph import ENDS, arcs
-from trisketch.plans.joins import hot_keys, lookup
+from trisketch.plans.joins import hot_keys, lookup, matching_rows
 from trisketch.plans.scratch import ScratchTable
+from trisketch.plans.workers import shuffle_partitions
 
 # A family of up to this many members is compared member by member, with all its partners at once.
 _FEW_MEMBERS = 16
@@ -40,11 +41,12 @@ def linked_pairs(pairs: DataFrame, families: DataFrame, threshold: Fraction, blo
         placed = lookup(placed, blocks.select("family", "block").renamed(end, f"{end}_block"), [end], "inner", hot)
     cell = F.xxhash64(F.least("src_block", "dst_block"), F.greatest("src_block", "dst_block")).alias("cell")
     src, dst = map(F.col, ENDS)
+    sets = matching_rows(families.select("family", "sets"), blocks, ["family"])
     cells = (
         placed.select(cell, rows_of(("family", "partner"), (src, dst), (dst, F.lit(None).cast("long"))))
         .groupBy("family", "cell")
         .agg(F.collect_list("partner").alias("partners"))
-        .join(families.select("family", "sets").hint("merge"), "family")
+        .join(sets.hint("merge"), "family")
         .repartition(shuffle_partitions(pairs.sparkSession), "cell")
         .sortWithinPartitions("cell", "family")
     )

@@ -9,7 +9,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from trisketch.llm.arrays import as_python, binaries, flat_bytes, lists, offsets_of, ranges
+from trisketch.functions.arrays import as_python, binaries, flat_bytes, lists, offsets_of, ranges
 
 _MEMO_BYTES = 40 * 2**20
 _NEW_WORDS_AT_ONCE = 20_000

@@ -103,10 +103,10 @@ def lookup(
     return salted_join(rows, table.frame, on, hot_keys_of(rows, on) if hot is None else hot, how)
 
 
-def matching_rows(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
-    """The rows whose key is among ``keys``, where no key is frequent on either side."""
+def matching_rows(rows: DataFrame, keys: Sized, on: Sequence[str], how: str = "left_semi") -> DataFrame:
+    """The rows whose key is among ``keys`` (with ``left_anti``: is not), where no key is frequent on either side."""
     wanted = F.broadcast(keys.frame) if fits_broadcast(keys) else keys.frame.hint("merge")
-    return rows.join(wanted, list(on), "left_semi")
+    return rows.join(wanted, list(on), how)
 
 
 def pruning_filter(keys: DataFrame) -> Callable[[str], Column]:
