@@ -1,10 +1,13 @@
 """Ragged data as flat NumPy arrays with offsets, and its conversion to and from Arrow."""
 
 from collections.abc import Iterable, Iterator, Sequence
+from struct import Struct
 
 import numpy as np
 import pyarrow as pa
 
+_HEADER = Struct("<QB")
+
 
 def flat_bytes(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The bytes of all strings end to end, and the offsets of the strings. A null is empty."""
@@ -100,3 +103,21 @@ def whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.Rec
 def spread(keys: np.ndarray, n_bits: int) -> np.ndarray:
     """Hash 64-bit keys to ``n_bits`` bits, by multiplying with the golden ratio."""
     return (keys.view(np.uint64) * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - n_bits)).view(np.int64)
+
+
+def pack(values: np.ndarray) -> bytes:
+    """Compress 64-bit integers. Bytes of equal significance are kept together, so small values take a few bits."""
+    values = np.ascontiguousarray(values, "<i8")
+    width = (int(values.view("<u8").max(initial=1)).bit_length() + 7) // 8
+    planes = values.view(np.uint8).reshape(-1, 8)[:, :width].T.tobytes()
+    return _HEADER.pack(len(values), width) + pa.compress(planes, "zstd", asbytes=True)
+
+
+def unpack(packed: bytes) -> np.ndarray:
+    """The inverse of :func:`pack`."""
+    length, width = _HEADER.unpack_from(packed)
+    planes = pa.decompress(packed[_HEADER.size :], length * width, "zstd", asbytes=True)
+    values = np.zeros(length, "<i8")
+    for place, plane in enumerate(np.frombuffer(planes, np.uint8).reshape(width, length)):
+        values.view(np.uint8)[place::8] = plane
+    return values

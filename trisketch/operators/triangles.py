@@ -41,8 +41,12 @@ def count_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def list_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """Every triangle once, as ``v1 < v2 < v3``."""
-    found = triangle_fans(edges, by).withColumn("third", F.explode("thirds"))
-    return sorted_corners(found, ("first", "second", "third"), by)
+    return fan_triangles(triangle_fans(edges, by), by)
+
+
+def fan_triangles(fans: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The triangles of :meth:`OrderedGraph.fans`, as ``v1 < v2 < v3``."""
+    return sorted_corners(fans.withColumn("third", F.explode("thirds")), ("first", "second", "third"), by)
 
 
 def sorted_corners(triangles: DataFrame, corners: Sequence[str], by: Sequence[str] = ()) -> DataFrame:

@@ -1,4 +1,7 @@
-"""Cohesive subgraphs held together by triangles: trusses (Cohen, 2008) and triangle communities."""
+"""Cohesive subgraphs held together by triangles: trusses (Cohen, 2008) and triangle communities.
+
+Trusses are peeled part by part, unless the triangles are too few to be worth dividing. Those are settled by joins.
+"""
 
 from dataclasses import dataclass
 from itertools import count
@@ -10,7 +13,9 @@ from trisketch.functions.columns import rows_of
 from trisketch.operators.clustering import edge_triangles
 from trisketch.operators.components import connected_components
 from trisketch.operators.graph import ENDS, edge_rows
-from trisketch.operators.triangles import SIDES, list_triangles, triangle_sides
+from trisketch.operators.peeling import TOP_LEVEL, edge_levels
+from trisketch.operators.triangle_parts import TriangleParts
+from trisketch.operators.triangles import SIDES, fan_triangles, triangle_fans, triangle_sides
 from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, lookup, stack
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
@@ -33,7 +38,7 @@ def k_truss_edges(edges: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be at least 2, got {k}")
     if k == 2:
         return edge_triangles(edges)
-    index = _index_triangles(edges)
+    index = _index_triangles(triangle_fans(edges))
     start = index.triangles.withColumn("level", F.least("level", F.lit(k - 2)))
     inside = _settle_levels(start, index.hot_edges, floor=k - 3).where(F.col("level") == k - 2)
     counts = _incidences(inside).groupBy("edge").agg(F.count("*").alias("triangles"))
@@ -42,11 +47,15 @@ def k_truss_edges(edges: DataFrame, k: int) -> DataFrame:
 
 def truss_decomposition(edges: DataFrame) -> DataFrame:
     """``src, dst, truss``: for every edge the largest ``k`` whose k-truss contains it."""
-    index = _index_triangles(edges)
-    settled = _settle_levels(index.triangles, index.hot_edges, floor=1)
-    levels = _incidences(settled).groupBy("edge").agg(F.max("level").alias("level"))
+    parts = TriangleParts(edges)
+    if fits_one_task(edges.sparkSession, parts.n_triangles):
+        index = _index_triangles(parts.fans)
+        settled = _settle_levels(index.triangles, index.hot_edges, floor=1)
+        levels = index.edges.frame.join(_incidences(settled).groupBy("edge").agg(F.max("level").alias("level")), "edge")
+    else:
+        levels = edge_levels(parts, floor=1)
     return (
-        stack(index.edges.frame.join(levels, "edge"), edge_rows(edges))
+        stack(levels, edge_rows(edges))
         .groupBy(*ENDS)
         .agg((F.coalesce(F.max("level"), F.lit(0)) + 2).cast("int").alias("truss"))
     )
@@ -58,7 +67,7 @@ def communities(edges: DataFrame) -> DataFrame:
     Returns ``src, dst, community_src, community_dst, community_edges``. A community is named by
     its smallest edge.
     """
-    index = _index_triangles(edges)
+    index = _index_triangles(triangle_fans(edges))
     labels = _edge_communities(index.triangles).frame.withColumnRenamed("vertex", "edge")
     members = materialize(index.edges.frame.join(labels, "edge").select(*ENDS, "component")).frame
     names = materialize(
@@ -79,8 +88,8 @@ class _TriangleIndex:
     hot_edges: DataFrame
 
 
-def _index_triangles(edges: DataFrame) -> _TriangleIndex:
-    triangles = materialize(list_triangles(edges)).frame
+def _index_triangles(fans: DataFrame) -> _TriangleIndex:
+    triangles = materialize(fan_triangles(fans)).frame
     numbered = materialize(
         triangle_sides(triangles)
         .groupBy(*ENDS)
