@@ -35,6 +35,14 @@ def test_truss_numbers_store_no_row_per_triangle(spark, as_if_huge, rows_written
     assert max(rows_written) < len(brute.triangles(edges))
 
 
+@pytest.mark.parametrize("k", [4, 9])
+def test_a_k_truss_stores_no_row_per_triangle(spark, as_if_huge, rows_written, k):
+    edges = [*tangled_graph(), *combinations(range(7000, 7030), 2)]
+    expected = sorted((*edge, count) for edge, count in brute.k_truss(edges, k).items())
+    assert rows(truss.k_truss_edges(frame(spark, edges), k)) == expected
+    assert max(rows_written) < len(brute.triangles(edges))
+
+
 def test_edges_shared_by_several_parts_cap_their_triangles(spark):
     rng = random.Random(1)
     edges = [edge for edge in combinations(range(14), 2) if rng.random() < 0.75]

@@ -38,7 +38,11 @@ def k_truss_edges(edges: DataFrame, k: int) -> DataFrame:
         raise ValueError(f"k must be at least 2, got {k}")
     if k == 2:
         return edge_triangles(edges)
-    index = _index_triangles(triangle_fans(edges))
+    parts = TriangleParts(edges)
+    if not fits_one_task(edges.sparkSession, parts.n_triangles):
+        level = min(k - 2, TOP_LEVEL)
+        return edge_levels(parts, floor=level - 1, ceiling=level).where(F.col("level") == level).drop("level")
+    index = _index_triangles(parts.fans)
     start = index.triangles.withColumn("level", F.least("level", F.lit(k - 2)))
     inside = _settle_levels(start, index.hot_edges, floor=k - 3).where(F.col("level") == k - 2)
     counts = _incidences(inside).groupBy("edge").agg(F.count("*").alias("triangles"))
