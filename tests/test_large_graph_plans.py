@@ -11,6 +11,8 @@ from tests.support import MAX, MIN, frame, rows, settings
 from tests.test_structure import BASKETS, triangulated_tube
 from trisketch.functions.arrays import pack, unpack
 from trisketch.operators import truss
+from trisketch.operators.baskets import cooccurrence_profile
+from trisketch.operators.tiles import count_by_tiles
 from trisketch.plans import joins
 
 
@@ -51,3 +53,19 @@ def test_edges_shared_by_several_parts_cap_their_triangles(spark):
     expected = sorted((*edge, k) for edge, k in brute.truss_numbers(edges).items())
     with settings(spark, {joins.ROWS_PER_KEY: "1"}):
         assert rows(truss.truss_decomposition(frame(spark, edges))) == expected
+
+
+@pytest.mark.parametrize("n_colors", [1, 2, 5])
+def test_tiles_count_every_triangle_once(spark, n_colors):
+    edges = tangled_graph()
+    assert rows(count_by_tiles(frame(spark, edges), n_colors)) == [(len(brute.triangles(edges)),)]
+
+
+def test_items_with_many_partners_send_no_list_along_each_edge(spark):
+    rng = random.Random(0)
+    baskets = [rng.sample(range(200), 5) for _ in range(600)]
+    edges = brute.simple(pair for items in baskets for pair in combinations(items, 2))
+    table = frame(spark, [(number, item) for number, items in enumerate(baskets) for item in items], BASKETS)
+    profile = cooccurrence_profile(table, "basket", "item")
+    assert rows(profile) == [(200, len(edges), len(brute.triangles(edges)))]
+    assert "array_intersect" not in profile._jdf.queryExecution().executedPlan().toString()

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from trisketch.arguments import require_positive
 from trisketch.functions.columns import all_present, total, wide
 from trisketch.operators.graph import ENDS, arcs, endpoints
-from trisketch.operators.triangles import count_triangles, triangle_fans
+from trisketch.operators.triangles import GraphSize, count_triangles, triangle_fans
 from trisketch.plans.joins import hot_keys, inner_join, lookup
 from trisketch.plans.scratch import ScratchTable, materialize
 from trisketch.plans.windows import with_positions
@@ -103,12 +103,13 @@ class _Cliques:
 
 
 def _profile(loose: ScratchTable, cliques: _Cliques | None = None) -> DataFrame:
-    ends, n_edges, n_triangles = endpoints(loose.frame), F.lit(loose.n_rows), F.col("triangles")
+    items = materialize(endpoints(loose.frame).distinct())
+    ends, n_edges, n_triangles = items.frame, F.lit(loose.n_rows), F.col("triangles")
     if cliques:
         ends = ends.union(cliques.joined_items())
         n_edges += cliques.n_edges()
         n_triangles += cliques.n_triangles() + cliques.n_mixed_triangles(loose.frame)
-    return count_triangles(loose.frame).select(
+    return count_triangles(loose.frame, size=GraphSize(items.n_rows, loose.n_rows)).select(
         ends.distinct().agg(F.count("*")).scalar().alias("n_vertices"),
         n_edges.cast("long").alias("n_edges"),
         n_triangles.cast("long").alias("triangles"),

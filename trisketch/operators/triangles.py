@@ -12,6 +12,7 @@ Keys list the vertex before the grouping columns, because Spark sorts on a prefi
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 from trisketch.functions.columns import rows_of, total
 from trisketch.functions.sampling import Coloring, EdgeSampler
 from trisketch.operators.graph import ENDS, edge_rows, endpoint_counts, ordered_ends
+from trisketch.operators.tiles import count_by_tiles, tile_colors
 from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, matching_rows, salted_join, witnesses
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
@@ -34,8 +36,20 @@ DENSE_DEGREE = 256
 _LISTS_PER_BLOCK = 32
 
 
-def count_triangles(edges: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """``triangles``: one row for the whole graph, or one per group that has a triangle."""
+@dataclass(frozen=True)
+class GraphSize:
+    n_vertices: int
+    n_edges: int
+
+
+def count_triangles(edges: DataFrame, by: Sequence[str] = (), size: GraphSize | None = None) -> DataFrame:
+    """``triangles``: one row for the whole graph, or one per group that has a triangle.
+
+    Lists send an edge along each earlier edge of its vertex, and tiles send it once per colour. If the
+    graph's ``size`` is known, tiles are used where the mean list is longer than there are colours.
+    """
+    if size and not by and size.n_edges > size.n_vertices * (n_colors := tile_colors(size.n_edges)):
+        return count_by_tiles(edges, n_colors)
     return OrderedGraph(edges, by).count()
 
 
