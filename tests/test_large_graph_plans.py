@@ -69,3 +69,10 @@ def test_items_with_many_partners_send_no_list_along_each_edge(spark):
     profile = cooccurrence_profile(table, "basket", "item")
     assert rows(profile) == [(200, len(edges), len(brute.triangles(edges)))]
     assert "array_intersect" not in profile._jdf.queryExecution().executedPlan().toString()
+
+
+def test_communities_store_no_link_per_triangle(spark, as_if_huge, rows_written):
+    edges = [*tangled_graph(), *combinations(range(7000, 7040), 2)]
+    expected = sorted((*edge, *min(group), len(group)) for group in brute.communities(edges) for edge in group)
+    assert rows(truss.communities(frame(spark, edges))) == expected
+    assert max(rows_written) < len(brute.triangles(edges)) / 2

@@ -13,9 +13,10 @@ from trisketch.functions.columns import rows_of
 from trisketch.operators.clustering import edge_triangles
 from trisketch.operators.components import connected_components
 from trisketch.operators.graph import ENDS, edge_rows
+from trisketch.operators.patches import edge_components
 from trisketch.operators.peeling import TOP_LEVEL, edge_levels
 from trisketch.operators.triangle_parts import TriangleParts
-from trisketch.operators.triangles import SIDES, fan_triangles, triangle_fans, triangle_sides
+from trisketch.operators.triangles import SIDES, fan_triangles, triangle_sides
 from trisketch.plans.joins import fits_broadcast, fits_one_task, hot_keys, lookup, stack
 from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
@@ -71,9 +72,7 @@ def communities(edges: DataFrame) -> DataFrame:
     Returns ``src, dst, community_src, community_dst, community_edges``. A community is named by
     its smallest edge.
     """
-    index = _index_triangles(triangle_fans(edges))
-    labels = _edge_communities(index.triangles).frame.withColumnRenamed("vertex", "edge")
-    members = materialize(index.edges.frame.join(labels, "edge").select(*ENDS, "component")).frame
+    members = edge_components(TriangleParts(edges)).frame
     names = materialize(
         members.groupBy("component")
         .agg(F.min(F.struct(*ENDS)).alias("first"), F.count("*").alias("community_edges"))
