@@ -12,6 +12,7 @@ from tests.test_structure import BASKETS, triangulated_tube
 from trisketch.functions.arrays import pack, unpack
 from trisketch.operators import truss
 from trisketch.operators.baskets import cooccurrence_profile
+from trisketch.operators.neighbors import PairNeighborhoods
 from trisketch.operators.tiles import count_by_tiles
 from trisketch.plans import joins
 
@@ -76,3 +77,10 @@ def test_communities_store_no_link_per_triangle(spark, as_if_huge, rows_written)
     expected = sorted((*edge, *min(group), len(group)) for group in brute.communities(edges) for edge in group)
     assert rows(truss.communities(frame(spark, edges))) == expected
     assert max(rows_written) < len(brute.triangles(edges)) / 2
+
+
+def test_a_pair_at_a_hub_does_not_gather_the_hubs_edges(spark, either_plan, rows_written):
+    edges = [*((0, leaf) for leaf in range(1, 3000)), (1, 2), (2, 1), (2, 3), (5, 6)]
+    around = PairNeighborhoods(frame(spark, edges), frame(spark, [(2, 0), (0, 9)]))
+    assert rows(around.triangles()) == [(0, 1, 2), (0, 2, 3)]
+    assert max(rows_written) < 500

@@ -1,14 +1,15 @@
 """Common neighbours of chosen vertex pairs: the triangles that each pair closes or would close."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from trisketch.operators.graph import ENDS, arcs, edge_rows, ordered_ends, simple_edges
+from trisketch.operators.graph import ENDS, arcs, edge_rows, endpoints, ordered_ends, simple_edges
 from trisketch.operators.triangles import sorted_corners
-from trisketch.plans.joins import hot_keys_of, inner_join, lookup, matching_rows, stack
-from trisketch.plans.scratch import materialize
+from trisketch.plans.joins import hot_keys_of, inner_join, likely_rows, lookup, matching_rows, salted_join, stack
+from trisketch.plans.scratch import ScratchTable, Sized, materialize
 
 
 class PairNeighborhoods:
@@ -20,19 +21,9 @@ class PairNeighborhoods:
     """
 
     def __init__(self, edges: DataFrame, pairs: DataFrame, by: Sequence[str] = ()):
-        self._by = list(by)
-        vertex = ["vertex", *by]
-        distinct = materialize(simple_edges(pairs, by))
-        ends = distinct.derive(arcs(distinct.frame, by), growth=2)
-        wanted = ends.derive(ends.frame.select(*vertex).distinct())
-        around = lookup(arcs(edge_rows(edges, by), by), wanted, vertex, "left_semi")
-        self._arcs = materialize(around.select(*by, "vertex", "neighbor").distinct())
-
-        degrees = wanted.derive(self._arcs.frame.groupBy(*vertex).count())
-        ranked, hot = distinct.frame, hot_keys_of(ends.frame, vertex)
-        for end in ENDS:
-            ranked = lookup(ranked, degrees.renamed(end, *by, f"{end}_degree"), [end, *by], hot=hot)
-        self._pairs = materialize(ranked.fillna(0, [f"{end}_degree" for end in ENDS]))
+        self._by, self._edges = list(by), edge_rows(edges, by)
+        self._distinct = materialize(simple_edges(pairs, by))
+        self._ends = self._distinct.derive(endpoints(self._distinct.frame, by), growth=2)
 
     def common_neighbors(self) -> DataFrame:
         """``src, dst, neighbor`` for every vertex that is joined to both ends of a pair.
@@ -40,17 +31,29 @@ class PairNeighborhoods:
         Only the end of lower degree is expanded, so pairing a vertex with a hub costs no more than
         that vertex's own edges.
         """
-        by, src, dst = self._by, F.col("src"), F.col("dst")
-        from_src = F.col("src_degree") <= F.col("dst_degree")
-        near, far = F.when(from_src, src).otherwise(dst), F.when(from_src, dst).otherwise(src)
-        steps = inner_join(self._pairs.select(*by, near.alias("vertex"), far.alias("far")), self._arcs, ["vertex", *by])
+        by = self._by
+        steps = inner_join(self._from_lower_end(self._pairs), self._arcs, ["vertex", *by])
         far_arcs = self._arcs.renamed(*by, "far", "neighbor")
         closed = inner_join(steps, far_arcs, ["neighbor", "far", *by], unique_keys=True)
         return closed.select(*by, *ordered_ends("vertex", "far"), "neighbor")
 
     def triangles(self) -> DataFrame:
-        """``v1 < v2 < v3``, once, for every triangle that has one of the pairs as a side."""
-        return sorted_corners(self.common_neighbors(), (*ENDS, "neighbor"), self._by).distinct()
+        """``v1 < v2 < v3``, once, for every triangle that has one of the pairs as a side.
+
+        This needs no exact degrees, so only the edges at each pair's lower end are gathered. The third
+        side is looked up in the graph itself, where an edge is one row instead of two.
+        """
+        by, vertex, key = self._by, ["vertex", *self._by], [*ENDS, *self._by]
+        loads = likely_rows(endpoints(self._edges, by), self._ends, vertex).groupBy(*vertex).count()
+        pairs = self._from_lower_end(self._with_degrees(materialize(loads)))
+        around = likely_rows(arcs(self._edges, by), pairs.select(*vertex), vertex)
+        steps = (
+            inner_join(pairs, materialize(around.distinct()), vertex)
+            .where("neighbor <> far")
+            .select(*by, "vertex", *ordered_ends("neighbor", "far"))
+        )
+        closed = salted_join(steps, self._edges, key, hot_keys_of(steps, key), "left_semi")
+        return sorted_corners(closed, (*ENDS, "vertex"), by).distinct()
 
     def summary(self) -> DataFrame:
         """``src, dst, src_degree, dst_degree, common_neighbors, is_edge`` for every pair."""
@@ -63,6 +66,29 @@ class PairNeighborhoods:
             (F.count("is_edge") > 0).alias("is_edge"),
         )
 
+    @cached_property
+    def _arcs(self) -> ScratchTable:
+        wanted = self._ends.derive(self._ends.frame.distinct())
+        around = lookup(arcs(self._edges, self._by), wanted, ["vertex", *self._by], "left_semi")
+        return materialize(around.select(*self._by, "vertex", "neighbor").distinct())
+
+    @cached_property
+    def _pairs(self) -> ScratchTable:
+        return self._with_degrees(self._ends.derive(self._arcs.frame.groupBy("vertex", *self._by).count()))
+
+    def _with_degrees(self, degrees: Sized) -> ScratchTable:
+        by, ranked = self._by, self._distinct.frame
+        hot = hot_keys_of(arcs(ranked, by), ["vertex", *by])
+        for end in ENDS:
+            ranked = lookup(ranked, degrees.renamed(end, *by, f"{end}_degree"), [end, *by], hot=hot)
+        return materialize(ranked.fillna(0, [f"{end}_degree" for end in ENDS]))
+
+    def _from_lower_end(self, pairs: Sized) -> Sized:
+        """Each pair as its ``vertex`` of lower degree and its ``far`` end."""
+        src, dst, from_src = F.col("src"), F.col("dst"), F.col("src_degree") <= F.col("dst_degree")
+        near, far = F.when(from_src, src).otherwise(dst), F.when(from_src, dst).otherwise(src)
+        return pairs.select(*self._by, near.alias("vertex"), far.alias("far"))
+
 
 def describe_pairs(edges: DataFrame, pairs: DataFrame) -> DataFrame:
     """Add ``common_neighbors, is_edge, low_degree, high_degree`` to every row of ``pairs``.

@@ -23,6 +23,8 @@ MAX_HOT_KEYS = 100_000
 MAX_SLICES = 20_000
 _WITNESSES_PER_HOT_KEY = 100
 _MAX_PRUNING_KEYS = 2000
+_KEY_BYTES_PER_WORD = 128
+_MAX_WORDS = 2**21
 
 
 def rows_per_key(spark: SparkSession) -> int:
@@ -109,6 +111,21 @@ def matching_rows(rows: DataFrame, keys: Sized, on: Sequence[str], how: str = "l
     return rows.join(wanted, list(on), how)
 
 
+def likely_rows(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
+    """All rows whose key is among ``keys``, and some others, without shuffling ``rows``.
+
+    Keys that are too many to broadcast are hashed into a bit set of bounded size. Both sides need the same types.
+    """
+    if fits_broadcast(keys):
+        return matching_rows(rows, keys, on)
+    hashed = F.xxhash64(*on)
+    word = F.pmod(F.shiftright(hashed, 6), min(keys.n_bytes // _KEY_BYTES_PER_WORD + 1, _MAX_WORDS)).alias("_word")
+    place = F.pmod(hashed, 64).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits")
+    flagged = rows.select("*", word).join(F.broadcast(keys.frame.groupBy(word).agg(bits)), "_word")
+    return flagged.where(F.getbit("_bits", place) == 1).select(*rows.columns)
+
+
 def pruning_filter(keys: DataFrame) -> Callable[[str], Column]:
     """A condition that lets a scan sorted by the named column skip the pages without any of ``keys``.
 

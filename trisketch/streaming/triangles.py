@@ -19,7 +19,7 @@ from trisketch.operators.estimators import sample_rows, scaled
 from trisketch.operators.graph import ENDS, endpoints, simple_edges
 from trisketch.operators.neighbors import PairNeighborhoods
 from trisketch.operators.triangles import CORNERS, SIDES, count_triangles, triangle_sides
-from trisketch.plans.joins import hot_keys_of, lookup, matching_rows, pruning_filter, stack
+from trisketch.plans.joins import hot_keys_of, likely_rows, lookup, matching_rows, pruning_filter, salted_join, stack
 from trisketch.plans.scratch import ScratchTable, materialize, scratch_scope
 from trisketch.sources.store import Changes, Table, TableStore
 from trisketch.streaming.base import StoredStream
@@ -148,13 +148,14 @@ class DailyTriangleCounts(StoredStream):
         touched = arrived.derive(arrived.frame.select(*ENDS).distinct())
         is_near = pruning_filter(endpoints(arrived.frame))
         graph, history = _GRAPH.near(self.store, is_near), _HISTORY.near(self.store, is_near)
-        initial = matching_rows(graph, touched, ENDS).withColumns({"day": F.lit(_ALWAYS_BEFORE), "is_add": F.lit(True)})
+        at_start = salted_join(likely_rows(graph, touched, ENDS), touched.frame, ENDS, hot=None)
+        initial = at_start.withColumns({"day": F.lit(_ALWAYS_BEFORE), "is_add": F.lit(True)})
         news = materialize(stack(arrived.frame, initial)).frame
 
         ever_present = graph.unionByName(history.unionByName(news).where("is_add").select(*ENDS))
         triangles = materialize(PairNeighborhoods(ever_present, touched.frame).triangles()).frame
-        involved = materialize(touched.frame.union(triangle_sides(triangles)).distinct())
-        earlier = matching_rows(history, involved, ENDS)
+        involved = touched.frame.union(triangle_sides(triangles)).distinct()
+        earlier = history if self.store.is_blank("history") else matching_rows(history, materialize(involved), ENDS)
         spans = _spans(earlier.unionByName(news.where(F.col("day") == _ALWAYS_BEFORE)), earlier.unionByName(news))
         edge_spans = matching_rows(spans.frame, touched, ENDS).select(F.inline("spans"))
         triangle_spans = _triangle_spans(triangles, spans)
@@ -196,15 +197,17 @@ def _triangle_spans(triangles: DataFrame, spans: ScratchTable) -> DataFrame:
     forever = F.lit(_ALWAYS_BEFORE).alias("since"), F.lit(_ALWAYS_AFTER).alias("until")
     always = F.array(*(F.struct(F.lit(sign).alias("sign"), *forever) for sign in (_BEFORE, _AFTER)))
     hot = hot_keys_of(triangle_sides(triangles, CORNERS), ENDS)
+    names = [f"spans_{one}_{other}" for one, other in SIDES]
+    for name, side in zip(names, SIDES):
+        triangles = lookup(triangles, spans.renamed(*side, name), side, hot=hot)
     overlaps = triangles.select("*", F.inline(always))
-    for side in SIDES:
+    for name in names:
         overlaps = (
-            lookup(overlaps, spans.renamed(*side, "spans"), side, hot=hot)
-            .withColumn("span", F.explode(F.coalesce("spans", always)))
+            overlaps.withColumn("span", F.explode(F.coalesce(name, always)))
             .where(F.col("span.sign") == F.col("sign"))
             .withColumns({"since": F.greatest("since", "span.since"), "until": F.least("until", "span.until")})
             .where(F.col("since") < F.col("until"))
-            .drop("spans", "span")
+            .drop(name, "span")
         )
     return overlaps
 
