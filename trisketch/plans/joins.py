@@ -23,7 +23,6 @@ MAX_HOT_KEYS = 100_000
 MAX_SLICES = 20_000
 _WITNESSES_PER_HOT_KEY = 100
 _MAX_PRUNING_KEYS = 2000
-_KEY_BYTES_PER_WORD = 128
 _MAX_WORDS = 2**21
 
 
@@ -119,7 +118,7 @@ def likely_rows(rows: DataFrame, keys: Sized, on: Sequence[str]) -> DataFrame:
     if fits_broadcast(keys):
         return matching_rows(rows, keys, on)
     hashed = F.xxhash64(*on)
-    word = F.pmod(F.shiftright(hashed, 6), min(keys.n_bytes // _KEY_BYTES_PER_WORD + 1, _MAX_WORDS)).alias("_word")
+    word = F.pmod(F.shiftright(hashed, 6), _MAX_WORDS).alias("_word")
     place = F.pmod(hashed, 64).cast("int")
     bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), place)).alias("_bits")
     flagged = rows.select("*", word).join(F.broadcast(keys.frame.groupBy(word).agg(bits)), "_word")
